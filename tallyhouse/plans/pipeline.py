@@ -1,0 +1,128 @@
+"""The warehouse's entry point: the first load, the yearly rebuild and the weekly sales load."""
+
+from dataclasses import dataclass
+from datetime import date
+from enum import Enum
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.date_dimension import load_calendar
+from tallyhouse.plans.lookups import load_lookups
+from tallyhouse.plans.staging import stage_kpi, stage_master_data, stage_promotions, stage_sales
+from tallyhouse.plans.unstaging import (
+    unstage_costs,
+    unstage_kpi,
+    unstage_people,
+    unstage_promotions,
+    unstage_sales,
+    unstage_sales_regions,
+)
+from tallyhouse.sales import FIRST_DAY
+from tallyhouse.schema.source import PRODUCT_COST, SALES_PERSON, SALES_REGION
+from tallyhouse.schema.warehouse import FACT_SALES
+from tallyhouse.session import run_together
+from tallyhouse.sources import Source
+from tallyhouse.storage.warehouse import Warehouse
+
+
+class Mode(Enum):
+    """Each mode does its own part and then that of the next."""
+
+    INITIALISE = "initialise"
+    REBUILD = "rebuild"
+    INCREMENTAL = "incremental"
+
+
+@dataclass(frozen=True)
+class SalesLoad:
+    """The first order date that a load took, and what became of each staged line."""
+
+    start_date: date
+    outcomes: DataFrame
+
+
+def load(
+    source: Source,
+    warehouse: Warehouse,
+    mode: str = Mode.INCREMENTAL.value,
+    from_date: date = FIRST_DAY,
+    *,
+    reload_sales: bool = False,
+    calendar_file: str | None = None,
+    floor_date: date = FIRST_DAY,
+) -> SalesLoad:
+    """Bring the warehouse up to the source, parents first.
+
+    initialise   Loads the calendar file, the lookup dimensions and the master data.
+    rebuild      Upserts promotions and KPI targets from the year of ``from_date`` on.
+    incremental  Upserts the sales dated on or after the latest loaded day, or ``floor_date``.
+
+    Late and edited sales dated before the latest loaded day are missed. ``reload_sales`` picks
+    them up, by loading all sales from ``from_date`` on.
+    """
+    chosen = Mode(mode.lower())
+    if chosen is Mode.INITIALISE and calendar_file is None:
+        raise ValueError("the first load needs a calendar file")
+    start_date = from_date if reload_sales else latest_order_date(warehouse) or floor_date
+
+    def load_parents() -> None:
+        if chosen is Mode.INITIALISE:
+            _initialise(source, warehouse, calendar_file)
+        if chosen is not Mode.INCREMENTAL:
+            _rebuild(source, warehouse, from_date.year)
+
+    run_together(warehouse.spark, load_parents, partial(stage_sales, source, warehouse, start_date))
+    return SalesLoad(start_date, unstage_sales(warehouse))
+
+
+def refresh_master(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Upsert salespeople, sales regions and costs, and tell the outcome for each id.
+
+    Stored sales keep the profit that they were loaded with.
+    """
+    stage_master_data(source, warehouse)
+    outcomes = _unstage_master_data(warehouse)
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "outcome")
+        for table, rows in zip((SALES_PERSON, SALES_REGION, PRODUCT_COST), outcomes, strict=True)
+    )
+
+
+def latest_order_date(warehouse: Warehouse) -> date | None:
+    """The latest day in the sales fact, read from its last year alone."""
+    fact = warehouse[FACT_SALES]
+    years = {int(year): folders for year, folders in fact.folders_by("order_year").items() if year}
+    if not years:
+        return None
+    return fact.read(years[max(years)]).agg(F.max("sales_order_date")).first()[0]
+
+
+def _initialise(source: Source, warehouse: Warehouse, calendar_file: str) -> None:
+    run_together(
+        warehouse.spark,
+        partial(load_calendar, warehouse, calendar_file),
+        partial(load_lookups, source, warehouse),
+        partial(stage_master_data, source, warehouse),
+    )
+    _unstage_master_data(warehouse)
+
+
+def _unstage_master_data(warehouse: Warehouse) -> list[DataFrame]:
+    people = unstage_people(warehouse)
+    others = partial(unstage_sales_regions, warehouse), partial(unstage_costs, warehouse)
+    return [people, *run_together(warehouse.spark, *others)]
+
+
+def _rebuild(source: Source, warehouse: Warehouse, start_year: int) -> None:
+    def promotions() -> None:
+        stage_promotions(source, warehouse, start_year)
+        unstage_promotions(warehouse)
+
+    def kpi() -> None:
+        stage_kpi(source, warehouse, start_year)
+        unstage_kpi(warehouse)
+
+    run_together(warehouse.spark, promotions, kpi)
