@@ -7,8 +7,9 @@ from tallyhouse.operators.constraints import reject, reject_repeats, value_rules
 from tallyhouse.schema.table import Field
 from tallyhouse.schema.warehouse import DIM_DATE
 
-_NUMBER = r"\A[0-9]+\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# How a field must be written: numbers in ASCII digits, dates as yyyy-MM-dd, text not empty.
+_DIGITS = r"\A[0-9]+\z"
+_FORMS = {"date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "string": "(?s)."}
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -30,11 +31,12 @@ def read_days(spark: SparkSession, path: str) -> DataFrame:
     nothing is trimmed, which is why the lines are split here and not by the CSV reader. Of
     several sound lines with one id or date, the first is accepted.
     """
-    typed = {field.name: _parse(field, index) for index, field in enumerate(DIM_DATE.fields)}
+    typed = [_parse(field, index) for index, field in enumerate(DIM_DATE.fields)]
+    # As a generator's output, the fields are parsed once and not again by every rule.
     days = (
         _lines_after_header(spark, path)
         .withColumn("fields", F.split(F.regexp_replace("line_text", r"\r\z", ""), ","))
-        .withColumns(typed)
+        .select("*", F.inline(F.array(F.struct(*typed))))
     )
     rules = {"wrong_field_count": f"size(fields) <> {len(typed)}", **value_rules(DIM_DATE)}
     checked = reject_repeats(reject(days, rules), ["date_id", "full_date"], order="position")
@@ -53,7 +55,6 @@ def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
 
 def _parse(field: Field, index: int) -> Column:
     """The typed field at a position; null if it is absent, empty or not plainly written."""
-    text = F.expr(f"nullif(get(fields, {index}), '')")
-    if field.type == "string":
-        return text
-    return F.when(text.rlike(_DATE if field.type == "date" else _NUMBER), text.try_cast(field.type))
+    text = f"get(fields, {index})"
+    form = _FORMS.get(field.type, _DIGITS)
+    return F.expr(f"IF({text} RLIKE r'{form}', try_cast({text} AS {field.type}), NULL) {field.name}")

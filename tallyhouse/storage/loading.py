@@ -27,7 +27,10 @@ def upsert(
     for ``overlay``. Returns each staged row's ``outcome``.
     """
     holding = target.commit().folders if ids is None else target.folders_holding(ids)
-    merged = overlay(staged, target.read(holding), target.table, keep)
+    stored = target.read(holding)
+    if ids is not None:
+        stored = stored.join(ids, target.table.key, "left_semi")
+    merged = overlay(staged, stored, target.table, keep)
     checked = reject(merged, value_rules(target.table))
     if parents:
         checked = reject_orphans(checked, parents)

@@ -27,6 +27,12 @@ from tallyhouse.storage.files import Folder
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Some tens of megabytes in each executor.
+_MAX_BROADCAST_IDS = 2_000_000
+
+# Enough shuffle partitions for each folder to have its own before Spark splits or merges them.
+_REBALANCE_PARTITIONS = 1024
+
 
 class LoadRefused(Exception):
     """A load broke a constraint that admits no exceptions, and left its table as it was."""
@@ -143,8 +149,7 @@ class StoredTable:
         )
         folders = [*base.folders, *inserted, *changed]
         if changed:
-            others = self.read(holding).join(self.read(changed), self.table.key, "left_anti")
-            folders = _without(folders, holding) + self._write_rows(others)
+            folders = _without(folders, holding) + self._copy_without(holding, self.read(changed))
         earlier = () if clear_quarantine else base.quarantine
         self._publish(base, folders=folders, quarantine=[*earlier, *rejected])
         return self._read([f"write={write}"] if written else [], "outcome", "reason")
@@ -161,6 +166,12 @@ class StoredTable:
         columns += [f"string(NULL) AS {label}" for label in labels]
         return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
+    def _copy_without(self, folders: Sequence[str], ids: DataFrame) -> list[str]:
+        """Copy rows but for some ids. If those are few, the rows need no shuffle at all."""
+        few = ids.count() <= _MAX_BROADCAST_IDS
+        others = self.read(folders).join(F.broadcast(ids) if few else ids, self.table.key, "anti")
+        return self._write_rows(others, spread=not few)
+
     def _write_rows(self, rows: DataFrame, spread: bool = True) -> list[str]:
         stored = conform(rows, self.table, "'stored' AS outcome")
         return self._folders_of(self._write(stored, spread))
@@ -185,7 +196,7 @@ class StoredTable:
             if partition.expression:
                 rows = rows.withColumn(partition.name, F.expr(partition.expression))
         if self._levels and spread:
-            rows = rows.hint("rebalance", *self._levels)
+            rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self._levels)
         if self.table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.table.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/write={write}")

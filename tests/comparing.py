@@ -27,9 +27,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(_tuples(frame.toArrow()), key=_exact_values)
 
 
-def assert_same(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and values must be equal; only doubles may differ, in their last digits."""
-    actual = frame.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     ordered = [sorted(_tuples(table), key=_exact_values) for table in (actual, expected)]
