@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,24 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.date_dimension import load_calendar
 from tallyhouse.plans.lookups import refresh_lookups
 from tallyhouse.plans.pipeline import Mode, load, refresh_master
+from tallyhouse.quality.integrity import constraint_violations, rejections
 from tallyhouse.reports.yearly import register_views
 from tallyhouse.sales import FIRST_DAY
+from tallyhouse.schema.warehouse import WAREHOUSE_TABLES
 from tallyhouse.session import build_session
 from tallyhouse.sources import Source
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.warehouse import Warehouse
 
+_POSITIONALS = {
+    "source": "a folder of extracts or a JDBC URL",
+    "extracts": "a folder of extracts",
+    "warehouse": "the warehouse's folder",
+    "query": "a Spark SQL query",
+    "job": "a name that the command 'jobs' lists",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -61,9 +71,29 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.query), options.output)
 
 
+def _verify(options: argparse.Namespace) -> None:
+    """Sum up the quarantines, and fail if stored rows break a constraint."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    for table, reason, rows, first_id in sorted(rejections(warehouse).collect()):
+        print(f"{table}: {rows} rejected as {reason}, first id {first_id}")
+    if broken := constraint_violations(warehouse).where("violations > 0").collect():
+        raise SystemExit("\n".join(f"{table}: {rows} break {rule}" for table, rule, rows in broken))
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that the warehouse's tables no longer use."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    for table in WAREHOUSE_TABLES:
+        for path in warehouse[table].unused_folders():
+            print(path)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of extracts."""
-    _deliver(all_jobs()[options.job](build_session(), options.extracts), options.output)
+    job = all_jobs().get(options.job)
+    if job is None:
+        raise SystemExit(f"there is no job named {options.job}")
+    _deliver(job(build_session(), options.extracts), options.output)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -88,26 +118,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command) -> argparse.ArgumentParser:
+    def add(command: Callable, *positionals: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         subparser.set_defaults(command=command)
+        for name in positionals:
+            subparser.add_argument(name, help=_POSITIONALS[name])
         return subparser
 
-    create, loading, refresh, sql, run, _ = map(add, (_create, _load, _refresh, _sql, _run, _jobs))
-    for command in (loading, refresh):
-        command.add_argument("source", help="a folder of extracts or a JDBC URL")
-        command.add_argument("--calendar-file")
-    for command in (create, loading, refresh, sql):
-        command.add_argument("warehouse", help="the warehouse's folder")
-    for command in (sql, run):
-        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    create = add(_create, "warehouse")
     create.add_argument("--reset", action="store_true", help="also empty the existing tables")
+
+    loading = add(_load, "source", "warehouse")
     modes = [mode.value for mode in Mode]
     loading.add_argument("--mode", type=str.lower, choices=modes, default=Mode.INCREMENTAL.value)
     loading.add_argument("--from-date", type=date.fromisoformat, default=FIRST_DAY)
     loading.add_argument("--reload-sales", action="store_true", help="all sales from that date on")
-    loading.add_argument("--strict", action="store_true", help="stop at the first rejected row")
-    sql.add_argument("query")
-    run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("extracts", help="a folder of extracts")
+    loading.add_argument("--strict", action="store_true", help="refuse a table with a rejected row")
+
+    for command in (loading, add(_refresh, "source", "warehouse")):
+        command.add_argument("--calendar-file")
+    for command in (add(_sql, "warehouse", "query"), add(_run, "job", "extracts")):
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    add(_verify, "warehouse")
+    add(_unused, "warehouse")
+    add(_jobs)
     return parser

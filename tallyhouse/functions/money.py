@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema.table import MONEY, TOTAL
 
-_UNITS_PER_AMOUNT = 10_000
-_HALF_WIDTH = 1_000_000_000
-
 
 def line_profit(price: str, units: str, unit_cost: str) -> Column:
     """A line's total price less what its units cost; null if unknown or too large to store."""
@@ -33,18 +30,10 @@ def share_of(amount: str, part: str, whole: str) -> Column:
     """``amount * part / whole`` rounded exactly to four decimals, halves away from zero.
 
     Needs ``0 <= part <= whole``. The product of two amounts can outgrow a decimal's 38 digits,
-    and a decimal quotient would be rounded twice, so this is a long division of whole numbers
-    that takes the amount in two halves.
+    and a decimal quotient would be rounded twice. So this is a long division, first of the
+    amount's hundred thousands and then of its remaining ten-thousandths.
     """
-    size, part_units, whole_units = _units(f"abs({amount})"), _units(part), _units(whole)
-    high = f"(({size} DIV {_HALF_WIDTH}) * {part_units})"
-    low = f"({high} % {whole_units} * {_HALF_WIDTH} + {size} % {_HALF_WIDTH} * {part_units})"
-    units = (
-        f"CAST({high} DIV {whole_units} AS decimal(10,0)) * {_HALF_WIDTH}"
-        f" + (2 * {low} + {whole_units}) DIV (2 * {whole_units})"
-    )
-    return F.expr(f"CAST(({units}) * IF({amount} < 0, -0.0001, 0.0001) AS {MONEY})")
-
-
-def _units(amount: str) -> str:
-    return f"CAST({amount} * {_UNITS_PER_AMOUNT} AS decimal(38,0))"
+    high = f"abs({amount}) DIV 100000 * {part}"
+    low = f"{high} % {whole} * 1000000000 + bigint(abs({amount}) % 100000 * 10000) * {part}"
+    size = f"{high} DIV {whole} * 100000 + (2 * ({low}) + {whole}) DIV (2 * {whole}) * 0.0001"
+    return F.expr(f"CAST(({size}) * IF({amount} < 0, -1, 1) AS {MONEY})")

@@ -43,8 +43,10 @@ def value_rules(table: Table) -> dict[str, str]:
     return rules
 
 
-def reject_orphans(rows: DataFrame, parents: Parents) -> DataFrame:
+def reject_orphans(rows: DataFrame, parents: Parents | None) -> DataFrame:
     """Reject rows that name a parent which does not exist; nulls pass."""
+    if not parents:
+        return rows
     marks = {column: f"_found_{column}" for column in parents}
     for column, parent in parents.items():
         ids = parent.selectExpr(f"{parent.columns[0]} AS {column}", f"true AS {marks[column]}")

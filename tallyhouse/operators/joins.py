@@ -16,6 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Allowance for rows taking more room in memory than in compressed files.
+_EXPANSION = 4
+
 
 def lookup(rows: DataFrame, parent: DataFrame, *keys: str, null_safe: bool = False) -> DataFrame:
     """Add the parent's other columns to every row, as nulls where it has no parent."""
@@ -37,6 +40,16 @@ def unmatched(rows: DataFrame, parent: DataFrame, *keys: str) -> DataFrame:
     return _join(rows, parent, keys, "left_anti")
 
 
+def broadcast_if_small(parent: DataFrame, file_size: int) -> DataFrame:
+    """Broadcast a parent with at most one row per row of some files, if those are small.
+
+    Spark estimates a join as the product of its sides, so after a lookup it no longer sees that
+    such rows are few. Beyond Spark's own limit the parent is left to be shuffled.
+    """
+    limit = parent.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(parent) if file_size * _EXPANSION <= limit else parent
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same column names."""
     return reduce(DataFrame.unionByName, parts)

@@ -21,6 +21,9 @@ from tallyhouse.sources.extracts import Extracts
 
 MONTHS = range(1, 13)
 
+# Up to this many country and product totals are fitted without a shuffle per step.
+_FEW_CELLS = 50_000
+
 
 def phase_kpi_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Spread each target over twelve months as its country's sales were in the year before.
@@ -67,16 +70,17 @@ def allocate_kpi_to_products(
         .agg(F.sum("sale_price").alias("base_sales"))
         .where("product_id IS NOT NULL AND base_sales > 0")
     )
+    cells = materialise(attach(base, country_targets, "country_id"))
+    return _fit(cells.coalesce(1) if cells.count() <= _FEW_CELLS else cells, passes)
+
+
+def _fit(cells: DataFrame, passes: int) -> DataFrame:
+    """Goals need only be in proportion, as scaling to the targets cancels any common factor."""
     by_product, by_country = Window.partitionBy("product_id"), Window.partitionBy("country_id")
-    value = F.col("allocated_kpi")
-    # Goals need only be in proportion: scaling to the targets cancels any common factor.
-    cells = (
-        materialise(attach(base, country_targets, "country_id"))
-        .withColumn("allocated_kpi", F.col("base_sales").cast("double"))
-        .withColumn("goal", F.sum(value).over(by_product))
-    )
+    base, value = F.col("base_sales").cast("double"), F.col("allocated_kpi")
     to_goal = value * F.col("goal") / F.sum(value).over(by_product)
     to_target = value * F.col("target") / F.sum(value).over(by_country)
+    cells = cells.withColumns({"allocated_kpi": base, "goal": F.sum(base).over(by_product)})
     for _ in range(passes):
         cells = cells.withColumn("allocated_kpi", to_goal).withColumn("allocated_kpi", to_target)
     return cells.drop("goal", "target")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.quality.screening import screen
+from tallyhouse.plans.enrichment import screen
 from tallyhouse.sales import FIRST_DAY
 from tallyhouse.schema.source import ORDER_LINE
 from tallyhouse.schema.table import TOTAL
@@ -14,6 +14,7 @@ from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.session import materialise
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.loading import upsert
+from tallyhouse.storage.stored_table import StoredTable
 from tallyhouse.storage.warehouse import Warehouse
 
 _REPORT = (
@@ -29,21 +30,22 @@ def load_whole_batches(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     loaded. The bad lines of refused batches go to the fact's quarantine, labelled by batch.
     """
     fact = warehouse[FACT_SALES]
-    screened = screen(extracts.versions(ORDER_LINE).distinct(), extracts)
-    in_scope = screened.where(F.col("sales_order_date") >= FIRST_DAY)
-    staged = materialise(in_scope.select(*FACT_SALES.columns, "reason", "batch_no"), "batch_no")
-    tally = staged.groupBy("batch_no").agg(F.count("*"), F.count("reason")).collect()
-    counts = {batch_no: (lines, bad) for batch_no, lines, bad in tally}
-    violations = staged.where("reason IS NOT NULL")
-    fact.set_aside(violations.withColumn("run", F.expr("concat('batch ', batch_no)")))
+    staged = (
+        screen(extracts.versions(ORDER_LINE).distinct(), extracts)
+        .where(F.col("sales_order_date") >= FIRST_DAY)
+        .select(*FACT_SALES.columns, "reason", "batch_no")
+    )
+    counts = _set_violations_aside(staged, fact)
+    sound = [batch_no for batch_no, (_, bad) in counts.items() if not bad]
+    accepted = materialise(staged.where(F.col("batch_no").isin(sound)), "batch_no")
 
     report, totals = [], _totals(fact.read())
     for batch_no in extracts.batches(ORDER_LINE):
-        lines, bad = counts.get(batch_no, (0, 0))
-        if lines and not bad:
-            batch = staged.where(F.col("batch_no") == batch_no)
+        if batch_no in sound:
+            batch = accepted.where(F.col("batch_no") == batch_no)
             upsert(fact, batch, ids=batch)
             totals = _totals(fact.read())
+        lines, bad = counts.get(batch_no, (0, 0))
         report.append((batch_no, lines, bad, not bad, *totals))
     return warehouse.spark.createDataFrame(report, _REPORT)
 
@@ -53,5 +55,17 @@ def load_sales_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     return load_whole_batches(Extracts(spark, folder), Warehouse(spark))
 
 
+def _set_violations_aside(staged: DataFrame, fact: StoredTable) -> dict[int, tuple[int, int]]:
+    """Quarantine the bad lines, and count each batch's lines and bad lines.
+
+    A batch's sound lines fold into one row, so one pass yields both without storing them.
+    """
+    violation = F.when(F.isnotnull("reason"), F.struct(*FACT_SALES.columns, "reason"))
+    folded = materialise(staged.groupBy("batch_no", violation.alias("violation")).count())
+    fact.set_aside(folded.dropna().selectExpr("violation.*", "concat('batch ', batch_no) AS run"))
+    tally = folded.groupBy("batch_no").agg(F.sum("count"), F.count("violation"))
+    return {batch_no: (lines, bad) for batch_no, lines, bad in tally.collect()}
+
+
 def _totals(fact: DataFrame) -> tuple[int, Decimal]:
     return tuple(fact.agg(F.count("*"), total("sale_price")).first())

@@ -2,39 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.constraints import reject
+from tallyhouse.operators.constraints import Parents
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.versions import latest
-from tallyhouse.sales import COST_RULES, DATE_RULES, all_orders, with_cost, with_market, with_order
-from tallyhouse.schema.source import ORDER_LINE, PRODUCT_COST
+from tallyhouse.plans.enrichment import as_facts
+from tallyhouse.schema.source import ORDER_LINE
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.warehouse import Warehouse
 
 
-def as_facts(lines: DataFrame, source: Extracts) -> DataFrame:
-    """Lines as sales facts, with a ``reason`` where the source has no date or cost for them."""
-    placed = with_order(lines, with_market(all_orders(source), source), source)
-    return reject(with_cost(placed, source.current(PRODUCT_COST)), DATE_RULES | COST_RULES)
-
-
 def load_or_park(source: Extracts, warehouse: Warehouse) -> DataFrame:
     """Load the ready lines and park the others, but for those from before the calendar."""
     facts = as_facts(source.current(ORDER_LINE), source)
     return upsert(warehouse[FACT_SALES], facts.where("reason IS DISTINCT FROM 'before_start'"))
 
 
-def retry_parked(source: Extracts, warehouse: Warehouse) -> DataFrame:
-    """Try the parked lines again in their present state, and return their outcomes.
+def retry_parked(
+    source: Extracts, warehouse: Warehouse, parents: Parents | None = None
+) -> DataFrame:
+    """Try the quarantined lines again in their present state, and return their outcomes.
 
-    Released lines leave the quarantine in the same commit that adds them to the fact.
+    Released lines leave the quarantine in the same commit that adds them to the fact. Where the
+    warehouse has dimensions, pass ``warehouse.parents(FACT_SALES)`` to hold the lines to them.
     """
     fact = warehouse[FACT_SALES]
     parked = fact.quarantine().select(FACT_SALES.key)
     versions = matching(source.versions(ORDER_LINE), parked, ORDER_LINE.key)
     facts = as_facts(latest(versions, ORDER_LINE.key), source)
-    return upsert(fact, facts, ids=parked, clear_quarantine=True)
+    return upsert(fact, facts, parents, ids=parked, clear_quarantine=True)
 
 
 def retry_parked_sales(spark: SparkSession, folder: str) -> DataFrame:

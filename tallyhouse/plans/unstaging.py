@@ -7,7 +7,7 @@ declared with the tables.
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import reject, reject_orphans
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.sales import COST_RULES, dated, with_cost
 from tallyhouse.schema.warehouse import (
     DIM_PROMOTION,
@@ -59,23 +59,20 @@ def unstage_kpi(warehouse: Warehouse) -> DataFrame:
 
 
 def unstage_sales(warehouse: Warehouse) -> DataFrame:
-    """Upsert order lines as sales facts."""
-    lines = warehouse.read(STAGE_ORDER_LINE)
-    facts = derive_sales(lines, warehouse.read(STAGE_ORDER), warehouse)
-    return upsert(warehouse[FACT_SALES], facts, ids=lines)
-
-
-def derive_sales(lines: DataFrame, orders: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give lines their order, market, cost and profit; reject those with an unloaded parent.
+    """Upsert order lines as sales facts, with their order, market, cost and profit.
 
     Day and person are checked once per order, which spares the lines a shuffle by person.
     Country, segment, product and cost need no check, as they come from rows that passed one.
     """
-    placed = _with_loaded_market(dated(orders), warehouse)
-    order_parents = warehouse.parents(FACT_SALES, "date_order_id", "sales_person_id")
-    lines = lookup(lines, reject_orphans(placed, order_parents), "sales_order_id")
-    costed = reject(with_cost(lines, warehouse.read(FACT_PRODUCT_COST)), COST_RULES)
-    return reject_orphans(costed, warehouse.parents(FACT_SALES, "promotion_id"))
+    headers, lines = warehouse[STAGE_ORDER], warehouse.read(STAGE_ORDER_LINE)
+    orders = reject_orphans(
+        _with_loaded_market(dated(headers.read()), warehouse),
+        warehouse.parents(FACT_SALES, "date_order_id", "sales_person_id"),
+    )
+    placed = lookup(lines, broadcast_if_small(orders, headers.size()), "sales_order_id")
+    facts = reject(with_cost(placed, warehouse.read(FACT_PRODUCT_COST)), COST_RULES)
+    promotions = warehouse.parents(FACT_SALES, "promotion_id")
+    return upsert(warehouse[FACT_SALES], facts, promotions, ids=lines)
 
 
 def _with_loaded_market(rows: DataFrame, warehouse: Warehouse) -> DataFrame:

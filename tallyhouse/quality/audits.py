@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import difference, total
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.versions import then_and_now
 from tallyhouse.plans.loads import load_incremental
 from tallyhouse.sales import (
@@ -101,5 +101,5 @@ def _lines_then_and_now(source: Extracts, batch_no: int, market: bool = False) -
     old_orders = orders(source.as_of(batch_no))
     old_orders = old_orders.toDF(*[f"old_{name}" for name in old_orders.columns])
     lines = then_and_now(source.versions(ORDER_LINE), ORDER_LINE.key, batch_no)
-    lines = lookup(lines, source.broadcast_if_small(old_orders, ORDER), f"old_{ORDER.key}")
+    lines = lookup(lines, broadcast_if_small(old_orders, source.size(ORDER)), f"old_{ORDER.key}")
     return with_order(lines, orders(source), source)

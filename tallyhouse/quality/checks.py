@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.text import normal_name
-from tallyhouse.operators.joins import attach, union_all, unmatched
+from tallyhouse.operators.joins import attach, union_all
 from tallyhouse.schema.source import ORDER, ORDER_LINE, SOURCE_TABLES
 from tallyhouse.schema.table import BYTE_MAX, Table
 from tallyhouse.sources.extracts import Extracts
@@ -65,7 +65,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     day = F.regexp_extract("line_text", r"\A([0-9]{8})(,|\z)", 1).try_cast("bigint")
     days = source.calendar_lines().select(F.lit("sales_order_date"), day)
     known = union_all(rows.toDF("column_name", "missing_value") for rows in [*ids, days])
-    return unmatched(used, known.distinct(), "column_name", "missing_value")
+    return used.join(known.distinct(), ["column_name", "missing_value"], "anti").select(used.columns)
 
 
 def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,54 +5,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import normal_order_number
-from tallyhouse.operators.constraints import reject, reject_orphans
+from tallyhouse.operators.constraints import reject
 from tallyhouse.operators.joins import attach
-from tallyhouse.sales import (
-    COST_RULES,
-    DATE_RULES,
-    all_orders,
-    costed_sales,
-    sales,
-    with_cost,
-    with_market,
-    with_order,
-)
-from tallyhouse.schema.source import (
-    ORDER,
-    ORDER_LINE,
-    PRODUCT,
-    PRODUCT_COST,
-    PROMOTION,
-    SALES_PERSON,
-)
+from tallyhouse.operators.versions import earliest
+from tallyhouse.plans.enrichment import screen
+from tallyhouse.sales import COST_RULES, costed_sales, in_calendar, sales
+from tallyhouse.schema.source import ORDER, ORDER_LINE, PROMOTION
 from tallyhouse.schema.table import Field, Table
 from tallyhouse.schema.warehouse import STAGE_ORDER_LINE
 from tallyhouse.session import materialise
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.warehouse import Warehouse
 
 QUARANTINED_LINES = Table(
     "quarantined_lines", (*STAGE_ORDER_LINE.fields, Field("reason", "string"))
 )
 
-_LINE_VALUES = ("sales_order_line_number", "product_id", "units_sold", "sale_price")
-
-
-def screen(lines: DataFrame, source: Extracts) -> DataFrame:
-    """Lines as sales facts, with the first ``reason`` for which the source cannot support one."""
-    orders = with_market(all_orders(source), source)
-    orders = reject_orphans(orders, {SALES_PERSON.key: source.current(SALES_PERSON)})
-    orders = orders.withColumn("known_person", F.isnull("reason")).drop("reason")
-    rules = {
-        "no_order": "known_person IS NULL",
-        **DATE_RULES,
-        "missing_value": " OR ".join(f"{name} IS NULL" for name in _LINE_VALUES),
-        "unknown_person": "NOT known_person",
-    }
-    checked = reject(with_order(lines, orders, source), rules)
-    checked = reject_orphans(checked, {t.key: source.current(t) for t in (PRODUCT, PROMOTION)})
-    return reject(with_cost(checked, source.current(PRODUCT_COST)), COST_RULES)
-
 
 def screen_sales_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Set aside the lines that no load could accept, each with its reason."""
@@ -118,3 +86,20 @@ def promotion_mismatches(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("sale_price").alias("wrong_sales"),
         )
     )
+
+
+def orders_dated_ahead(spark: SparkSession, folder: str, max_days: int = 14) -> DataFrame:
+    """The new orders of weekly batches that are dated well after the others in their batch.
+
+    Loading one moves the next load's start past the orders of the weeks to come, so have its
+    date corrected first. A batch's ``usual_date`` is its new orders' median, found from a count
+    per day of the calendar.
+    """
+    new = earliest(Extracts(spark, folder).versions(ORDER).drop("sales_order_number"), ORDER.key)
+    new = materialise(new.where(f"batch_no > {FULL_EXTRACT} AND {in_calendar()}"))
+    middle = F.expr("date_from_unix_date(int(median(unix_date(sales_order_date)))) AS usual_date")
+    return (
+        attach(new, new.groupBy("batch_no").agg(middle), "batch_no")
+        .withColumn("days_ahead", F.datediff("sales_order_date", "usual_date"))
+        .where(F.col("days_ahead") > max_days)
+    )

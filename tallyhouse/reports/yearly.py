@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import difference, ratio, total
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.loads import initialised
 from tallyhouse.sales import MARKET, costed_sales, targets, with_market
 from tallyhouse.schema.source import COUNTRY, SEGMENT
 from tallyhouse.schema.warehouse import (
@@ -88,6 +89,12 @@ def sales_against_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return compare_views(spark)
 
 
+def warehouse_sales_against_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse and compare sales with targets through the views on its stored facts."""
+    register_views(initialised(Extracts(spark, folder)))
+    return compare_views(spark)
+
+
 def _by_names(
     facts: DataFrame,
     year: Column,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import line_profit, total
-from tallyhouse.operators.joins import attach, lookup
+from tallyhouse.operators.joins import attach, broadcast_if_small, lookup
 from tallyhouse.schema.source import KPI, ORDER, ORDER_LINE, PRODUCT_COST, REGION, SALES_REGION
 from tallyhouse.sources.extracts import Extracts
 
@@ -91,12 +91,12 @@ def calendar_orders(source: Extracts) -> DataFrame:
 
 def on_orders(lines: DataFrame, orders: DataFrame, source: Extracts) -> DataFrame:
     """The lines of the given orders of the source, with those orders' columns."""
-    return attach(lines, source.broadcast_if_small(orders, ORDER), "sales_order_id")
+    return attach(lines, broadcast_if_small(orders, source.size(ORDER)), ORDER.key)
 
 
 def with_order(lines: DataFrame, orders: DataFrame, source: Extracts) -> DataFrame:
     """Every line with its order's columns, null if that is not among the given orders."""
-    return lookup(lines, source.broadcast_if_small(orders, ORDER), "sales_order_id")
+    return lookup(lines, broadcast_if_small(orders, source.size(ORDER)), ORDER.key)
 
 
 def sales(source: Extracts, orders: DataFrame | None = None) -> DataFrame:

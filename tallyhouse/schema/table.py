@@ -41,7 +41,7 @@ class Partition:
 class Table:
     """A named list of columns. Where rows have an id, it is the first column.
 
-    ``evidence`` names text columns of the input that are kept with a row only if it is rejected.
+    ``evidence`` names text columns of the input that the quarantine shows with a rejected row.
     """
 
     name: str

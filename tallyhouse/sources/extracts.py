@@ -16,9 +16,6 @@ from tallyhouse.storage.files import Folder
 
 FULL_EXTRACT = 1
 
-# Allowance for rows taking more room in memory than in compressed Parquet.
-_EXPANSION = 4
-
 
 @dataclass(frozen=True)
 class Extracts:
@@ -72,14 +69,9 @@ class Extracts:
         numbers = union_all(self.versions(table).select("batch_no") for table in tables)
         return sorted(row.batch_no for row in numbers.distinct().collect())
 
-    def broadcast_if_small(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Broadcast rows, at most one per id of the table, if its files are within Spark's limit.
-
-        Spark estimates a join as the product of its sides, so after a lookup it no longer sees
-        that such rows are few. Beyond the limit they are returned as they are, to be shuffled.
-        """
-        size = Folder(self.spark, self._path(table.name)).size() * _EXPANSION
-        return F.broadcast(rows) if size <= self.spark._jconf.autoBroadcastJoinThreshold() else rows
+    def size(self, table: Table) -> int:
+        """The bytes in the table's files."""
+        return Folder(self.spark, self.folder).size(f"{table.name}.parquet")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

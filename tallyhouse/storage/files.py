@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -14,18 +15,23 @@ class Folder:
         root = self._path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(root)
+        self._prefix = f"{self._root.toString()}/"
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, sorted."""
-        start = len(self._root.toString()) + 1
-        found = self._files.globStatus(self._path(self._root, pattern)) or []
-        return sorted(status.getPath().toString()[start:] for status in found)
+        return [self._relative(status) for status in self._matches(pattern)]
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._files.getContentSummary(self._root).getLength()
+    def last(self, pattern: str) -> str | None:
+        """The last relative path that matches a pattern, if any does."""
+        found = self._matches(pattern)
+        return self._relative(found[-1]) if found else None
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._path(self._root, name)).getLength()
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -37,3 +43,9 @@ class Folder:
             stream.write(text.encode())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path(self._root, pattern)) or []
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(self._prefix)

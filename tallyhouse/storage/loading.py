@@ -31,9 +31,7 @@ def upsert(
     if ids is not None:
         stored = stored.join(ids, target.table.key, "left_semi")
     merged = overlay(staged, stored, target.table, keep)
-    checked = reject(merged, value_rules(target.table))
-    if parents:
-        checked = reject_orphans(checked, parents)
+    checked = reject_orphans(reject(merged, value_rules(target.table)), parents)
     return target.merge(checked, holding, clear_quarantine)
 
 

@@ -66,8 +66,8 @@ class StoredTable:
     def commit(self, number: int | None = None) -> Commit:
         """The given state, or the present one. Commit 0 is the table before its first write."""
         pattern = "*" if number is None else f"{number:010d}"
-        names = self._files.glob(f"_commits/{pattern}.json")
-        return Commit(**json.loads(self._files.read_text(names[-1]))) if names else Commit()
+        name = self._files.last(f"_commits/{pattern}.json")
+        return Commit(**json.loads(self._files.read_text(name))) if name else Commit()
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its folders."""
@@ -77,6 +77,10 @@ class StoredTable:
         """The rejected rows, with ``reason`` and ``run``."""
         return self._read(self.commit().quarantine, *self.table.evidence, "reason", "run")
 
+    def size(self) -> int:
+        """The bytes in the table's files."""
+        return sum(self._files.size(folder) for folder in self.commit().folders)
+
     def folders_by(self, level: str) -> dict[str | None, list[str]]:
         """The table's folders by their value at one partition level."""
         grouped: dict[str | None, list[str]] = {}
@@ -133,23 +137,23 @@ class StoredTable:
     ) -> DataFrame:
         """Carry out the ``outcome`` of checked rows whose stored versions lie in ``holding``.
 
-        One write sorts the rows into folders by outcome. Inserted and changed rows join the
-        table and rejected ones the quarantine as they are, and stored rows are only rewritten
-        if one of them changes. Returns the rows with their final outcome and reason; of an
-        unchanged row only the id is kept.
+        One write sorts the rows into folders by outcome, which then join the table or its
+        quarantine as they are. Stored rows are only rewritten if one of them changes. Returns
+        the rows with their final outcome and reason.
         """
         if self.strict and self.set_aside(checked.where("reason IS NOT NULL")):
             raise LoadRefused(f"rows were rejected; see the quarantine of {self.table.name}")
         base = self.commit()
         write = self._write_checked(checked, "IF(reason IS NULL, outcome, 'rejected')")
         written = self._folders_of(write)
-        inserted, changed, rejected = (
+        inserted, changed, unchanged, rejected = (
             [folder for folder in written if _value(folder, "outcome") == outcome]
-            for outcome in ("inserted", "changed", "rejected")
+            for outcome in ("inserted", "changed", "unchanged", "rejected")
         )
-        folders = [*base.folders, *inserted, *changed]
+        folders = [*base.folders, *inserted]
         if changed:
-            folders = _without(folders, holding) + self._copy_without(holding, self.read(changed))
+            others = self._copy_without(holding, self.read(changed + unchanged))
+            folders = _without(folders, holding) + changed + unchanged + others
         earlier = () if clear_quarantine else base.quarantine
         self._publish(base, folders=folders, quarantine=[*earlier, *rejected])
         return self._read([f"write={write}"] if written else [], "outcome", "reason")
@@ -177,13 +181,10 @@ class StoredTable:
         return self._folders_of(self._write(stored, spread))
 
     def _write_checked(self, checked: DataFrame, outcome: str) -> int:
-        table = self.table
         if "run" not in checked.columns:
             checked = checked.withColumn("run", F.lit(self.run))
-        rows = conform(checked, table, *table.evidence, "reason", "run", f"{outcome} AS outcome")
-        values = [f"IF(outcome = 'unchanged', NULL, {name}) AS {name}" for name in table.attributes]
-        values += [f"IF(outcome = 'rejected', {name}, NULL) AS {name}" for name in table.evidence]
-        return self._write(rows.selectExpr(table.key, *values, "reason", "run", "outcome"))
+        labels = [*self.table.evidence, "reason", "run", f"{outcome} AS outcome"]
+        return self._write(conform(checked, self.table, *labels))
 
     def _write(self, rows: DataFrame, spread: bool = True) -> int:
         """Write rows to new folders by partition and outcome, and return the write's id.

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import reject, value_rules
+from tallyhouse.operators.constraints import Parents
 from tallyhouse.operators.joins import lookup, unmatched
 from tallyhouse.operators.versions import earliest
-from tallyhouse.plans.parking import as_facts
+from tallyhouse.plans.enrichment import as_facts
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import ID, Field, Partition, Table
 from tallyhouse.schema.warehouse import FACT_SALES, STAGE_ORDER_LINE
@@ -62,11 +62,14 @@ def land_lines(inbox: Inbox, warehouse: Warehouse) -> None:
     run_available(inbox.stream(ORDER_LINE), landed, apply)
 
 
-def upsert_arriving_sales(source: Extracts, inbox: Inbox, warehouse: Warehouse) -> None:
+def upsert_arriving_sales(
+    source: Extracts, inbox: Inbox, warehouse: Warehouse, parents: Parents | None = None
+) -> None:
     """Upsert arriving lines into the sales fact, however late they are dated.
 
     A line's order and market come from its first accepted version and all else from its last,
     in whatever order the versions arrive. Rejected versions go to the quarantine, once each.
+    Where the warehouse has dimensions, pass ``warehouse.parents(FACT_SALES)`` as well.
     """
     fact = warehouse[STREAMED_SALES]
     is_first = "coalesce(first_batch < stored.first_batch, false)"
@@ -74,7 +77,7 @@ def upsert_arriving_sales(source: Extracts, inbox: Inbox, warehouse: Warehouse)
     keep |= {name: "reason IS NULL AND last_batch <= stored.last_batch" for name in _FROM_LAST}
 
     def apply(arrived: DataFrame) -> None:
-        versions = reject(as_facts(arrived, source), value_rules(FACT_SALES))
+        versions = as_facts(arrived, source, parents)
         parked = fact.quarantine().selectExpr(FACT_SALES.key, "last_batch AS rejected_batch")
         staged = unmatched(_fold_accepted(versions), parked, *parked.columns)
         upsert(fact, staged, ids=arrived.select(FACT_SALES.key).distinct(), keep=keep)

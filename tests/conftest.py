@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
+from tests.samples import write_messy_extracts
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -38,3 +39,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def data_dir() -> str:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session", params=["sample", "messy"])
+def extracts_folder(request, data_dir, tmp_path_factory) -> str:
+    """Extracts large enough to estimate from, and small ones that are full of faults."""
+    if request.param == "sample":
+        return f"{data_dir}/sf0.01"
+    return write_messy_extracts(tmp_path_factory.mktemp("messy"), seed=4)
+
+
+@pytest.fixture
+def scattered(spark) -> SparkSession:
+    """A session that divides rows among its tasks in another way."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

@@ -65,6 +65,14 @@ TIDY: Batch = {
     ],
 }
 
+# The sales fact after a first load of those rows.
+TIDY_FACTS = [
+    (21, 20151231, date(2015, 12, 31), 1, 1, 1, 1, 100, 1, 2, 1, 10, 200, 170),
+    (31, 20160229, date(2016, 2, 29), 1, 1, 2, 1, 100, 0, 3, 1, 5, 100, 85),
+    (32, 20160229, date(2016, 2, 29), 1, 1, 2, 200, 102, 2, 3, 2, 3, 25, Decimal("-5.3702")),
+    (41, 20160229, date(2016, 2, 29), 2, 2, 2, 1, 101, 0, 4, 1, 2, 44, 35),
+]
+
 
 def calendar_line(day: date) -> str:
     """A sound line of the calendar file; the foreign names are placeholders."""

@@ -1,0 +1,232 @@
+"""The load modes on extracts small enough to follow by hand."""
+
+import shutil
+from datetime import date
+from decimal import Decimal
+from pathlib import Path
+
+import pytest
+
+from tallyhouse.plans.all_or_nothing import load_whole_batches
+from tallyhouse.plans.lookups import load_lookups, refresh_lookups
+from tallyhouse.plans.parking import retry_parked
+from tallyhouse.plans.pipeline import load, refresh_master
+from tallyhouse.plans.recovery import DrillStop, StoppingWarehouse
+from tallyhouse.plans.restatement import restate
+from tallyhouse.plans.weekly import catch_up
+from tallyhouse.quality.integrity import constraint_violations, rejections
+from tallyhouse.reports.yearly import register_views
+from tallyhouse.schema.warehouse import (
+    DIM_COUNTRY,
+    FACT_KPI,
+    FACT_PRODUCT_COST,
+    FACT_SALES,
+    FACT_SALES_REGION,
+    STAGING_TABLES,
+)
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.stored_table import LoadRefused
+from tallyhouse.storage.warehouse import Warehouse
+from tests.comparing import rows_of
+from tests.samples import TIDY, TIDY_FACTS, write_extracts
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory) -> Path:
+    extracts = Extracts(spark, write_extracts(tmp_path_factory.mktemp("tidy"), TIDY))
+    root = tmp_path_factory.mktemp("loaded")
+    warehouse = Warehouse(spark, str(root), strict=True)
+    warehouse.create_tables()
+    load(extracts, warehouse, "Initialise", calendar_file=extracts.calendar_file())
+    return root
+
+
+@pytest.fixture
+def warehouse(spark, loaded, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(shutil.copytree(loaded, tmp_path / "warehouse")))
+
+
+@pytest.fixture
+def source_with(spark, tmp_path):
+    """The source after one more batch with the given rows."""
+    return lambda **batch: Extracts(spark, write_extracts(tmp_path / "source", TIDY, batch))
+
+
+def profits(warehouse: Warehouse) -> dict[int, Decimal]:
+    return dict(warehouse.read(FACT_SALES).select(FACT_SALES.key, "profit").collect())
+
+
+def reasons(warehouse: Warehouse) -> dict[int, str]:
+    return dict(warehouse[FACT_SALES].quarantine().select(FACT_SALES.key, "reason").collect())
+
+
+def test_the_first_load_fills_every_table_and_both_views(spark, warehouse):
+    assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
+    assert [warehouse.read(table).count() for table in STAGING_TABLES] == [2, 2, 3, 3, 3, 5, 3, 4]
+    register_views(warehouse)
+    assert rows_of(spark.sql("SELECT * FROM vw_total_yearly_sales")) == [
+        (2015, "Canada", "Government", 200),
+        (2016, "Canada", "Government", 125),
+        (2016, "Mexico", "Enterprise", 44),
+    ]
+    assert rows_of(spark.sql("SELECT * FROM vw_total_yearly_kpi")) == [
+        (2015, "Canada", "Government", 1000),
+        (2016, "Canada", "Government", Decimal("1750.5")),
+        (2016, "Mexico", "Enterprise", 800),
+        (2016, None, None, 70),
+    ]
+
+
+@pytest.mark.parametrize("mode", ["full", "initialise"])
+def test_an_unknown_mode_or_a_missing_calendar_is_an_error(warehouse, source_with, mode):
+    with pytest.raises(ValueError):
+        load(source_with(), warehouse, mode)
+
+
+def test_a_load_without_news_takes_the_last_day_again_and_changes_nothing(warehouse, source_with):
+    before = warehouse[FACT_SALES].commit().folders
+    run = load(source_with(), warehouse)
+    assert run.start_date == date(2016, 2, 29)
+    assert rows_of(run.outcomes.groupBy("outcome").count()) == [("unchanged", 3)]
+    assert warehouse[FACT_SALES].commit().folders == before
+
+
+def test_old_edits_are_missed_until_sales_are_reloaded(warehouse, source_with):
+    edits = [(21, 2, 1, 1, 1, 10, 999), (31, 3, 1, 0, 1, 5, 110)]
+    source = source_with(sales_order_line_item=edits)
+    load(source, warehouse, "rebuild", date(2015, 1, 1))
+    assert profits(warehouse).items() >= {21: 170, 31: 95}.items()
+    load(source, warehouse, "rebuild", date(2015, 1, 1), reload_sales=True)
+    assert profits(warehouse)[21] == 969
+
+
+def test_moved_lines_are_stored_once_and_keep_their_market(warehouse, source_with):
+    orders = [(2, "SO2", "2016-03-01", 1, 10), (4, "SO4", "2016-02-29", None, 10)]
+    load(source_with(sales_order=orders), warehouse)
+    assert rows_of(warehouse.read(FACT_SALES)) == [
+        (21, 20160301, date(2016, 3, 1), *TIDY_FACTS[0][3:]),
+        *TIDY_FACTS[1:3],
+        (41, 20160229, date(2016, 2, 29), 2, 2, None, 1, 100, 0, 4, 1, 2, 44, 38),
+    ]
+
+
+def test_a_rebuild_admits_new_promotions_and_keeps_a_targets_market(warehouse, source_with):
+    source = source_with(
+        promotion=[(3, 1, 2016, 0.25)],
+        sales_kpi=[(4, 2, 10, 2016, 900), (1, 1, 10, 2015, 1)],
+        sales_order_line_item=[(33, 3, 3, 3, 1, 1, 20)],
+    )
+    load(source, warehouse)
+    assert reasons(warehouse) == {33: "unknown_promotion"}
+    load(source, warehouse, "rebuild", date(2016, 1, 1))
+    assert profits(warehouse)[33] == 17
+    targets = rows_of(warehouse.read(FACT_KPI).where("kpi_id IN (1, 4)"))
+    assert targets == [(1, 1, 1, 1, 2015, 1000), (4, 2, 2, 2, 2016, 900)]
+
+
+def test_unfit_lines_are_quarantined_and_released_once_they_fit(warehouse, source_with):
+    source = source_with(
+        product_cost=[(103, 200, 2, 5, 15)],
+        sales_order=[(5, "SO5", "2018-01-02", 1, 10), (6, "SO6", "2016-03-01", 7, 10)],
+        sales_order_line_item=[(line, line // 10, 2, 0, 200, 1, 15) for line in (42, 52, 62)],
+    )
+    load(source, warehouse)
+    assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
+    assert rows_of(rejections(warehouse)) == [
+        ("fact_sales", "no_cost", 1, 42),
+        ("fact_sales", "unknown_date_order", 1, 52),
+        ("fact_sales", "unknown_sales_person", 1, 62),
+    ]
+    refresh_master(source, warehouse)
+    for _ in range(2):
+        retry_parked(source, warehouse, warehouse.parents(FACT_SALES))
+    assert [row[0] for row in rows_of(warehouse.read(FACT_SALES))] == [21, 31, 32, 41, 42]
+    assert reasons(warehouse) == {52: "after_calendar", 62: "unknown_sales_person"}
+
+
+def test_a_refresh_leaves_profit_alone_until_it_is_restated(warehouse, source_with):
+    source = source_with(product_cost=[(100, 1, 2, 4, 20)], sales_region=[(20, 1, 1)])
+    changes = refresh_master(source, warehouse).where("outcome <> 'unchanged'")
+    assert rows_of(changes) == [("product_cost", 100, "changed"), ("sales_region", 20, "changed")]
+    assert (20, 2, 2, 1) in rows_of(warehouse.read(FACT_SALES_REGION))
+    assert (100, 1, 1, 4, 20) in rows_of(warehouse.read(FACT_PRODUCT_COST))
+    assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
+
+    restated = restate(warehouse, warehouse.read(FACT_PRODUCT_COST))
+    assert rows_of(restated) == [(21, 100, 170, 160), (31, 100, 85, 80)]
+    expected = [(*TIDY_FACTS[0][:-1], 160), (*TIDY_FACTS[1][:-1], 80), *TIDY_FACTS[2:]]
+    assert rows_of(warehouse.read(FACT_SALES)) == expected
+
+
+def test_lookups_load_once_and_are_refreshed_after_that(warehouse, source_with):
+    source = source_with(country=[(2, "Peru"), (3, "CANADA "), (4, "Mexico"), (5, "Chile")])
+    with pytest.raises(LoadRefused):
+        load_lookups(source, warehouse)
+    assert rows_of(warehouse.read(DIM_COUNTRY)) == TIDY["country"]
+    refresh_lookups(source, warehouse)
+    assert rows_of(warehouse.read(DIM_COUNTRY)) == [(1, "Canada"), (2, "Peru"), (5, "Chile")]
+    rejected = warehouse[DIM_COUNTRY].quarantine().select("country_id", "reason")
+    assert rows_of(rejected) == [(3, "repeated_name"), (4, "name_in_use")]
+
+
+def test_rows_of_a_stopped_load_neither_count_nor_move_the_start(spark, warehouse, source_with):
+    source = source_with(
+        sales_order=[(5, "SO5", "2017-01-05", 1, 10)],
+        sales_order_line_item=[(51, 5, 1, 0, 1, 1, 20), (31, 3, 1, 0, 1, 5, 110)],
+    )
+    with pytest.raises(DrillStop):
+        load(source, StoppingWarehouse(spark, warehouse.root))
+    assert any("order_year=2017" in path for path in warehouse[FACT_SALES].unused_folders())
+    assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
+    assert load(source, warehouse).start_date == date(2016, 2, 29)
+    assert warehouse.read(FACT_SALES).count() == 5
+    assert profits(warehouse).items() >= {31: 95, 51: 17}.items()
+
+
+def test_an_order_dated_ahead_starves_the_next_weekly_run(spark, warehouse, tmp_path):
+    def week(order: int, day: str) -> dict:
+        lines = [(order * 10, order, 1, 0, 1, 1, 20), (order * 10 + 1, order, 2, 0, 1, 1, None)]
+        return {"sales_order": [(order, "SO", day, 1, 10)], "sales_order_line_item": lines}
+
+    folder = write_extracts(tmp_path / "source", TIDY, week(5, "2017-06-01"), week(6, "2016-03-14"))
+    catch_up(Extracts(spark, folder).as_of(2), warehouse)
+    log = catch_up(Extracts(spark, folder), warehouse)
+    assert [row[:7] for row in rows_of(log)] == [
+        (2, date(2016, 2, 29), 5, 1, 1, 3, 5),
+        (3, date(2017, 6, 1), 2, 1, 0, 1, 5),
+    ]
+    rejected = warehouse[FACT_SALES].quarantine().select(FACT_SALES.key, "run")
+    assert rows_of(rejected) == [(51, "batch 2"), (51, "batch 3")]
+
+
+def test_one_bad_line_refuses_its_batch_but_not_the_next(spark, tmp_path):
+    spoilt = {"sales_order_line_item": [(33, 3, 3, 0, 1, 1, 20), (42, 4, 2, 0, 200, 1, 15)]}
+    sound = {"sales_order_line_item": [(31, 3, 1, 0, 1, 5, 110)] * 2}
+    unstaged = {"sales_order_line_item": [(12, 1, 2, 0, 1, None, None)]}
+    extracts = Extracts(spark, write_extracts(tmp_path, TIDY, spoilt, sound, unstaged))
+    warehouse = Warehouse(spark)
+    assert rows_of(load_whole_batches(extracts, warehouse)) == [
+        (1, 4, 0, True, 4, 369),
+        (2, 2, 1, False, 4, 369),
+        (3, 1, 0, True, 4, 379),
+        (4, 0, 0, True, 4, 379),
+    ]
+    violations = warehouse[FACT_SALES].quarantine().select(FACT_SALES.key, "reason", "run")
+    assert rows_of(violations) == [(42, "no_cost", "batch 2")]
+
+
+def test_rows_written_past_the_checks_are_found(spark, warehouse):
+    # Made-up rows that no load would accept.
+    countries = [(1, "x" * 29), (3, "mexico "), (4, None)]
+    warehouse[DIM_COUNTRY].append(spark.createDataFrame(countries, DIM_COUNTRY.ddl))
+    regions = [(40, 9, None, 1), (41, 9, 1, 1)]
+    warehouse[FACT_SALES_REGION].append(spark.createDataFrame(regions, FACT_SALES_REGION.ddl))
+    results = rows_of(constraint_violations(warehouse))
+    assert [row for row in results if row[2]] == [
+        ("dim_country", "missing_country_name", 1),
+        ("dim_country", "repeated_country_id", 2),
+        ("dim_country", "repeated_country_name", 2),
+        ("dim_country", "too_long_country_name", 1),
+        ("fact_sales_region", "unknown_country_id", 2),
+    ]
+    assert sum(rule.startswith("unknown_") for _, rule, _ in results) == 16
