@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keeps hot shuffle blocks visible to it when there are thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load generates several hundred classes, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,8 +1,7 @@
 """Compare a job's result with a SQL statement that DuckDB runs over the same extracts."""
 
-import math
-
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -23,33 +22,25 @@ def query(folder: str, sql: str) -> list[tuple]:
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """A frame's rows in a fixed order, nulls last."""
-    return sorted(_tuples(frame.toArrow()), key=_exact_values)
+    """A frame's rows in ascending order, nulls last."""
+    return sorted(_tuples(frame.toArrow()), key=lambda row: [(v is None, v) for v in row])
 
 
 def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and values must be equal; only doubles may differ, in their last digits."""
-    assert _columns(actual) == _columns(expected)
+    columns = list(zip(expected.schema.names, expected.schema.types, strict=True))
+    assert list(zip(actual.schema.names, actual.schema.types, strict=True)) == columns
     assert actual.num_rows == expected.num_rows
-    ordered = [sorted(_tuples(table), key=_exact_values) for table in (actual, expected)]
-    for got, wanted in zip(*ordered, strict=True):
-        assert got == wanted or all(map(_close, got, wanted)), (got, wanted)
-
-
-def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, field.type) for field in table.schema]
+    order = [(name, "ascending") for name, kind in columns if kind != pa.float64()]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name, kind in columns:
+        got, wanted = actual[name], expected[name]
+        if kind == pa.float64():
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), name
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
-
-
-def _exact_values(row: tuple) -> list:
-    return [(True, 0) if v is None or isinstance(v, float) else (False, v) for v in row]
-
-
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted

@@ -15,7 +15,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session tuned for many small queries."""
     folder = tmp_path_factory.mktemp("session")
     java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         f" -Dderby.stream.error.file={folder}/derby.log"
     )
     session = build_session(
@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",
