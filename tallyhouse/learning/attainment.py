@@ -1,4 +1,4 @@
-"""Who will reach this year's target, judged by what was known when the year began."""
+"""Who will reach this year's target, going by what was known when the year began."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -30,7 +30,9 @@ def predict_kpi_attainment(spark: SparkSession, folder: str, year: int = REVIEW_
     if not past.isEmpty():
         present = LogisticRegression(regParam=0.01, tol=1e-4).fit(past).transform(present)
         probability = vector_to_array(F.col("probability"))[1]
-    return present.select(SALES_PERSON.key, "total_kpi", "reached", probability.alias("probability"))
+    return present.select(
+        SALES_PERSON.key, "total_kpi", "reached", probability.alias("probability")
+    )
 
 
 def _with_features(years: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Link, lookup
 from tallyhouse.schema.table import Table
 
 # For each foreign key column, the rows it may refer to. Their first column is their unique id.
@@ -43,14 +43,14 @@ def value_rules(table: Table) -> dict[str, str]:
     return rules
 
 
-def reject_orphans(rows: DataFrame, parents: Parents | None) -> DataFrame:
-    """Reject rows that name a parent which does not exist; nulls pass."""
+def reject_orphans(rows: DataFrame, parents: Parents | None, link: Link | None = None) -> DataFrame:
+    """Reject rows that name a missing parent; nulls pass. ``link`` may plan one of the joins."""
     if not parents:
         return rows
     marks = {column: f"_found_{column}" for column in parents}
     for column, parent in parents.items():
         ids = parent.selectExpr(f"{parent.columns[0]} AS {column}", f"true AS {marks[column]}")
-        rows = lookup(rows, ids, column)
+        rows = lookup(rows, ids, link if link and link.key == column else column)
     rules = {
         f"unknown_{column.removesuffix('_id')}": f"{column} IS NOT NULL AND {mark} IS NULL"
         for column, mark in marks.items()

@@ -1,16 +1,19 @@
 """Joins from many rows to their parent, safe when one key holds a large share of the rows.
 
-Spark broadcasts a parent that it measures as small. Otherwise it shuffles both sides, and
-adaptive execution splits the partition of a hot key over several tasks. It only does so if
-the join has its two shuffles to itself: a join that reuses the partitioning of an aggregation
-before it, or lends its own to one after it, is left unsplit. Nearly every parent here comes
-straight out of an aggregation on the key, so these joins compare ``greatest(key, key)``, which
-equals the key but shares no partitioning with it.
+Between two tables that both grow, join on a measured ``Link``. It broadcasts the parent only if
+its files are small, and otherwise salts the heaviest keys.
+
+On plain keys, Spark broadcasts a parent that it finds small, and otherwise adaptive execution
+splits a hot key's partition. It only does so if the join has its two shuffles to itself: a join
+that shares its partitioning with an aggregation before or after it is left unsplit. Nearly every
+parent here comes straight out of an aggregation on the key, so these joins compare
+``greatest(key, key)``, which equals the key but shares no partitioning with it.
 
 Joins on a key that is unique on both sides have no hot keys and use ``DataFrame.join``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,35 +22,65 @@ from pyspark.sql import functions as F
 # Allowance for rows taking more room in memory than in compressed files.
 _EXPANSION = 4
 
+# So many of the most frequent keys are salted; none of the others can hold 1% of the rows.
+_HEAVY_KEYS = 100
+_PROBED_SHARE = 0.01
+
+
+@dataclass(frozen=True)
+class Link:
+    """How to join on a key. It decides how the work is shared, never which rows result.
+
+    Unless the parent is broadcast, rows with a ``heavy`` or null key are spread over all tasks
+    by the SQL expression ``row_id``, and the parents of the heavy keys are copied to each.
+    """
+
+    key: str
+    row_id: str
+    broadcast: bool = False
+    heavy: Sequence[int] = ()
+
+    def for_copies(self) -> "Link":
+        """The link for rows straight from their files, where an id may come many times."""
+        return replace(self, row_id=f"hash({self.row_id}, spark_partition_id())")
+
+
+def measure_link(rows: DataFrame, parent: DataFrame) -> Link:
+    """Plan the join of two tables as read from their files, each with its id as first column.
+
+    The link also serves frames derived from the two, whose size Spark can only guess, as long
+    as the parent's has no more rows than its files.
+    """
+    row_id, key = rows.columns[0], parent.columns[0]
+    if _has_small_files(parent):
+        return Link(key, row_id, broadcast=True)
+    counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    heaviest = counts.orderBy(F.desc("count"), key).take(_HEAVY_KEYS)
+    return Link(key, row_id, heavy=[row[key] for row in heaviest])
 
-def lookup(rows: DataFrame, parent: DataFrame, *keys: str, null_safe: bool = False) -> DataFrame:
+
+def lookup(
+    rows: DataFrame, parent: DataFrame, *keys: str | Link, null_safe: bool = False
+) -> DataFrame:
     """Add the parent's other columns to every row, as nulls where it has no parent."""
     return _join(rows, parent, keys, "left", null_safe)
 
 
-def attach(rows: DataFrame, parent: DataFrame, *keys: str, null_safe: bool = False) -> DataFrame:
+def attach(
+    rows: DataFrame, parent: DataFrame, *keys: str | Link, null_safe: bool = False
+) -> DataFrame:
     """Add the parent's other columns to the rows that have a parent, and drop the rest."""
     return _join(rows, parent, keys, "inner", null_safe)
 
 
-def matching(rows: DataFrame, parent: DataFrame, *keys: str) -> DataFrame:
+def matching(rows: DataFrame, parent: DataFrame, *keys: str | Link) -> DataFrame:
     """The rows that have a parent, each once however many it has."""
-    return _join(rows, parent, keys, "left_semi")
+    return _join(rows, parent, keys, "left_semi", null_safe=False)
 
 
-def unmatched(rows: DataFrame, parent: DataFrame, *keys: str) -> DataFrame:
+def unmatched(rows: DataFrame, parent: DataFrame, *keys: str | Link) -> DataFrame:
     """The rows that have no parent."""
-    return _join(rows, parent, keys, "left_anti")
-
-
-def broadcast_if_small(parent: DataFrame, file_size: int) -> DataFrame:
-    """Broadcast a parent with at most one row per row of some files, if those are small.
-
-    Spark estimates a join as the product of its sides, so after a lookup it no longer sees that
-    such rows are few. Beyond Spark's own limit the parent is left to be shuffled.
-    """
-    limit = parent.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(parent) if file_size * _EXPANSION <= limit else parent
+    return _join(rows, parent, keys, "left_anti", null_safe=False)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -55,8 +88,34 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _has_small_files(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size * _EXPANSION <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _join(
-    rows: DataFrame, parent: DataFrame, keys: tuple[str, ...], how: str, null_safe: bool = False
+    rows: DataFrame, parent: DataFrame, keys: Sequence[str | Link], how: str, null_safe: bool
+) -> DataFrame:
+    match keys:
+        case [Link(key, broadcast=True)]:
+            return _equi_join(rows, F.broadcast(parent), [key], how, null_safe)
+        case [Link() as link]:
+            rows, parent = _salted(rows, parent, link)
+            return _equi_join(rows, parent, [link.key, "_salt"], how, null_safe).drop("_salt")
+    return _equi_join(rows, parent, keys, how, null_safe)
+
+
+def _salted(rows: DataFrame, parent: DataFrame, link: Link) -> tuple[DataFrame, DataFrame]:
+    """Several salts per shuffle partition, since hashing would share out just one unevenly."""
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_heavy = f"coalesce({link.key} IN ({', '.join(map(str, link.heavy or [0]))}), true)"
+    salt = F.expr(f"IF({is_heavy}, pmod(hash({link.row_id}), {salts}), 0)")
+    every_salt = F.expr(f"explode(sequence(0, IF({is_heavy}, {salts - 1}, 0)))")
+    return rows.withColumn("_salt", salt), parent.withColumn("_salt", every_salt)
+
+
+def _equi_join(
+    rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
     twins = {key: f"_parent_{key}" for key in keys}
     conditions = []

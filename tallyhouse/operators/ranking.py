@@ -23,8 +23,9 @@ def with_rank(rows: DataFrame, group: list[str], value: str, name: str) -> DataF
     starts = _band_starts(counts, group).select(*group, "band", "before_band")
     in_band = Window.partitionBy(*group, "band").orderBy(F.desc(value))
     rank = F.col("before_band") + F.sum("count").over(in_band) - F.col("count") + 1
-    ranks = attach(counts, starts, *group, "band", null_safe=True)
-    return lookup(rows, ranks.select(*group, value, rank.alias(name)), *group, value, null_safe=True)
+    placed = attach(counts, starts, *group, "band", null_safe=True)
+    ranks = placed.select(*group, value, rank.alias(name))
+    return lookup(rows, ranks, *group, value, null_safe=True)
 
 
 def percentiles(rows: DataFrame, group: list[str], value: str, percents: list[int]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Link, lookup
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -36,11 +36,11 @@ def latest_among(versions: DataFrame, key: str, select: Selection) -> DataFrame:
     first_batch = versions.agg(F.min("batch_no")).scalar()
     rivals = versions.where(F.col("batch_no") > first_batch).selectExpr(key, "batch_no AS rival")
     superseded = F.expr("coalesce(max(rival) > max(batch_no), max(batch_no) IS NULL)")
+    selected = select(versions)
     return (
-        select(versions)
-        .unionByName(rivals, allowMissingColumns=True)
+        selected.unionByName(rivals, allowMissingColumns=True)
         .groupBy(key)
-        .agg(*_pick(versions, key, "max_by"), superseded.alias("superseded"))
+        .agg(*_pick(selected, key, "max_by"), superseded.alias("superseded"))
         .where("NOT superseded")
         .drop("superseded")
     )
@@ -80,7 +80,7 @@ def with_validity(versions: DataFrame, key: str) -> DataFrame:
     )
 
 
-def join_over_time(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def join_over_time(rows: DataFrame, parent: DataFrame, key: str | Link) -> DataFrame:
     """Look up a parent whose versions have validity ranges, as the rows have.
 
     A row is cut into one piece per parent version that overlaps it, valid while both are.

@@ -1,20 +1,11 @@
 """Break yearly KPI targets down by month and by product, following last year's sales."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import share_of
 from tallyhouse.operators.joins import attach, lookup
-from tallyhouse.sales import (
-    REVIEW_YEAR,
-    calendar_targets,
-    market_sales,
-    sales_between,
-    targets,
-    with_market,
-)
+from tallyhouse.sales import LAST_DAY, REVIEW_YEAR, market_sales, market_targets, sales_of_year
 from tallyhouse.schema.table import MONEY, TOTAL
 from tallyhouse.session import materialise
 from tallyhouse.sources.extracts import Extracts
@@ -32,11 +23,12 @@ def phase_kpi_by_month(spark: SparkSession, folder: str) -> DataFrame:
     the monthly ones, so the twelve months add up to the target exactly.
     """
     source = Extracts(spark, folder)
-    goals = with_market(calendar_targets(source), source)
+    goals = market_targets(source).where(F.col("sales_year") <= LAST_DAY.year)
     even = F.lit(list(MONTHS)).cast(f"array<{TOTAL}>")
     before = F.lag("kpi_to_date", default=0).over(Window.partitionBy("kpi_id").orderBy("month"))
     return (
         lookup(goals, _seasons(market_sales(source)), "country_id", "sales_year")
+        .repartition("kpi_id")
         .withColumn("weights", F.coalesce("weights", even))
         .selectExpr("kpi_id", "kpi", "weights[11] AS whole", "posexplode(weights) AS (month, part)")
         .select("kpi_id", "month", share_of("kpi", "part", "whole").alias("kpi_to_date"))
@@ -59,13 +51,14 @@ def allocate_kpi_to_products(
     """
     source = Extracts(spark, folder)
     country_targets = (
-        with_market(targets(source).where(F.col("sales_year") == year), source)
+        market_targets(source)
+        .where(F.col("sales_year") == year)
         .groupBy("country_id")
         .agg(F.sum("kpi").cast("double").alias("target"))
         .where("target > 0")
     )
     base = (
-        sales_between(source, date(year - 1, 1, 1), date(year - 1, 12, 31))
+        sales_of_year(source, year - 1)
         .groupBy("country_id", "product_id")
         .agg(F.sum("sale_price").alias("base_sales"))
         .where("product_id IS NOT NULL AND base_sales > 0")

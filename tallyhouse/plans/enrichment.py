@@ -6,26 +6,39 @@ No line is dropped or repeated. One that cannot become a fact has a ``reason``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import Parents, reject, reject_orphans, value_rules
-from tallyhouse.sales import COST_RULES, DATE_RULES, all_orders, with_cost, with_market, with_order
-from tallyhouse.schema.source import PRODUCT, PRODUCT_COST, PROMOTION, SALES_PERSON
+from tallyhouse.operators.constraints import reject, reject_orphans, value_rules
+from tallyhouse.operators.joins import Link, lookup
+from tallyhouse.sales import COST_RULES, DATE_RULES, all_orders, with_cost, with_market
+from tallyhouse.schema.source import (
+    ORDER,
+    ORDER_LINE,
+    PRODUCT,
+    PRODUCT_COST,
+    PROMOTION,
+    SALES_PERSON,
+)
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import Extracts
 
 _LINE_VALUES = ("sales_order_line_number", "product_id", "units_sold", "sale_price")
 
 
-def as_facts(lines: DataFrame, source: Extracts, parents: Parents | None = None) -> DataFrame:
-    """Lines need a date in the calendar, a cost, their required values and any given parents."""
-    placed = with_order(lines, with_market(all_orders(source), source), source)
+def as_facts(lines: DataFrame, source: Extracts, link: Link | None = None) -> DataFrame:
+    """Lines need a date in the calendar, a cost and their required values.
+
+    Lines that are not the source's own come with their ``link`` to its orders.
+    """
+    orders = with_market(all_orders(source), source)
+    placed = lookup(lines, orders, link or source.link(ORDER_LINE, ORDER))
     rules = DATE_RULES | COST_RULES | value_rules(FACT_SALES)
-    return reject_orphans(reject(with_cost(placed, source.current(PRODUCT_COST)), rules), parents)
+    return reject(with_cost(placed, source.current(PRODUCT_COST)), rules)
 
 
 def screen(lines: DataFrame, source: Extracts) -> DataFrame:
     """Stricter than ``as_facts``: person, product and promotion must exist in the source too."""
     orders = with_market(all_orders(source), source)
-    orders = reject_orphans(orders, {SALES_PERSON.key: source.current(SALES_PERSON)})
+    people = {SALES_PERSON.key: source.current(SALES_PERSON)}
+    orders = reject_orphans(orders, people, source.link(ORDER, SALES_PERSON))
     orders = orders.withColumn("known_person", F.isnull("reason")).drop("reason")
     rules = {
         "no_order": "known_person IS NULL",
@@ -33,6 +46,6 @@ def screen(lines: DataFrame, source: Extracts) -> DataFrame:
         "missing_value": " OR ".join(f"{name} IS NULL" for name in _LINE_VALUES),
         "unknown_person": "NOT known_person",
     }
-    checked = reject(with_order(lines, orders, source), rules)
+    checked = reject(lookup(lines, orders, source.link(ORDER_LINE, ORDER)), rules)
     checked = reject_orphans(checked, {t.key: source.current(t) for t in (PRODUCT, PROMOTION)})
     return reject(with_cost(checked, source.current(PRODUCT_COST)), COST_RULES)

@@ -10,13 +10,14 @@ from tallyhouse.sales import (
     MARKET,
     calendar_orders,
     market_sales,
+    market_targets,
     sales,
-    targets,
     with_cost,
     with_market,
 )
 from tallyhouse.schema.source import (
     COUNTRY,
+    ORDER,
     PRODUCT,
     PRODUCT_COST,
     PROMOTION,
@@ -68,7 +69,7 @@ KPI_BY_MARKET = Table("kpi_by_market", (*STAGE_KPI.fields, *_MARKET_FIELDS), par
 def labelled_sales(source: Extracts) -> DataFrame:
     """Every sale with its profit, its discount and the names of its market, product and seller."""
     orders = with_market(calendar_orders(source), source)
-    orders = lookup(orders, source.current(SALES_PERSON), SALES_PERSON.key)
+    orders = lookup(orders, source.current(SALES_PERSON), source.link(ORDER, SALES_PERSON))
     rows = with_cost(sales(source, orders), source.current(PRODUCT_COST))
     for table in (COUNTRY, SEGMENT, PRODUCT):
         rows = lookup(rows, source.current(table), table.key)
@@ -98,7 +99,7 @@ def cluster_facts_by_market(
 
     totals = run_together(
         spark,
-        partial(store, "kpi", KPI_BY_MARKET, with_market(targets(source), source), "kpi"),
+        partial(store, "kpi", KPI_BY_MARKET, market_targets(source), "kpi"),
         partial(store, "sales", SALES_BY_MARKET, market_sales(source), "sale_price"),
     )
     return union_all(totals)

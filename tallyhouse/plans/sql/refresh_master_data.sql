@@ -9,8 +9,8 @@ UNION ALL
 SELECT 'sales_region', n.sales_region_id,
        CASE WHEN n.sales_person_id IS NOT NULL AND n.sales_person_id NOT IN (FROM person)
                 THEN 'rejected'
-            WHEN o.sales_region_id IS NOT NULL
-                THEN if(n.sales_person_id IS DISTINCT FROM o.sales_person_id, 'changed', 'unchanged')
+            WHEN o.sales_region_id IS NOT NULL THEN
+                if(n.sales_person_id IS DISTINCT FROM o.sales_person_id, 'changed', 'unchanged')
             WHEN (g.country_id IS NULL OR g.country_id IN (FROM old_dim_country))
              AND (g.segment_id IS NULL OR g.segment_id IN (FROM old_dim_segment)) THEN 'inserted'
             ELSE 'rejected' END

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach, union_all
+from tallyhouse.operators.joins import attach, measure_link, union_all
 from tallyhouse.schema.source import (
     KPI,
-    ORDER,
     PRODUCT_COST,
     PROMOTION,
     REGION,
@@ -111,7 +110,7 @@ def extract_kpi(spark: SparkSession, folder: str, start_year: int = REBUILD_FROM
 def extract_sales(spark: SparkSession, folder: str, start_date: date = REBUILD_FROM) -> DataFrame:
     """Stage the orders from a date on and their lines; show each line with its order."""
     orders, lines = stage_sales(Extracts(spark, folder), Warehouse(spark), start_date)
-    return attach(lines, orders, ORDER.key)
+    return attach(lines, orders, measure_link(lines, orders))
 
 
 def _as_text(rows: DataFrame, table: Table) -> DataFrame:

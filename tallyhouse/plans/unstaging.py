@@ -7,7 +7,7 @@ declared with the tables.
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import reject, reject_orphans
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import lookup, measure_link
 from tallyhouse.sales import COST_RULES, dated, with_cost
 from tallyhouse.schema.warehouse import (
     DIM_PROMOTION,
@@ -64,17 +64,16 @@ def unstage_sales(warehouse: Warehouse) -> DataFrame:
     Day and person are checked once per order, which spares the lines a shuffle by person.
     Country, segment, product and cost need no check, as they come from rows that passed one.
     """
-    headers, lines = warehouse[STAGE_ORDER], warehouse.read(STAGE_ORDER_LINE)
-    orders = reject_orphans(
-        _with_loaded_market(dated(headers.read()), warehouse),
-        warehouse.parents(FACT_SALES, "date_order_id", "sales_person_id"),
-    )
-    placed = lookup(lines, broadcast_if_small(orders, headers.size()), "sales_order_id")
+    headers, lines = warehouse.read(STAGE_ORDER), warehouse.read(STAGE_ORDER_LINE)
+    parents = warehouse.parents(FACT_SALES, "date_order_id", "sales_person_id")
+    to_person = measure_link(headers, parents["sales_person_id"])
+    orders = reject_orphans(dated(_with_loaded_market(headers, warehouse)), parents, to_person)
+    placed = lookup(lines, orders, measure_link(lines, headers))
     facts = reject(with_cost(placed, warehouse.read(FACT_PRODUCT_COST)), COST_RULES)
     promotions = warehouse.parents(FACT_SALES, "promotion_id")
     return upsert(warehouse[FACT_SALES], facts, promotions, ids=lines)
 
 
-def _with_loaded_market(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _with_loaded_market(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     markets = warehouse.read(FACT_SALES_REGION).drop("sales_person_id")
-    return lookup(rows, markets, "sales_region_id")
+    return lookup(staged, markets, measure_link(staged, markets))

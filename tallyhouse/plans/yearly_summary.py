@@ -56,9 +56,9 @@ def batch_changes(extracts: Extracts, after: int | None = None) -> DataFrame:
         lines = _touched_lines(lines, orders, after)
     lines = lines.select(ORDER_LINE.key, ORDER.key, "sale_price", "batch_no").distinct()
     priced = with_validity(lines, ORDER_LINE.key).where("sale_price IS NOT NULL")
-    counted = join_over_time(priced, orders, ORDER.key).where("calendar_year IS NOT NULL")
+    counted = join_over_time(priced, orders, extracts.link(ORDER_LINE, ORDER))
     return (
-        entries(counted)
+        entries(counted.where("calendar_year IS NOT NULL"))
         .where("true" if after is None else f"batch_no > {after}")
         .groupBy("batch_no", *GROUP)
         .agg(
@@ -88,7 +88,7 @@ def _order_periods(extracts: Extracts) -> DataFrame:
         "batch_no",
     )
     orders = with_validity(versions.distinct(), ORDER.key).where("calendar_year IS NOT NULL")
-    return join_over_time(orders, assignments, SALES_REGION.key)
+    return join_over_time(orders, assignments, extracts.link(ORDER, SALES_REGION))
 
 
 def _parent_periods(extracts: Extracts, table: Table, *columns: str) -> DataFrame:

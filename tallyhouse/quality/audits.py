@@ -1,21 +1,15 @@
 """How far the loaded sales drift from the source, and why."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import difference, total
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.versions import then_and_now
 from tallyhouse.plans.loads import load_incremental
-from tallyhouse.sales import (
-    FIRST_DAY,
-    MARKET,
-    all_orders,
-    calendar_orders,
-    on_orders,
-    with_market,
-    with_order,
-)
+from tallyhouse.sales import FIRST_DAY, MARKET, all_orders, calendar_orders, on_orders, with_market
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.session import materialise
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
@@ -101,5 +95,6 @@ def _lines_then_and_now(source: Extracts, batch_no: int, market: bool = False) -
     old_orders = orders(source.as_of(batch_no))
     old_orders = old_orders.toDF(*[f"old_{name}" for name in old_orders.columns])
     lines = then_and_now(source.versions(ORDER_LINE), ORDER_LINE.key, batch_no)
-    lines = lookup(lines, broadcast_if_small(old_orders, source.size(ORDER)), f"old_{ORDER.key}")
-    return with_order(lines, orders(source), source)
+    link = source.link(ORDER_LINE, ORDER)
+    lines = lookup(lines, old_orders, replace(link, key=f"old_{ORDER.key}"))
+    return lookup(lines, orders(source), link)

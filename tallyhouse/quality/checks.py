@@ -31,7 +31,9 @@ def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
     ]
     lines = source.calendar_lines()
     dates = lines.where(F.col("line_no") > lines.agg(F.min("line_no")).scalar()).selectExpr(
-        "'calendar_csv' AS table_name", "line_no AS row_id", "get(split(line_text, ','), 1) AS value"
+        "'calendar_csv' AS table_name",
+        "line_no AS row_id",
+        "get(split(line_text, ','), 1) AS value",
     )
     values = union_all([*names, dates]).select(
         "table_name", "row_id", normal_name("value").alias("normal_value")
@@ -65,7 +67,8 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     day = F.regexp_extract("line_text", r"\A([0-9]{8})(,|\z)", 1).try_cast("bigint")
     days = source.calendar_lines().select(F.lit("sales_order_date"), day)
     known = union_all(rows.toDF("column_name", "missing_value") for rows in [*ids, days])
-    return used.join(known.distinct(), ["column_name", "missing_value"], "anti").select(used.columns)
+    missing = used.join(known.distinct(), ["column_name", "missing_value"], "left_anti")
+    return missing.select(*used.columns)
 
 
 def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:

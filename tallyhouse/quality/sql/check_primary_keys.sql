@@ -21,7 +21,8 @@ WITH delivered (table_name, row_id, batch_no, variant) AS (
            [product_id::TEXT, promotion_year::TEXT, discount::TEXT]
     FROM promotion
     UNION ALL
-    SELECT 'sales_kpi', kpi_id, batch_no, [sales_person_id, sales_region_id, sales_year, kpi]::TEXT[]
+    SELECT 'sales_kpi', kpi_id, batch_no,
+           [sales_person_id, sales_region_id, sales_year, kpi]::TEXT[]
     FROM sales_kpi
     UNION ALL
     SELECT 'sales_order', sales_order_id, batch_no,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.reports.yearly import reported_sales
-from tallyhouse.sales import MARKET, targets, with_market
+from tallyhouse.sales import MARKET, market_targets
 from tallyhouse.schema.source import COUNTRY, PRODUCT, SALES_PERSON, SEGMENT
 from tallyhouse.schema.table import ID, TOTAL, Field, Partition, Table
 from tallyhouse.sources.extracts import Extracts
@@ -79,7 +79,7 @@ def dashboard_measures(spark: SparkSession, folder: str, output: str | None = No
 
 def _sales_and_targets(source: Extracts) -> DataFrame:
     sold = reported_sales(source).withColumn("month_number", F.month("sales_order_date"))
-    goals = with_market(targets(source), source).selectExpr(
+    goals = market_targets(source).selectExpr(
         "sales_year AS calendar_year", *MARKET, "sales_person_id", "kpi"
     )
     return sold.unionByName(goals, allowMissingColumns=True)

@@ -93,7 +93,7 @@ def audit_sample_by_value(
     """
     amounts = sales(Extracts(spark, folder)).select(ORDER_LINE.key, "sale_price")
     amounts = materialise(amounts.where("sale_price <> 0"))
-    turnover = amounts.agg(F.sum(F.abs("sale_price"))).scalar()
-    weight = F.greatest(turnover.cast("double") / F.expr(f"double(abs(sale_price) * {size})"), F.lit(1.0))
+    turnover = amounts.selectExpr("double(sum(abs(sale_price)))").scalar()
+    weight = F.greatest(turnover / F.expr(f"double(abs(sale_price) * {size})"), F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(ORDER_LINE.key, F.lit(seed)), 11) / 2**53
     return amounts.withColumn("sample_weight", weight).where(draw * F.col("sample_weight") < 1)

@@ -1,12 +1,10 @@
 """The sales force: who meets targets, who covers which market and who works with whom."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import full_years_between
-from tallyhouse.functions.money import difference, ratio, total
+from tallyhouse.functions.money import difference, ratio
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import attach, lookup, matching
 from tallyhouse.operators.ranking import with_rank
@@ -14,6 +12,7 @@ from tallyhouse.sales import (
     MARKET,
     REVIEW_YEAR,
     calendar_orders,
+    orders_of_year,
     personal_targets,
     personal_years,
     sales,
@@ -64,18 +63,18 @@ def territory_coverage(spark: SparkSession, folder: str, year: int = REVIEW_YEAR
     """Per market its assignments and people, those idle in a year and the orders others took."""
     source = Extracts(spark, folder)
     assignments = source.current(SALES_REGION).withColumnRenamed("sales_person_id", "holder_id")
-    in_year = F.col("sales_order_date").between(date(year, 1, 1), date(year, 12, 31))
-    orders = source.current(ORDER, lambda rows: rows.where(in_year))
+    sellers = orders_of_year(source, year).groupBy(SALES_REGION.key, "sales_person_id").count()
     activity = (
-        attach(orders.groupBy(SALES_REGION.key, "sales_person_id").count(), assignments, SALES_REGION.key)
+        attach(sellers, assignments, SALES_REGION.key)
         .groupBy(SALES_REGION.key)
         .agg(
             F.sum("count").alias("orders"),
             F.expr("sum(IF(sales_person_id <> holder_id, count, 0)) AS covered"),
         )
     )
+    worked = assignments.join(activity, SALES_REGION.key, "left")
     return (
-        lookup(assignments.join(activity, SALES_REGION.key, "left"), source.current(REGION), REGION.key)
+        lookup(worked, source.current(REGION), REGION.key)
         .fillna(0, ["orders", "covered"])
         .groupBy(*MARKET)
         .agg(
@@ -93,7 +92,7 @@ def hire_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
     source = Extracts(spark, folder)
     people = source.current(SALES_PERSON).withColumn("hire_year", F.year("hire_date"))
     orders = (
-        attach(calendar_orders(source), people, SALES_PERSON.key)
+        attach(calendar_orders(source), people, source.link(ORDER, SALES_PERSON))
         .where("hire_date <= sales_order_date")
         .withColumn("service_years", full_years_between("hire_date", "sales_order_date"))
     )

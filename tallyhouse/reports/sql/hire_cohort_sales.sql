@@ -5,7 +5,8 @@ WITH person AS (
 )
 SELECT hire_year,
        calendar_year - hire_year
-           - (strftime(sales_order_date, '%m%d') < strftime(hire_date, '%m%d'))::INT AS service_years,
+           - (strftime(sales_order_date, '%m%d') < strftime(hire_date, '%m%d'))::INT
+           AS service_years,
        cohort_size, count(DISTINCT sales_person_id) AS active_people,
        sum(sale_price)::DECIMAL(29,4) AS total_sales,
        sum(sale_price)::DOUBLE / count(DISTINCT sales_person_id) AS sales_per_person

@@ -4,7 +4,8 @@ WITH goal AS (
 ),
 progress AS (
     SELECT DISTINCT sales_person_id AS seller, calendar_year, sales_order_date,
-           sum(sale_price) OVER (PARTITION BY seller, calendar_year ORDER BY sales_order_date) AS sold
+           sum(sale_price) OVER (PARTITION BY seller, calendar_year ORDER BY sales_order_date)
+               AS sold
     FROM now_sale
 )
 SELECT goal.*, min(sales_order_date) AS reached_date,

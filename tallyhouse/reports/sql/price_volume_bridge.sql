@@ -10,7 +10,8 @@ last_year AS (
 )
 SELECT calendar_year, country_id, product_id,
        (coalesce(s, 0) - coalesce(s0, 0))::DECIMAL(29,4) AS sales_difference,
-       if(u > 0 AND u0 > 0, ((u - u0) * s0)::DOUBLE / u0, sales_difference::DOUBLE) AS volume_effect,
+       if(u > 0 AND u0 > 0, ((u - u0) * s0)::DOUBLE / u0, sales_difference::DOUBLE)
+           AS volume_effect,
        if(u > 0 AND u0 > 0, (s * u0 - s0 * u)::DOUBLE / u0, 0) AS price_effect
 FROM this_year FULL JOIN last_year USING (calendar_year, country_id, product_id)
 WHERE calendar_year BETWEEN 2002 AND 2017

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import difference, ratio, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loads import initialised
-from tallyhouse.sales import MARKET, costed_sales, targets, with_market
+from tallyhouse.sales import MARKET, costed_sales, market_targets
 from tallyhouse.schema.source import COUNTRY, SEGMENT
 from tallyhouse.schema.warehouse import (
     DIM_COUNTRY,
@@ -76,8 +76,7 @@ def total_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def total_yearly_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Total targets by year, country and segment, straight from the source and as a view."""
     source = Extracts(spark, folder)
-    placed = with_market(targets(source), source)
-    report = yearly_kpi(placed, source.current(COUNTRY), source.current(SEGMENT))
+    report = yearly_kpi(market_targets(source), source.current(COUNTRY), source.current(SEGMENT))
     report.createOrReplaceTempView(KPI_VIEW)
     return spark.table(KPI_VIEW)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import line_profit, total
-from tallyhouse.operators.joins import attach, broadcast_if_small, lookup
+from tallyhouse.operators.joins import attach, lookup
 from tallyhouse.schema.source import KPI, ORDER, ORDER_LINE, PRODUCT_COST, REGION, SALES_REGION
+from tallyhouse.schema.table import Table
 from tallyhouse.sources.extracts import Extracts
 
 # The period that the reports cover. Move the last day when the calendar is extended.
@@ -46,10 +47,10 @@ def in_calendar(day: str = "sales_order_date") -> str:
     return f"({day} BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}')"
 
 
-def with_market(rows: DataFrame, source: Extracts) -> DataFrame:
-    """Add the market of each row's sales region, null where the way to it is broken."""
+def with_market(rows: DataFrame, source: Extracts, table: Table = ORDER) -> DataFrame:
+    """Add the market to rows of orders or KPI, null where the way to it is broken."""
     assignments = source.current(SALES_REGION).drop("sales_person_id")
-    placed = lookup(rows, assignments, "sales_region_id")
+    placed = lookup(rows, assignments, source.link(table, SALES_REGION))
     return lookup(placed, source.current(REGION), "region_id").drop("region_id")
 
 
@@ -89,14 +90,15 @@ def calendar_orders(source: Extracts) -> DataFrame:
     return all_orders(source).where(in_calendar())
 
 
-def on_orders(lines: DataFrame, orders: DataFrame, source: Extracts) -> DataFrame:
-    """The lines of the given orders of the source, with those orders' columns."""
-    return attach(lines, broadcast_if_small(orders, source.size(ORDER)), ORDER.key)
+def orders_of_year(source: Extracts, year: int) -> DataFrame:
+    """The orders dated in one year."""
+    in_year = F.col("sales_order_date").between(date(year, 1, 1), date(year, 12, 31))
+    return source.current(ORDER, lambda versions: versions.where(in_year))
 
 
-def with_order(lines: DataFrame, orders: DataFrame, source: Extracts) -> DataFrame:
-    """Every line with its order's columns, null if that is not among the given orders."""
-    return lookup(lines, broadcast_if_small(orders, source.size(ORDER)), ORDER.key)
+def on_orders(lines: DataFrame, orders: DataFrame, source: Extracts) -> DataFrame:
+    """The lines of the given orders of the source, with those orders' columns."""
+    return attach(lines, orders, source.link(ORDER_LINE, ORDER))
 
 
 def sales(source: Extracts, orders: DataFrame | None = None) -> DataFrame:
@@ -110,10 +112,12 @@ def market_sales(source: Extracts) -> DataFrame:
     return sales(source, with_market(calendar_orders(source), source))
 
 
-def sales_between(source: Extracts, first: date, last: date) -> DataFrame:
-    """The priced lines of the orders of a short period, with their market."""
-    orders = all_orders(source).where(F.col("sales_order_date").between(first, last))
-    return sales(source, with_market(orders, source))
+def sales_of_year(source: Extracts, year: int) -> DataFrame:
+    """One year's sales with their market. Only that year's lines are searched for versions."""
+    orders = with_market(orders_of_year(source, year), source)
+    link = source.link(ORDER_LINE, ORDER).for_copies()
+    lines = source.current(ORDER_LINE, lambda versions: attach(versions, orders, link))
+    return lines.where("sale_price IS NOT NULL")
 
 
 def personal_sales(source: Extracts) -> DataFrame:
@@ -151,6 +155,11 @@ def targets(source: Extracts) -> DataFrame:
     return source.current(KPI).where(f"kpi IS NOT NULL AND sales_year >= {FIRST_DAY.year}")
 
 
+def market_targets(source: Extracts) -> DataFrame:
+    """Targets with the market of their sales region."""
+    return with_market(targets(source), source, KPI)
+
+
 def calendar_targets(source: Extracts) -> DataFrame:
     """The targets for the years of the calendar."""
     return targets(source).where(f"sales_year <= {LAST_DAY.year}")
@@ -168,10 +177,10 @@ def personal_targets(source: Extracts) -> DataFrame:
 
 def personal_years(source: Extracts) -> DataFrame:
     """Per salesperson and year the ``total_sales``, 0 if none, and ``total_kpi``, null if none."""
-    sold = sales(source).select("sales_person_id", "calendar_year", "sale_price")
-    goals = calendar_targets(source).selectExpr("sales_person_id", "sales_year calendar_year", "kpi")
+    goals = calendar_targets(source).withColumnRenamed("sales_year", "calendar_year")
     return (
-        sold.unionByName(goals, allowMissingColumns=True)
+        sales(source)
+        .unionByName(goals, allowMissingColumns=True)
         .where("sales_person_id IS NOT NULL")
         .groupBy("sales_person_id", "calendar_year")
         .agg(total("sale_price").alias("total_sales"), F.sum("kpi").alias("total_kpi"))

@@ -57,4 +57,5 @@ def _parse(field: Field, index: int) -> Column:
     """The typed field at a position; null if it is absent, empty or not plainly written."""
     text = f"get(fields, {index})"
     form = _FORMS.get(field.type, _DIGITS)
-    return F.expr(f"IF({text} RLIKE r'{form}', try_cast({text} AS {field.type}), NULL) {field.name}")
+    value = F.expr(f"IF({text} RLIKE r'{form}', try_cast({text} AS {field.type}), NULL)")
+    return value.alias(field.name)

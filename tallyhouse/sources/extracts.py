@@ -6,13 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import matching, union_all
+from tallyhouse.operators.joins import Link, matching, measure_link, union_all
 from tallyhouse.operators.versions import Selection, latest, latest_among
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import Table
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.calendar_file import write_lines
-from tallyhouse.storage.files import Folder
 
 FULL_EXTRACT = 1
 
@@ -50,8 +49,9 @@ class Extracts:
         return self.current(ORDER, lambda rows: rows.where(F.col("sales_order_date") >= start_date))
 
     def lines_of(self, orders: DataFrame) -> DataFrame:
-        """The lines whose newest row belongs to one of the given orders."""
-        return self.current(ORDER_LINE, lambda rows: matching(rows, orders, ORDER.key))
+        """The lines whose newest row belongs to one of some stored orders."""
+        link = measure_link(self.versions(ORDER_LINE), orders).for_copies()
+        return self.current(ORDER_LINE, lambda rows: matching(rows, orders, link))
 
     def calendar_lines(self) -> DataFrame:
         """The calendar file's text, as ``line_no`` and ``line_text``."""
@@ -69,9 +69,9 @@ class Extracts:
         numbers = union_all(self.versions(table).select("batch_no") for table in tables)
         return sorted(row.batch_no for row in numbers.distinct().collect())
 
-    def size(self, table: Table) -> int:
-        """The bytes in the table's files."""
-        return Folder(self.spark, self.folder).size(f"{table.name}.parquet")
+    def link(self, table: Table, parent: Table) -> Link:
+        """How to join rows of a table to rows of its parent."""
+        return measure_link(self.versions(table), self.versions(parent))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -26,10 +26,6 @@ class Folder:
         found = self._matches(pattern)
         return self._relative(found[-1]) if found else None
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        return self._files.getContentSummary(self._path(self._root, name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path(self._root, name))) as stream:

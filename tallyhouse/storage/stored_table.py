@@ -77,10 +77,6 @@ class StoredTable:
         """The rejected rows, with ``reason`` and ``run``."""
         return self._read(self.commit().quarantine, *self.table.evidence, "reason", "run")
 
-    def size(self) -> int:
-        """The bytes in the table's files."""
-        return sum(self._files.size(folder) for folder in self.commit().folders)
-
     def folders_by(self, level: str) -> dict[str | None, list[str]]:
         """The table's folders by their value at one partition level."""
         grouped: dict[str | None, list[str]] = {}

@@ -26,20 +26,20 @@ def line_journal(name: str, *group: Field) -> Table:
     return Table(name, (Field(ORDER_LINE.key, ID), *booking, *group))
 
 
-def book_lines(journal: StoredTable, arrived: DataFrame) -> None:
+def book_lines(journal: StoredTable, arrived: DataFrame, ids: DataFrame) -> None:
     """Book the line versions that are newer than the journal's, each reversing the one before.
 
-    A version that counts for nothing has a null ``sale_price``. Repeated and older versions are
-    not booked.
+    ``arrived`` holds each version once, with a null ``sale_price`` if it counts for nothing.
+    ``ids`` is any cheap frame with its line ids.
     """
     key = ORDER_LINE.key
     columns = [name for name in journal.table.columns if name != "sign"]
-    booked = journal.read().where("sign > 0").join(arrived.select(key).distinct(), key, "left_semi")
+    booked = journal.read().where("sign > 0").join(ids, key, "left_semi")
+    newest = F.expr("max(IF(booked, batch_no, NULL))").over(Window.partitionBy(key))
     versions = (
         arrived.selectExpr(*columns, "false AS booked")
-        .distinct()
         .union(booked.selectExpr(*columns, "true AS booked"))
-        .withColumn("newest", F.max(F.expr("IF(booked, batch_no, NULL)")).over(Window.partitionBy(key)))
+        .withColumn("newest", newest)
         .where("IF(booked, batch_no = newest, newest IS NULL OR batch_no > newest)")
     )
     journal.append(entries(with_validity(versions, key)).where("sign < 0 OR NOT booked"))

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import Parents
-from tallyhouse.operators.joins import lookup, unmatched
+from tallyhouse.operators.constraints import Parents, reject_orphans
+from tallyhouse.operators.joins import lookup, measure_link, unmatched
 from tallyhouse.operators.versions import earliest
 from tallyhouse.plans.enrichment import as_facts
 from tallyhouse.schema.source import ORDER, ORDER_LINE
@@ -77,7 +77,8 @@ def upsert_arriving_sales(
     keep |= {name: "reason IS NULL AND last_batch <= stored.last_batch" for name in _FROM_LAST}
 
     def apply(arrived: DataFrame) -> None:
-        versions = as_facts(arrived, source, parents)
+        link = measure_link(arrived, source.versions(ORDER)).for_copies()
+        versions = reject_orphans(as_facts(arrived, source, link), parents)
         parked = fact.quarantine().selectExpr(FACT_SALES.key, "last_batch AS rejected_batch")
         staged = unmatched(_fold_accepted(versions), parked, *parked.columns)
         upsert(fact, staged, ids=arrived.select(FACT_SALES.key).distinct(), keep=keep)
@@ -104,7 +105,8 @@ def match_lines_to_orders(inbox: Inbox, warehouse: Warehouse) -> None:
             .selectExpr(ORDER_LINE.key, ORDER.key, "batch_no AS line_batch")
         )
         lines = lines.union(matches.read(waiting).select(*lines.columns))
-        found = lookup(lines, orders.read().withColumnRenamed("batch_no", "order_batch"), ORDER.key)
+        headers = orders.read().withColumnRenamed("batch_no", "order_batch")
+        found = lookup(lines, headers, measure_link(arrived, headers))
         matches.append(found.withColumn("waited_batches", waited), replacing=waiting)
 
     both = inbox.stream(ORDER_LINE).unionByName(inbox.stream(ORDER), allowMissingColumns=True)

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup, measure_link
 from tallyhouse.plans.yearly_summary import YEARLY_SALES
-from tallyhouse.sales import calendar_orders, personal_targets, with_market, with_order
+from tallyhouse.sales import calendar_orders, personal_targets, with_market
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import ID, TOTAL, Field, Table
 from tallyhouse.sources.extracts import Extracts
@@ -48,8 +49,8 @@ def raise_kpi_alerts(
 ) -> None:
     """Apply the arriving lines, and alert once for each person and year that met its target.
 
-    Totals are judged after whole batches only, since the rest of a batch may take back what its
-    first part added. While a batch is still being delivered, pass the last whole one as
+    Totals are compared after whole batches only, since the rest of a batch may take back what
+    its first part added. While a batch is still being delivered, pass the last whole one as
     ``complete_through``.
     """
     orders = calendar_orders(source).withColumnRenamed("calendar_year", "sales_year")
@@ -95,9 +96,9 @@ def _book_arrivals(
     counted = orders.withColumn("counted", F.lit(True))
 
     def apply(arrived: DataFrame) -> None:
-        lines = with_order(arrived, counted, source)
+        lines = lookup(arrived.distinct(), counted, measure_link(arrived, source.versions(ORDER)))
         priced = lines.withColumn("sale_price", F.expr("IF(counted, sale_price, NULL)"))
-        book_lines(warehouse[journal], priced)
+        book_lines(warehouse[journal], priced, ids=arrived.select(ORDER_LINE.key).distinct())
         follow(warehouse[totals], warehouse[journal], sales_changes, SALES_MEASURES)
 
     stream = inbox.stream(ORDER_LINE).select(ORDER_LINE.key, ORDER.key, "sale_price", "batch_no")

@@ -94,7 +94,8 @@ def write_extracts(folder: Path, *batches: Batch, calendar: list[str | None] | N
     for table in SOURCE_TABLES:
         fields = [(field.name, _ARROW_TYPES[field.type]) for field in table.fields]
         schema = pa.schema([*fields, ("batch_no", pa.int32())])
-        rows = [(*row, n) for n, batch in enumerate(batches, 1) for row in batch.get(table.name, [])]
+        delivered = [batch.get(table.name, []) for batch in batches]
+        rows = [(*row, batch_no) for batch_no, some in enumerate(delivered, 1) for row in some]
         columns = [
             pa.array([None if row[i] is None else str(row[i]) for row in rows], pa.string())
             for i in range(len(schema))

@@ -22,8 +22,8 @@ def test_create_load_refresh_verify_and_query(spark, tmp_path, capsys):
     main(["refresh", second, warehouse])
     main(["verify", warehouse])
     main(["unused", warehouse])
-    by_country = "SELECT country_name, sum(total_yearly_sales) FROM vw_total_yearly_sales GROUP BY 1"
-    main(["sql", warehouse, by_country, "--output", report])
+    query = "SELECT country_name, sum(total_yearly_sales) FROM vw_total_yearly_sales GROUP BY 1"
+    main(["sql", warehouse, query, "--output", report])
 
     assert rows_of(spark.read.parquet(report)) == [("Canada", 325), ("México", 44)]
     printed = capsys.readouterr().out

@@ -31,8 +31,8 @@ def test_profit_quantiles(spark, extracts_folder):
         n = len(profits)
         assert row[:3] == (year, country, n)
         for share, value in zip((0.05, 0.5, 0.95), row[3:], strict=True):
-            near = [p for place, p in enumerate(profits, 1) if abs(place - share * n) <= n / 100 + 1]
-            assert value in near
+            places = [place for place, profit in enumerate(profits, 1) if profit == value]
+            assert any(abs(place - share * n) <= n / 100 + 1 for place in places)
 
 
 @pytest.mark.parametrize("one_in", [1000, 200])

@@ -142,10 +142,9 @@ def other_future(data_dir, tmp_path_factory) -> str:
     sample, folder = f"{data_dir}/sf0.001", tmp_path_factory.mktemp("future")
     for table in SOURCE_TABLES:
         shutil.copyfile(f"{sample}/{table.name}.parquet", folder / f"{table.name}.parquet")
-    lines = """SELECT * REPLACE (if(
-                   sales_order_id IN (SELECT sales_order_id FROM now_sale WHERE calendar_year > 2015),
-                   if(product_id > 60, NULL, 777), sale_price) AS sale_price)
-               FROM sales_order_line_item"""
+    is_later = "sales_order_id IN (SELECT sales_order_id FROM now_sale WHERE calendar_year > 2015)"
+    price = f"if({is_later}, if(product_id > 60, NULL, 777), sale_price)"
+    lines = f"SELECT * REPLACE ({price} AS sale_price) FROM sales_order_line_item"
     pq.write_table(run_sql(sample, with_terms(lines)), folder / f"{ORDER_LINE.name}.parquet")
     return str(folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.operators.joins import attach, broadcast_if_small, lookup, matching, unmatched
+from tallyhouse.operators.joins import attach, lookup, matching, measure_link, unmatched
 from tallyhouse.operators.versions import latest
 from tallyhouse.planning import targets
 from tallyhouse.plans.publishing import SALES_BY_MARKET, cluster_facts_by_market
@@ -37,9 +37,10 @@ def cluster(spark) -> SparkSession:
     return session
 
 
-def hot_rows(session: SparkSession) -> DataFrame:
-    """A third of the rows have key 0."""
-    return session.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+def hot_rows(session: SparkSession, hot_key: str = "0") -> DataFrame:
+    """A third of the rows have one key."""
+    rows = session.range(90_000, numPartitions=8)
+    return rows.selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
 
 
 @pytest.mark.parametrize("join", [lookup, attach, matching, unmatched])
@@ -56,10 +57,23 @@ def test_a_hot_partition_is_written_by_several_tasks(cluster):
     assert sum("part=0" in path for path in stored.inputFiles()) > 1
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+@pytest.mark.parametrize("join", [lookup, attach, matching, unmatched])
+def test_a_link_spreads_a_hot_key_without_adaptive_execution(cluster, join, hot_key):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster.conf.set("spark.sql.shuffle.partitions", "16")
+    rows, parent = hot_rows(cluster, hot_key), cluster.range(0, 90_000, 2).toDF("key")
+    joined = join(rows, parent, measure_link(rows, parent))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    _, counts, sums = zip(*tasks, strict=True)
+    assert max(counts) < 10_000
+    unsalted = join(rows, parent, "key").agg(F.count("*"), F.sum("id")).first()
+    assert (sum(counts), sum(sums)) == unsalted
+
+
 def test_only_small_parents_are_broadcast(spark):
-    parent = spark.range(1)
-    assert broadcast_if_small(parent, file_size=1000) is not parent
-    assert broadcast_if_small(parent, file_size=10**9) is parent
+    assert measure_link(hot_rows(spark), spark.range(1000).toDF("key")).broadcast
+    assert not measure_link(hot_rows(spark), spark.range(10**7).toDF("key")).broadcast
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,11 @@ STREAMS = {
 }
 STREAMS_WITH_SOURCE = {
     lines.stream_sales_upsert: (lines.upsert_arriving_sales, [ORDER_LINE], FACT_SALES),
-    totals.stream_yearly_sales: (totals.update_yearly_sales, [ORDER_LINE], totals.LIVE_YEARLY_SALES),
+    totals.stream_yearly_sales: (
+        totals.update_yearly_sales,
+        [ORDER_LINE],
+        totals.LIVE_YEARLY_SALES,
+    ),
     totals.stream_kpi_alerts: (totals.raise_kpi_alerts, [ORDER_LINE], totals.KPI_ALERTS),
 }
 
