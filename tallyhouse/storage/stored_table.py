@@ -186,12 +186,14 @@ class StoredTable:
         """Write rows to new folders by partition and outcome, and return the write's id.
 
         Rebalancing gives files of even size: it splits a large partition over many tasks.
+        Rejected rows derive no partition, since their values may be anything.
         """
         write = time.time_ns()
         levels = [*self._levels, "outcome"]
         for partition in self.table.partitions:
             if partition.expression:
-                rows = rows.withColumn(partition.name, F.expr(partition.expression))
+                value = F.expr(f"IF(outcome = 'rejected', NULL, {partition.expression})")
+                rows = rows.withColumn(partition.name, value)
         if self._levels and spread:
             rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self._levels)
         if self.table.sort_by:
