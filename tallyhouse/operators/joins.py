@@ -26,6 +26,9 @@ _EXPANSION = 4
 _HEAVY_KEYS = 100
 _PROBED_SHARE = 0.01
 
+# Salts are hashed to shuffle partitions, so one for each would be shared out unevenly.
+_SALTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Link:
@@ -100,18 +103,28 @@ def _join(
         case [Link(key, broadcast=True)]:
             return _equi_join(rows, F.broadcast(parent), [key], how, null_safe)
         case [Link() as link]:
-            rows, parent = _salted(rows, parent, link)
-            return _equi_join(rows, parent, [link.key, "_salt"], how, null_safe).drop("_salt")
+            return _salted_join(rows, parent, link, how)
     return _equi_join(rows, parent, keys, how, null_safe)
 
 
-def _salted(rows: DataFrame, parent: DataFrame, link: Link) -> tuple[DataFrame, DataFrame]:
-    """Several salts per shuffle partition, since hashing would share out just one unevenly."""
-    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salted_join(rows: DataFrame, parent: DataFrame, link: Link, how: str) -> DataFrame:
+    """Join on key and salt packed into one number, which Spark sorts much faster than two.
+
+    Two keys may pack alike, so the keys are compared as well, in a form that is no join key.
+    """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_heavy = f"coalesce({link.key} IN ({', '.join(map(str, link.heavy or [0]))}), true)"
+    packed = F.expr(f"coalesce({link.key}, 0) ^ shiftleft(bigint(_salt), 40)")
     salt = F.expr(f"IF({is_heavy}, pmod(hash({link.row_id}), {salts}), 0)")
     every_salt = F.expr(f"explode(sequence(0, IF({is_heavy}, {salts - 1}, 0)))")
-    return rows.withColumn("_salt", salt), parent.withColumn("_salt", every_salt)
+    rows = rows.withColumn("_salt", salt).withColumn("_packed", packed)
+    parent = (
+        parent.withColumn("_salt", every_salt)
+        .withColumn("_parent_packed", packed)
+        .withColumnRenamed(link.key, "_parent_key")
+    )
+    same = F.expr(f"_packed = _parent_packed AND {link.key} BETWEEN _parent_key AND _parent_key")
+    return rows.join(parent, same, how).drop("_salt", "_packed", "_parent_packed", "_parent_key")
 
 
 def _equi_join(

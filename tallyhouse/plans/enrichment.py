@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import reject, reject_orphans, value_rules
-from tallyhouse.operators.joins import Link, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sales import COST_RULES, DATE_RULES, all_orders, with_cost, with_market
 from tallyhouse.schema.source import (
     ORDER,
@@ -23,13 +23,13 @@ from tallyhouse.sources.extracts import Extracts
 _LINE_VALUES = ("sales_order_line_number", "product_id", "units_sold", "sale_price")
 
 
-def as_facts(lines: DataFrame, source: Extracts, link: Link | None = None) -> DataFrame:
-    """Lines need a date in the calendar, a cost and their required values.
+def with_order(lines: DataFrame, source: Extracts) -> DataFrame:
+    """Lines of the source with their order and its market, null where there is none."""
+    return lookup(lines, with_market(all_orders(source), source), source.link(ORDER_LINE, ORDER))
 
-    Lines that are not the source's own come with their ``link`` to its orders.
-    """
-    orders = with_market(all_orders(source), source)
-    placed = lookup(lines, orders, link or source.link(ORDER_LINE, ORDER))
+
+def as_facts(placed: DataFrame, source: Extracts) -> DataFrame:
+    """Lines with their order need a date in the calendar, a cost and their required values."""
     rules = DATE_RULES | COST_RULES | value_rules(FACT_SALES)
     return reject(with_cost(placed, source.current(PRODUCT_COST)), rules)
 

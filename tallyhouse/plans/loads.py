@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.pipeline import load, refresh_master
 from tallyhouse.plans.staging import REBUILD_FROM
 from tallyhouse.schema.source import ORDER
+from tallyhouse.schema.table import Table
 from tallyhouse.schema.warehouse import FACT_SALES, STAGE_ORDER, WAREHOUSE_TABLES
+from tallyhouse.session import run_for_each
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -20,17 +21,14 @@ def initialised(extracts: Extracts, root: str | None = None) -> Warehouse:
     return warehouse
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """The number of columns and rows in each staging table, dimension and fact."""
-    contents = {table.name: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            f"{len(rows.columns)} AS column_count",
-            "count(*) AS row_count",
-        )
-        for name, rows in contents.items()
-    )
+def inventory(warehouse: Warehouse) -> list[tuple[str, int, int]]:
+    """Name, columns and rows of each staging table, dimension and fact, read from its files."""
+
+    def measure(table: Table) -> tuple[str, int, int]:
+        stored = warehouse[table]
+        return table.name, len(stored.stored_columns()), stored.read().count()
+
+    return run_for_each(warehouse.spark, measure, WAREHOUSE_TABLES)
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,10 +36,12 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark)
     warehouse.create_tables()
     warehouse[STAGE_ORDER].overwrite(Extracts(spark, folder).current(ORDER))
-    warehouse.create_tables()
-    kept = inventory(warehouse).selectExpr("'kept' AS phase", "*")
-    warehouse.create_tables(reset=True)
-    return kept.unionByName(inventory(warehouse).selectExpr("'reset' AS phase", "*"))
+    stock = []
+    for phase, reset in (("kept", False), ("reset", True)):
+        warehouse.create_tables(reset)
+        stock += [(phase, *entry) for entry in inventory(warehouse)]
+    schema = "phase string, table_name string, column_count int, row_count bigint"
+    return spark.createDataFrame(stock, schema)
 
 
 def load_initialise(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,5 @@
 """The country, segment and product dimensions, which are loaded straight from the source."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.schema.source import COUNTRY, PRODUCT, SEGMENT
 from tallyhouse.schema.table import Table
 from tallyhouse.schema.warehouse import DIM_COUNTRY, DIM_PRODUCT, DIM_SEGMENT
-from tallyhouse.session import run_together
+from tallyhouse.session import run_for_each
 from tallyhouse.sources import Source
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.loading import insert, upsert
@@ -26,7 +24,7 @@ def load_lookups(source: Source, warehouse: Warehouse) -> None:
     def load(table: Table) -> None:
         insert(warehouse[LOOKUPS[table]], check_names(source.current(table), table))
 
-    run_together(warehouse.spark, *[partial(load, table) for table in LOOKUPS])
+    run_for_each(warehouse.spark, load, LOOKUPS)
 
 
 def refresh_lookups(source: Source, warehouse: Warehouse) -> None:
@@ -44,7 +42,7 @@ def refresh_lookups(source: Source, warehouse: Warehouse) -> None:
         members = lookup(check_names(source.current(table), table), owners, "name")
         upsert(dimension, reject(members, {"name_in_use": f"owner_id <> {table.key}"}))
 
-    run_together(warehouse.spark, *[partial(refresh, table) for table in LOOKUPS])
+    run_for_each(warehouse.spark, refresh, LOOKUPS)
 
 
 def check_names(members: DataFrame, table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.constraints import Parents
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.versions import latest
-from tallyhouse.plans.enrichment import as_facts
+from tallyhouse.plans.enrichment import as_facts, with_order
 from tallyhouse.schema.source import ORDER_LINE
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
@@ -15,7 +15,7 @@ from tallyhouse.storage.warehouse import Warehouse
 
 def load_or_park(source: Extracts, warehouse: Warehouse) -> DataFrame:
     """Load the ready lines and park the others, but for those from before the calendar."""
-    facts = as_facts(source.current(ORDER_LINE), source)
+    facts = as_facts(with_order(source.current(ORDER_LINE), source), source)
     return upsert(warehouse[FACT_SALES], facts.where("reason IS DISTINCT FROM 'before_start'"))
 
 
@@ -30,7 +30,7 @@ def retry_parked(
     fact = warehouse[FACT_SALES]
     parked = fact.quarantine().select(FACT_SALES.key)
     versions = matching(source.versions(ORDER_LINE), parked, ORDER_LINE.key)
-    facts = as_facts(latest(versions, ORDER_LINE.key), source)
+    facts = as_facts(with_order(latest(versions, ORDER_LINE.key), source), source)
     return upsert(fact, facts, parents, ids=parked, clear_quarantine=True)
 
 

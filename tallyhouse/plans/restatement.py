@@ -24,7 +24,7 @@ def restate(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
     restated = lookup(fact.read(), prices, PRODUCT_COST.key).withColumns(
         {"old_profit": F.col("profit"), "profit": profit}
     )
-    fact.overwrite(restated, spread=False)
+    fact.overwrite(restated, gather=False)
     return restated.where("profit <> old_profit").selectExpr(
         FACT_SALES.key, PRODUCT_COST.key, "old_profit", "profit AS new_profit"
     )

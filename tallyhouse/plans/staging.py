@@ -1,7 +1,6 @@
 """Copy source rows into staging, so that every later step of a load sees the same rows."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tallyhouse.schema.warehouse import (
     STAGE_SALES_PERSON,
     STAGE_SALES_REGION,
 )
-from tallyhouse.session import run_together
+from tallyhouse.session import run_for_each
 from tallyhouse.sources import Source
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.warehouse import Warehouse
@@ -48,7 +47,7 @@ def stage_master_data(source: Source, warehouse: Warehouse) -> None:
     def snapshot(table: Table) -> None:
         warehouse[MASTER_STAGING[table]].overwrite(source.current(table))
 
-    run_together(warehouse.spark, *[partial(snapshot, table) for table in MASTER_STAGING])
+    run_for_each(warehouse.spark, snapshot, MASTER_STAGING)
 
 
 def promotions_since(source: Source, start_year: int) -> DataFrame:

@@ -35,7 +35,7 @@ def catch_up(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     starves the runs after it. The log shows this as a jump in ``start_date``.
     """
     log = warehouse[RUN_LOG]
-    logged = log.commit().progress or FULL_EXTRACT
+    logged = log.snapshot().progress or FULL_EXTRACT
     for batch_no in extracts.batches(ORDER, ORDER_LINE):
         if batch_no > logged:
             run = load(extracts.as_of(batch_no), warehouse.for_run(f"batch {batch_no}"))

@@ -33,7 +33,7 @@ def update_summary(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     The summary's commit records the last batch applied, so applying a batch again does nothing.
     """
     summary = warehouse[YEARLY_SALES]
-    changes = materialise(batch_changes(extracts, after=summary.commit().progress))
+    changes = materialise(batch_changes(extracts, after=summary.snapshot().progress))
     states = [summary.read([]).withColumn("batch_no", F.lit(None))]
     for (batch_no,) in sorted(changes.select("batch_no").distinct().collect()):
         batch = changes.where(F.col("batch_no") == batch_no)
@@ -58,17 +58,21 @@ def batch_changes(extracts: Extracts, after: int | None = None) -> DataFrame:
     priced = with_validity(lines, ORDER_LINE.key).where("sale_price IS NOT NULL")
     counted = join_over_time(priced, orders, extracts.link(ORDER_LINE, ORDER))
     return (
-        entries(counted.where("calendar_year IS NOT NULL"))
+        sales_changes(entries(counted.where("calendar_year IS NOT NULL")))
         .where("true" if after is None else f"batch_no > {after}")
         .groupBy("batch_no", *GROUP)
-        .agg(
-            F.sum("sign").alias("line_count"),
-            F.expr("sum(IF(sign > 0, sale_price, -sale_price)) AS total_sales"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in MEASURES])
         .where("line_count <> 0 OR total_sales <> 0")
     )
 
 
+def sales_changes(bookings: DataFrame) -> DataFrame:
+    """Line prices booked with a ``sign``, as changes to the summary's measures."""
+    return bookings.where("sale_price IS NOT NULL").selectExpr(
+        "*", "sign AS line_count", "IF(sign > 0, sale_price, -sale_price) AS total_sales"
+    )
+
+
 def maintain_yearly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Bring the stored yearly summary up to date and list each batch's changes to it."""
     return update_summary(Extracts(spark, folder), Warehouse(spark, output))

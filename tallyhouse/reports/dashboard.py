@@ -41,6 +41,12 @@ DASHBOARD = Table(
     partitions=(Partition("panel"),),
 )
 
+_MEMBER_NAME = """
+    CASE panel WHEN 'year' THEN string(calendar_year)
+               WHEN 'month' THEN monthname(make_date(calendar_year, int(member_id), 1))
+               ELSE member_name END
+"""
+
 
 def dashboard_measures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store sales, profit, margin, target, attainment and growth for every dashboard panel.
@@ -73,7 +79,9 @@ def dashboard_measures(spark: SparkSession, folder: str, output: str | None = No
         .withColumn("prior_sales", F.max("total_sales").over(year_before))
         .withColumns(ratios)
     )
-    named = lookup(measures, _member_names(source), "panel", "member_id")
+    named = lookup(measures, _member_names(source), "panel", "member_id").withColumn(
+        "member_name", F.expr(_MEMBER_NAME)
+    )
     return Warehouse(spark, output).store(DASHBOARD, named)
 
 

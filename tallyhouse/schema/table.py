@@ -31,10 +31,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Partition:
-    """One level of folders, named by a column or by an SQL expression over the columns."""
+    """One level of folders, named by a column or by an SQL expression over the columns.
+
+    With ``gather``, rows are shuffled by folder first, so that no task writes a small file into
+    every folder. Where a write reaches only a few folders, that is not worth a shuffle.
+    """
 
     name: str
     expression: str | None = None
+    gather: bool = True
 
 
 @dataclass(frozen=True)

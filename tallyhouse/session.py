@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +54,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def run_for_each(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """Run one step for each of a few items, all at once."""
+    return run_together(spark, *[partial(step, item) for item in items])

@@ -26,7 +26,7 @@ def upsert(
     holds the staged ids, limits the merge to the folders where they are stored. ``keep`` is as
     for ``overlay``. Returns each staged row's ``outcome``.
     """
-    holding = target.commit().folders if ids is None else target.folders_holding(ids)
+    holding = target.snapshot().folders if ids is None else target.folders_holding(ids)
     stored = target.read(holding)
     if ids is not None:
         stored = stored.join(ids, target.table.key, "left_semi")
@@ -41,7 +41,7 @@ def insert(target: StoredTable, checked: DataFrame, *unique: str) -> DataFrame:
     The whole load is refused if a sound row's id, or its value in one of the ``unique`` columns,
     is already stored.
     """
-    if target.commit().folders:
+    if target.snapshot().folders:
         sound, stored = checked.where("reason IS NULL"), target.read()
         for column in (target.table.key, *unique):
             if not sound.join(stored, column, "left_semi").isEmpty():

@@ -39,7 +39,7 @@ class LoadRefused(Exception):
 
 
 @dataclass(frozen=True)
-class Commit:
+class Snapshot:
     """One state of a table. ``progress`` tells how far a derived table has followed its input."""
 
     number: int = 0
@@ -63,30 +63,38 @@ class StoredTable:
         self._files = Folder(spark, self.path)
         self._levels = [partition.name for partition in table.partitions]
 
-    def commit(self, number: int | None = None) -> Commit:
-        """The given state, or the present one. Commit 0 is the table before its first write."""
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The state after the given commit, or the present one; 0 is before the first write."""
         pattern = "*" if number is None else f"{number:010d}"
         name = self._files.last(f"_commits/{pattern}.json")
-        return Commit(**json.loads(self._files.read_text(name))) if name else Commit()
+        return Snapshot(**json.loads(self._files.read_text(name))) if name else Snapshot()
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its folders."""
-        return self._read(self.commit().folders if folders is None else folders)
+        return self._read(self.snapshot().folders if folders is None else folders)
 
     def quarantine(self) -> DataFrame:
         """The rejected rows, with ``reason`` and ``run``."""
-        return self._read(self.commit().quarantine, *self.table.evidence, "reason", "run")
+        return self._read(self.snapshot().quarantine, *self.table.evidence, "reason", "run")
+
+    def stored_columns(self) -> list[str]:
+        """The columns that the table's files really have, without those for bookkeeping."""
+        paths = [f"{self.path}/{folder}" for folder in self.snapshot().folders]
+        found = self.spark.read.option("basePath", self.path).parquet(*paths).columns
+        derived = [partition.name for partition in self.table.partitions if partition.expression]
+        added = {"write", "outcome", "reason", "run", *derived, *self.table.evidence}
+        return [name for name in found if name not in added]
 
     def folders_by(self, level: str) -> dict[str | None, list[str]]:
         """The table's folders by their value at one partition level."""
         grouped: dict[str | None, list[str]] = {}
-        for folder in self.commit().folders:
+        for folder in self.snapshot().folders:
             grouped.setdefault(_value(folder, level), []).append(folder)
         return grouped
 
     def folders_holding(self, ids: DataFrame) -> Sequence[str]:
         """The folders in which any of the ids may be stored, found from the id column alone."""
-        folders = self.commit().folders
+        folders = self.snapshot().folders
         if len(folders) <= 1:
             return folders
         key, levels = self.table.key, ["write", *self._levels]
@@ -96,33 +104,33 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned folders, for the owner to remove between jobs."""
-        commit = self.commit()
-        unused = _without(self._folders_of("*"), [*commit.folders, *commit.quarantine])
+        present = self.snapshot()
+        unused = _without(self._folders_of("*"), [*present.folders, *present.quarantine])
         return [f"{self.path}/{folder}" for folder in unused]
 
     def create(self) -> None:
         """Make the table anew: no quarantine, and one file that has its columns but no rows."""
-        base = self.commit()
+        base = self.snapshot()
         folder = self._folder(time.time_ns(), _NULL_PARTITION, "stored")
         self.read([]).write.parquet(f"{self.path}/{folder}")
-        self._publish(Commit(base.number), folders=[folder])
+        self._publish(Snapshot(base.number), folders=[folder])
 
     def append(
         self, rows: DataFrame, replacing: Sequence[str] = (), progress: int | None = None
     ) -> None:
         """Add rows, in place of the given folders if any."""
-        base = self.commit()
+        base = self.snapshot()
         folders = _without(base.folders, replacing) + self._write_rows(rows)
         self._publish(base, folders=folders, progress=progress)
 
-    def overwrite(self, rows: DataFrame, progress: int | None = None, spread: bool = True) -> None:
-        """Replace all rows. ``spread=False`` saves the shuffle for rows already laid out."""
-        base = self.commit()
-        self._publish(base, folders=self._write_rows(rows, spread), progress=progress)
+    def overwrite(self, rows: DataFrame, progress: int | None = None, gather: bool = True) -> None:
+        """Replace all rows. ``gather=False`` saves the shuffle for rows already laid out."""
+        base = self.snapshot()
+        self._publish(base, folders=self._write_rows(rows, gather), progress=progress)
 
     def set_aside(self, rejected: DataFrame) -> bool:
         """Add rows that have a ``reason`` to the quarantine; tell whether there were any."""
-        base = self.commit()
+        base = self.snapshot()
         written = self._folders_of(self._write_checked(rejected, "'rejected'"))
         if written:
             self._publish(base, quarantine=[*base.quarantine, *written])
@@ -139,7 +147,7 @@ class StoredTable:
         """
         if self.strict and self.set_aside(checked.where("reason IS NOT NULL")):
             raise LoadRefused(f"rows were rejected; see the quarantine of {self.table.name}")
-        base = self.commit()
+        base = self.snapshot()
         write = self._write_checked(checked, "IF(reason IS NULL, outcome, 'rejected')")
         written = self._folders_of(write)
         inserted, changed, unchanged, rejected = (
@@ -170,11 +178,11 @@ class StoredTable:
         """Copy rows but for some ids. If those are few, the rows need no shuffle at all."""
         few = ids.count() <= _MAX_BROADCAST_IDS
         others = self.read(folders).join(F.broadcast(ids) if few else ids, self.table.key, "anti")
-        return self._write_rows(others, spread=not few)
+        return self._write_rows(others, gather=not few)
 
-    def _write_rows(self, rows: DataFrame, spread: bool = True) -> list[str]:
+    def _write_rows(self, rows: DataFrame, gather: bool = True) -> list[str]:
         stored = conform(rows, self.table, "'stored' AS outcome")
-        return self._folders_of(self._write(stored, spread))
+        return self._folders_of(self._write(stored, gather))
 
     def _write_checked(self, checked: DataFrame, outcome: str) -> int:
         if "run" not in checked.columns:
@@ -182,7 +190,7 @@ class StoredTable:
         labels = [*self.table.evidence, "reason", "run", f"{outcome} AS outcome"]
         return self._write(conform(checked, self.table, *labels))
 
-    def _write(self, rows: DataFrame, spread: bool = True) -> int:
+    def _write(self, rows: DataFrame, gather: bool = True) -> int:
         """Write rows to new folders by partition and outcome, and return the write's id.
 
         Rebalancing gives files of even size: it splits a large partition over many tasks.
@@ -194,7 +202,7 @@ class StoredTable:
             if partition.expression:
                 value = F.expr(f"IF(outcome = 'rejected', NULL, {partition.expression})")
                 rows = rows.withColumn(partition.name, value)
-        if self._levels and spread:
+        if gather and any(partition.gather for partition in self.table.partitions):
             rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self._levels)
         if self.table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.table.sort_by)
@@ -208,7 +216,7 @@ class StoredTable:
     def _folders_of(self, write: int | str) -> list[str]:
         return self._files.glob(self._folder(write, "*", "*"))
 
-    def _publish(self, base: Commit, **changes) -> None:
+    def _publish(self, base: Snapshot, **changes) -> None:
         commit = replace(base, number=base.number + 1, **changes)
         self._files.publish_text(f"_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
 

@@ -56,4 +56,4 @@ class Warehouse:
     def create_tables(self, reset: bool = False) -> None:
         """Create the missing tables. Only ``reset`` empties those that exist."""
         tables = [self[table] for table in WAREHOUSE_TABLES]
-        run_together(self.spark, *[t.create for t in tables if reset or not t.commit().number])
+        run_together(self.spark, *[t.create for t in tables if reset or not t.snapshot().number])

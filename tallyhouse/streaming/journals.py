@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.upsert import add_up
-from tallyhouse.operators.versions import earliest, entries, with_validity
+from tallyhouse.operators.versions import entries, with_validity
 from tallyhouse.schema.source import ORDER_LINE
 from tallyhouse.schema.table import ID, MONEY, Field, Table
 from tallyhouse.storage.stored_table import StoredTable
 
-SALES_MEASURES = ["line_count", "total_sales"]
-
-
-def record_first_deliveries(seen: StoredTable, arrived: DataFrame) -> None:
-    """Append the first version of each id that the table does not hold yet."""
-    key = seen.table.key
-    seen.append(earliest(arrived, key).join(seen.read(), key, "left_anti"))
-
 
 def line_journal(name: str, *group: Field) -> Table:
     """A journal that books line prices to groups: ``sign`` 1 adds one and -1 takes it back."""
@@ -26,30 +18,20 @@ def line_journal(name: str, *group: Field) -> Table:
     return Table(name, (Field(ORDER_LINE.key, ID), *booking, *group))
 
 
-def book_lines(journal: StoredTable, arrived: DataFrame, ids: DataFrame) -> None:
-    """Book the line versions that are newer than the journal's, each reversing the one before.
+def new_bookings(versions: DataFrame, journal: DataFrame) -> DataFrame:
+    """The entries for line versions newer than the journal's, each reversing the one before it.
 
-    ``arrived`` holds each version once, with a null ``sale_price`` if it counts for nothing.
-    ``ids`` is any cheap frame with its line ids.
+    ``versions`` holds each once, with a null ``sale_price`` if it counts for nothing.
     """
-    key = ORDER_LINE.key
-    columns = [name for name in journal.table.columns if name != "sign"]
-    booked = journal.read().where("sign > 0").join(ids, key, "left_semi")
-    newest = F.expr("max(IF(booked, batch_no, NULL))").over(Window.partitionBy(key))
-    versions = (
-        arrived.selectExpr(*columns, "false AS booked")
-        .union(booked.selectExpr(*columns, "true AS booked"))
+    columns = journal.drop("sign").columns
+    newest = F.expr("max(IF(booked, batch_no, NULL))").over(Window.partitionBy(ORDER_LINE.key))
+    chain = (
+        versions.selectExpr(*columns, "false AS booked")
+        .union(journal.where("sign > 0").selectExpr(*columns, "true AS booked"))
         .withColumn("newest", newest)
         .where("IF(booked, batch_no = newest, newest IS NULL OR batch_no > newest)")
     )
-    journal.append(entries(with_validity(versions, key)).where("sign < 0 OR NOT booked"))
-
-
-def sales_changes(bookings: DataFrame) -> DataFrame:
-    """Journal entries as changes to ``line_count`` and ``total_sales``."""
-    return bookings.where("sale_price IS NOT NULL").selectExpr(
-        "*", "sign AS line_count", "IF(sign > 0, sale_price, -sale_price) AS total_sales"
-    )
+    return entries(with_validity(chain, ORDER_LINE.key)).where("sign < 0 OR NOT booked")
 
 
 def follow(
@@ -63,7 +45,7 @@ def follow(
     The totals' commit records the journal commit they include, so no row is counted twice or
     skipped, wherever a run stops.
     """
-    now, then = journal.commit(), journal.commit(totals.commit().progress or 0)
+    now, then = journal.snapshot(), journal.snapshot(totals.snapshot().progress or 0)
     added = sorted(set(now.folders) - set(then.folders))
     if added:
         updated = add_up(totals.read(), changes(journal.read(added)), measures)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Parents, reject_orphans
 from tallyhouse.operators.joins import lookup, measure_link, unmatched
-from tallyhouse.operators.versions import earliest
 from tallyhouse.plans.enrichment import as_facts
+from tallyhouse.sales import all_orders, with_market
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import ID, Field, Partition, Table
 from tallyhouse.schema.warehouse import FACT_SALES, STAGE_ORDER_LINE
@@ -17,14 +17,14 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.journals import record_first_deliveries
+from tallyhouse.streaming.arrivals import first_deliveries, link_to_orders, named_by
 from tallyhouse.streaming.orders import first_orders
 from tallyhouse.streaming.runs import replay, run_available
 
 LANDED_LINES = Table(
     "landed_order_lines",
     (*STAGE_ORDER_LINE.fields, Field("batch_no", "int")),
-    partitions=(Partition("batch_no"),),
+    partitions=(Partition("batch_no", gather=False),),
 )
 
 # The sales fact with two more columns, which other readers of it do not see: the batches of
@@ -46,7 +46,7 @@ LINE_MATCHES = Table(
         Field("sales_order_date", "date"),
         Field("waited_batches", "int"),
     ),
-    partitions=(Partition("state", "IF(order_batch IS NULL, 'waiting', 'matched')"),),
+    partitions=(Partition("state", "IF(order_batch IS NULL, 'waiting', 'matched')", gather=False),),
 )
 
 
@@ -77,8 +77,9 @@ def upsert_arriving_sales(
     keep |= {name: "reason IS NULL AND last_batch <= stored.last_batch" for name in _FROM_LAST}
 
     def apply(arrived: DataFrame) -> None:
-        link = measure_link(arrived, source.versions(ORDER)).for_copies()
-        versions = reject_orphans(as_facts(arrived, source, link), parents)
+        orders = with_market(named_by(arrived, all_orders(source)), source)
+        placed = lookup(arrived, orders, link_to_orders(arrived, source))
+        versions = reject_orphans(as_facts(placed, source), parents)
         parked = fact.quarantine().selectExpr(FACT_SALES.key, "last_batch AS rejected_batch")
         staged = unmatched(_fold_accepted(versions), parked, *parked.columns)
         upsert(fact, staged, ids=arrived.select(FACT_SALES.key).distinct(), keep=keep)
@@ -95,22 +96,19 @@ def match_lines_to_orders(inbox: Inbox, warehouse: Warehouse) -> None:
     orders, matches = warehouse[MATCHED_ORDERS], warehouse[LINE_MATCHES]
     waited = F.expr("IF(order_batch < line_batch, 0, order_batch - line_batch)")
 
-    def apply(arrived: DataFrame) -> None:
-        is_line = F.isnotnull(ORDER_LINE.key)
-        record_first_deliveries(orders, arrived.where(~is_line))
-        waiting = matches.folders_by("state").get("waiting", [])
-        lines = (
-            earliest(arrived.where(is_line), ORDER_LINE.key)
-            .join(matches.read(), ORDER_LINE.key, "left_anti")
-            .selectExpr(ORDER_LINE.key, ORDER.key, "batch_no AS line_batch")
-        )
-        lines = lines.union(matches.read(waiting).select(*lines.columns))
+    def apply(both: DataFrame) -> None:
+        arrived = both.where(F.isnotnull(ORDER_LINE.key))
+        orders.append(first_deliveries(both.where(F.isnull(ORDER_LINE.key)), orders))
+        waiting_folders = matches.folders_by("state").get("waiting", [])
+        waiting = matches.read(waiting_folders).select(ORDER_LINE.key, ORDER.key, "line_batch")
+        new = first_deliveries(arrived, matches).select(ORDER_LINE.key, ORDER.key, "batch_no")
         headers = orders.read().withColumnRenamed("batch_no", "order_batch")
-        found = lookup(lines, headers, measure_link(arrived, headers))
-        matches.append(found.withColumn("waited_batches", waited), replacing=waiting)
+        wanted = named_by(arrived.select(ORDER.key).union(waiting.select(ORDER.key)), headers)
+        found = lookup(waiting.union(new), wanted, measure_link(arrived, headers))
+        matches.append(found.withColumn("waited_batches", waited), replacing=waiting_folders)
 
-    both = inbox.stream(ORDER_LINE).unionByName(inbox.stream(ORDER), allowMissingColumns=True)
-    run_available(both, matches, apply)
+    stream = inbox.stream(ORDER_LINE).unionByName(inbox.stream(ORDER), allowMissingColumns=True)
+    run_available(stream, matches, apply)
 
 
 def stream_land_order_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tallyhouse.schema.table import ID, Field, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.journals import follow, record_first_deliveries
+from tallyhouse.streaming.arrivals import first_deliveries
+from tallyhouse.streaming.journals import follow
 from tallyhouse.streaming.runs import replay, run_available
 
 _ARRIVAL = (Field("batch_no", "int"), Field("sales_order_date", "date"))
@@ -43,7 +44,7 @@ def count_late_orders(inbox: Inbox, warehouse: Warehouse) -> None:
         return firsts.where(in_calendar()).withColumn("orders", F.lit(1))
 
     def apply(arrived: DataFrame) -> None:
-        record_first_deliveries(orders, arrived)
+        orders.append(first_deliveries(arrived, orders))
         follow(daily, orders, as_counts, ["orders"])
         weekly.overwrite(_weekly_lateness(daily.read()))
 

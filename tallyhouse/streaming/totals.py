@@ -1,28 +1,24 @@
 """Streams that keep sums of sales current as lines and their corrections arrive."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, measure_link
-from tallyhouse.plans.yearly_summary import YEARLY_SALES
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.yearly_summary import MEASURES, YEARLY_SALES, sales_changes
 from tallyhouse.sales import calendar_orders, personal_targets, with_market
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import ID, TOTAL, Field, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.journals import (
-    SALES_MEASURES,
-    book_lines,
-    follow,
-    line_journal,
-    sales_changes,
-)
+from tallyhouse.streaming.arrivals import link_to_orders, named_by
+from tallyhouse.streaming.journals import follow, line_journal, new_bookings
 from tallyhouse.streaming.runs import replay, run_available
 
-_MARKET_YEAR = tuple(field for field in YEARLY_SALES.fields if field.name not in SALES_MEASURES)
+_MARKET_YEAR = tuple(field for field in YEARLY_SALES.fields if field.name not in MEASURES)
 MARKET_JOURNAL = line_journal("market_sales_journal", *_MARKET_YEAR)
 LIVE_YEARLY_SALES = Table("live_yearly_sales", YEARLY_SALES.fields)
 
@@ -40,8 +36,8 @@ KPI_ALERTS = Table(
 
 def update_yearly_sales(source: Extracts, inbox: Inbox, warehouse: Warehouse) -> None:
     """Apply the arriving lines to the stored sales per year and market."""
-    orders = with_market(calendar_orders(source), source)
-    _book_arrivals(source, inbox, warehouse, orders, MARKET_JOURNAL, LIVE_YEARLY_SALES)
+    by_market = partial(with_market, source=source)
+    _book_arrivals(source, inbox, warehouse, by_market, MARKET_JOURNAL, LIVE_YEARLY_SALES)
 
 
 def raise_kpi_alerts(
@@ -53,8 +49,7 @@ def raise_kpi_alerts(
     its first part added. While a batch is still being delivered, pass the last whole one as
     ``complete_through``.
     """
-    orders = calendar_orders(source).withColumnRenamed("calendar_year", "sales_year")
-    _book_arrivals(source, inbox, warehouse, orders, PERSON_JOURNAL, PERSON_CHANGES)
+    _book_arrivals(source, inbox, warehouse, _with_sales_year, PERSON_JOURNAL, PERSON_CHANGES)
 
     alerts, changes = warehouse[KPI_ALERTS], warehouse.read(PERSON_CHANGES)
     if complete_through is not None:
@@ -84,22 +79,28 @@ def stream_kpi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return replay(source, [ORDER_LINE], partial(raise_kpi_alerts, source)).read(KPI_ALERTS)
 
 
+def _with_sales_year(orders: DataFrame) -> DataFrame:
+    return orders.withColumnRenamed("calendar_year", "sales_year")
+
+
 def _book_arrivals(
     source: Extracts,
     inbox: Inbox,
     warehouse: Warehouse,
-    orders: DataFrame,
+    with_group: Callable[[DataFrame], DataFrame],
     journal: Table,
     totals: Table,
 ) -> None:
-    """Book arriving lines under their order's group; a line of any other order counts nothing."""
-    counted = orders.withColumn("counted", F.lit(True))
+    """Book arriving lines under their order's group; one that is no sale counts for nothing."""
 
     def apply(arrived: DataFrame) -> None:
-        lines = lookup(arrived.distinct(), counted, measure_link(arrived, source.versions(ORDER)))
-        priced = lines.withColumn("sale_price", F.expr("IF(counted, sale_price, NULL)"))
-        book_lines(warehouse[journal], priced, ids=arrived.select(ORDER_LINE.key).distinct())
-        follow(warehouse[totals], warehouse[journal], sales_changes, SALES_MEASURES)
+        orders = with_group(named_by(arrived, calendar_orders(source)))
+        versions = lookup(arrived.distinct(), orders, link_to_orders(arrived, source)).withColumn(
+            "sale_price", F.expr("IF(sales_order_date IS NULL, NULL, sale_price)")
+        )
+        booked = named_by(arrived, warehouse.read(journal))
+        warehouse[journal].append(new_bookings(versions, booked))
+        follow(warehouse[totals], warehouse[journal], sales_changes, MEASURES)
 
     stream = inbox.stream(ORDER_LINE).select(ORDER_LINE.key, ORDER.key, "sale_price", "batch_no")
     run_available(stream, warehouse[totals], apply)

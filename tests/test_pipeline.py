@@ -84,11 +84,11 @@ def test_an_unknown_mode_or_a_missing_calendar_is_an_error(warehouse, source_wit
 
 
 def test_a_load_without_news_takes_the_last_day_again_and_changes_nothing(warehouse, source_with):
-    before = warehouse[FACT_SALES].commit().folders
+    before = warehouse[FACT_SALES].snapshot().folders
     run = load(source_with(), warehouse)
     assert run.start_date == date(2016, 2, 29)
     assert rows_of(run.outcomes.groupBy("outcome").count()) == [("unchanged", 3)]
-    assert warehouse[FACT_SALES].commit().folders == before
+    assert warehouse[FACT_SALES].snapshot().folders == before
 
 
 def test_old_edits_are_missed_until_sales_are_reloaded(warehouse, source_with):

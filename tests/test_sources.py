@@ -18,9 +18,6 @@ from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.samples import TIDY, TIDY_FACTS, calendar_line, calendar_lines, write_extracts
 
-# Derby runs inside this process; no server is started.
-DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-
 
 def altered(day: int, position: int, text: str) -> str:
     fields = calendar_line(date(2016, 1, day)).split(",")
@@ -74,16 +71,17 @@ def test_an_extension_loads_once_and_only_once(spark, tmp_path):
     warehouse = Warehouse(spark)
     load_calendar(warehouse, old)
     load_calendar(warehouse, new)
-    commit = warehouse[DIM_DATE].commit()
+    before = warehouse[DIM_DATE].snapshot()
     with pytest.raises(LoadRefused):
         load_calendar(warehouse, new)
-    assert warehouse[DIM_DATE].commit() == commit
+    assert warehouse[DIM_DATE].snapshot() == before
     assert added.count() == 730
     assert rows_of(warehouse.read(DIM_DATE)) == rows_of(loaded.union(added))
 
 
 @pytest.fixture(scope="module")
 def url(spark, tmp_path_factory) -> str:
+    """A Derby database inside this process; no server is started."""
     folder = tmp_path_factory.mktemp("database")
     extracts = Extracts(spark, write_extracts(folder, TIDY))
     url = f"jdbc:derby:{folder}/sales;create=true"
@@ -92,13 +90,13 @@ def url(spark, tmp_path_factory) -> str:
     tables = {table.name: extracts.current(table) for table in SOURCE_TABLES}
     tables["odd_orders"] = spark.createDataFrame(odd, ORDER.ddl)
     for name, rows in tables.items():
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name, properties=DERBY)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
     return url
 
 
 @pytest.mark.parametrize("readers", [1, 3, 16])
 def test_any_number_of_readers_gets_the_same_orders(spark, url, readers):
-    database = Database(spark, url, DERBY, {ORDER.name: "odd_orders"}, readers)
+    database = Database(spark, url, table_names={ORDER.name: "odd_orders"}, readers=readers)
     orders = database.orders_since(date(2017, 1, 1))
     assert orders.rdd.getNumPartitions() == readers
     assert [row[:2] for row in rows_of(orders)] == [(5, ""), (7, None), (900, " so 9 ")]
@@ -109,7 +107,7 @@ def test_a_warehouse_loads_from_a_database(spark, url, tmp_path):
     calendar = str(tmp_path / "calendar")
     write_days(calendar_days(spark, date(2015, 1, 1), date(2016, 12, 31)), calendar)
     warehouse = Warehouse(spark)
-    load(Database(spark, url, DERBY), warehouse, "initialise", calendar_file=calendar)
+    load(Database(spark, url), warehouse, "initialise", calendar_file=calendar)
     assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
 
 

@@ -71,7 +71,7 @@ def test_a_strict_table_refuses_all_rows_for_one(items):
 def test_a_failing_task_changes_nothing(items):
     doomed = items.read().withColumn("note", F.expr("IF(id = 4, raise_error('lost'), 'y')"))
     with pytest.raises(Exception, match="lost"):
-        items.overwrite(doomed, spread=False)
+        items.overwrite(doomed, gather=False)
     assert rows_of(items.read()) == STORED
 
 
@@ -110,6 +110,6 @@ def test_empty_tables_are_stored_with_their_declared_types(spark):
     warehouse = Warehouse(spark)
     warehouse.create_tables()
     for table in WAREHOUSE_TABLES:
-        (folder,) = warehouse[table].commit().folders
+        (folder,) = warehouse[table].snapshot().folders
         found = spark.read.parquet(f"{warehouse[table].path}/{folder}").dtypes
         assert found == [(field.name, field.type) for field in table.fields]
