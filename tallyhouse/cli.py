@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.date_dimension import load_calendar
 from tallyhouse.plans.lookups import refresh_lookups
-from tallyhouse.plans.pipeline import Mode, load, refresh_master
+from tallyhouse.plans.modes import Mode, load, refresh_master
 from tallyhouse.quality.integrity import constraint_violations, rejections
 from tallyhouse.reports.yearly import register_views
 from tallyhouse.sales import FIRST_DAY
@@ -33,6 +34,8 @@ _POSITIONALS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 

@@ -18,7 +18,11 @@ _SHARE_PAID = """
 
 
 def fit_discount_response(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product, the least-squares line of the logarithm of units sold on the discount."""
+    """Per product, the least-squares line of the logarithm of units sold on the discount.
+
+    A slope of 1 means about 1% more units per point of discount. Discounts outside 0 to 1 are
+    ignored, and a product needs two different ones.
+    """
     source = Extracts(spark, folder)
     return (
         _with_discount(source.current(ORDER_LINE), source)

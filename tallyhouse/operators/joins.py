@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 # Allowance for rows taking more room in memory than in compressed files.
 _EXPANSION = 4
 
-# So many of the most frequent keys are salted; none of the others can hold 1% of the rows.
-_HEAVY_KEYS = 100
+# Keys are counted in a share of the rows. Those seen often enough are salted, the most frequent
+# first; any key after the hundredth holds under 1% of the rows.
 _PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 50
+_HEAVY_KEYS = 100
 
 # Salts are hashed to shuffle partitions, so one for each would be shared out unevenly.
 _SALTS_PER_PARTITION = 8
@@ -34,8 +36,8 @@ _SALTS_PER_PARTITION = 8
 class Link:
     """How to join on a key. It decides how the work is shared, never which rows result.
 
-    Unless the parent is broadcast, rows with a ``heavy`` or null key are spread over all tasks
-    by the SQL expression ``row_id``, and the parents of the heavy keys are copied to each.
+    Rows with a ``heavy`` key are spread over all tasks by the SQL expression ``row_id``, and
+    their parents are copied to each. Null keys are counted, and spread, as 0.
     """
 
     key: str
@@ -57,8 +59,9 @@ def measure_link(rows: DataFrame, parent: DataFrame) -> Link:
     row_id, key = rows.columns[0], parent.columns[0]
     if _has_small_files(parent):
         return Link(key, row_id, broadcast=True)
-    counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    heaviest = counts.orderBy(F.desc("count"), key).take(_HEAVY_KEYS)
+    counts = rows.select(key).sample(_PROBED_SHARE, seed=0).fillna(0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS)
+    heaviest = frequent.orderBy(F.desc("count"), key).take(_HEAVY_KEYS)
     return Link(key, row_id, heavy=[row[key] for row in heaviest])
 
 
@@ -102,6 +105,8 @@ def _join(
     match keys:
         case [Link(key, broadcast=True)]:
             return _equi_join(rows, F.broadcast(parent), [key], how, null_safe)
+        case [Link(key, heavy=[])]:
+            return _equi_join(rows, parent, [key], how, null_safe)
         case [Link() as link]:
             return _salted_join(rows, parent, link, how)
     return _equi_join(rows, parent, keys, how, null_safe)
@@ -113,7 +118,7 @@ def _salted_join(rows: DataFrame, parent: DataFrame, link: Link, how: str) -> Da
     Two keys may pack alike, so the keys are compared as well, in a form that is no join key.
     """
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_heavy = f"coalesce({link.key} IN ({', '.join(map(str, link.heavy or [0]))}), true)"
+    is_heavy = f"coalesce({link.key}, 0) IN ({', '.join(map(str, link.heavy))})"
     packed = F.expr(f"coalesce({link.key}, 0) ^ shiftleft(bigint(_salt), 40)")
     salt = F.expr(f"IF({is_heavy}, pmod(hash({link.row_id}), {salts}), 0)")
     every_salt = F.expr(f"explode(sequence(0, IF({is_heavy}, {salts - 1}, 0)))")

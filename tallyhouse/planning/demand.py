@@ -14,7 +14,11 @@ from tallyhouse.sources.extracts import Extracts
 def smooth_product_demand(
     spark: SparkSession, folder: str, last_year: int = REVIEW_YEAR, weight: float = 0.2
 ) -> DataFrame:
-    """Monthly units per product and country, smoothed exponentially from the first sale on."""
+    """Monthly units per product and country, smoothed exponentially from the first sale on.
+
+    Each month moves the level by ``weight`` of the way to its own units, so months without sales
+    let it fade. Returns are left out.
+    """
     source = Extracts(spark, folder)
     pair = ["product_id", "country_id"]
     orders = calendar_orders(source).where(F.col("calendar_year") <= last_year)

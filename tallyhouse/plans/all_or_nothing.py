@@ -51,7 +51,10 @@ def load_whole_batches(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
 
 
 def load_sales_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the faultless batches of order lines into a new sales fact and refuse the others."""
+    """Load the faultless batches of order lines into a new sales fact and refuse the others.
+
+    One row per batch tells its staged and bad lines, the verdict, and the fact's totals after it.
+    """
     return load_whole_batches(Extracts(spark, folder), Warehouse(spark))
 
 

@@ -29,7 +29,10 @@ def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered calendar file into a new date dimension."""
+    """Load the delivered calendar file into a new date dimension.
+
+    Malformed and repeated lines go to the quarantine. Returns the dimension.
+    """
     warehouse = Warehouse(spark)
     load_calendar(warehouse, Extracts(spark, folder).calendar_file())
     return warehouse.read(DIM_DATE)

@@ -24,7 +24,11 @@ SALES_PERSON_HISTORY = Table(
 
 
 def sales_person_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store every version of each salesperson with the range of batches in which it held."""
+    """Store every version of each salesperson with the range of batches in which it held.
+
+    A row re-sent unchanged starts no version, but a return to earlier values does. ``to_batch``
+    is exclusive, and null for the current version.
+    """
     key = SALES_PERSON.key
     changes = transitions(Extracts(spark, folder).versions(SALES_PERSON), key)
     versions = with_validity(changes, key).withColumns(
@@ -37,7 +41,11 @@ def sales_person_history(spark: SparkSession, folder: str, output: str | None =
 
 
 def order_line_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The inserts and real updates of order lines, with the changed columns and amount."""
+    """The inserts and real updates of order lines, with the changed columns and amount.
+
+    It lets other systems follow the source without seeing re-sent rows. A line's differences add
+    up to its present price.
+    """
     changes = transitions(Extracts(spark, folder).versions(ORDER_LINE), ORDER_LINE.key)
     names = [f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in ORDER_LINE.attributes]
     is_update = F.isnotnull("previous")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.pipeline import load, refresh_master
+from tallyhouse.plans.modes import load, refresh_master
 from tallyhouse.plans.staging import REBUILD_FROM
 from tallyhouse.schema.source import ORDER
 from tallyhouse.schema.table import Table
@@ -45,29 +45,47 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_initialise(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load a whole warehouse from the source's present state; return the sales fact."""
+    """Load a whole warehouse from the source's present state; return the sales fact.
+
+    A row that names a rejected parent is rejected too, so the stored star has no orphans.
+    """
     return initialised(Extracts(spark, folder), output).read(FACT_SALES)
 
 
 def load_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the full extract, then the sales since its last day; return the sales fact."""
+    """Load the full extract, then the sales since its last day; return the sales fact.
+
+    Dimensions and costs stay as first loaded, so lines on newer promotions, people or sales
+    regions are rejected.
+    """
     return _after_second_load(spark, folder)
 
 
 def load_rebuild(spark: SparkSession, folder: str, from_date: date = REBUILD_FROM) -> DataFrame:
-    """Load the full extract, then recent promotions, targets and sales; return the sales fact."""
+    """Load the full extract, then recent promotions, targets and sales; return the sales fact.
+
+    This is the load for the turn of the year. ``from_date`` reaches only promotions and targets;
+    sales still start at the last loaded day.
+    """
     return _after_second_load(spark, folder, mode="rebuild", from_date=from_date)
 
 
 def load_backfill_sales(
     spark: SparkSession, folder: str, from_date: date = REBUILD_FROM
 ) -> DataFrame:
-    """Load the full extract, then rebuild and reload all sales from a date; return the fact."""
+    """Load the full extract, then rebuild and reload all sales from a date; return the fact.
+
+    This picks up the late rows and old edits that weekly loads miss. A line that is now rejected,
+    or dated earlier, keeps its stored row.
+    """
     return _after_second_load(spark, folder, mode="rebuild", from_date=from_date, reload_sales=True)
 
 
 def refresh_master_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the full extract, refresh its master data and tell what happened to each id."""
+    """Load the full extract, refresh its master data and tell what happened to each id.
+
+    Each salesperson, sales region and cost is 'inserted', 'changed', 'unchanged' or 'rejected'.
+    """
     extracts = Extracts(spark, folder)
     return refresh_master(extracts, initialised(extracts.as_of(FULL_EXTRACT)))
 

@@ -52,7 +52,11 @@ def check_names(members: DataFrame, table: Table) -> DataFrame:
 
 
 def load_lookup_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Load new country, segment and product dimensions and list their members."""
+    """Load new country, segment and product dimensions and list their members.
+
+    A name must be present, fit its column and differ from the names of lower ids in more than
+    case and trailing spaces. Other members go to the quarantine.
+    """
     warehouse = Warehouse(spark)
     load_lookups(Extracts(spark, folder), warehouse)
     return _members(warehouse, "member_name")

@@ -1,5 +1,6 @@
 """The warehouse's entry point: the first load, the yearly rebuild and the weekly sales load."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -29,7 +30,7 @@ from tallyhouse.storage.warehouse import Warehouse
 
 
 class Mode(Enum):
-    """Each mode does its own part and then that of the next."""
+    """Each mode loads all that the next one does, and more."""
 
     INITIALISE = "initialise"
     REBUILD = "rebuild"
@@ -54,7 +55,7 @@ def load(
     calendar_file: str | None = None,
     floor_date: date = FIRST_DAY,
 ) -> SalesLoad:
-    """Bring the warehouse up to the source, parents first.
+    """Bring the warehouse up to the source. Sales are staged while their parents load.
 
     initialise   Loads the calendar file, the lookup dimensions and the master data.
     rebuild      Upserts promotions and KPI targets from the year of ``from_date`` on.
@@ -64,17 +65,16 @@ def load(
     them up, by loading all sales from ``from_date`` on.
     """
     chosen = Mode(mode.lower())
-    if chosen is Mode.INITIALISE and calendar_file is None:
-        raise ValueError("the first load needs a calendar file")
     start_date = from_date if reload_sales else latest_order_date(warehouse) or floor_date
-
-    def load_parents() -> None:
-        if chosen is Mode.INITIALISE:
-            _initialise(source, warehouse, calendar_file)
-        if chosen is not Mode.INCREMENTAL:
-            _rebuild(source, warehouse, from_date.year)
-
-    run_together(warehouse.spark, load_parents, partial(stage_sales, source, warehouse, start_date))
+    steps = [partial(stage_sales, source, warehouse, start_date)]
+    if chosen is Mode.INITIALISE:
+        if calendar_file is None:
+            raise ValueError("the first load needs a calendar file")
+        steps.append(partial(load_calendar, warehouse, calendar_file))
+        steps.append(partial(_initialise, source, warehouse, from_date.year))
+    elif chosen is Mode.REBUILD:
+        steps.append(partial(_rebuild, source, warehouse, from_date.year))
+    run_together(warehouse.spark, *steps)
     return SalesLoad(start_date, unstage_sales(warehouse))
 
 
@@ -84,10 +84,12 @@ def refresh_master(source: Source, warehouse: Warehouse) -> DataFrame:
     Stored sales keep the profit that they were loaded with.
     """
     stage_master_data(source, warehouse)
-    outcomes = _unstage_master_data(warehouse)
+    people = unstage_people(warehouse)
+    sales_regions, costs = _unstage(warehouse, unstage_sales_regions, unstage_costs)
+    outcomes = {SALES_PERSON: people, SALES_REGION: sales_regions, PRODUCT_COST: costs}
     return union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "outcome")
-        for table, rows in zip((SALES_PERSON, SALES_REGION, PRODUCT_COST), outcomes, strict=True)
+        for table, rows in outcomes.items()
     )
 
 
@@ -100,29 +102,28 @@ def latest_order_date(warehouse: Warehouse) -> date | None:
     return fact.read(years[max(years)]).agg(F.max("sales_order_date")).first()[0]
 
 
-def _initialise(source: Source, warehouse: Warehouse, calendar_file: str) -> None:
+def _initialise(source: Source, warehouse: Warehouse, start_year: int) -> None:
     run_together(
         warehouse.spark,
-        partial(load_calendar, warehouse, calendar_file),
         partial(load_lookups, source, warehouse),
         partial(stage_master_data, source, warehouse),
+        partial(_stage_yearly_data, source, warehouse, start_year),
     )
-    _unstage_master_data(warehouse)
+    _unstage(warehouse, unstage_people, unstage_costs, unstage_promotions)
+    unstage_sales_regions(warehouse)
+    unstage_kpi(warehouse)
 
 
-def _unstage_master_data(warehouse: Warehouse) -> list[DataFrame]:
-    people = unstage_people(warehouse)
-    others = partial(unstage_sales_regions, warehouse), partial(unstage_costs, warehouse)
-    return [people, *run_together(warehouse.spark, *others)]
+def _rebuild(source: Source, warehouse: Warehouse, start_year: int) -> None:
+    _stage_yearly_data(source, warehouse, start_year)
+    _unstage(warehouse, unstage_promotions, unstage_kpi)
 
 
-def _rebuild(source: Source, warehouse: Warehouse, start_year: int) -> None:
-    def promotions() -> None:
-        stage_promotions(source, warehouse, start_year)
-        unstage_promotions(warehouse)
+def _stage_yearly_data(source: Source, warehouse: Warehouse, start_year: int) -> None:
+    stages = (stage_promotions, stage_kpi)
+    run_together(warehouse.spark, *[partial(s, source, warehouse, start_year) for s in stages])
 
-    def kpi() -> None:
-        stage_kpi(source, warehouse, start_year)
-        unstage_kpi(warehouse)
 
-    run_together(warehouse.spark, promotions, kpi)
+def _unstage(warehouse: Warehouse, *steps: Callable[[Warehouse], DataFrame]) -> list[DataFrame]:
+    """Upsert several tables at once; none may be another's parent."""
+    return run_together(warehouse.spark, *[partial(step, warehouse) for step in steps])

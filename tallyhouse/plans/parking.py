@@ -35,7 +35,10 @@ def retry_parked(
 
 
 def retry_parked_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Park the full extract's unready lines, retry them now and tell which were released."""
+    """Park the full extract's unready lines, retry them now and tell which were released.
+
+    One row per parked line. Date, cost and profit are shown only for those that are now loaded.
+    """
     extracts, warehouse = Extracts(spark, folder), Warehouse(spark)
     load_or_park(extracts.as_of(FULL_EXTRACT), warehouse)
     values = ("sales_order_date", "product_cost_id", "profit")

@@ -77,7 +77,10 @@ def labelled_sales(source: Extracts) -> DataFrame:
 
 
 def export_sales_wide(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish one flat sales table, divided by year, in place of any earlier export."""
+    """Publish one flat sales table, divided by year, in place of any earlier export.
+
+    There is exactly one row per sale; a label or cost that cannot be found is null.
+    """
     return Warehouse(spark, output).store(SALES_WIDE, labelled_sales(Extracts(spark, folder)))
 
 

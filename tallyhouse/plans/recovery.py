@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.loads import initialised
-from tallyhouse.plans.pipeline import load
+from tallyhouse.plans.modes import load
 from tallyhouse.schema.table import Table
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
-from tallyhouse.storage.stored_table import StoredTable
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -22,19 +21,10 @@ class DrillStop(Exception):
     """Stands in for the loss of a running job."""
 
 
-class _StoppingTable(StoredTable):
-    def _write(self, rows: DataFrame, spread: bool = True) -> int:
-        super()._write(rows, spread)
-        raise DrillStop(self.path)
-
-
-class StoppingWarehouse(Warehouse):
-    """Stops a load once its new and changed sales are on disk, but not the rows beside them."""
-
-    def __getitem__(self, table: Table) -> StoredTable:
-        if table == FACT_SALES:
-            return _StoppingTable(self.spark, self.root, table, self.run, self.strict)
-        return super().__getitem__(table)
+def stop_in_sales_write(table: Table) -> None:
+    """Stop a load once its staged sales are on disk, but not yet the stored ones beside them."""
+    if table == FACT_SALES:
+        raise DrillStop
 
 
 def daily_control_totals(fact: DataFrame) -> DataFrame:
@@ -52,7 +42,7 @@ def load_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     extracts = Extracts(spark, folder)
     root = initialised(extracts.as_of(FULL_EXTRACT)).root
     with suppress(DrillStop):
-        load(extracts, StoppingWarehouse(spark, root))
+        load(extracts, Warehouse(spark, root, after_write=stop_in_sales_write))
     reopened = Warehouse(spark, root)
     load(extracts, reopened)
     return daily_control_totals(reopened.read(FACT_SALES))

@@ -85,7 +85,11 @@ def stage_sales(
 
 
 def extract_master_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot the master data after the full extract and again now; list what staging holds."""
+    """Snapshot the master data after the full extract and again now; list what staging holds.
+
+    The second snapshot replaces the first. Each staged row is shown as its table, its id and its
+    other values joined by ``|``, with nulls as empty text.
+    """
     extracts, warehouse = Extracts(spark, folder), Warehouse(spark)
     stage_master_data(extracts.as_of(FULL_EXTRACT), warehouse)
     stage_master_data(extracts, warehouse)
@@ -97,17 +101,27 @@ def extract_master_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def extract_promotions(
     spark: SparkSession, folder: str, start_year: int = REBUILD_FROM.year
 ) -> DataFrame:
-    """Stage the promotions from a year on, with all that have no year."""
+    """Stage the promotions from a year on, with all that have no year.
+
+    Only a promotion's newest row is looked at, and nothing is checked. Returns the staged rows.
+    """
     return stage_promotions(Extracts(spark, folder), Warehouse(spark), start_year)
 
 
 def extract_kpi(spark: SparkSession, folder: str, start_year: int = REBUILD_FROM.year) -> DataFrame:
-    """Stage the KPI targets from a year on."""
+    """Stage the KPI targets from a year on.
+
+    A target without a year, or since moved to an earlier one, is left out. Nothing is checked.
+    Returns the staged rows.
+    """
     return stage_kpi(Extracts(spark, folder), Warehouse(spark), start_year)
 
 
 def extract_sales(spark: SparkSession, folder: str, start_date: date = REBUILD_FROM) -> DataFrame:
-    """Stage the orders from a date on and their lines; show each line with its order."""
+    """Stage the orders from a date on and their lines; show each line with its order.
+
+    Nothing is checked. An order without lines is staged but gives no row here.
+    """
     orders, lines = stage_sales(Extracts(spark, folder), Warehouse(spark), start_date)
     return attach(lines, orders, measure_link(lines, orders))
 

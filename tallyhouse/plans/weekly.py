@@ -1,11 +1,13 @@
 """The weekly routine: one incremental load per delivered batch, with a run log."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.plans.loads import initialised
-from tallyhouse.plans.pipeline import SalesLoad, load
+from tallyhouse.plans.modes import SalesLoad, load
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import TOTAL, Field, Table
 from tallyhouse.schema.warehouse import FACT_SALES
@@ -38,13 +40,17 @@ def catch_up(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     logged = log.snapshot().progress or FULL_EXTRACT
     for batch_no in extracts.batches(ORDER, ORDER_LINE):
         if batch_no > logged:
-            run = load(extracts.as_of(batch_no), warehouse.for_run(f"batch {batch_no}"))
+            run = load(extracts.as_of(batch_no), replace(warehouse, run=f"batch {batch_no}"))
             log.append(_log_entry(batch_no, run, warehouse.read(FACT_SALES)), progress=batch_no)
     return log.read()
 
 
 def load_weekly_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the full extract and then each weekly batch in turn; return the run log."""
+    """Load the full extract and then each weekly batch in turn; return the run log.
+
+    A run's staged lines are the sum of its rejected, inserted and updated ones. The fact's totals
+    are those after the run.
+    """
     extracts = Extracts(spark, folder)
     return catch_up(extracts, initialised(extracts.as_of(FULL_EXTRACT)))
 

@@ -74,7 +74,11 @@ def sales_changes(bookings: DataFrame) -> DataFrame:
 
 
 def maintain_yearly_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Bring the stored yearly summary up to date and list each batch's changes to it."""
+    """Bring the stored yearly summary up to date and list each batch's changes to it.
+
+    One row per batch and changed group, with the group's totals after that batch; 0 if it
+    emptied.
+    """
     return update_summary(Extracts(spark, folder), Warehouse(spark, output))
 
 

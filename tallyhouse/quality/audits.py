@@ -44,14 +44,22 @@ def reconcile(fact: DataFrame, source: Extracts) -> DataFrame:
 
 
 def reconcile_fact_to_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile the source with the sales fact that a first and an incremental load leave."""
+    """Reconcile the source with the sales fact that a first and an incremental load leave.
+
+    Each side puts a line in the year of its own date, so a line that changed year is missing in
+    one and extra in the other.
+    """
     return reconcile(load_incremental(spark, folder), Extracts(spark, folder))
 
 
 def missed_sales_audit(
     spark: SparkSession, folder: str, loaded_batch: int = FULL_EXTRACT
 ) -> DataFrame:
-    """The late and edited sales dated before the latest loaded day, which no weekly load takes."""
+    """The late and edited sales dated before the latest loaded day, which no weekly load takes.
+
+    The warehouse is taken to hold the sales as of ``loaded_batch``. A sale is 'late' if it was
+    none then, and 'edited' if its date, product, promotion, units or price has changed since.
+    """
     was_sale = "old_sale_price IS NOT NULL AND old_sales_order_date IS NOT NULL"
     is_sale = "sale_price IS NOT NULL AND sales_order_date IS NOT NULL"
     same = " AND ".join(f"{name} <=> old_{name}" for name in _WATCHED)
@@ -75,7 +83,11 @@ def missed_sales_audit(
 def stale_market_audit(
     spark: SparkSession, folder: str, loaded_batch: int = FULL_EXTRACT
 ) -> DataFrame:
-    """The loaded sales whose market has changed since, which upserts leave under the old one."""
+    """The loaded sales whose market has changed since, which upserts leave under the old one.
+
+    Sales are summed by year, old market and new market. The move may come from the line, its
+    order, the sales region or the region.
+    """
     old_market = [f"old_{name}" for name in MARKET]
     return (
         _lines_then_and_now(Extracts(spark, folder), loaded_batch, market=True)

@@ -15,13 +15,21 @@ SMALL_IDS = ("country_id", "segment_id", "product_id", "region_id")
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that stand in several delivered rows, with their numbers of batches and variants."""
+    """The ids that stand in several delivered rows, with their numbers of batches and variants.
+
+    Appending the raw extracts would break the primary key on each of them. One variant means the
+    row was merely sent again; more mean that it changed.
+    """
     source = Extracts(spark, folder)
     return union_all(_repeated_ids(source.versions(table), table) for table in SOURCE_TABLES)
 
 
 def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The members that share a name and the calendar lines that share a date."""
+    """The members that share a name and the calendar lines that share a date.
+
+    Case and trailing spaces make no difference. Every holder of a shared value is listed, the
+    first one too.
+    """
     source = Extracts(spark, folder)
     names = [
         source.current(table).selectExpr(*_identity(table), f"{field.name} AS value")
@@ -43,7 +51,10 @@ def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
-    """For every required column, how many rows lack a value and the first that does."""
+    """For every required column, how many rows lack a value and the first that does.
+
+    Only each id's newest row counts. Empty text and zero are values.
+    """
     source = Extracts(spark, folder)
     tables = [table for table in SOURCE_TABLES if any(field.required for field in table.fields)]
     return union_all(_missing_values(source.current(table), table) for table in tables)
@@ -72,7 +83,10 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """The texts that are too long and the small ids that are out of range."""
+    """The texts that are too long and the small ids that are out of range.
+
+    One row per offending value of an id's newest row; ``measured`` is the length or the id.
+    """
     source = Extracts(spark, folder)
     return union_all(_out_of_domain(source, table) for table in SOURCE_TABLES if _limits(table))
 

@@ -23,7 +23,11 @@ QUARANTINED_LINES = Table(
 
 
 def screen_sales_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Set aside the lines that no load could accept, each with its reason."""
+    """Set aside the lines that no load could accept, each with its reason.
+
+    A line gets the first reason that applies: its order and date come first, then its own values,
+    then its person, product and promotion, and its cost last.
+    """
     source = Extracts(spark, folder)
     unfit = screen(source.current(ORDER_LINE), source).where("reason IS NOT NULL")
     stored = Warehouse(spark, output).store(QUARANTINED_LINES, unfit)
@@ -31,7 +35,11 @@ def screen_sales_lines(spark: SparkSession, folder: str, output: str | None = No
 
 
 def cost_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The product and country pairs that were sold without a usable cost, and their sales."""
+    """The product and country pairs that were sold without a usable cost, and their sales.
+
+    A pair has no cost row, several, or one without a price. ``total_sales`` tells how much a
+    repair would let into the warehouse.
+    """
     placed = costed_sales(Extracts(spark, folder)).dropna(subset=["product_id", "country_id"])
     return (
         reject(placed, COST_RULES)
@@ -48,7 +56,11 @@ def cost_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders that reuse the number of an order with a lower id, and the amounts at stake."""
+    """The orders that reuse the number of an order with a lower id, and the amounts at stake.
+
+    They may have been entered twice. Case and outer spaces make no difference, and blank numbers
+    match nothing.
+    """
     source = Extracts(spark, folder)
     numbered = source.current(ORDER).select(
         ORDER.key, normal_order_number("sales_order_number").alias("order_number")
@@ -70,7 +82,11 @@ def duplicate_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promotion_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The promotions that were booked on sales of another product or another year."""
+    """The promotions that were booked on sales of another product or another year.
+
+    A null on either side is never wrong, so standing offers pass. A sale that is wrong in both
+    ways counts once in ``wrong_lines``.
+    """
     source = Extracts(spark, folder)
     offers = source.current(PROMOTION).withColumnRenamed("product_id", "offered_product_id")
     wrong_product = F.expr("product_id <> offered_product_id")

@@ -42,7 +42,10 @@ def approx_distinct_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of profit per line for each year and country."""
+    """Estimate the 5th, 50th and 95th percentile of profit per line for each year and country.
+
+    Each is a real profit whose position is off by at most a thousandth of the group's lines.
+    """
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("profit", list(shares.values()), _QUANTILE_ACCURACY)
     return (

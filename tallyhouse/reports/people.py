@@ -23,7 +23,10 @@ from tallyhouse.sources.extracts import Extracts
 
 
 def sales_person_attainment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each person's yearly sales against their target, ranked within the year by the gap."""
+    """Each person's yearly sales against their target, ranked within the year by the gap.
+
+    Equal gaps share a rank. People without a positive target are listed but not ranked.
+    """
     has_target = F.col("total_kpi") > 0
     attainment = personal_years(Extracts(spark, folder)).withColumns(
         {
@@ -35,7 +38,11 @@ def sales_person_attainment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_reached_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The day on which each person's sales since 1 January first reached that year's target."""
+    """The day on which each person's sales since 1 January first reached that year's target.
+
+    A day's sales and returns count together, and falling back later does not undo it. The date is
+    null for a target that was never reached.
+    """
     source = Extracts(spark, folder)
     person_year = ["sales_person_id", "sales_year"]
     year_so_far = Window.partitionBy(*person_year).orderBy("sales_order_date")
@@ -60,7 +67,10 @@ def kpi_reached_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def territory_coverage(spark: SparkSession, folder: str, year: int = REVIEW_YEAR) -> DataFrame:
-    """Per market its assignments and people, those idle in a year and the orders others took."""
+    """Per market its assignments and people, those idle in a year and the orders others took.
+
+    An order is covered if it was sold by someone other than the holder of its sales region.
+    """
     source = Extracts(spark, folder)
     assignments = source.current(SALES_REGION).withColumnRenamed("sales_person_id", "holder_id")
     sellers = orders_of_year(source, year).groupBy(SALES_REGION.key, "sales_person_id").count()
@@ -88,7 +98,10 @@ def territory_coverage(spark: SparkSession, folder: str, year: int = REVIEW_YEAR
 
 
 def hire_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hiring year's people through their years of service, with sales per active person."""
+    """Each hiring year's people through their years of service, with sales per active person.
+
+    Service is counted in full years since the hire date. Sales from before it are left out.
+    """
     source = Extracts(spark, folder)
     people = source.current(SALES_PERSON).withColumn("hire_year", F.year("hire_date"))
     orders = (
@@ -116,7 +129,10 @@ def hire_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_team_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The working teams: people linked, at any remove, by selling in each other's sales regions."""
+    """The working teams: people linked, at any remove, by selling in each other's sales regions.
+
+    A team is named after its lowest person id. Someone without links is a team of one.
+    """
     source = Extracts(spark, folder)
     people = source.current(SALES_PERSON).select(SALES_PERSON.key)
     holders = source.current(SALES_REGION).withColumnRenamed(SALES_PERSON.key, "holder_id")

@@ -11,7 +11,11 @@ from tallyhouse.sources.extracts import Extracts
 
 
 def promotion_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
-    """Units per line under each promotion against the product's unpromoted sales that year."""
+    """Units per line under each promotion against the product's unpromoted sales that year.
+
+    A ``unit_lift`` above 1 means larger lines under the promotion; it is null if the product had
+    no unpromoted sales. Returns are left out.
+    """
     source = Extracts(spark, folder)
     mean_units = ratio("total_units", "line_count")
     unpromoted = F.col("promotion_id") == NO_PROMOTION
@@ -36,7 +40,11 @@ def promotion_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of its list price that each product earned in each country and year."""
+    """The share of its list price that each product earned in each country and year.
+
+    Only sales with positive units and a positive list price count. Lines priced above the list
+    hint at typing errors.
+    """
     return (
         costed_sales(Extracts(spark, folder))
         .where("units_sold > 0 AND rrp > 0")

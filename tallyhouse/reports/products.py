@@ -22,7 +22,11 @@ MIN_SHARED_ORDERS = 2
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Class each year's products as A, B or C by their cumulative share of its sales."""
+    """Class each year's products as A, B or C by their cumulative share of its sales.
+
+    The product that crosses a limit still gets the higher class. Products whose sales are not
+    positive are left out.
+    """
     year = Window.partitionBy("calendar_year")
     best_first = year.orderBy(F.desc("total_sales"), "product_id")
     classes = " ".join(
@@ -44,7 +48,11 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of products that are ordered together, with confidence and lift."""
+    """The pairs of products that are ordered together, with confidence and lift.
+
+    ``confidence`` is the share of the first product's orders that hold the second. A ``lift``
+    above 1 means that they meet more often than chance would have it.
+    """
     baskets = _baskets(Extracts(spark, folder))
     counts = materialise(co_occurrences(baskets).where(F.col("baskets") >= MIN_SHARED_ORDERS))
     pairs = counts.where("item_a < item_b")
@@ -64,7 +72,11 @@ def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_product_sets(
     spark: SparkSession, folder: str, min_support: Fraction = Fraction(1, 1000), max_size: int = 4
 ) -> DataFrame:
-    """The sets of products that are often ordered together, as candidates for bundles."""
+    """The sets of products that are often ordered together, as candidates for bundles.
+
+    A set must lie in at least two orders and in the share ``min_support`` of all. Counts are
+    exact.
+    """
     baskets = _baskets(Extracts(spark, folder))
     orders = baskets.count()
     min_orders = max(MIN_SHARED_ORDERS, math.ceil(min_support * orders))

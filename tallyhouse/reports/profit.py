@@ -18,7 +18,11 @@ from tallyhouse.sources.extracts import Extracts
 
 
 def profit_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, profit and margin by year, country and segment, with subtotals and a grand total."""
+    """Sales, profit and margin by year, country and segment, with subtotals and a grand total.
+
+    ``grain`` tells a subtotal from a row whose segment is unknown. Sales without a known profit
+    are left out.
+    """
     levels = ["calendar_year", *MARKET]
     segments = (
         sales_with_profit(Extracts(spark, folder))
@@ -45,7 +49,10 @@ def profit_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_by_profit(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
-    """The most profitable products of every year and country."""
+    """The most profitable products of every year and country.
+
+    Ties go to the lower product id. Where few products were sold, losses are ranked too.
+    """
     source = Extracts(spark, folder)
     group = ["calendar_year", "country_id"]
     best_first = Window.partitionBy(*group).orderBy(F.desc("total_profit"), "product_id")
@@ -62,7 +69,10 @@ def top_products_by_profit(spark: SparkSession, folder: str, top: int = 5) -> Da
 
 
 def loss_making_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders whose lines all have a known profit and lose money together."""
+    """The orders whose lines all have a known profit and lose money together.
+
+    Each comes with its least profitable line, as the place to start looking.
+    """
     source = Extracts(spark, folder)
     orders = with_market(calendar_orders(source), source)
     lines = on_orders(source.current(ORDER_LINE), orders, source)

@@ -1,6 +1,6 @@
 """Sales over time, and the spread of order values."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import semester, weekdays_in_quarter
@@ -13,7 +13,11 @@ from tallyhouse.sources.extracts import Extracts
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly sales per market with year to date, trailing year and growth over a year before."""
+    """Monthly sales per market with year to date, trailing year and growth over a year before.
+
+    A market has a row for every month from its first sale to its last. Growth is null unless that
+    month sold something a year before.
+    """
     monthly = (
         market_sales(Extracts(spark, folder))
         .groupBy(*MARKET, F.trunc("sales_order_date", "month").alias("month_start"))
@@ -33,7 +37,10 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, units and sales by year, semester, quarter and weekday."""
+    """Orders, units and sales by year, semester, quarter and weekday.
+
+    ``sales_per_day`` divides by all such weekdays in the quarter, also those without sales.
+    """
     day = "sales_order_date"
     return (
         order_sales(Extracts(spark, folder))
@@ -58,17 +65,26 @@ def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sales_anomalies(
     spark: SparkSession, folder: str, days: int = 28, max_z_score: float = 3.0
 ) -> DataFrame:
-    """The days on which a country's sales lie far from those of its previous weeks."""
+    """The days on which a country's sales lie far from those of its previous weeks.
+
+    They point to a rush or to a faulty load. Days without sales count as 0. A day is skipped if
+    it has too few days before it, or if those were all equal.
+    """
     daily = (
         market_sales(Extracts(spark, folder))
         .where("country_id IS NOT NULL")
         .groupBy("country_id", "sales_order_date")
         .agg(F.sum("sale_price").alias("total_sales"))
     )
-    before = Window.partitionBy("country_id").orderBy("sales_order_date").rowsBetween(-days, -1)
+    series = Window.partitionBy("country_id").orderBy("sales_order_date")
+    before = series.rowsBetween(-days, -1)
+
+    def sold_until(days_ago: int) -> Column:
+        return F.sum("total_sales").over(series.rowsBetween(Window.unboundedPreceding, -days_ago))
+
     history = {
         "known_days": F.count("*").over(before),
-        "usual_sales": F.avg("amount").over(before),
+        "usual_sales": (sold_until(1) - F.zeroifnull(sold_until(days + 1))).cast("double") / days,
         "spread": F.stddev_samp("amount").over(before),
     }
     return (
@@ -82,7 +98,10 @@ def daily_sales_anomalies(
 
 
 def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact median, 90th and 99th percentile of order value per year and segment."""
+    """The exact median, 90th and 99th percentile of order value per year and segment.
+
+    Each is the value of a real order; nothing is interpolated.
+    """
     source = Extracts(spark, folder)
     orders = with_market(order_sales(source), source)
     spread = percentiles(orders, ["calendar_year", "segment_id"], "order_value", [50, 90, 99])

@@ -66,7 +66,11 @@ def reported_sales(source: Extracts) -> DataFrame:
 
 
 def total_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Total sales by year, country and segment, straight from the source and as a view."""
+    """Total sales by year, country and segment, straight from the source and as a view.
+
+    Only sales that could be loaded as facts count. Ids with the same name form one group, and so
+    do all whose name is unknown.
+    """
     source = Extracts(spark, folder)
     report = yearly_sales(reported_sales(source), source.current(COUNTRY), source.current(SEGMENT))
     report.createOrReplaceTempView(SALES_VIEW)
@@ -74,7 +78,10 @@ def total_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_yearly_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Total targets by year, country and segment, straight from the source and as a view."""
+    """Total targets by year, country and segment, straight from the source and as a view.
+
+    Several targets for one person and year all count. Those without a market have null names.
+    """
     source = Extracts(spark, folder)
     report = yearly_kpi(market_targets(source), source.current(COUNTRY), source.current(SEGMENT))
     report.createOrReplaceTempView(KPI_VIEW)
@@ -82,7 +89,10 @@ def total_yearly_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_against_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly sales against target for every country and segment."""
+    """Yearly sales against target for every country and segment.
+
+    A market appears if either report has it. Attainment is null without a positive target.
+    """
     total_yearly_sales(spark, folder)
     total_yearly_kpi(spark, folder)
     return compare_views(spark)

@@ -13,8 +13,9 @@ deleted, so a frame that was read before a change keeps its rows. A table has on
 """
 
 import json
+import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tallyhouse.operators.constraints import conform
 from tallyhouse.schema.table import Table
 from tallyhouse.storage.files import Folder
 
+_log = logging.getLogger(__name__)
+
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,20 +51,20 @@ class Snapshot:
     progress: int | None = None
 
 
+@dataclass
 class StoredTable:
-    """A table and its quarantine, which holds the rejected rows with their reason and run.
+    """A table and its quarantine of rejected rows. ``Warehouse`` explains the settings."""
 
-    A ``strict`` table refuses a whole change in which any row is rejected.
-    """
+    spark: SparkSession
+    path: str
+    table: Table
+    run: str
+    strict: bool = False
+    after_write: Callable[[Table], None] | None = None
 
-    def __init__(self, spark: SparkSession, root: str, table: Table, run: str, strict: bool):
-        self.spark = spark
-        self.table = table
-        self.path = f"{root}/{table.name}"
-        self.run = run
-        self.strict = strict
-        self._files = Folder(spark, self.path)
-        self._levels = [partition.name for partition in table.partitions]
+    def __post_init__(self):
+        self._files = Folder(self.spark, self.path)
+        self._levels = [partition.name for partition in self.table.partitions]
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The state after the given commit, or the present one; 0 is before the first write."""
@@ -80,6 +83,8 @@ class StoredTable:
     def stored_columns(self) -> list[str]:
         """The columns that the table's files really have, without those for bookkeeping."""
         paths = [f"{self.path}/{folder}" for folder in self.snapshot().folders]
+        if not paths:
+            return []
         found = self.spark.read.option("basePath", self.path).parquet(*paths).columns
         derived = [partition.name for partition in self.table.partitions if partition.expression]
         added = {"write", "outcome", "reason", "run", *derived, *self.table.evidence}
@@ -109,11 +114,8 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in unused]
 
     def create(self) -> None:
-        """Make the table anew: no quarantine, and one file that has its columns but no rows."""
-        base = self.snapshot()
-        folder = self._folder(time.time_ns(), _NULL_PARTITION, "stored")
-        self.read([]).write.parquet(f"{self.path}/{folder}")
-        self._publish(Snapshot(base.number), folders=[folder])
+        """Make the table anew, without rows or quarantine."""
+        self._publish(Snapshot(self.snapshot().number), folders=self._write_no_rows())
 
     def append(
         self, rows: DataFrame, replacing: Sequence[str] = (), progress: int | None = None
@@ -126,7 +128,8 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, progress: int | None = None, gather: bool = True) -> None:
         """Replace all rows. ``gather=False`` saves the shuffle for rows already laid out."""
         base = self.snapshot()
-        self._publish(base, folders=self._write_rows(rows, gather), progress=progress)
+        folders = self._write_rows(rows, gather) or self._write_no_rows()
+        self._publish(base, folders=folders, progress=progress)
 
     def set_aside(self, rejected: DataFrame) -> bool:
         """Add rows that have a ``reason`` to the quarantine; tell whether there were any."""
@@ -180,6 +183,12 @@ class StoredTable:
         others = self.read(folders).join(F.broadcast(ids) if few else ids, self.table.key, "anti")
         return self._write_rows(others, gather=not few)
 
+    def _write_no_rows(self) -> list[str]:
+        """An empty table still has a file, which tells its columns and their types."""
+        folder = self._folder(time.time_ns(), _NULL_PARTITION, "stored")
+        self.read([]).write.parquet(f"{self.path}/{folder}")
+        return [folder]
+
     def _write_rows(self, rows: DataFrame, gather: bool = True) -> list[str]:
         stored = conform(rows, self.table, "'stored' AS outcome")
         return self._folders_of(self._write(stored, gather))
@@ -207,6 +216,8 @@ class StoredTable:
         if self.table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.table.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/write={write}")
+        if self.after_write:
+            self.after_write(self.table)
         return write
 
     def _folder(self, write: int | str, value: str, outcome: str) -> str:
@@ -219,6 +230,7 @@ class StoredTable:
     def _publish(self, base: Snapshot, **changes) -> None:
         commit = replace(base, number=base.number + 1, **changes)
         self._files.publish_text(f"_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        _log.info("%s: commit %d by run %s", self.table.name, commit.number, self.run)
 
 
 def _value(folder: str, level: str) -> str | None:

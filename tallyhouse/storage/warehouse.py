@@ -1,5 +1,7 @@
 """A folder of stored tables."""
 
+from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,32 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.constraints import Parents
 from tallyhouse.schema.table import Table
 from tallyhouse.schema.warehouse import WAREHOUSE_TABLES
-from tallyhouse.session import run_together, scratch_folder
+from tallyhouse.session import run_for_each, scratch_folder
 from tallyhouse.storage.stored_table import StoredTable
 
 
+@dataclass
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if no root is given.
 
     Rejected rows are labelled with ``run``, by default the time of opening. A ``strict``
-    warehouse refuses a table's whole load if any row of it is rejected.
+    warehouse refuses a table's whole load if any row of it is rejected. ``after_write`` is
+    called whenever rows of a table are on disk but not committed, and may raise to abandon them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None = None,
-        *,
-        run: str | None = None,
-        strict: bool = False,
-    ):
-        self.spark = spark
-        self.root = (root or scratch_folder(spark)).rstrip("/")
-        self.run = run or datetime.now(UTC).isoformat(timespec="seconds")
-        self.strict = strict
+    spark: SparkSession
+    root: str | None = None
+    _: KW_ONLY
+    run: str | None = None
+    strict: bool = False
+    after_write: Callable[[Table], None] | None = None
+
+    def __post_init__(self):
+        self.root = (self.root or scratch_folder(self.spark)).rstrip("/")
+        self.run = self.run or datetime.now(UTC).isoformat(timespec="seconds")
 
     def __getitem__(self, table: Table) -> StoredTable:
-        return StoredTable(self.spark, self.root, table, self.run, self.strict)
+        path = f"{self.root}/{table.name}"
+        return StoredTable(self.spark, path, table, self.run, self.strict, self.after_write)
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows; none if it was never written."""
@@ -44,10 +47,6 @@ class Warehouse:
         stored.overwrite(rows)
         return stored.read()
 
-    def for_run(self, run: str) -> "Warehouse":
-        """The same warehouse, labelling rejected rows with another run."""
-        return Warehouse(self.spark, self.root, run=run, strict=self.strict)
-
     def parents(self, table: Table, *columns: str) -> Parents:
         """The loaded rows that the table's foreign keys, or the named ones, may refer to."""
         keys = [key for key in table.foreign_keys if not columns or key.name in columns]
@@ -56,4 +55,5 @@ class Warehouse:
     def create_tables(self, reset: bool = False) -> None:
         """Create the missing tables. Only ``reset`` empties those that exist."""
         tables = [self[table] for table in WAREHOUSE_TABLES]
-        run_together(self.spark, *[t.create for t in tables if reset or not t.snapshot().number])
+        missing = [table for table in tables if reset or not table.snapshot().number]
+        run_for_each(self.spark, StoredTable.create, missing)

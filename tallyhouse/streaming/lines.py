@@ -123,7 +123,10 @@ def stream_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_match_lines_to_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream lines and orders; show how long each line waited and which are waiting still."""
+    """Stream lines and orders; show how long each line waited and which are waiting still.
+
+    Only first deliveries count. A line whose order never came has nulls for it.
+    """
     warehouse = replay(Extracts(spark, folder), [ORDER_LINE, ORDER], match_lines_to_orders)
     return warehouse.read(LINE_MATCHES)
 

@@ -67,14 +67,20 @@ def raise_kpi_alerts(
 
 
 def stream_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the order lines into live yearly sales by country and segment."""
+    """Stream the order lines into live yearly sales by country and segment.
+
+    A correction takes back what the line added before, and groups that it empties disappear.
+    """
     source = Extracts(spark, folder)
     warehouse = replay(source, [ORDER_LINE], partial(update_yearly_sales, source))
     return warehouse.read(LIVE_YEARLY_SALES)
 
 
 def stream_kpi_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the order lines and list the batch in which each person met a yearly target."""
+    """Stream the order lines and list the batch in which each person met a yearly target.
+
+    An alert shows the total at that moment, and stays if corrections lower it later.
+    """
     source = Extracts(spark, folder)
     return replay(source, [ORDER_LINE], partial(raise_kpi_alerts, source)).read(KPI_ALERTS)
 

@@ -31,11 +31,11 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     columns = list(zip(expected.schema.names, expected.schema.types, strict=True))
     assert list(zip(actual.schema.names, actual.schema.types, strict=True)) == columns
     assert actual.num_rows == expected.num_rows
-    order = [(name, "ascending") for name, kind in columns if kind != pa.float64()]
+    order = [(name, "ascending") for name, kind in columns if not pa.types.is_floating(kind)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, kind in columns:
         got, wanted = actual[name], expected[name]
-        if kind == pa.float64():
+        if pa.types.is_floating(kind):
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
         elif not got.equals(wanted):

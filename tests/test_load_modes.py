@@ -9,9 +9,9 @@ import pytest
 
 from tallyhouse.plans.all_or_nothing import load_whole_batches
 from tallyhouse.plans.lookups import load_lookups, refresh_lookups
+from tallyhouse.plans.modes import load, refresh_master
 from tallyhouse.plans.parking import retry_parked
-from tallyhouse.plans.pipeline import load, refresh_master
-from tallyhouse.plans.recovery import DrillStop, StoppingWarehouse
+from tallyhouse.plans.recovery import DrillStop, stop_in_sales_write
 from tallyhouse.plans.restatement import restate
 from tallyhouse.plans.weekly import catch_up
 from tallyhouse.quality.integrity import constraint_violations, rejections
@@ -175,7 +175,7 @@ def test_rows_of_a_stopped_load_neither_count_nor_move_the_start(spark, warehous
         sales_order_line_item=[(51, 5, 1, 0, 1, 1, 20), (31, 3, 1, 0, 1, 5, 110)],
     )
     with pytest.raises(DrillStop):
-        load(source, StoppingWarehouse(spark, warehouse.root))
+        load(source, Warehouse(spark, warehouse.root, after_write=stop_in_sales_write))
     assert any("order_year=2017" in path for path in warehouse[FACT_SALES].unused_folders())
     assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
     assert load(source, warehouse).start_date == date(2016, 2, 29)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.plans.date_dimension import calendar_days, extend_calendar, load_calendar
-from tallyhouse.plans.pipeline import load
+from tallyhouse.plans.modes import load
 from tallyhouse.schema.source import ORDER, SOURCE_TABLES
 from tallyhouse.schema.warehouse import DIM_DATE, FACT_SALES
 from tallyhouse.session import scratch_folder
@@ -89,6 +89,7 @@ def url(spark, tmp_path_factory) -> str:
     odd += [(7, None, date(2017, 1, 1), 1, 1), (8, "SO8", None, 1, 1)]
     tables = {table.name: extracts.current(table) for table in SOURCE_TABLES}
     tables["odd_orders"] = spark.createDataFrame(odd, ORDER.ddl)
+    tables["doubled_orders"] = spark.createDataFrame(odd * 2, ORDER.ddl)
     for name, rows in tables.items():
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
     return url
@@ -103,6 +104,11 @@ def test_any_number_of_readers_gets_the_same_orders(spark, url, readers):
     assert database.orders_since(date(2030, 1, 1)).isEmpty()
 
 
+def test_repeated_ids_in_a_database_are_an_error(spark, url):
+    with pytest.raises(ValueError, match="repeated"):
+        Database(spark, url, table_names={ORDER.name: "doubled_orders"}).current(ORDER)
+
+
 def test_a_warehouse_loads_from_a_database(spark, url, tmp_path):
     calendar = str(tmp_path / "calendar")
     write_days(calendar_days(spark, date(2015, 1, 1), date(2016, 12, 31)), calendar)
