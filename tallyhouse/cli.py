@@ -12,6 +12,7 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.date_dimension import load_calendar
 from tallyhouse.plans.lookups import refresh_lookups
 from tallyhouse.plans.modes import Mode, load, refresh_master
+from tallyhouse.plans.weekly import catch_up
 from tallyhouse.quality.integrity import constraint_violations, rejections
 from tallyhouse.reports.yearly import register_views
 from tallyhouse.sales import FIRST_DAY
@@ -58,6 +59,13 @@ def _load(options: argparse.Namespace) -> None:
     run.outcomes.groupBy("outcome").count().show()
 
 
+def _weekly(options: argparse.Namespace) -> None:
+    """Load each weekly batch that the run log lacks, and print the log."""
+    spark = build_session()
+    log = catch_up(Extracts(spark, options.extracts), Warehouse(spark, options.warehouse))
+    log.orderBy("batch_no", ascending=False).show()
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Refresh names and master data, and add the days of a calendar file."""
     source, warehouse = _source(options), Warehouse(build_session(), options.warehouse)
@@ -70,7 +78,7 @@ def _refresh(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Query the warehouse's tables and report views."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    register_views(warehouse)
+    register_views(warehouse, options.pascal_case)
     _deliver(warehouse.spark.sql(options.query), options.output)
 
 
@@ -140,7 +148,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (loading, add(_refresh, "source", "warehouse")):
         command.add_argument("--calendar-file")
-    for command in (add(_sql, "warehouse", "query"), add(_run, "job", "extracts")):
+    add(_weekly, "extracts", "warehouse")
+
+    sql = add(_sql, "warehouse", "query")
+    sql.add_argument("--pascal-case", action="store_true", help="names as in FactSales.SalePrice")
+    for command in (sql, add(_run, "job", "extracts")):
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     add(_verify, "warehouse")
     add(_unused, "warehouse")

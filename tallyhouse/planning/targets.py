@@ -44,7 +44,7 @@ def phase_kpi_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def allocate_kpi_to_products(
     spark: SparkSession, folder: str, year: int = REVIEW_YEAR, passes: int = 20
 ) -> DataFrame:
-    """Split each country's target over products while keeping last year's overall product mix.
+    """Product targets per country that add up to its KPI and leave the global product mix as is.
 
     This is iterative proportional fitting: starting from last year's sales, each pass scales
     the cells of every product to its goal and then those of every country to its target.

@@ -120,7 +120,7 @@ def extract_kpi(spark: SparkSession, folder: str, start_year: int = REBUILD_FROM
 def extract_sales(spark: SparkSession, folder: str, start_date: date = REBUILD_FROM) -> DataFrame:
     """Stage the orders from a date on and their lines; show each line with its order.
 
-    Nothing is checked. An order without lines is staged but gives no row here.
+    Values are copied unchecked. Staging also holds the orders that have no line to show.
     """
     orders, lines = stage_sales(Extracts(spark, folder), Warehouse(spark), start_date)
     return attach(lines, orders, measure_link(lines, orders))

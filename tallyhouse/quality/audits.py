@@ -46,8 +46,8 @@ def reconcile(fact: DataFrame, source: Extracts) -> DataFrame:
 def reconcile_fact_to_source(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile the source with the sales fact that a first and an incremental load leave.
 
-    Each side puts a line in the year of its own date, so a line that changed year is missing in
-    one and extra in the other.
+    A line that the source has since moved to another year counts as missing in the new year and
+    as extra in the old.
     """
     return reconcile(load_incremental(spark, folder), Extracts(spark, folder))
 

@@ -83,7 +83,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_value_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """The texts that are too long and the small ids that are out of range.
+    """The values that would not fit their column: over-long text, and ids wider than a byte.
 
     One row per offending value of an id's newest row; ``measured`` is the length or the id.
     """

@@ -35,7 +35,7 @@ def screen_sales_lines(spark: SparkSession, folder: str, output: str | None = No
 
 
 def cost_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The product and country pairs that were sold without a usable cost, and their sales.
+    """The holes in the cost table that keep sales from loading, by product and country.
 
     A pair has no cost row, several, or one without a price. ``total_sales`` tells how much a
     repair would let into the warehouse.
@@ -82,10 +82,10 @@ def duplicate_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promotion_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The promotions that were booked on sales of another product or another year.
+    """Per promotion, the sales that claim it although it is not for their product or year.
 
-    A null on either side is never wrong, so standing offers pass. A sale that is wrong in both
-    ways counts once in ``wrong_lines``.
+    An offer that names no product, or no year, fits any. A sale that is wrong in both ways
+    counts once in ``wrong_lines``.
     """
     source = Extracts(spark, folder)
     offers = source.current(PROMOTION).withColumnRenamed("product_id", "offered_product_id")

@@ -19,9 +19,9 @@ _MERGE_TASKS = 256
 
 
 def approx_distinct_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the orders and people each product reached, per year and over all years.
+    """How widely each product sells: about how many orders held it and how many people sold it.
 
-    The row for all years has a null year and comes from merging the yearly sketches.
+    There is a row per year, and one with a null year that merges the yearly sketches.
     """
     sketches = (
         sales(Extracts(spark, folder))

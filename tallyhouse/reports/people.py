@@ -98,7 +98,7 @@ def territory_coverage(spark: SparkSession, folder: str, year: int = REVIEW_YEAR
 
 
 def hire_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hiring year's people through their years of service, with sales per active person.
+    """How sales per active person develop with length of service, by year of hiring.
 
     Service is counted in full years since the hire date. Sales from before it are left out.
     """
@@ -129,9 +129,9 @@ def hire_cohort_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_team_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The working teams: people linked, at any remove, by selling in each other's sales regions.
+    """The informal teams that form when people take orders in a colleague's sales region.
 
-    A team is named after its lowest person id. Someone without links is a team of one.
+    Links join people at any remove. The lowest id in a team names it, and loners name their own.
     """
     source = Extracts(spark, folder)
     people = source.current(SALES_PERSON).select(SALES_PERSON.key)

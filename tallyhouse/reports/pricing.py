@@ -61,7 +61,7 @@ def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's yearly change in sales per country, split into a volume and a price effect.
+    """How much of a product's yearly growth in a country came from units, and how much from price.
 
     A product that enters or leaves a country has a volume effect only.
     """

@@ -22,10 +22,10 @@ MIN_SHARED_ORDERS = 2
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Class each year's products as A, B or C by their cumulative share of its sales.
+    """A Pareto analysis per year: A products bring the first 80% of sales, B the next 15%.
 
-    The product that crosses a limit still gets the higher class. Products whose sales are not
-    positive are left out.
+    The rest are C. The product that crosses a limit still gets the higher class, and those whose
+    sales are not positive are left out.
     """
     year = Window.partitionBy("calendar_year")
     best_first = year.orderBy(F.desc("total_sales"), "product_id")
@@ -48,7 +48,7 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of products that are ordered together, with confidence and lift.
+    """How strongly any two products go together in orders, as a guide to cross-selling.
 
     ``confidence`` is the share of the first product's orders that hold the second. A ``lift``
     above 1 means that they meet more often than chance would have it.
@@ -72,7 +72,7 @@ def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_product_sets(
     spark: SparkSession, folder: str, min_support: Fraction = Fraction(1, 1000), max_size: int = 4
 ) -> DataFrame:
-    """The sets of products that are often ordered together, as candidates for bundles.
+    """The combinations of products that recur in enough orders to be worth a bundle.
 
     A set must lie in at least two orders and in the share ``min_support`` of all. Counts are
     exact.

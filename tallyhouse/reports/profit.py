@@ -18,7 +18,7 @@ from tallyhouse.sources.extracts import Extracts
 
 
 def profit_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, profit and margin by year, country and segment, with subtotals and a grand total.
+    """A profit statement per year and market, rolled up to countries, years and the whole.
 
     ``grain`` tells a subtotal from a row whose segment is unknown. Sales without a known profit
     are left out.
@@ -49,7 +49,7 @@ def profit_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_by_profit(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
-    """The most profitable products of every year and country.
+    """Each country's yearly league table: the ``top`` products by the profit they made.
 
     Ties go to the lower product id. Where few products were sold, losses are ranked too.
     """

@@ -13,7 +13,7 @@ from tallyhouse.sources.extracts import Extracts
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly sales per market with year to date, trailing year and growth over a year before.
+    """Each market's monthly sales, their running and twelve-month sums, and year-on-year growth.
 
     A market has a row for every month from its first sale to its last. Growth is null unless that
     month sold something a year before.
@@ -37,7 +37,7 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, units and sales by year, semester, quarter and weekday.
+    """The weekly rhythm of each quarter: orders, units and sales per weekday.
 
     ``sales_per_day`` divides by all such weekdays in the quarter, also those without sales.
     """
@@ -65,7 +65,7 @@ def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sales_anomalies(
     spark: SparkSession, folder: str, days: int = 28, max_z_score: float = 3.0
 ) -> DataFrame:
-    """The days on which a country's sales lie far from those of its previous weeks.
+    """Each country's outlying days, by their z-score against the ``days`` before them.
 
     They point to a rush or to a faulty load. Days without sales count as 0. A day is skipped if
     it has too few days before it, or if those were all equal.

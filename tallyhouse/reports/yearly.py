@@ -35,14 +35,21 @@ def yearly_kpi(facts: DataFrame, countries: DataFrame, segments: DataFrame) -> D
     return _by_names(facts, F.col("sales_year"), "kpi", "total_yearly_kpi", countries, segments)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Offer the warehouse's tables and the two reports to SQL, as they stand now."""
-    tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    for table, rows in tables.items():
-        rows.createOrReplaceTempView(table.name)
-    names = tables[DIM_COUNTRY], tables[DIM_SEGMENT]
-    yearly_sales(tables[FACT_SALES], *names).createOrReplaceTempView(SALES_VIEW)
-    yearly_kpi(tables[FACT_KPI], *names).createOrReplaceTempView(KPI_VIEW)
+def register_views(warehouse: Warehouse, pascal_case: bool = False) -> None:
+    """Offer the warehouse's tables and the two reports to SQL, as they stand now.
+
+    ``pascal_case`` serves queries written in the style ``SELECT SalePrice FROM FactSales``. It
+    renames all columns, the dimensions and the facts.
+    """
+    views = {table.name: warehouse.read(table) for table in WAREHOUSE_TABLES}
+    labels = views[DIM_COUNTRY.name], views[DIM_SEGMENT.name]
+    views[SALES_VIEW] = yearly_sales(views[FACT_SALES.name], *labels)
+    views[KPI_VIEW] = yearly_kpi(views[FACT_KPI.name], *labels)
+    for name, rows in views.items():
+        if pascal_case:
+            rows = rows.toDF(*map(_pascal_case, rows.columns))
+            name = _pascal_case(name) if name.startswith(("dim_", "fact_")) else name
+        rows.createOrReplaceTempView(name)
 
 
 def compare_views(spark: SparkSession) -> DataFrame:
@@ -68,8 +75,8 @@ def reported_sales(source: Extracts) -> DataFrame:
 def total_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales by year, country and segment, straight from the source and as a view.
 
-    Only sales that could be loaded as facts count. Ids with the same name form one group, and so
-    do all whose name is unknown.
+    Only sales that could be loaded as facts count. The report goes by name, so it merges
+    namesakes, and shows all unknown countries or segments under a null name.
     """
     source = Extracts(spark, folder)
     report = yearly_sales(reported_sales(source), source.current(COUNTRY), source.current(SEGMENT))
@@ -80,7 +87,7 @@ def total_yearly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def total_yearly_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Total targets by year, country and segment, straight from the source and as a view.
 
-    Several targets for one person and year all count. Those without a market have null names.
+    A person's targets add up, however many a year has. Those without a market have null names.
     """
     source = Extracts(spark, folder)
     report = yearly_kpi(market_targets(source), source.current(COUNTRY), source.current(SEGMENT))
@@ -89,7 +96,7 @@ def total_yearly_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_against_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly sales against target for every country and segment.
+    """How far each market's sales fell short of, or beat, its target in each year.
 
     A market appears if either report has it. Attainment is null without a positive target.
     """
@@ -104,6 +111,10 @@ def warehouse_sales_against_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return compare_views(spark)
 
 
+def _pascal_case(name: str) -> str:
+    return name.title().replace("_", "")
+
+
 def _by_names(
     facts: DataFrame,
     year: Column,

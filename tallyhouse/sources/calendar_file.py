@@ -27,8 +27,8 @@ def write_days(days: DataFrame, path: str) -> None:
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """Every line after the first as a typed day, with its ``line_text`` and any ``reason``.
 
-    The path is a file, or a folder of parts in name order. Quotes are ordinary characters and
-    nothing is trimmed, which is why the lines are split here and not by the CSV reader. Of
+    The path is a file, or a folder of parts in name order. The format knows no quoting and
+    no padding, which is why the lines are split here and not by the CSV reader. Of
     several sound lines with one id or date, the first is accepted.
     """
     typed = [_parse(field, index) for index, field in enumerate(DIM_DATE.fields)]

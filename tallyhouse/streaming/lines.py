@@ -112,12 +112,12 @@ def match_lines_to_orders(inbox: Inbox, warehouse: Warehouse) -> None:
 
 
 def stream_land_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the order lines into a table that holds every delivered version exactly once."""
+    """Stream the order lines into an append-only archive of their versions, free of copies."""
     return replay(Extracts(spark, folder), [ORDER_LINE], land_lines).read(LANDED_LINES)
 
 
 def stream_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the order lines into the sales fact, late ones included, and return it."""
+    """Stream the order lines into the sales fact, which then misses no late line, and return it."""
     source = Extracts(spark, folder)
     return replay(source, [ORDER_LINE], partial(upsert_arriving_sales, source)).read(FACT_SALES)
 

@@ -52,7 +52,7 @@ def count_late_orders(inbox: Inbox, warehouse: Warehouse) -> None:
 
 
 def stream_weekly_order_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the orders; count per week how many came too late for a load by latest date.
+    """Stream the orders and count, by week of their date, those that a weekly load would miss.
 
     An order counts by its first delivery, and is late if an earlier batch already held a later
     date. Weeks start on Monday.

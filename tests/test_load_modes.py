@@ -77,6 +77,15 @@ def test_the_first_load_fills_every_table_and_both_views(spark, warehouse):
     ]
 
 
+def test_views_can_be_named_in_pascal_case(spark, warehouse):
+    register_views(warehouse, pascal_case=True)
+    star = """SELECT CountryName, CalendarQuarter, SUM(SalePrice) FROM FactSales s
+              JOIN DimDate ON DateID = DateOrderID JOIN DimCountry c ON c.CountryID = s.CountryID
+              WHERE CalendarYear = 2016 GROUP BY CountryName, CalendarQuarter"""
+    assert rows_of(spark.sql(star)) == [("Canada", 1, 125), ("Mexico", 1, 44)]
+    assert rows_of(spark.sql("SELECT SUM(TotalYearlySales) FROM vw_total_yearly_sales")) == [(369,)]
+
+
 @pytest.mark.parametrize("mode", ["full", "initialise"])
 def test_an_unknown_mode_or_a_missing_calendar_is_an_error(warehouse, source_with, mode):
     with pytest.raises(ValueError):
