@@ -33,8 +33,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Some tens of megabytes in each executor.
 _MAX_BROADCAST_IDS = 2_000_000
 
-# Enough shuffle partitions for each folder to have its own before Spark splits or merges them.
-_REBALANCE_PARTITIONS = 1024
+# A folder's rows go to a few of many shuffle buckets, which Spark then splits or merges by size.
+_SALTS = 4
+_BUCKETS = 1024
 
 
 class LoadRefused(Exception):
@@ -212,7 +213,8 @@ class StoredTable:
                 value = F.expr(f"IF(outcome = 'rejected', NULL, {partition.expression})")
                 rows = rows.withColumn(partition.name, value)
         if gather and any(partition.gather for partition in self.table.partitions):
-            rows = rows.hint("rebalance", _REBALANCE_PARTITIONS, *self._levels)
+            salted = rows.withColumn("salt", F.expr(f"pmod(hash({self.table.key}), {_SALTS})"))
+            rows = salted.hint("rebalance", _BUCKETS, *self._levels, "salt").drop("salt")
         if self.table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.table.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/write={write}")
