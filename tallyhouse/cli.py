@@ -61,14 +61,13 @@ def _load(options: argparse.Namespace) -> None:
 
 def _weekly(options: argparse.Namespace) -> None:
     """Load each weekly batch that the run log lacks, and print the log."""
-    spark = build_session()
-    log = catch_up(Extracts(spark, options.extracts), Warehouse(spark, options.warehouse))
+    log = catch_up(Extracts(build_session(), options.extracts), _existing(options))
     log.orderBy("batch_no", ascending=False).show()
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Refresh names and master data, and add the days of a calendar file."""
-    source, warehouse = _source(options), Warehouse(build_session(), options.warehouse)
+    source, warehouse = _source(options), _existing(options)
     if options.calendar_file:
         load_calendar(warehouse, options.calendar_file)
     refresh_lookups(source, warehouse)
@@ -77,14 +76,14 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Query the warehouse's tables and report views."""
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = _existing(options)
     register_views(warehouse, options.pascal_case)
     _deliver(warehouse.spark.sql(options.query), options.output)
 
 
 def _verify(options: argparse.Namespace) -> None:
     """Sum up the quarantines, and fail if stored rows break a constraint."""
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = _existing(options)
     for table, reason, rows, first_id in sorted(rejections(warehouse).collect()):
         print(f"{table}: {rows} rejected as {reason}, first id {first_id}")
     if broken := constraint_violations(warehouse).where("violations > 0").collect():
@@ -93,7 +92,7 @@ def _verify(options: argparse.Namespace) -> None:
 
 def _unused(options: argparse.Namespace) -> None:
     """List the folders that the warehouse's tables no longer use."""
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = _existing(options)
     for table in WAREHOUSE_TABLES:
         for path in warehouse[table].unused_folders():
             print(path)
@@ -113,6 +112,12 @@ def _jobs(options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _existing(options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse.require_sales()
+    return warehouse
+
+
 def _source(options: argparse.Namespace) -> Source:
     kind = Database if options.source.startswith("jdbc:") else Extracts
     return kind(build_session(), options.source)

@@ -65,11 +65,14 @@ def load(
     them up, by loading all sales from ``from_date`` on.
     """
     chosen = Mode(mode.lower())
+    if chosen is not Mode.INITIALISE:
+        warehouse.require_sales()
+    elif calendar_file is None:
+        raise ValueError("the first load needs a calendar file")
+
     start_date = from_date if reload_sales else latest_order_date(warehouse) or floor_date
     steps = [partial(stage_sales, source, warehouse, start_date)]
     if chosen is Mode.INITIALISE:
-        if calendar_file is None:
-            raise ValueError("the first load needs a calendar file")
         steps.append(partial(load_calendar, warehouse, calendar_file))
         steps.append(partial(_initialise, source, warehouse, from_date.year))
     elif chosen is Mode.REBUILD:

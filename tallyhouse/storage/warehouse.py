@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import Parents
 from tallyhouse.schema.table import Table
-from tallyhouse.schema.warehouse import WAREHOUSE_TABLES
+from tallyhouse.schema.warehouse import FACT_SALES, WAREHOUSE_TABLES
 from tallyhouse.session import run_for_each, scratch_folder
 from tallyhouse.storage.stored_table import StoredTable
 
@@ -52,6 +52,11 @@ class Warehouse:
         keys = [key for key in table.foreign_keys if not columns or key.name in columns]
         return {key.name: self.read(key.parent) for key in keys}
 
+    def require_sales(self) -> None:
+        """Fail if there is no sales fact here, so that a mistyped root does not pass as empty."""
+        if not self[FACT_SALES].snapshot().number:
+            raise FileNotFoundError(f"there is no warehouse at {self.root}")
+
     def create_tables(self, reset: bool = False) -> None:
         """Create the missing tables. Only ``reset`` empties those that exist."""
         tables = [self[table] for table in WAREHOUSE_TABLES]

@@ -20,6 +20,7 @@ def test_create_load_refresh_verify_and_query(spark, tmp_path, capsys):
     main(["create", warehouse])
     main(["load", first, warehouse, "--mode", "INITIALISE", "--calendar-file", calendar])
     main(["refresh", second, warehouse])
+    main(["weekly", second, warehouse])
     main(["verify", warehouse])
     main(["unused", warehouse])
     query = "SELECT country_name, sum(total_yearly_sales) FROM vw_total_yearly_sales GROUP BY 1"
@@ -38,3 +39,9 @@ def test_jobs_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert "1750.5000" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no job"):
         main(["run", "nothing", str(tmp_path)])
+
+
+def test_a_mistyped_warehouse_is_an_error(spark, tmp_path):
+    for command in (["verify"], ["load", write_extracts(tmp_path, TIDY)]):
+        with pytest.raises(FileNotFoundError, match="no warehouse"):
+            main([*command, str(tmp_path / "nowhere")])
