@@ -1,39 +1,56 @@
-"""What an upsert would do to each staged row."""
+"""What an upsert does to each row, and how changes are added to stored totals."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.constraints import reject
 from tallyhouse.schema.table import Table
 
+# A rejected update makes two rows: itself, and the stored row that it failed to replace.
+_OUTCOMES = """
+    CASE WHEN is_staged IS NULL THEN array('kept')
+         WHEN stored IS NULL THEN IF(reason IS NULL, array('inserted'), array('rejected'))
+         WHEN reason IS NOT NULL THEN array('rejected', 'kept')
+         WHEN stored <=> {values} THEN array('unchanged')
+         ELSE array('changed') END
+"""
 
-def overlay(
-    staged: DataFrame, stored: DataFrame, table: Table, keep: Mapping[str, str] | None = None
+
+def merge_rows(
+    staged: DataFrame,
+    stored: DataFrame,
+    table: Table,
+    check: Callable[[DataFrame], DataFrame],
+    keep: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Each staged row as it would be stored, with its ``outcome``.
+    """The rows after an upsert and those it rejects, each with its ``outcome``, from one join.
 
     A new id is 'inserted'. A known id takes every staged value, nulls too, and is 'changed' or
-    'unchanged' by that. ``keep`` names the columns that hold on to their stored value instead,
-    each with an SQL condition that may read the struct ``stored``; by default these are the
-    table's set-once columns, always.
+    'unchanged' by that. A row to which ``check`` then gives a ``reason`` is 'rejected' instead,
+    and stored rows that nothing replaces are 'kept'. Apart from rows that come with a reason
+    already, an id may be staged only once.
+
+    ``keep`` names the columns that hold on to their stored value, each with an SQL condition
+    that may read the struct ``stored``. By default the table's set-once columns always do.
     """
     if keep is None:
         keep = {field.name: "true" for field in table.fields if field.set_once}
     values = f"struct({', '.join(table.attributes)})"
-    kept = {
-        name: F.expr(f"IF(stored IS NOT NULL AND ({condition}), stored.{name}, {name})")
-        for name, condition in keep.items()
-    }
-    outcome = F.expr(
-        f"CASE WHEN stored IS NULL THEN 'inserted'"
-        f" WHEN stored <=> {values} THEN 'unchanged' ELSE 'changed' END"
-    )
+    offered = reject(staged, {}).withColumn("is_staged", F.lit(True))
+    known = stored.selectExpr(f"{table.key} AS stored_id", f"{values} AS stored")
+    paired = offered.join(known, F.expr(f"{table.key} = stored_id AND reason IS NULL"), "full")
+
+    updated, settled = [f"coalesce({table.key}, stored_id) AS {table.key}"], [table.key]
+    for name in table.attributes:
+        stays = f"is_staged IS NULL OR (stored IS NOT NULL AND ({keep.get(name, 'false')}))"
+        updated.append(f"IF({stays}, stored.{name}, {name}) AS {name}")
+        settled.append(f"IF(outcome = 'kept', stored.{name}, {name}) AS {name}")
     return (
-        staged.join(stored.selectExpr(table.key, f"{values} AS stored"), table.key, "left")
-        .withColumns(kept)
-        .withColumn("outcome", outcome)
-        .drop("stored")
+        check(paired.selectExpr(*updated, "is_staged", "stored", "reason"))
+        .withColumn("outcome", F.explode(F.expr(_OUTCOMES.format(values=values))))
+        .selectExpr(*settled, "outcome", "IF(outcome = 'kept', NULL, reason) AS reason")
     )
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Parents, reject, reject_orphans, value_rules
-from tallyhouse.operators.upsert import overlay
+from tallyhouse.operators.upsert import merge_rows
 from tallyhouse.storage.stored_table import LoadRefused, StoredTable
 
+# About 200 MB in each executor.
+_MAX_BROADCAST_IDS = 4_000_000
+
 
 def upsert(
     target: StoredTable,
@@ -22,17 +25,24 @@ def upsert(
     """Insert new ids, update known ones and quarantine rows that break a constraint.
 
     Rows are checked as they would be stored, so a staged value that an update ignores cannot
-    reject it. Rows that already have a ``reason`` stay rejected. ``ids``, any cheap frame that
-    holds the staged ids, limits the merge to the folders where they are stored. ``keep`` is as
-    for ``overlay``. Returns each staged row's ``outcome``.
+    reject it. Rows that already have a ``reason`` stay rejected. ``keep`` is as for
+    ``merge_rows``. Returns each staged row's ``outcome``.
+
+    ``ids``, any cheap frame that holds the staged ids, limits the merge to the folders where
+    they are stored. If they are few, the other rows there are copied without a shuffle.
     """
+    table = target.table
     holding = target.snapshot().folders if ids is None else target.folders_holding(ids)
-    stored = target.read(holding)
-    if ids is not None:
-        stored = stored.join(ids, target.table.key, "left_semi")
-    merged = overlay(staged, stored, target.table, keep)
-    checked = reject_orphans(reject(merged, value_rules(target.table)), parents)
-    return target.merge(checked, holding, clear_quarantine)
+    stored, untouched = target.read(holding), None
+    if holding and ids is not None and ids.count() <= _MAX_BROADCAST_IDS:
+        few = F.broadcast(ids.select(table.key))
+        stored, untouched = stored.join(few, table.key, "semi"), stored.join(few, table.key, "anti")
+
+    def check(rows: DataFrame) -> DataFrame:
+        return reject_orphans(reject(rows, value_rules(table)), parents)
+
+    merged = merge_rows(staged, stored, table, check, keep)
+    return target.merge(merged, holding, untouched, clear_quarantine)
 
 
 def insert(target: StoredTable, checked: DataFrame, *unique: str) -> DataFrame:
@@ -46,4 +56,5 @@ def insert(target: StoredTable, checked: DataFrame, *unique: str) -> DataFrame:
         for column in (target.table.key, *unique):
             if not sound.join(stored, column, "left_semi").isEmpty():
                 raise LoadRefused(f"{target.table.name} already holds some of these {column}s")
-    return target.merge(checked.withColumn("outcome", F.lit("inserted")), holding=[])
+    outcome = F.expr("IF(reason IS NULL, 'inserted', 'rejected')")
+    return target.merge(checked.withColumn("outcome", outcome))

@@ -30,9 +30,6 @@ _log = logging.getLogger(__name__)
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Some tens of megabytes in each executor.
-_MAX_BROADCAST_IDS = 2_000_000
-
 # A folder's rows go to a few of many shuffle buckets, which Spark then splits or merges by size.
 _SALTS = 4
 _BUCKETS = 1024
@@ -93,10 +90,7 @@ class StoredTable:
 
     def folders_by(self, level: str) -> dict[str | None, list[str]]:
         """The table's folders by their value at one partition level."""
-        grouped: dict[str | None, list[str]] = {}
-        for folder in self.snapshot().folders:
-            grouped.setdefault(_value(folder, level), []).append(folder)
-        return grouped
+        return _grouped(self.snapshot().folders, level)
 
     def folders_holding(self, ids: DataFrame) -> Sequence[str]:
         """The folders in which any of the ids may be stored, found from the id column alone."""
@@ -135,36 +129,41 @@ class StoredTable:
     def set_aside(self, rejected: DataFrame) -> bool:
         """Add rows that have a ``reason`` to the quarantine; tell whether there were any."""
         base = self.snapshot()
-        written = self._folders_of(self._write_checked(rejected, "'rejected'"))
+        rows = rejected.withColumn("outcome", F.lit("rejected"))
+        written = self._folders_of(self._write_checked(rows))
         if written:
             self._publish(base, quarantine=[*base.quarantine, *written])
         return bool(written)
 
     def merge(
-        self, checked: DataFrame, holding: Sequence[str], clear_quarantine: bool = False
+        self,
+        rows: DataFrame,
+        replacing: Sequence[str] = (),
+        untouched: DataFrame | None = None,
+        clear_quarantine: bool = False,
     ) -> DataFrame:
-        """Carry out the ``outcome`` of checked rows whose stored versions lie in ``holding``.
+        """Carry out each row's ``outcome``, and return the rows other than the 'kept' ones.
 
-        One write sorts the rows into folders by outcome, which then join the table or its
-        quarantine as they are. Stored rows are only rewritten if one of them changes. Returns
-        the rows with their final outcome and reason.
+        One write sorts the rows into folders by outcome. The 'inserted' join the table and the
+        'rejected' its quarantine. Only if any row is 'changed' do the remaining rows, together
+        with a copy of the ``untouched`` ones, take the place of the folders in ``replacing``.
         """
-        if self.strict and self.set_aside(checked.where("reason IS NOT NULL")):
+        if self.strict and self.set_aside(rows.where("outcome = 'rejected'")):
             raise LoadRefused(f"rows were rejected; see the quarantine of {self.table.name}")
         base = self.snapshot()
-        write = self._write_checked(checked, "IF(reason IS NULL, outcome, 'rejected')")
+        write = self._write_checked(rows)
         written = self._folders_of(write)
-        inserted, changed, unchanged, rejected = (
-            [folder for folder in written if _value(folder, "outcome") == outcome]
-            for outcome in ("inserted", "changed", "unchanged", "rejected")
-        )
-        folders = [*base.folders, *inserted]
-        if changed:
-            others = self._copy_without(holding, self.read(changed + unchanged))
-            folders = _without(folders, holding) + changed + unchanged + others
+        outcomes = _grouped(written, "outcome")
+        rejected = outcomes.get("rejected", [])
+        if "changed" in outcomes:
+            copied = [] if untouched is None else self._write_rows(untouched, gather=False)
+            folders = _without([*base.folders, *written, *copied], [*replacing, *rejected])
+        else:
+            folders = [*base.folders, *outcomes.get("inserted", [])]
         earlier = () if clear_quarantine else base.quarantine
         self._publish(base, folders=folders, quarantine=[*earlier, *rejected])
-        return self._read([f"write={write}"] if written else [], "outcome", "reason")
+        read_back = self._read([f"write={write}"] if written else [], "outcome", "reason")
+        return read_back.where("outcome <> 'kept'")
 
     def _scan(self, folders: Sequence[str], *labels: str) -> DataFrame:
         schema = ", ".join([self.table.ddl, *[f"{label} string" for label in labels]])
@@ -178,12 +177,6 @@ class StoredTable:
         columns += [f"string(NULL) AS {label}" for label in labels]
         return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
-    def _copy_without(self, folders: Sequence[str], ids: DataFrame) -> list[str]:
-        """Copy rows but for some ids. If those are few, the rows need no shuffle at all."""
-        few = ids.count() <= _MAX_BROADCAST_IDS
-        others = self.read(folders).join(F.broadcast(ids) if few else ids, self.table.key, "anti")
-        return self._write_rows(others, gather=not few)
-
     def _write_no_rows(self) -> list[str]:
         """An empty table still has a file, which tells its columns and their types."""
         folder = self._folder(time.time_ns(), _NULL_PARTITION, "stored")
@@ -194,10 +187,10 @@ class StoredTable:
         stored = conform(rows, self.table, "'stored' AS outcome")
         return self._folders_of(self._write(stored, gather))
 
-    def _write_checked(self, checked: DataFrame, outcome: str) -> int:
+    def _write_checked(self, checked: DataFrame) -> int:
         if "run" not in checked.columns:
             checked = checked.withColumn("run", F.lit(self.run))
-        labels = [*self.table.evidence, "reason", "run", f"{outcome} AS outcome"]
+        labels = [*self.table.evidence, "reason", "run", "outcome"]
         return self._write(conform(checked, self.table, *labels))
 
     def _write(self, rows: DataFrame, gather: bool = True) -> int:
@@ -240,5 +233,12 @@ def _value(folder: str, level: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
+def _grouped(folders: Iterable[str], level: str) -> dict[str | None, list[str]]:
+    groups: dict[str | None, list[str]] = {}
+    for folder in folders:
+        groups.setdefault(_value(folder, level), []).append(folder)
+    return groups
+
+
 def _without(folders: Iterable[str], dropped: Iterable[str]) -> list[str]:
     return sorted(set(folders) - set(dropped))

@@ -72,9 +72,8 @@ def upsert_arriving_sales(
     Where the warehouse has dimensions, pass ``warehouse.parents(FACT_SALES)`` as well.
     """
     fact = warehouse[STREAMED_SALES]
-    is_first = "coalesce(first_batch < stored.first_batch, false)"
-    keep = {name: f"reason IS NULL AND NOT {is_first}" for name in _FROM_FIRST}
-    keep |= {name: "reason IS NULL AND last_batch <= stored.last_batch" for name in _FROM_LAST}
+    keep = dict.fromkeys(_FROM_FIRST, "coalesce(stored.first_batch <= first_batch, true)")
+    keep |= dict.fromkeys(_FROM_LAST, "stored.last_batch >= last_batch")
 
     def apply(arrived: DataFrame) -> None:
         orders = with_market(named_by(arrived, all_orders(source)), source)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema.table import Field, Partition, Table
 from tallyhouse.schema.warehouse import WAREHOUSE_TABLES
-from tallyhouse.storage import stored_table
+from tallyhouse.storage import loading
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.stored_table import LoadRefused, StoredTable
@@ -42,7 +42,7 @@ def stage(table: StoredTable, *rows: tuple) -> dict[int, str]:
 
 @pytest.mark.parametrize("broadcast_ids", [100, 0])
 def test_an_upsert_sorts_rows_by_outcome(items, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(stored_table, "_MAX_BROADCAST_IDS", broadcast_ids)
+    monkeypatch.setattr(loading, "_MAX_BROADCAST_IDS", broadcast_ids)
     moved, spoilt, new = (2, 2016, "ignored", None), (4, None, "d", "y"), (5, 2017, "e", "y")
     outcomes = stage(items, moved, STORED[2], spoilt, new)
     assert outcomes == {2: "changed", 3: "unchanged", 4: "rejected", 5: "inserted"}
@@ -50,6 +50,14 @@ def test_an_upsert_sorts_rows_by_outcome(items, monkeypatch, broadcast_ids):
     assert rows_of(items.quarantine()) == [(*spoilt, "missing_year", "test")]
 
 
+def test_rejected_versions_beside_a_sound_one_leave_its_id_stored_once(spark, items):
+    spoilt = [(key, 2016, "z", "y", "spoilt") for key in (3, 3, 4, 4)]
+    versions = [*spoilt, (3, 2016, "z", "y", None)]
+    upsert(items, spark.createDataFrame(versions, f"{ITEMS.ddl}, reason string"))
+    assert rows_of(items.read()) == [*STORED[:2], (3, 2016, "c", "y"), STORED[3]]
+    assert items.quarantine().count() == 4
+
+
 def test_only_folders_with_staged_ids_are_rewritten_and_only_after_a_change(items):
     before = items.folders_by("year")
     stage(items, *STORED)
