@@ -17,9 +17,9 @@ from tallyhouse.session import materialise
 
 
 def baskets_of(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The ``items`` of each basket; rows without a basket or an item are ignored."""
+    """The ``items`` of each basket; null items are left out, even if that empties it."""
     return (
-        rows.dropna(subset=[basket, item])
+        rows.dropna(subset=[basket])
         .groupBy(basket)
         .agg(F.sort_array(F.collect_set(item)).alias("items"))
         .select("items")

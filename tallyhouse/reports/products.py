@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators.baskets import baskets_of, co_occurrences, frequent_sets
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import attach, lookup
 from tallyhouse.sales import sales
 from tallyhouse.schema.source import ORDER_LINE
 from tallyhouse.session import materialise
@@ -89,6 +89,12 @@ def frequent_product_sets(
 
 
 def _baskets(source: Extracts) -> DataFrame:
-    """The products bought in each order; returns and empty lines buy nothing."""
-    bought = source.current(ORDER_LINE).where("units_sold > 0")
-    return materialise(baskets_of(bought, "sales_order_id", "product_id"))
+    """The products bought in each order; returns and empty lines buy nothing.
+
+    A product that only one order ever named can share no two orders with another. It is left out
+    before the baskets are gathered, though its basket still counts.
+    """
+    item = F.expr("IF(min(sales_order_id) < max(sales_order_id), product_id, NULL) AS item")
+    items = source.versions(ORDER_LINE).groupBy("product_id").agg(item)
+    bought = attach(source.current(ORDER_LINE).where("units_sold > 0"), items, "product_id")
+    return materialise(baskets_of(bought, "sales_order_id", "item"))

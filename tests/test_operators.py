@@ -120,7 +120,8 @@ def test_items_that_occur_together(spark):
     orders = [rng.choices(range(-1, 11), k=rng.randint(1, 9)) for _ in range(80)]
     orders.append(list(range(-1, 25)))
     rows = [(order, item) for order, items in enumerate(orders) for item in items]
-    frame = session.createDataFrame([*rows, (None, 1), (1, None)], "basket int, item bigint")
+    empty = [(order, None) for order in range(500)]
+    frame = session.createDataFrame([*rows, (None, 1), *empty], "basket int, item bigint")
     baskets = baskets_of(frame, "basket", "item")
 
     counts = Counter(

@@ -11,12 +11,13 @@ from tallyhouse.operators.joins import attach, lookup, matching, measure_link, u
 from tallyhouse.operators.versions import latest
 from tallyhouse.planning import targets
 from tallyhouse.plans.publishing import SALES_BY_MARKET, cluster_facts_by_market
+from tallyhouse.reports.products import frequent_product_sets, product_pair_affinity
 from tallyhouse.sales import LAST_DAY
 from tallyhouse.schema.table import Field, Partition, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.statements import statement_of
 from tallyhouse.storage.warehouse import Warehouse
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, rows_of, run_sql
 from tests.samples import TIDY, write_extracts
 
 
@@ -118,3 +119,13 @@ def test_many_cells_are_fitted_across_tasks_with_the_same_result(spark, data_dir
     monkeypatch.setattr(targets, "_FEW_CELLS", 0)
     job, folder = targets.allocate_kpi_to_products, f"{data_dir}/sf0.001"
     assert_same(job(spark, folder).toArrow(), run_sql(folder, statement_of(job)))
+
+
+def test_a_huge_order_of_one_off_products_is_not_paired_up(spark, tmp_path):
+    # A made-up order whose products would form five billion pairs.
+    bought = [(1, product) for product in range(100_000)] + [(2, 1), (2, 2), (3, -1), (4, 1)]
+    lines = [(line, order, 1, 0, product, 1, 5) for line, (order, product) in enumerate(bought)]
+    folder = write_extracts(tmp_path, {"sales_order_line_item": lines})
+    (pair,) = rows_of(product_pair_affinity(spark, folder))
+    assert pair == pytest.approx((1, 2, 2, 2 / 3, 4 / 3))
+    assert rows_of(frequent_product_sets(spark, folder)) == [("1,2", 2, 2, 0.5)]
