@@ -127,3 +127,13 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert scratch_folder(session).startswith("hdfs:///shared/tallyhouse-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}))
+
+
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    session = cluster_session({})
+    context, chosen = session.sparkContext, []
+    context.master, context.setCheckpointDir = "local[2]", chosen.append
+    context.getCheckpointDir = lambda: chosen[0] if chosen else None
+    first, second = scratch_folder(session), scratch_folder(session)
+    assert len(chosen) == 1 and first != second
+    assert first.startswith(chosen[0]) and second.startswith(chosen[0])
