@@ -37,7 +37,8 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is not among the unwanted."""
     keys = unwanted.select(*[F.col(name).alias(f"unwanted_{name}") for name in ROW_KEY])
     same_id = docs["doc_id"].cast("long").eqNullSafe(keys["unwanted_doc_id"])
-    return docs.join(keys, same_id & (text_hash(docs["text"]) == keys["unwanted_text_hash"]), "anti")
+    same_text = text_hash(docs["text"]) == keys["unwanted_text_hash"]
+    return docs.join(keys, same_id & same_text, "anti")
 
 
 def held_out() -> Column:

@@ -136,7 +136,8 @@ class _Model:
         for n in range(2, self.order + 1):
             contexts = np.roll(counts[n - 1], 1)
             contexts[offsets[:-1]] = texts
-            likelihood = (counts[n] + self.prior_weight * likelihood) / (contexts + self.prior_weight)
+            likelihood = counts[n] + self.prior_weight * likelihood
+            likelihood /= contexts + self.prior_weight
         return -np.log2(likelihood)
 
 
@@ -146,8 +147,8 @@ def _in_target(block: Block) -> np.ndarray:
 
 
 def _counted(keys: Keys, index: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = len(keys.first)
-    target, corpus = np.bincount(index[in_target], minlength=size), np.bincount(index, minlength=size)
+    corpus = np.bincount(index)
+    target = np.bincount(index[in_target], minlength=len(corpus))
     return keys.shard, records_of(_COUNTS, keys.fingerprint, target, corpus)
 
 

@@ -86,7 +86,9 @@ def drop_contaminated(
     return without_rows(docs, _search(docs, benchmark, matching)[1])
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
     """All rows with their ``n_words``, and the findings by ``ROW_KEY``."""
     items = materialise(_item_windows(benchmark, matching.window_words))
     shingles = materialise(_window_shingles(items, matching))
@@ -165,13 +167,13 @@ def _frequencies(docs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Of each window the rarest shingles, just so many that any occurrence has one of them."""
-    by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("phrase").orderBy("count", "shingle", "offset")
     ranked = lookup(shingles, frequencies, "shingle").withColumn("rank", F.rank().over(by_rarity))
     return ranked.where("rank <= (length - width + 1) - needed + 1").drop("rank", "count")
 
 
 def _probes(screen: "_Screen", reach: int, texts: Texts) -> dict:
-    """Each text's shingles that may be in a prefix, with the words around them from ``first`` on."""
+    """Each text's shingles that may be in a prefix, with the words around from ``first`` on."""
     words = Words.of(texts, _NORMALISED)
     shingles, starts = screen.apply(words)
     counts = np.diff(starts.searchsorted(words.offsets))

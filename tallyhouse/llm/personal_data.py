@@ -205,7 +205,8 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
         .withColumns({"term": F.lower("value"), "stem": _stem(F.lower("value"))})
     )
     stems = revealing.selectExpr("digest", "term AS stem", "true AS stem_reveals")
-    places = places.join(revealing, ["digest", "term"], "semi").join(stems, ["digest", "stem"], "left")
+    places = places.join(revealing, ["digest", "term"], "semi")
+    places = places.join(stems, ["digest", "stem"], "left")
     can_generalise = F.col("stem_reveals").isNull() & (F.length("value") > _STEM_LENGTH)
     kind = F.when(can_generalise, "generalised").otherwise("removed").alias("kind")
     return places.groupBy("digest").agg(

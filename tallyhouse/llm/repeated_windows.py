@@ -126,7 +126,7 @@ class _Windows:
         }
 
     def _suspects(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows estimated to repeat, sorted: starts, records, and which is its kind's first."""
+        """The windows estimated to repeat, sorted: starts, records, and the first of each kind."""
         chosen = self._block.received(0, np.uint8)[self._keys.index] >= _REPEATED
         starts = self._starts[chosen]
         low = window_hashes(self._digests[1][self._words.ids], starts, self._width)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.spans import Pattern, find_all, let, placeholder, replace_spans
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([a-z0-9+/_.=-]+)"""
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
 # An assigned value of six characters or more, an access key id, and a long hexadecimal number.
 BASE_PATTERNS = (

@@ -115,8 +115,8 @@ def replace_spans(
     def rebuilt(wide: Column, reached: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             start = F.greatest(span["start"], reached[i])
-            piece = F.concat(between(wide, reached[i], start), replacement(span, span["end"] - start))
-            return F.when(span["end"] > start, piece)
+            before, length = between(wide, reached[i], start), span["end"] - start
+            return F.when(length > 0, F.concat(before, replacement(span, length)))
 
         rest = between(wide, F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

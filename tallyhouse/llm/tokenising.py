@@ -18,7 +18,7 @@ _TRAILING = b".,;:!?#$%&*"
 _MEMORY_BYTES = 48 << 20
 _WORDS_AT_ONCE = 10_000
 # A text on which a tokenizer must give the same ids word by word as it does whole.
-_TRIAL = "It's 10.5%, isn't\tit?!  Cafe\u0301 \u0301 \u039f\u03a3.\n\n<|endoftext|>. a\u00a0b; x#&*y "
+_TRIAL = "It's 1.5%,\tno?!  Cafe\u0301 \u0301 \u039f\u03a3.\n\n<|endoftext|>. a\u00a0b; x#&*y "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -30,7 +30,7 @@ def losses_by_hand(rows, target_ids, order, weight):
         return bits / len(own)
 
     for row, own in enumerate(events):
-        rest = [(rows[i][0], event) for i, other in enumerate(events) if i != row for event in other]
+        rest = [(rows[i][0], e) for i, other in enumerate(events) if i != row for e in other]
         target = [event for doc_id, event in rest if doc_id in target_ids]
         corpus = [event for _, event in rest]
         yield len(own), loss(own, target, 1), loss(own, corpus, len(target) / len(corpus))
@@ -41,7 +41,8 @@ def test_losses_equal_brute_force(spark, order):
     rows = [(i, prose(i % 25, 10 + 3 * i)) for i in range(30)] + ODD_ROWS
     target_ids = {*range(0, 30, 2), 9001, 9005}
     listed = spark.createDataFrame([(i,) for i in [*target_ids, 0, None, 777]], IDS)
-    scored = cross_entropy_difference(documents(spark, rows), listed, order, prior_weight=5).collect()
+    docs = documents(spark, rows)
+    scored = cross_entropy_difference(docs, listed, order, prior_weight=5).collect()
     found = sorted((row.n_tokens, row.target_loss, row.background_loss) for row in scored)
     expected = sorted(losses_by_hand(rows, target_ids, order, weight=5))
     assert found == [pytest.approx(row) for row in expected]
@@ -52,7 +53,8 @@ def test_unseen_prose_scores_lower_than_junk(spark):
     rows = [(i, prose(i, 150) if i % 4 else junk(i, 150)) for i in range(300)]
     rows.append((301, prose(301, 70_000)))
     target = spark.createDataFrame([(i,) for i in range(150) if i % 4], IDS)
-    scored = cross_entropy_difference(documents(spark, rows), target).where("NOT in_target").collect()
+    docs = documents(spark, rows)
+    scored = cross_entropy_difference(docs, target).where("NOT in_target").collect()
     good = [row.score for row in scored if row.doc_id % 4]
     assert max(good) < min(row.score for row in scored if row.doc_id % 4 == 0)
 

@@ -31,7 +31,8 @@ def test_a_piece_longer_than_a_sequence_is_refused():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, name):
-    encoder, tokenizer = Encoder(spark, tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    encoder, tokenizer = Encoder(spark, path), Tokenizer.from_file(path)
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
@@ -45,7 +46,8 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, name):
 
 def test_every_id_comes_back_from_tight_sequences(spark):
     path, capacity = tokenizer_file(WORD_TOKENIZER), 512
-    rows = [(i, prose(i, 1 + i * 7 % 300)) for i in range(400)] + [(400, prose(0, 70_000)), *ODD_ROWS]
+    rows = [(i, prose(i, 1 + i * 7 % 300)) for i in range(400)]
+    rows += [(400, prose(0, 70_000)), *ODD_ROWS]
     pieces = cut_pieces(documents(spark, rows), path, end_id=2, capacity=capacity)
     packed = pack_pieces(pieces, capacity, group_pieces=300)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 7, capacity).collect()}
@@ -71,7 +73,7 @@ def test_every_id_comes_back_from_tight_sequences(spark):
 
 
 def test_equal_pieces_spread_over_groups_and_keep_their_other_columns(spark):
-    pieces = spark.range(600).selectExpr("1L AS length", "'x' AS lot", "'y' AS group", "9 AS offset")
+    pieces = spark.range(600).selectExpr("1L length", "'x' lot", "'y' AS group", "9 AS offset")
     packed = pack_pieces(pieces, capacity=1000, group_pieces=100).collect()
     assert {(row.lot, row.group) for row in packed} == {("x", "y")}
     sizes = Counter(row.sequence_id for row in packed)

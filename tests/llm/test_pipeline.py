@@ -50,14 +50,16 @@ def folder(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def reports(spark, data_dir) -> dict:
-    results = run_for_each(spark, lambda job: materialise(job(spark, f"{data_dir}/sf0.01")), COLUMNS)
+    sample = f"{data_dir}/sf0.01"
+    results = run_for_each(spark, lambda job: materialise(job(spark, sample)), COLUMNS)
     return dict(zip(COLUMNS, results, strict=True))
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder):
     rows = {i: prose(i, 60 + i) if i % 4 else junk(i, 60 + i) for i in range(200)}
     clean = {i: text for i, text in rows.items() if i % 4}
-    rows |= {300: rows[101], 301: edited(rows[199], 0, 1), 302: f"{prose(302, 90)}\n{prose(777, 27)}"}
+    rows |= {300: rows[101], 301: edited(rows[199], 0, 1)}
+    rows[302] = f"{prose(302, 90)}\n{prose(777, 27)}"
     # The address is made up for the test.
     rows[303] = f"{prose(303, 90)} someone@example.org"
     docs = documents(spark, [*rows.items(), *ODD_ROWS]).selectExpr("*", "length(text) AS n_chars")
@@ -95,7 +97,7 @@ def test_a_job_reports_on_every_document(spark, data_dir, reports, job):
         (jobs.cross_entropy_scores, "NOT in_target", "score < 0.5", 0.8),
     ],
 )
-def test_verdicts_agree_with_unused_labels(spark, data_dir, reports, job, judged, verdict, accuracy):
+def test_verdicts_match_unused_labels(spark, data_dir, reports, job, judged, verdict, accuracy):
     labelled = reports[job].join(read_table(spark, f"{data_dir}/sf0.01", "labels"), "doc_id")
     agreement = labelled.where(judged).selectExpr(f"avg(int(({verdict}) = (quality = 1)))")
     assert agreement.first()[0] >= accuracy

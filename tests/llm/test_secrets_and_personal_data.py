@@ -89,7 +89,7 @@ def test_the_chains_tell_unseen_keys_from_unseen_identifiers(spark, model):
 
 
 def test_a_model_without_samples_finds_the_base_secrets_alone(spark):
-    samples = spark.createDataFrame([(None, True), ("ab", None)], "sample string, is_random boolean")
+    samples = spark.createDataFrame([(None, True), ("ab", None)], ["sample", "is_random"])
     untrained = train_randomness_model(samples)
     found = find_secrets(documents(spark, [(1, "token=x9Kq2LmZ8vB4nT7wY1")]), untrained)
     assert [row.masked for row in found.collect()] == ["[ASSIGN]"]
