@@ -28,6 +28,8 @@ BLOCK_BYTES = 4 << 20
 MAIL = "block int, shard int, parcel binary"
 
 _BLOCKS_PER_SHARD = 3
+# A task works through several blocks or shards, one at a time, so that shuffles have fewer parts.
+_BLOCKS_PER_TASK, _SHARDS_PER_TASK = 6, 3
 _LAST_RANK = np.iinfo(np.int64).max
 
 
@@ -58,20 +60,22 @@ class Blocks:
     """Documents dealt into blocks. All steps of one query share that one shuffle of the texts."""
 
     def __init__(self, docs: DataFrame, block_bytes: int):
-        docs = texts_of(docs)
+        docs, spark = texts_of(docs), docs.sparkSession
         self.size = docs.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-        self.count = parts_for(docs.sparkSession, self.size, block_bytes)
-        self.shards = parts_for(docs.sparkSession, self.count, _BLOCKS_PER_SHARD)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
+        count = parts_for(spark, self.size, block_bytes)
+        self.shards = parts_for(spark, count, _BLOCKS_PER_SHARD)
+        self._tasks = parts_for(spark, count, _BLOCKS_PER_TASK)
+        self._shard_tasks = parts_for(spark, self.shards, _SHARDS_PER_TASK)
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         self._rows = docs.withColumn("block", block)
 
     def map(self, step: Callable[[Block], dict], schema: str, *mail: DataFrame) -> DataFrame:
         """The columns that ``step`` makes of each block and its parcels in the ``mail`` frames."""
-        blocks = self._rows.repartition(self.count, "block").groupBy("block")
+        blocks = self._rows.repartition(self._tasks, "block").groupBy("block")
         if not mail:
             return blocks.applyInArrow(lambda rows: pa.table(step(Block(rows))), schema)
         inboxes = union_all(sent.withColumn("inbox", F.lit(i)) for i, sent in enumerate(mail))
-        paired = blocks.cogroup(inboxes.repartition(self.count, "block").groupBy("block"))
+        paired = blocks.cogroup(inboxes.repartition(self._tasks, "block").groupBy("block"))
         return paired.applyInArrow(lambda rows, sent: pa.table(step(Block(rows, sent))), schema)
 
     def tell(self, chosen: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ class Blocks:
             blocks, parcels = pack(senders, answer(records, senders))
             return pa.table({"block": blocks, "shard": requests["shard"], "parcel": parcels})
 
-        sent = self.map(send, MAIL, *mail).repartition(self.shards, "shard")
+        sent = self.map(send, MAIL, *mail).repartition(self._shard_tasks, "shard")
         return sent.groupBy("shard").applyInArrow(reply, MAIL)
 
 
