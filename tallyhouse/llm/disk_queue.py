@@ -49,8 +49,8 @@ def spool(chunks: Iterable[np.ndarray], dtype: type, memory: int) -> np.ndarray:
     return written.finish()
 
 
-def pages(array: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """An array in consecutive slices."""
+def pages(array: np.ndarray | range, size: int) -> Iterator[np.ndarray | range]:
+    """An array or a range in consecutive slices."""
     return (array[start : start + size] for start in range(0, len(array), size))
 
 
@@ -61,6 +61,11 @@ def tuples_of(keys: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     return tuples
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order of ascending keys, in which equal ones stay as they came."""
+    return np.ascontiguousarray(keys).argsort(kind="stable")
+
+
 @dataclass
 class _Run:
     """Sorted tuples that have been through ``merges`` merges."""
@@ -132,15 +137,15 @@ class DiskQueue:
     def _take_first(self, runs: list[_Run], count: int) -> np.ndarray:
         """Remove from the runs all tuples up to the earliest end of any run's first page."""
         page = max(1, min(count, self._memory // max(len(runs), 1)))
-        ends = [(run.tuples[page - 1, 0], i) for i, run in enumerate(runs) if len(run.tuples) > page]
+        ends = [(r.tuples[page - 1, 0], i) for i, r in enumerate(runs) if len(r.tuples) > page]
         last_key, last_run = min(ends, default=(np.iinfo(np.int64).max, len(runs)))
-        parts = [_NO_TUPLES]
+        parts = []
         for i, run in enumerate(runs):
             taken = run.tuples[:page, 0].searchsorted(last_key, "left" if i > last_run else "right")
             if taken:
                 parts.append(run.tuples[:taken])
                 run.tuples = run.tuples[taken:]
-        return _sorted(parts)
+        return parts[0] if len(parts) == 1 else _sorted([_NO_TUPLES, *parts])
 
     def _spooled(self, chunks: Iterable[np.ndarray]) -> np.ndarray:
         return spool(chunks, np.int64, 2 * self._memory).reshape(-1, 2)
@@ -148,7 +153,7 @@ class DiskQueue:
 
 def _sorted(parts: list[np.ndarray]) -> np.ndarray:
     tuples = np.concatenate(parts)
-    return tuples.take(tuples[:, 0].argsort(kind="stable"), axis=0)
+    return tuples.take(stable_order(tuples[:, 0]), axis=0)
 
 
 def _spill_file() -> BinaryIO:

@@ -26,8 +26,8 @@ from itertools import chain
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyhouse.llm.arrays import is_first, owners_of, ranges
-from tallyhouse.llm.disk_queue import DiskQueue, pages, spool, tuples_of
+from tallyhouse.llm.arrays import is_first, ranges
+from tallyhouse.llm.disk_queue import DiskQueue, pages, spool, stable_order, tuples_of
 
 # Chunks of suffix positions, each with the bytes it shares with the position before it.
 Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -55,17 +55,18 @@ class _Level:
     run_starts: np.ndarray
 
     def byte_at(self, positions: np.ndarray) -> np.ndarray:
-        return positions if self.offsets is None else self.offsets[positions]
+        return positions if self.offsets is None else self.offsets.take(positions)
 
     def keys_at(self, positions: np.ndarray, direction: int) -> np.ndarray:
-        return self.symbols[positions] * np.int64(direction << _REPEAT_BITS)
+        return self.symbols.take(positions) * np.int64(direction << _REPEAT_BITS)
 
-    def repeats_before(self, positions: np.ndarray) -> np.ndarray:
-        """The length of the run of equal symbols that ends just before each position."""
+    def repeats_up_to(self, positions: np.ndarray) -> np.ndarray:
+        """The length of the run of equal symbols that ends at each position."""
         repeats = np.ones(len(positions), np.int64)
-        long = (self.symbols[positions - 1] == self.symbols[positions - 2]) & (positions > 1)
-        ends = positions[long]
-        repeats[long] = ends - self.run_starts[self.run_starts.searchsorted(ends) - 1]
+        alike = self.symbols.take(positions) == self.symbols.take(positions - 1)
+        if len(long := (alike & (positions > 0)).nonzero()[0]):
+            lasts = positions[long]
+            repeats[long] += lasts - self.run_starts[self.run_starts.searchsorted(lasts) - 1]
         return repeats
 
 
@@ -117,15 +118,15 @@ class SuffixSorter:
         for page in pages(valleys, self._memory):
             seeds.push(tuples_of(level.keys_at(page, _UP) + _SEED, page << _SHARED_BITS))
         for positions, _, rises in self._both_sweeps(level, seeds, measure=False):
-            rising = positions[rises]
-            yield rising[(level.symbols[rising - 1] > level.symbols[rising]) & (rising > 0)]
+            rising = positions.compress(rises & (positions > 0))
+            yield rising.compress(level.symbols.take(rising - 1) > level.symbols.take(rising))
 
     def _both_sweeps(self, level: _Level, valleys: DiskQueue, measure: bool) -> Iterator[tuple]:
         """Induce the falling suffixes from the valleys, and from those all in descending order."""
-        end = np.array([len(level.symbols)])
-        valleys.push(self._induced(level, end, level.repeats_before(end), _UP))
+        last = np.array([len(level.symbols) - 1])
+        valleys.push(_run_tuples(level.keys_at(last, _UP) + 1, last, level.repeats_up_to(last)))
         upward = self._sweep(level, valleys, _UP, measure)
-        falling = ((positions[falls], shared[falls]) for positions, shared, falls in upward)
+        falling = ((at.compress(falls), shared.compress(falls)) for at, shared, falls in upward)
         seeds = DiskQueue(self._memory, self._reversed(level, falling, _DOWN))
         return self._sweep(level, seeds, _DOWN, measure)
 
@@ -138,43 +139,32 @@ class SuffixSorter:
         """
         wanted, previous = _LEAST_STEP, np.array([len(self._text)])
         while len(front := queue.front(min(wanted, self._memory))):
-            keys, positions = front[:, 0], front[:, 1] >> _SHARED_BITS
+            keys, positions = front[:, 0].copy(), front[:, 1] >> _SHARED_BITS
             next_keys = level.keys_at(positions - 1, direction) + 1
-            induces = (next_keys > keys) & (positions > 0)
-            earliest = np.minimum.accumulate(np.where(induces, next_keys, _NEVER))
-            count = np.count_nonzero(keys <= earliest)
-            sources = induces[:count].nonzero()[0]
-            repeats = level.repeats_before(positions[sources])
+            sources = ((next_keys > keys) & (positions > 0)).nonzero()[0]
+            next_keys = next_keys.take(sources)
+            count = keys.searchsorted(next_keys.min(initial=_NEVER), "right")
+            sources = sources[: sources.searchsorted(count)]
+            lasts = positions.take(sources) - 1
+            repeats = level.repeats_up_to(lasts)
             if repeats.sum() > self._memory:
-                fitting = max(1, repeats.cumsum().searchsorted(self._memory))
-                sources, repeats = sources[:fitting], repeats[:fitting]
+                sources = sources[: max(1, repeats.cumsum().searchsorted(self._memory))]
                 count = sources[-1] + 1
             queue.drop(count)
             if count < len(front) or count == wanted:
                 wanted = max(2 * count, wanted // 2, _LEAST_STEP)
 
+            tuples = _run_tuples(*[part[: len(sources)] for part in (next_keys, lasts, repeats)])
             positions, shared = positions[:count], front[:count, 1].astype(np.uint16)
             if measure:
                 places = np.concatenate([previous, level.byte_at(positions)])
                 unknown = (shared == _UNKNOWN).nonzero()[0]
                 shared[unknown] = self._compared(places[unknown], places[unknown + 1])
-                previous = places[-1:]
-            if len(sources):
-                tuples = self._induced(level, positions[sources], repeats, direction)
-                if measure:
-                    tuples = self._inheriting(level, tuples, sources.repeat(repeats), places, shared)
-                queue.push(tuples)
+                sources, previous = sources.repeat(repeats[: len(sources)]), places[-1:]
+                tuples = self._inheriting(level, tuples, sources, places, shared)
+            queue.push(tuples)
             yield positions, shared, (keys[:count] & _SEED) != _SEED
 
-    @staticmethod
-    def _induced(level: _Level, ends: np.ndarray, repeats: np.ndarray, direction: int) -> np.ndarray:
-        """Tuples for all suffixes that start in the run of equal symbols before each end."""
-        keys, lengths = level.keys_at(ends - 1, direction), 1
-        if repeats.max() > 1:
-            run = owners_of(repeats)
-            keys, ends, lengths = keys[run], ends[run], ranges(1, repeats)
-        return tuples_of(keys + lengths, (ends - lengths) << _SHARED_BITS | _UNKNOWN)
-
     def _inheriting(
         self,
         level: _Level,
@@ -188,7 +178,7 @@ class SuffixSorter:
         ``sources`` says from which suffix of the step each comes. ``places`` has the byte offsets
         of those suffixes, after that of the last suffix of the step before.
         """
-        order = tuples[:, 0].argsort(kind="stable")
+        order = stable_order(tuples[:, 0])
         tuples, after = tuples.take(order, axis=0), sources[order] + 1
         least = np.minimum.reduceat(np.append(shared, np.uint16(0)), after)[:-1]
         own = places[after[1:]] - level.byte_at(tuples[1:, 1] >> _SHARED_BITS)
@@ -259,3 +249,11 @@ class SuffixSorter:
             changes = np.flatnonzero(is_first(symbols[start : start + self._memory + 1]))[1:]
             yield (edges := np.append(edges[-1:], start + changes))
         yield np.append(edges[-1:], len(symbols))
+
+
+def _run_tuples(keys: np.ndarray, lasts: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Tuples for all suffixes that start in runs of equal symbols, given the last of each run."""
+    if repeats.max(initial=1) > 1:
+        steps = ranges(0, repeats)
+        keys, lasts = keys.repeat(repeats) + steps, lasts.repeat(repeats) - steps
+    return tuples_of(keys, lasts << _SHARED_BITS | _UNKNOWN)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     GOLDEN,
@@ -80,10 +81,12 @@ def remove_repeated_bytes(
     blocks = Blocks(docs, block_bytes)
     layout = {"length": min_bytes, "shards": blocks.shards}
     routes = blocks.ask(partial(_sightings, **layout), _SIGHTING, partial(_routes, common_from))
+    # Equal passages must be neighbours, but similar ones should not: a text that is itself sorted
+    # makes long chains of suffixes that have to be induced one by one.
     repeats = (
         blocks.map(partial(_passages, **layout), _PASSAGES, routes)
         .repartition(parts_for(docs.sparkSession, blocks.size, shard_bytes), "route")
-        .sortWithinPartitions("passage", "rank")
+        .sortWithinPartitions(F.xxhash64("passage"), "passage", "rank")
         .mapInArrow(partial(_search_shard, length=min_bytes, memory=memory_tuples), MAIL)
     )
     return blocks.map(_without_repeats, _RESULT, repeats)
@@ -198,7 +201,7 @@ def _passages(block: Block, length: int, shards: int) -> dict:
 def _search_shard(
     batches: Iterator[pa.RecordBatch], length: int, memory: int
 ) -> Iterator[pa.RecordBatch]:
-    """Mail each block the ranges to remove, for passages sorted by their bytes and rank."""
+    """Mail each block the ranges to remove, given equal passages together in order of rank."""
     searched, copies = Spool(_ORIGIN, memory), Spool(_ORIGIN, memory)
     sorter = SuffixSorter(_distinct_bytes(batches, searched, copies), length, memory)
     for page in pages(copies.finish(), memory):
@@ -207,7 +210,7 @@ def _search_shard(
     origins = searched.finish()
     offsets = spool(_running_offsets(origins, memory), np.int64, memory)
     suffixes, later = _gathered(sorter.descending(), memory), DiskQueue(memory)
-    for positions in _later_strings(suffixes, origins, offsets, length):
+    for positions in _later_strings(suffixes, origins["rank"], offsets, length, memory):
         later.push(tuples_of(positions, 0))
     for tuples in later.drain():
         positions = tuples[:, 0]
@@ -254,19 +257,23 @@ def _gathered(suffixes: Suffixes, size: int) -> Suffixes:
 
 
 def _later_strings(
-    suffixes: Suffixes, origins: np.ndarray, offsets: np.ndarray, length: int
+    suffixes: Suffixes, all_ranks: np.ndarray, offsets: np.ndarray, length: int, memory: int
 ) -> Iterator[np.ndarray]:
     """Where strings start that equal one of a smaller rank.
 
     A group of equal strings may go on in the next chunk, so its earliest so far are carried over.
     """
+    # Passages are longer than a string, so at most one begins between two of these marks.
+    marks = pages(range(0, offsets[-1], length), memory)
+    passage_at = spool((offsets.searchsorted(m, "right") - 1 for m in marks), np.int64, memory)
     carried = np.empty(0, np.int64)
     for positions, shared in suffixes:
         groups = np.concatenate([np.zeros_like(carried), np.cumsum(shared < length)])
         positions, last_group = np.concatenate([carried, positions]), groups[-1]
-        passage = offsets.searchsorted(positions, "right") - 1
-        fits = positions + length < offsets[passage + 1]
-        positions, groups, ranks = positions[fits], groups[fits], origins["rank"][passage[fits]]
+        passage = passage_at.take(positions // length)
+        passage += positions >= offsets.take(passage + 1)
+        fits = positions + length < offsets.take(passage + 1)
+        positions, groups, ranks = positions[fits], groups[fits], all_ranks[passage[fits]]
         first, after = runs_of(is_first(groups))
         is_later = ranks > np.repeat(np.minimum.reduceat(ranks, first), after - first)
         carried = positions[~is_later & (groups == last_group)]
