@@ -2,16 +2,22 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.date_dimension import load_calendar
-from tallyhouse.plans.lookups import refresh_lookups
-from tallyhouse.plans.modes import Mode, load, refresh_master
+from tallyhouse.plans.modes import Mode, load
+from tallyhouse.plans.parking import reload_rejected
+from tallyhouse.plans.refreshing import REFRESHES, refresh_table
+from tallyhouse.plans.resync import resync
+from tallyhouse.plans.sharing import publish
 from tallyhouse.plans.weekly import catch_up
 from tallyhouse.quality.integrity import constraint_violations, rejections
 from tallyhouse.reports.yearly import register_views
@@ -21,10 +27,13 @@ from tallyhouse.session import build_session
 from tallyhouse.sources import Source
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.naming import Naming
+from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.storage.warehouse import Warehouse
 
 _POSITIONALS = {
-    "source": "a folder of extracts or a JDBC URL",
+    "source": "a folder of extracts, a JDBC URL, or with --names a folder of plain tables",
+    "database": "a name for the database of views",
     "extracts": "a folder of extracts",
     "warehouse": "the warehouse's folder",
     "query": "a Spark SQL query",
@@ -62,7 +71,7 @@ def _load(options: argparse.Namespace) -> None:
 def _weekly(options: argparse.Namespace) -> None:
     """Load each weekly batch that the run log lacks, and print the log."""
     log = catch_up(Extracts(build_session(), options.extracts), _existing(options))
-    log.orderBy("batch_no", ascending=False).show()
+    _deliver(log.orderBy("batch_no"))
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -70,8 +79,30 @@ def _refresh(options: argparse.Namespace) -> None:
     source, warehouse = _source(options), _existing(options)
     if options.calendar_file:
         load_calendar(warehouse, options.calendar_file)
-    refresh_lookups(source, warehouse)
-    refresh_master(source, warehouse).groupBy("table_name", "outcome").count().show()
+    for name in options.table or REFRESHES:
+        counts = refresh_table(source, warehouse, name).groupBy("outcome").count().collect()
+        print(f"{name}:", ", ".join(f"{rows} {outcome}" for outcome, rows in sorted(counts)))
+
+
+def _retry(options: argparse.Namespace) -> None:
+    """Load the quarantined sales again, after a refresh or a longer calendar."""
+    reload_rejected(_source(options), _existing(options)).groupBy("outcome").count().show()
+
+
+def _resync(options: argparse.Namespace) -> None:
+    """Bring every dimension and fact in line with the source, deleting rows too."""
+    changes = resync(_source(options), _existing(options), options.calendar_file)
+    _deliver(changes.groupBy("table_name", "change_type").count())
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Empty staging and lay the facts out by market."""
+    compact(_existing(options))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Create permanent views that other sessions can query."""
+    publish(_existing(options), options.database)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -91,7 +122,7 @@ def _verify(options: argparse.Namespace) -> None:
 
 
 def _unused(options: argparse.Namespace) -> None:
-    """List the folders that the warehouse's tables no longer use."""
+    """List the folders and files that the warehouse's tables no longer use."""
     warehouse = _existing(options)
     for table in WAREHOUSE_TABLES:
         for path in warehouse[table].unused_folders():
@@ -119,15 +150,27 @@ def _existing(options: argparse.Namespace) -> Warehouse:
 
 
 def _source(options: argparse.Namespace) -> Source:
-    kind = Database if options.source.startswith("jdbc:") else Extracts
-    return kind(build_session(), options.source)
+    spark, naming = build_session(), Naming(**_settings(options.names))
+    if options.source.startswith("jdbc:"):
+        properties = {name: str(value) for name, value in _settings(options.connection).items()}
+        return Database(spark, options.source, properties, naming, options.readers)
+    if options.names:
+        return TableFiles(spark, options.source, naming)
+    return Extracts(spark, options.source)
+
+
+def _settings(path: str | None) -> dict:
+    return json.loads(Path(path).read_text("utf-8")) if path else {}
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows as Parquet, or print them separated by tabs, one partition at a time."""
     if output:
         rows.write.parquet(output)
-    else:
-        rows.show(truncate=False)
+        return
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*["" if value is None else value for value in row], sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,14 +194,23 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--reload-sales", action="store_true", help="all sales from that date on")
     loading.add_argument("--strict", action="store_true", help="refuse a table with a rejected row")
 
-    for command in (loading, add(_refresh, "source", "warehouse")):
-        command.add_argument("--calendar-file")
+    commands_on_source = (_refresh, _resync, _retry)
+    refresh, repair, retry = (add(command, "source", "warehouse") for command in commands_on_source)
+    refresh.add_argument("--table", action="append", choices=REFRESHES, help="only this one")
+    for command in (loading, refresh, repair):
+        command.add_argument("--calendar-file", required=command is repair)
+    for command in (loading, refresh, repair, retry):
+        command.add_argument("--names", help="JSON file of the source's 'tables' and 'columns'")
+        command.add_argument("--connection", help="JSON file of JDBC options, such as the user")
+        command.add_argument("--readers", type=int, default=8, help="parallel JDBC connections")
     add(_weekly, "extracts", "warehouse")
 
     sql = add(_sql, "warehouse", "query")
     sql.add_argument("--pascal-case", action="store_true", help="names as in FactSales.SalePrice")
     for command in (sql, add(_run, "job", "extracts")):
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    add(_publish, "warehouse", "database")
+    add(_compact, "warehouse")
     add(_verify, "warehouse")
     add(_unused, "warehouse")
     add(_jobs)

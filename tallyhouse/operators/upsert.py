@@ -34,12 +34,14 @@ def merge_rows(
 
     ``keep`` names the columns that hold on to their stored value, each with an SQL condition
     that may read the struct ``stored``. By default the table's set-once columns always do.
+    Columns of ``stored`` that the table does not declare stay with their id.
     """
     if keep is None:
         keep = {field.name: "true" for field in table.fields if field.set_once}
     values = f"struct({', '.join(table.attributes)})"
     offered = reject(staged, {}).withColumn("is_staged", F.lit(True))
-    known = stored.selectExpr(f"{table.key} AS stored_id", f"{values} AS stored")
+    carried = [name for name in stored.columns if name not in table.columns]
+    known = stored.selectExpr(f"{table.key} AS stored_id", f"{values} AS stored", *carried)
     paired = offered.join(known, F.expr(f"{table.key} = stored_id AND reason IS NULL"), "full")
 
     updated, settled = [f"coalesce({table.key}, stored_id) AS {table.key}"], [table.key]
@@ -48,9 +50,9 @@ def merge_rows(
         updated.append(f"IF({stays}, stored.{name}, {name}) AS {name}")
         settled.append(f"IF(outcome = 'kept', stored.{name}, {name}) AS {name}")
     return (
-        check(paired.selectExpr(*updated, "is_staged", "stored", "reason"))
+        check(paired.selectExpr(*updated, *carried, "is_staged", "stored", "reason"))
         .withColumn("outcome", F.explode(F.expr(_OUTCOMES.format(values=values))))
-        .selectExpr(*settled, "outcome", "IF(outcome = 'kept', NULL, reason) AS reason")
+        .selectExpr(*settled, *carried, "outcome", "IF(outcome = 'kept', NULL, reason) AS reason")
     )
 
 

@@ -10,6 +10,7 @@ from tallyhouse.operators.constraints import conform
 from tallyhouse.sales import LAST_DAY
 from tallyhouse.schema.warehouse import DIM_DATE
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources import Source
 from tallyhouse.sources.calendar_file import read_days, write_days
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.loading import insert
@@ -28,6 +29,21 @@ def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
     return conform(days.withColumns(calendar_attributes("day")), DIM_DATE)
 
 
+def later_days(source: Source) -> DataFrame:
+    """The days after the reported period through the year of the latest order, one at least."""
+    first = LAST_DAY + timedelta(days=1)
+    orders = source.orders_since(first)
+    last_year = orders.agg(F.year(F.max("sales_order_date"))).first()[0] or first.year
+    return calendar_days(orders.sparkSession, first, date(last_year, 12, 31))
+
+
+def add_days(warehouse: Warehouse, days: DataFrame) -> None:
+    """Append those of the days to the date dimension whose id and date are both new."""
+    for column in (DIM_DATE.key, "full_date"):
+        days = days.join(warehouse.read(DIM_DATE), column, "left_anti")
+    insert(warehouse[DIM_DATE], days.selectExpr("*", "'' AS line_text", "string(NULL) AS reason"))
+
+
 def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered calendar file into a new date dimension.
 
@@ -42,11 +58,8 @@ def extend_calendar(spark: SparkSession, folder: str, output: str | None = None)
     """Write the calendar file for the years after the calendar, up to the latest order's.
 
     Sales dated beyond the date dimension are rejected until this file is loaded. It covers at
-    least one year.
+    least one year, and takes the place of any earlier file at ``output``.
     """
-    first = LAST_DAY + timedelta(days=1)
-    orders = Extracts(spark, folder).orders_since(first)
-    last_year = orders.agg(F.year(F.max("sales_order_date"))).first()[0] or first.year
-    days = calendar_days(spark, first, date(last_year, 12, 31))
-    write_days(days, output or scratch_folder(spark))
+    days = later_days(Extracts(spark, folder))
+    write_days(days, output or f"{scratch_folder(spark)}/calendar.csv")
     return days

@@ -6,9 +6,16 @@ No line is dropped or repeated. One that cannot become a fact has a ``reason``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import reject, reject_orphans, value_rules
+from tallyhouse.operators.constraints import Parents, reject, reject_orphans, value_rules
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sales import COST_RULES, DATE_RULES, all_orders, with_cost, with_market
+from tallyhouse.sales import (
+    COST_RULES,
+    DATE_RULES,
+    PROFIT_RULES,
+    all_orders,
+    with_cost,
+    with_market,
+)
 from tallyhouse.schema.source import (
     ORDER,
     ORDER_LINE,
@@ -28,9 +35,15 @@ def with_order(lines: DataFrame, source: Extracts) -> DataFrame:
     return lookup(lines, with_market(all_orders(source), source), source.link(ORDER_LINE, ORDER))
 
 
-def as_facts(placed: DataFrame, source: Extracts) -> DataFrame:
-    """Lines with their order need a date in the calendar, a cost and their required values."""
-    rules = DATE_RULES | COST_RULES | value_rules(FACT_SALES)
+def as_facts(placed: DataFrame, source: Extracts, parents: Parents | None = None) -> DataFrame:
+    """Lines with their order need a date in the calendar, a cost and their required values.
+
+    If the ``parents`` include a date dimension, the calendar ends where that does.
+    """
+    rules = DATE_RULES | PROFIT_RULES | value_rules(FACT_SALES)
+    days = (parents or {}).get("date_order_id")
+    if days is not None and (last_day := days.agg(F.max("full_date")).first()[0]):
+        rules["after_calendar"] = f"sales_order_date > DATE '{last_day}'"
     return reject(with_cost(placed, source.current(PRODUCT_COST)), rules)
 
 

@@ -1,5 +1,7 @@
 """The country, segment and product dimensions, which are loaded straight from the source."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +30,22 @@ def load_lookups(source: Source, warehouse: Warehouse) -> None:
 
 
 def refresh_lookups(source: Source, warehouse: Warehouse) -> None:
-    """Rename known members and add new ones.
+    """Refresh all three dimensions."""
+    run_for_each(warehouse.spark, partial(refresh_lookup, source, warehouse), LOOKUPS)
+
+
+def refresh_lookup(source: Source, warehouse: Warehouse, table: Table) -> DataFrame:
+    """Rename the known members of a source table and add new ones; return their outcomes.
 
     No member may take a name that another had before the refresh, even if that one gives it up:
     its own renaming could be rejected, which would leave the name stored twice.
     """
-
-    def refresh(table: Table) -> None:
-        dimension = warehouse[LOOKUPS[table]]
-        owners = dimension.read().select(
-            normal_name(table.attributes[0]).alias("name"), F.col(table.key).alias("owner_id")
-        )
-        members = lookup(check_names(source.current(table), table), owners, "name")
-        upsert(dimension, reject(members, {"name_in_use": f"owner_id <> {table.key}"}))
-
-    run_for_each(warehouse.spark, refresh, LOOKUPS)
+    dimension = warehouse[LOOKUPS[table]]
+    owners = dimension.read().select(
+        normal_name(table.attributes[0]).alias("name"), F.col(table.key).alias("owner_id")
+    )
+    members = lookup(check_names(source.current(table), table), owners, "name")
+    return upsert(dimension, reject(members, {"name_in_use": f"owner_id <> {table.key}"}))
 
 
 def check_names(members: DataFrame, table: Table) -> DataFrame:

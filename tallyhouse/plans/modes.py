@@ -22,7 +22,16 @@ from tallyhouse.plans.unstaging import (
     unstage_sales_regions,
 )
 from tallyhouse.sales import FIRST_DAY
-from tallyhouse.schema.source import PRODUCT_COST, SALES_PERSON, SALES_REGION
+from tallyhouse.schema.source import (
+    KPI,
+    ORDER,
+    ORDER_LINE,
+    PRODUCT_COST,
+    PROMOTION,
+    SALES_PERSON,
+    SALES_REGION,
+    SOURCE_TABLES,
+)
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.session import run_together
 from tallyhouse.sources import Source
@@ -37,6 +46,13 @@ class Mode(Enum):
     INCREMENTAL = "incremental"
 
 
+_SOURCE_TABLES = {
+    Mode.INITIALISE: SOURCE_TABLES,
+    Mode.REBUILD: (PROMOTION, KPI, ORDER, ORDER_LINE),
+    Mode.INCREMENTAL: (ORDER, ORDER_LINE),
+}
+
+
 @dataclass(frozen=True)
 class SalesLoad:
     """The first order date that a load took, and what became of each staged line."""
@@ -69,6 +85,7 @@ def load(
         warehouse.require_sales()
     elif calendar_file is None:
         raise ValueError("the first load needs a calendar file")
+    source.require(_SOURCE_TABLES[chosen])
 
     start_date = from_date if reload_sales else latest_order_date(warehouse) or floor_date
     steps = [partial(stage_sales, source, warehouse, start_date)]

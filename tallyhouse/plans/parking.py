@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.constraints import Parents
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.versions import latest
+from tallyhouse.plans.date_dimension import add_days, later_days
 from tallyhouse.plans.enrichment import as_facts, with_order
-from tallyhouse.schema.source import ORDER_LINE
-from tallyhouse.schema.warehouse import FACT_SALES
+from tallyhouse.plans.loads import initialised
+from tallyhouse.plans.unstaging import unstage_sales
+from tallyhouse.schema.source import ORDER, ORDER_LINE
+from tallyhouse.schema.warehouse import FACT_SALES, STAGE_ORDER, STAGE_ORDER_LINE
+from tallyhouse.sources import Source
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.warehouse import Warehouse
@@ -30,10 +34,36 @@ def retry_parked(
     fact = warehouse[FACT_SALES]
     parked = fact.quarantine().select(FACT_SALES.key)
     versions = matching(source.versions(ORDER_LINE), parked, ORDER_LINE.key)
-    facts = as_facts(with_order(latest(versions, ORDER_LINE.key), source), source)
+    facts = as_facts(with_order(latest(versions, ORDER_LINE.key), source), source, parents)
     return upsert(fact, facts, parents, ids=parked, clear_quarantine=True)
 
 
+def reload_rejected(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Stage and load the quarantined lines again, against the warehouse's own tables.
+
+    Returns their outcomes. Those that still fail stay in the quarantine once, with their reason.
+    """
+    parked = warehouse[FACT_SALES].quarantine().select(FACT_SALES.key)
+    lines = source.current(ORDER_LINE).join(parked, ORDER_LINE.key, "left_semi")
+    wanted = warehouse.store(STAGE_ORDER_LINE, lines).select(ORDER.key).distinct()
+    warehouse.store(STAGE_ORDER, source.current(ORDER).join(wanted, ORDER.key, "left_semi"))
+    return unstage_sales(warehouse, clear_quarantine=True)
+
+
+def load_past_calendar_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse, extend its date dimension and load the sales that waited for those days.
+
+    Returns the whole sales fact; ``released`` marks the lines that came out of the quarantine.
+    """
+    extracts = Extracts(spark, folder)
+    warehouse = initialised(extracts)
+    add_days(warehouse, later_days(extracts))
+    inserted = reload_rejected(extracts, warehouse).where("outcome = 'inserted'")
+    released = inserted.selectExpr(FACT_SALES.key, "true AS released")
+    fact = warehouse.read(FACT_SALES)
+    return fact.join(released, FACT_SALES.key, "left").fillna({"released": False})
+
+
 def retry_parked_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Park the full extract's unready lines, retry them now and tell which were released.
 

@@ -1,10 +1,14 @@
-"""Detail tables laid out for their readers: by year for dashboards, by market for analysts."""
+"""Detail tables laid out for their readers: by year for dashboards, by market for analysts.
+
+They are plain partitioned Parquet, which any tool reads without this package.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.constraints import conform
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sales import (
     MARKET,
@@ -26,9 +30,9 @@ from tallyhouse.schema.source import (
 )
 from tallyhouse.schema.table import ID, MONEY, Field, Partition, Table
 from tallyhouse.schema.warehouse import STAGE_KPI, STAGE_ORDER_LINE
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, scratch_folder
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.files import write_in_place_of
 
 SALES_WIDE = Table(
     "sales_wide",
@@ -66,6 +70,15 @@ SALES_BY_MARKET = Table(
 KPI_BY_MARKET = Table("kpi_by_market", (*STAGE_KPI.fields, *_MARKET_FIELDS), partitions=_BY_MARKET)
 
 
+def export(rows: DataFrame, table: Table, output: str) -> DataFrame:
+    """Write rows to ``<output>/<table>`` in place of any earlier export, and read them back."""
+    spark, path = rows.sparkSession, f"{output.rstrip('/')}/{table.name}"
+    levels = [partition.name for partition in table.partitions]
+    writer = conform(rows, table).hint("rebalance", *levels).write.partitionBy(*levels)
+    write_in_place_of(spark, path, writer.parquet)
+    return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
+
+
 def labelled_sales(source: Extracts) -> DataFrame:
     """Every sale with its profit, its discount and the names of its market, product and seller."""
     orders = with_market(calendar_orders(source), source)
@@ -81,7 +94,8 @@ def export_sales_wide(spark: SparkSession, folder: str, output: str | None = Non
 
     There is exactly one row per sale; a label or cost that cannot be found is null.
     """
-    return Warehouse(spark, output).store(SALES_WIDE, labelled_sales(Extracts(spark, folder)))
+    rows = labelled_sales(Extracts(spark, folder))
+    return export(rows, SALES_WIDE, output or scratch_folder(spark))
 
 
 def cluster_facts_by_market(
@@ -91,11 +105,11 @@ def cluster_facts_by_market(
 
     A filter on country and segment then opens the files of that market alone.
     """
-    source, warehouse = Extracts(spark, folder), Warehouse(spark, output)
+    source, output = Extracts(spark, folder), output or scratch_folder(spark)
 
     def store(name: str, table: Table, rows: DataFrame, amount: str) -> DataFrame:
         return (
-            warehouse.store(table, rows)
+            export(rows, table, output)
             .groupBy(F.lit(name).alias("fact_name"), *MARKET)
             .agg(F.count("*").alias("row_count"), F.sum(amount).alias("total_amount"))
         )

@@ -18,7 +18,7 @@ def restate(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
     A line keeps its profit if its cost id has no price. Rows stay in their partitions, so the
     fact is rewritten without being shuffled.
     """
-    fact = warehouse[FACT_SALES]
+    fact = warehouse[FACT_SALES.with_bookkeeping]
     prices = costs.select(PRODUCT_COST.key, "manufacturing_price")
     profit = F.coalesce(line_profit("sale_price", "units_sold", "manufacturing_price"), "profit")
     restated = lookup(fact.read(), prices, PRODUCT_COST.key).withColumns(

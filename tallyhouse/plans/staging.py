@@ -1,5 +1,6 @@
 """Copy source rows into staging, so that every later step of a load sees the same rows."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,15 @@ MASTER_STAGING = {
 }
 
 
-def stage_master_data(source: Source, warehouse: Warehouse) -> None:
+def stage_master_data(
+    source: Source, warehouse: Warehouse, tables: Iterable[Table] = tuple(MASTER_STAGING)
+) -> None:
     """Replace the staged salespeople, regions, sales regions and costs with full snapshots."""
 
     def snapshot(table: Table) -> None:
         warehouse[MASTER_STAGING[table]].overwrite(source.current(table))
 
-    run_for_each(warehouse.spark, snapshot, MASTER_STAGING)
+    run_for_each(warehouse.spark, snapshot, tables)
 
 
 def promotions_since(source: Source, start_year: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import reject, reject_orphans
 from tallyhouse.operators.joins import lookup, measure_link
-from tallyhouse.sales import COST_RULES, dated, with_cost
+from tallyhouse.sales import PROFIT_RULES, dated, with_cost
 from tallyhouse.schema.warehouse import (
     DIM_PROMOTION,
     DIM_SALES_PERSON,
@@ -58,7 +58,7 @@ def unstage_kpi(warehouse: Warehouse) -> DataFrame:
     return upsert(warehouse[FACT_KPI], staged, warehouse.parents(FACT_KPI, "sales_person_id"))
 
 
-def unstage_sales(warehouse: Warehouse) -> DataFrame:
+def unstage_sales(warehouse: Warehouse, clear_quarantine: bool = False) -> DataFrame:
     """Upsert order lines as sales facts, with their order, market, cost and profit.
 
     Day and person are checked once per order, which spares the lines a shuffle by person.
@@ -69,9 +69,10 @@ def unstage_sales(warehouse: Warehouse) -> DataFrame:
     to_person = measure_link(headers, parents["sales_person_id"])
     orders = reject_orphans(dated(_with_loaded_market(headers, warehouse)), parents, to_person)
     placed = lookup(lines, orders, measure_link(lines, headers))
-    facts = reject(with_cost(placed, warehouse.read(FACT_PRODUCT_COST)), COST_RULES)
+    facts = reject(with_cost(placed, warehouse.read(FACT_PRODUCT_COST)), PROFIT_RULES)
     promotions = warehouse.parents(FACT_SALES, "promotion_id")
-    return upsert(warehouse[FACT_SALES], facts, promotions, ids=lines)
+    fact = warehouse[FACT_SALES]
+    return upsert(fact, facts, promotions, ids=lines, clear_quarantine=clear_quarantine)
 
 
 def _with_loaded_market(staged: DataFrame, warehouse: Warehouse) -> DataFrame:

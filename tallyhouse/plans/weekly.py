@@ -40,7 +40,8 @@ def catch_up(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     logged = log.snapshot().progress or FULL_EXTRACT
     for batch_no in extracts.batches(ORDER, ORDER_LINE):
         if batch_no > logged:
-            run = load(extracts.as_of(batch_no), replace(warehouse, run=f"batch {batch_no}"))
+            labelled = replace(warehouse, run=f"batch {batch_no}", rejects_per_run=True)
+            run = load(extracts.as_of(batch_no), labelled)
             log.append(_log_entry(batch_no, run, warehouse.read(FACT_SALES)), progress=batch_no)
     return log.read()
 

@@ -12,6 +12,8 @@ from tallyhouse.schema.warehouse import DIMENSIONS, FACTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.warehouse import Warehouse
 
+_VALUE_COUNTS = "table_name string, column_name string, value string, count bigint"
+
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
     """For every declared constraint, the number of stored rows that break it.
@@ -42,6 +44,26 @@ def rejections(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def column_profile(warehouse: Warehouse, tables: list[Table]) -> DataFrame:
+    """For each column of some stored tables the rows, the filled ones and the distinct values."""
+    profiles = []
+    for table in tables:
+        texts = warehouse.read(table).selectExpr(*[f"string({c}) AS {c}" for c in table.columns])
+        values = texts.unpivot([], table.columns, "column_name", "value")
+        profiles.append(values.selectExpr(f"'{table.name}' AS table_name", "*"))
+    counted = union_all(profiles).groupBy("table_name", "column_name", "value").count()
+    declared = [(table.name, name, None, 0) for table in tables for name in table.columns]
+    return (
+        counted.union(warehouse.spark.createDataFrame(declared, _VALUE_COUNTS))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(value IS NULL, 0, count)) AS filled_rows"),
+            F.expr("count(value) AS distinct_values"),
+        )
+    )
+
+
 def verify_warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Load a warehouse and count the stored rows that break each of its constraints."""
     return constraint_violations(initialised(Extracts(spark, folder)))

@@ -19,7 +19,7 @@ from tallyhouse.schema.source import KPI, ORDER, ORDER_LINE, PRODUCT_COST, REGIO
 from tallyhouse.schema.table import Table
 from tallyhouse.sources.extracts import Extracts
 
-# The period that the reports cover. Move the last day when the calendar is extended.
+# The period that the reports cover. Loads go by the warehouse's date dimension instead.
 FIRST_DAY = date(2001, 1, 1)
 LAST_DAY = date(2017, 12, 31)
 
@@ -40,6 +40,9 @@ COST_RULES = {
     "several_costs": "cost_rows > 1",
     "no_cost_price": "manufacturing_price IS NULL",
 }
+PROFIT_RULES = COST_RULES | {
+    "profit_overflow": "profit IS NULL AND sale_price IS NOT NULL AND units_sold IS NOT NULL"
+}
 
 
 def in_calendar(day: str = "sales_order_date") -> str:

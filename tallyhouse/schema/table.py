@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ID = "bigint"
 MONEY = "decimal(19,4)"
@@ -47,6 +47,7 @@ class Table:
     """A named list of columns. Where rows have an id, it is the first column.
 
     ``evidence`` names text columns of the input that the quarantine shows with a rejected row.
+    ``bookkeeping`` columns are stored and survive every rewrite, but readers do not see them.
     """
 
     name: str
@@ -54,6 +55,12 @@ class Table:
     partitions: tuple[Partition, ...] = ()
     sort_by: tuple[str, ...] = ()
     evidence: tuple[str, ...] = ()
+    bookkeeping: tuple[Field, ...] = ()
+
+    @property
+    def with_bookkeeping(self) -> Table:
+        """The same stored table, for jobs that read and set its bookkeeping columns."""
+        return replace(self, fields=self.fields + self.bookkeeping, bookkeeping=())
 
     @property
     def key(self) -> str:

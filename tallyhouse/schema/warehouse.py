@@ -119,8 +119,13 @@ FACT_SALES = Table(
     ),
     partitions=(Partition("order_year", "year(sales_order_date)"),),
     sort_by=("country_id", "segment_id"),
+    # The batches of the first and last version of a line that a stream has accepted, if any.
+    bookkeeping=(Field("first_batch", "int"), Field("last_batch", "int")),
 )
 
+# The amount by which a fact is summed up.
+AMOUNTS = {FACT_SALES: "sale_price", FACT_KPI: "kpi"}
+
 STAGING_TABLES = (
     STAGE_SALES_PERSON,
     STAGE_REGION,

@@ -1,5 +1,6 @@
 """Where rows come from: Parquet extracts, a relational database, arriving files, the calendar."""
 
+from collections.abc import Iterable
 from datetime import date
 from typing import Protocol
 
@@ -11,6 +12,9 @@ from tallyhouse.schema.table import Table
 class Source(Protocol):
     """The present state of the sales system as the loads need it, always one row per id."""
 
+    def require(self, tables: Iterable[Table]) -> None:
+        """Fail, before a load writes anything, if one of the tables cannot be read."""
+
     def current(self, table: Table) -> DataFrame:
         """All rows of a table."""
 

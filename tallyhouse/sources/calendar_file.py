@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import reject, reject_repeats, value_rules
 from tallyhouse.schema.table import Field
 from tallyhouse.schema.warehouse import DIM_DATE
+from tallyhouse.storage.files import write_in_place_of
 
 # How a field must be written: numbers in ASCII digits, dates as yyyy-MM-dd, text not empty.
 _DIGITS = r"\A[0-9]+\z"
@@ -18,10 +19,16 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_days(days: DataFrame, path: str) -> None:
-    """Write rows of the date dimension as a calendar file with its header."""
+    """Write rows of the date dimension as one calendar file, in place of any earlier one."""
     header = days.sparkSession.range(1).select(F.lit(-1), F.lit(",".join(DIM_DATE.columns)))
     lines = days.select("date_id", F.concat_ws(",", *DIM_DATE.columns))
-    write_lines(header.union(lines).toDF("line_no", "line_text"), path)
+    numbered = header.union(lines).toDF("line_no", "line_text")
+
+    def write(draft: str) -> str:
+        numbered.repartition(1).sortWithinPartitions("line_no").drop("line_no").write.text(draft)
+        return "part-*"
+
+    write_in_place_of(days.sparkSession, path, write)
 
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:

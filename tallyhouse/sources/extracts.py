@@ -1,5 +1,6 @@
 """Extracts of the sales system: one full batch, then weekly batches of new and changed rows."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -31,6 +32,11 @@ class Extracts:
         """The extracts as they stood after a batch."""
         return replace(self, through_batch=batch_no)
 
+    def require(self, tables: Iterable[Table]) -> None:
+        """Fail if one of the tables is missing."""
+        for table in tables:
+            self.versions(table)
+
     def versions(self, table: Table) -> DataFrame:
         """Every delivered row, copies included."""
         rows = self.spark.read.schema(f"{table.ddl}, batch_no int").parquet(self._path(table.name))

@@ -38,8 +38,8 @@
       AND (segment_id IS NULL OR segment_id IN (FROM {state}_dim_segment))
       AND (sales_person_id IS NULL OR sales_person_id IN (FROM {state}_dim_person))
 ),
--- The lines of either state that this warehouse accepts, whatever their promotion.
-{state}_acceptable AS (
+-- The lines of either state that this warehouse accepts, whatever their promotion and day.
+{state}_sound AS (
     SELECT l.delivery, l.sales_order_line_item_id, l.date_order_id, l.sales_order_date,
            r.country_id, r.segment_id, l.sales_person_id, l.product_id, c.product_cost_id,
            l.promotion_id, l.sales_order_id, l.sales_order_line_number, l.units_sold, l.sale_price,
@@ -48,11 +48,12 @@
     JOIN {state}_fact_region r ON r.sales_region_id = l.sales_region_id
     JOIN (FROM {state}_fact_cost QUALIFY count(*) OVER (PARTITION BY product_id, country_id) = 1) c
       ON c.product_id = l.product_id AND c.country_id = r.country_id
-    WHERE l.calendar_year >= 2001 AND l.date_order_id IN (SELECT date_id FROM loaded_day)
+    WHERE l.calendar_year >= 2001
       AND (l.sales_person_id IS NULL OR l.sales_person_id IN (FROM {state}_dim_person))
       AND l.sales_order_line_number IS NOT NULL
       AND l.units_sold IS NOT NULL AND l.sale_price IS NOT NULL
 ),
+{state}_acceptable AS (FROM {state}_sound WHERE date_order_id IN (SELECT date_id FROM loaded_day)),
 {state}_fact_sales AS (
     SELECT * EXCLUDE (delivery) FROM {state}_acceptable
     WHERE delivery = '{state}'

@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,25 @@ class Folder:
         found = self._matches(pattern)
         return self._relative(found[-1]) if found else None
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a pattern, by relative path."""
+        return {self._relative(status): status.getLen() for status in self._matches(pattern)}
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder at a relative path."""
+        return self._files.exists(self._path(self._root, name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a relative path at which there is nothing yet."""
+        target = self._path(self._root, new_name)
+        self._files.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._files.rename(self._path(self._root, name), target):
+            raise FileExistsError(target.toString())
+
+    def remove(self, name: str) -> None:
+        """Delete a file, or a folder with all in it."""
+        self._files.delete(self._path(self._root, name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path(self._root, name))) as stream:
@@ -33,15 +53,29 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; an existing one is never overwritten."""
-        target = self._path(self._root, name)
-        draft = self._path(self._root, f"{name}.{uuid.uuid4().hex}.draft")
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        with closing(self._files.create(self._path(self._root, draft), False)) as stream:
             stream.write(text.encode())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.move(draft, name)
 
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path(self._root, pattern)) or []
 
     def _relative(self, status) -> str:
         return status.getPath().toString().removeprefix(self._prefix)
+
+
+def write_in_place_of(spark: SparkSession, path: str, write: Callable[[str], str | None]) -> None:
+    """Put a new file or folder at a path, once it is whole.
+
+    ``write`` fills a draft folder, and may return a pattern for the one file in it to take. What
+    was at the path before is not deleted but kept in ``_replaced`` beside it, which readers skip.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    parent, version = parent or ("" if path.startswith("/") else "."), f"{name}-{time.time_ns()}"
+    folder, draft = Folder(spark, f"{parent}/"), f"_drafts/{version}"
+    if pattern := write(f"{parent}/{draft}"):
+        (draft,) = folder.glob(f"{draft}/{pattern}")
+    if folder.holds(name):
+        folder.move(name, f"_replaced/{version}")
+    folder.move(draft, name)

@@ -9,9 +9,6 @@ from tallyhouse.operators.constraints import Parents, reject, reject_orphans, va
 from tallyhouse.operators.upsert import merge_rows
 from tallyhouse.storage.stored_table import LoadRefused, StoredTable
 
-# About 200 MB in each executor.
-_MAX_BROADCAST_IDS = 4_000_000
-
 
 def upsert(
     target: StoredTable,
@@ -21,28 +18,30 @@ def upsert(
     ids: DataFrame | None = None,
     keep: Mapping[str, str] | None = None,
     clear_quarantine: bool = False,
+    report_kept: bool = False,
 ) -> DataFrame:
     """Insert new ids, update known ones and quarantine rows that break a constraint.
 
     Rows are checked as they would be stored, so a staged value that an update ignores cannot
     reject it. Rows that already have a ``reason`` stay rejected. ``keep`` is as for
-    ``merge_rows``. Returns each staged row's ``outcome``.
+    ``merge_rows``. Returns each staged row's ``outcome``, and with ``report_kept`` also the ids
+    of the stored rows that were compared but not replaced.
 
-    ``ids``, any cheap frame that holds the staged ids, limits the merge to the folders where
-    they are stored. If they are few, the other rows there are copied without a shuffle.
+    ``ids``, any cheap frame that holds the staged ids, narrows the stored side before the merge:
+    to the files that hold those ids, and there to their rows.
     """
     table = target.table
-    holding = target.snapshot().folders if ids is None else target.folders_holding(ids)
-    stored, untouched = target.read(holding), None
-    if holding and ids is not None and ids.count() <= _MAX_BROADCAST_IDS:
-        few = F.broadcast(ids.select(table.key))
-        stored, untouched = stored.join(few, table.key, "semi"), stored.join(few, table.key, "anti")
+    if ids is None:
+        stored = target.read_with_files(target.snapshot().folders)
+    else:
+        stored = target.read_with_files(target.files_holding(ids))
+        stored = stored.join(ids.select(table.key), table.key, "semi")
 
     def check(rows: DataFrame) -> DataFrame:
         return reject_orphans(reject(rows, value_rules(table)), parents)
 
-    merged = merge_rows(staged, stored, table, check, keep)
-    return target.merge(merged, holding, untouched, clear_quarantine)
+    outcomes = target.merge(merge_rows(staged, stored, table, check, keep), clear_quarantine)
+    return outcomes if report_kept else outcomes.where("outcome <> 'kept'")
 
 
 def insert(target: StoredTable, checked: DataFrame, *unique: str) -> DataFrame:

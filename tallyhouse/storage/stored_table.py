@@ -8,15 +8,16 @@ lists the folders that make up the table and its quarantine:
     fact_sales/write=<id>/order_year=2016/outcome=rejected/part-*.parquet
     fact_sales/_commits/0000000007.json
 
-Folders that no commit lists never count, so a stopped job is simply run again. Nothing is ever
-deleted, so a frame that was read before a change keeps its rows. A table has one writer at a time.
+An update rewrites only the files that hold a changed row; their folder is then listed file by file.
+What no commit lists never counts, so a stopped job is simply run again. A change deletes nothing,
+so a frame that was read before it keeps its rows. A table has one writer at a time.
 """
 
 import json
 import logging
 import time
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,15 @@ class StoredTable:
     run: str
     strict: bool = False
     after_write: Callable[[Table], None] | None = None
+    rejects_per_run: bool = False
+    own_writes: set[str] = field(default_factory=set, repr=False)
 
     def __post_init__(self):
         self._files = Folder(self.spark, self.path)
         self._levels = [partition.name for partition in self.table.partitions]
+        self._whole = self.table.with_bookkeeping
+        # A row's file, relative to the table: write, partition levels, outcome and name.
+        self._file = f"substring_index(_metadata.file_path, '/', {-len(self._levels) - 3})"
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The state after the given commit, or the present one; 0 is before the first write."""
@@ -74,6 +80,27 @@ class StoredTable:
         """The table's rows, or those in some of its folders."""
         return self._read(self.snapshot().folders if folders is None else folders)
 
+    def read_with_files(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, with their bookkeeping columns and their ``stored_file``."""
+        if not folders:
+            return self._completed(self._read([], "stored_file"), "stored_file")
+        return self._scan(folders).selectExpr(*self._whole.columns, f"{self._file} AS stored_file")
+
+    def reading_query(self) -> str:
+        """Plain Spark SQL that gives the table's rows, at whatever time it is run."""
+        if not (base := self.snapshot()).folders:
+            self._publish(base, folders=self._write_no_rows())
+        listed = (
+            "SELECT explode(folders) FROM (SELECT max_by(folders, number) AS folders"
+            f" FROM json.`{self.path}/_commits/[0-9]*.json`)"
+        )
+        folder = f"substring_index({self._file}, '/', {len(self._levels) + 2})"
+        return (
+            f"SELECT {', '.join(self.table.columns)} FROM parquet.`{self.path}`"
+            " WHERE outcome IN ('stored', 'inserted', 'changed')"
+            f" AND ({folder} IN ({listed}) OR {self._file} IN ({listed}))"
+        )
+
     def quarantine(self) -> DataFrame:
         """The rejected rows, with ``reason`` and ``run``."""
         return self._read(self.snapshot().quarantine, *self.table.evidence, "reason", "run")
@@ -85,28 +112,39 @@ class StoredTable:
             return []
         found = self.spark.read.option("basePath", self.path).parquet(*paths).columns
         derived = [partition.name for partition in self.table.partitions if partition.expression]
-        added = {"write", "outcome", "reason", "run", *derived, *self.table.evidence}
+        added = {"write", "outcome", "reason", "run", "stored_file", *derived, *self.table.evidence}
+        added |= {column.name for column in self.table.bookkeeping}
         return [name for name in found if name not in added]
 
     def folders_by(self, level: str) -> dict[str | None, list[str]]:
         """The table's folders by their value at one partition level."""
         return _grouped(self.snapshot().folders, level)
 
-    def folders_holding(self, ids: DataFrame) -> Sequence[str]:
-        """The folders in which any of the ids may be stored, found from the id column alone."""
-        folders = self.snapshot().folders
-        if len(folders) <= 1:
-            return folders
-        key, levels = self.table.key, ["write", *self._levels]
-        held = self._scan(folders).join(ids, key, "left_semi").select(*levels).distinct()
-        places = set(held.selectExpr(*[f"string({level})" for level in levels]).collect())
-        return [f for f in folders if tuple(_value(f, level) for level in levels) in places]
+    def files_holding(self, ids: DataFrame) -> list[str]:
+        """The files in which any of the ids is stored, found from the id column alone."""
+        if not (folders := self.snapshot().folders):
+            return []
+        key = self.table.key
+        return _files_of(self.read_with_files(folders).join(ids.select(key), key, "left_semi"))
+
+    def data_files(self) -> dict[str, int]:
+        """The bytes of every file of rows by its path, in use or not, but for the quarantine's."""
+        quarantine = set(self.snapshot().quarantine)
+        sizes = self._files.sizes(f"{self._folder('*', '*', '*')}/*.parquet")
+        return {f"{self.path}/{f}": n for f, n in sizes.items() if _folder_of(f) not in quarantine}
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded and abandoned folders, for the owner to remove between jobs."""
-        present = self.snapshot()
-        unused = _without(self._folders_of("*"), [*present.folders, *present.quarantine])
-        return [f"{self.path}/{folder}" for folder in unused]
+        """Paths of superseded and abandoned folders and files, for the owner to remove."""
+        return [f"{self.path}/{name}" for name in self._unused()]
+
+    def free_space(self) -> None:
+        """Delete the unused folders and files among the ``own_writes``.
+
+        Frames that were read before the table's last change lose their rows by this.
+        """
+        for name in self._unused():
+            if f"{self.path}/{name.partition('/')[0]}" in self.own_writes:
+                self._files.remove(name)
 
     def create(self) -> None:
         """Make the table anew, without rows or quarantine."""
@@ -126,72 +164,115 @@ class StoredTable:
         folders = self._write_rows(rows, gather) or self._write_no_rows()
         self._publish(base, folders=folders, progress=progress)
 
+    def replace_rows(self, ids: DataFrame, rows: DataFrame) -> None:
+        """Take out the rows with some ids and put in others, rewriting only the files concerned."""
+        base, files = self.snapshot(), self.files_holding(ids)
+        self._publish(base, folders=self._leaving_out(base, files, ids) + self._write_rows(rows))
+
     def set_aside(self, rejected: DataFrame) -> bool:
         """Add rows that have a ``reason`` to the quarantine; tell whether there were any."""
-        base = self.snapshot()
+        base, per_run = self.snapshot(), self.rejects_per_run or "run" in rejected.columns
         rows = rejected.withColumn("outcome", F.lit("rejected"))
         written = self._folders_of(self._write_checked(rows))
-        if written:
-            self._publish(base, quarantine=[*base.quarantine, *written])
+        if added := self._new_rejects(written, base.quarantine, per_run):
+            self._publish(base, quarantine=[*base.quarantine, *added])
         return bool(written)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        replacing: Sequence[str] = (),
-        untouched: DataFrame | None = None,
-        clear_quarantine: bool = False,
-    ) -> DataFrame:
-        """Carry out each row's ``outcome``, and return the rows other than the 'kept' ones.
+    def merge(self, rows: DataFrame, clear_quarantine: bool = False) -> DataFrame:
+        """Carry out each row's ``outcome``, and return the rows as read back.
 
         One write sorts the rows into folders by outcome. The 'inserted' join the table and the
-        'rejected' its quarantine. Only if any row is 'changed' do the remaining rows, together
-        with a copy of the ``untouched`` ones, take the place of the folders in ``replacing``.
+        'rejected' its quarantine. A 'changed' row names its ``stored_file``, which is written again
+        without the old row. Of rows with any other outcome only the id is noted.
         """
         if self.strict and self.set_aside(rows.where("outcome = 'rejected'")):
             raise LoadRefused(f"rows were rejected; see the quarantine of {self.table.name}")
-        base = self.snapshot()
-        write = self._write_checked(rows)
-        written = self._folders_of(write)
-        outcomes = _grouped(written, "outcome")
-        rejected = outcomes.get("rejected", [])
-        if "changed" in outcomes:
-            copied = [] if untouched is None else self._write_rows(untouched, gather=False)
-            folders = _without([*base.folders, *written, *copied], [*replacing, *rejected])
-        else:
-            folders = [*base.folders, *outcomes.get("inserted", [])]
-        earlier = () if clear_quarantine else base.quarantine
-        self._publish(base, folders=folders, quarantine=[*earlier, *rejected])
-        read_back = self._read([f"write={write}"] if written else [], "outcome", "reason")
-        return read_back.where("outcome <> 'kept'")
+        base, counts = self.snapshot(), F.col("outcome").isin("inserted", "changed", "rejected")
+        values = {name: F.when(counts, F.col(name)) for name in self._whole.attributes}
+        write = self._write_checked(rows.withColumns(values))
+        outcomes = _grouped(self._folders_of(write), "outcome")
+
+        folders = list(base.folders)
+        if changed := outcomes.get("changed"):
+            news = self._scan(changed, "stored_file")
+            folders = self._leaving_out(base, _files_of(news), news) + changed
+        folders += outcomes.get("inserted", [])
+        earlier = [] if clear_quarantine else list(base.quarantine)
+        added = self._new_rejects(outcomes.get("rejected", []), earlier, self.rejects_per_run)
+        if (folders, earlier + added) != (base.folders, base.quarantine) or not base.number:
+            self._publish(base, folders=folders, quarantine=earlier + added)
+        return self._read([f"write={write}"] if outcomes else [], "outcome", "reason")
+
+    def _leaving_out(self, base: Snapshot, files: Sequence[str], ids: DataFrame) -> list[str]:
+        """What makes up the table once some files have been written again without some ids."""
+        if not files:
+            return list(base.folders)
+        key = self.table.key
+        others = self._scan(files).join(ids.select(key), key, "left_anti")
+        copies = self._write_rows(others, gather=False)
+        opened = sorted(set(map(_folder_of, files)) & set(base.folders))
+        return _without([*base.folders, *self._files_in(opened), *copies], [*opened, *files])
+
+    def _new_rejects(self, written: list[str], earlier: Sequence[str], per_run: bool) -> list[str]:
+        """Folders with those of the written rejects that the earlier quarantine does not have."""
+        if not written or not earlier:
+            return written
+        same = [*self._whole.columns, *self.table.evidence, "reason", *["run"] * per_run]
+        new, old = (
+            self._scan(folders, *self.table.evidence, "reason", "run").withColumn(
+                "entry", F.struct(*same)
+            )
+            for folders in (written, earlier)
+        )
+        return self._folders_of(self._write_checked(new.join(old.select("entry"), "entry", "anti")))
+
+    def _unused(self) -> list[str]:
+        present = self.snapshot()
+        listed = {*present.folders, *present.quarantine}
+        opened = _without(map(_folder_of, listed), listed)
+        return _without([*self._folders_of("*"), *self._files_in(opened)], [*listed, *opened])
+
+    def _files_in(self, folders: Iterable[str]) -> list[str]:
+        return [file for folder in folders for file in self._files.glob(f"{folder}/*.parquet")]
+
+    def _completed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The stored columns of the rows, with nulls for any bookkeeping that they lack."""
+        lacking = {column.name for column in self.table.bookkeeping} - set(rows.columns)
+        return conform(rows.withColumns(dict.fromkeys(lacking, F.lit(None))), self._whole, *extra)
 
     def _scan(self, folders: Sequence[str], *labels: str) -> DataFrame:
-        schema = ", ".join([self.table.ddl, *[f"{label} string" for label in labels]])
+        schema = ", ".join([self._whole.ddl, *[f"{label} string" for label in labels]])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _read(self, folders: Sequence[str], *labels: str) -> DataFrame:
         if folders:
             return self._scan(folders, *labels).selectExpr(*self.table.columns, *labels)
-        columns = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.table.fields]
+        columns = [f"CAST(NULL AS {column.type}) AS {column.name}" for column in self.table.fields]
         columns += [f"string(NULL) AS {label}" for label in labels]
         return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
     def _write_no_rows(self) -> list[str]:
         """An empty table still has a file, which tells its columns and their types."""
-        folder = self._folder(time.time_ns(), _NULL_PARTITION, "stored")
+        folder = self._folder(self._new_write(), _NULL_PARTITION, "stored")
         self.read([]).write.parquet(f"{self.path}/{folder}")
         return [folder]
 
     def _write_rows(self, rows: DataFrame, gather: bool = True) -> list[str]:
-        stored = conform(rows, self.table, "'stored' AS outcome")
+        stored = self._completed(rows, "'stored' AS outcome")
         return self._folders_of(self._write(stored, gather))
 
     def _write_checked(self, checked: DataFrame) -> int:
         if "run" not in checked.columns:
             checked = checked.withColumn("run", F.lit(self.run))
         labels = [*self.table.evidence, "reason", "run", "outcome"]
-        return self._write(conform(checked, self.table, *labels))
+        labels += ["stored_file"] * ("stored_file" in checked.columns)
+        return self._write(self._completed(checked, *labels))
+
+    def _new_write(self) -> int:
+        write = time.time_ns()
+        self.own_writes.add(f"{self.path}/write={write}")
+        return write
 
     def _write(self, rows: DataFrame, gather: bool = True) -> int:
         """Write rows to new folders by partition and outcome, and return the write's id.
@@ -199,7 +280,7 @@ class StoredTable:
         Rebalancing gives files of even size: it splits a large partition over many tasks.
         Rejected rows derive no partition, since their values may be anything.
         """
-        write = time.time_ns()
+        write = self._new_write()
         levels = [*self._levels, "outcome"]
         for partition in self.table.partitions:
             if partition.expression:
@@ -228,8 +309,17 @@ class StoredTable:
         _log.info("%s: commit %d by run %s", self.table.name, commit.number, self.run)
 
 
+def _files_of(rows: DataFrame) -> list[str]:
+    return sorted(file for (file,) in rows.select("stored_file").distinct().collect())
+
+
+def _folder_of(name: str) -> str:
+    """A file's folder; a folder's own name."""
+    return name.rpartition("/")[0] if name.endswith(".parquet") else name
+
+
 def _value(folder: str, level: str) -> str | None:
-    value = dict(part.split("=") for part in folder.split("/"))[level]
+    value = dict(part.split("=") for part in _folder_of(folder).split("/"))[level]
     return None if value == _NULL_PARTITION else value
 
 

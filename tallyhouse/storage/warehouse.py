@@ -1,7 +1,7 @@
 """A folder of stored tables."""
 
 from collections.abc import Callable
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,11 @@ from tallyhouse.storage.stored_table import StoredTable
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if no root is given.
 
-    Rejected rows are labelled with ``run``, by default the time of opening. A ``strict``
-    warehouse refuses a table's whole load if any row of it is rejected. ``after_write`` is
+    Rejected rows are labelled with ``run``, by default the time of opening. One that the
+    quarantine already has is not added again, or with ``rejects_per_run`` only once for each label.
+    ``own_writes`` gathers what was written through this object, which is all it may delete.
+
+    A ``strict`` warehouse refuses a table's whole load if any row is rejected. ``after_write`` is
     called whenever rows of a table are on disk but not committed, and may raise to abandon them.
     """
 
@@ -28,6 +31,8 @@ class Warehouse:
     run: str | None = None
     strict: bool = False
     after_write: Callable[[Table], None] | None = None
+    rejects_per_run: bool = False
+    own_writes: set[str] = field(default_factory=set, repr=False)
 
     def __post_init__(self):
         self.root = (self.root or scratch_folder(self.spark)).rstrip("/")
@@ -35,7 +40,8 @@ class Warehouse:
 
     def __getitem__(self, table: Table) -> StoredTable:
         path = f"{self.root}/{table.name}"
-        return StoredTable(self.spark, path, table, self.run, self.strict, self.after_write)
+        settings = self.run, self.strict, self.after_write, self.rejects_per_run, self.own_writes
+        return StoredTable(self.spark, path, table, *settings)
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows; none if it was never written."""

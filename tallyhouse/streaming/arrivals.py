@@ -1,27 +1,57 @@
 """Relate a micro-batch to large stored tables, touching only the rows that it names."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Link, measure_link
 from tallyhouse.operators.versions import earliest
 from tallyhouse.schema.source import ORDER
+from tallyhouse.schema.table import Partition
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.stored_table import StoredTable
 
+_RANGE = "id_range"
+_RANGE_BITS = 18
+_RANGE_FOLDERS = 256
+
+
+def by_id_range(key: str) -> Partition:
+    """Folders that each hold ranges of neighbouring ids, as a stream's state should be laid out.
+
+    New ids are mostly neighbours, so a micro-batch touches few ranges. The ranges are dealt in
+    turn to a fixed number of folders, so that scattered ids cannot make a folder each.
+    """
+    return Partition(_RANGE, f"pmod(shiftright({key}, {_RANGE_BITS}), {_RANGE_FOLDERS})")
+
 
 def named_by(arrived: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose id, their first column, occurs in the micro-batch.
 
-    For a small micro-batch, Spark applies this at the scan and shuffles none of the others.
+    The lowest and highest of those ids reach the scan, where Parquet skips what lies outside.
     """
     key = rows.columns[0]
+    low, high = arrived.agg(F.min(key), F.max(key)).first()
+    within = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return within.join(arrived.select(key).distinct(), key, "left_semi")
+
+
+def state_of(arrived: DataFrame, state: StoredTable) -> DataFrame:
+    """The rows that the micro-batch names of a table laid out ``by_id_range``.
+
+    Only the folders of their ranges are opened.
+    """
+    key, folders = state.table.key, state.folders_by(_RANGE)
+    if not folders:
+        return state.read([])
+    named = arrived.selectExpr(f"string({by_id_range(key).expression})").distinct().collect()
+    rows = state.read([folder for (name,) in named for folder in folders.get(name, [])])
     return rows.join(arrived.select(key).distinct(), key, "left_semi")
 
 
 def first_deliveries(arrived: DataFrame, seen: StoredTable) -> DataFrame:
     """The first version of each arriving id that the table does not hold yet."""
     key = seen.table.key
-    return earliest(arrived, key).join(named_by(arrived, seen.read()), key, "left_anti")
+    return earliest(arrived, key).join(state_of(arrived, seen), key, "left_anti")
 
 
 def link_to_orders(arrived: DataFrame, source: Extracts) -> Link:

@@ -10,12 +10,14 @@ from tallyhouse.operators.versions import entries, with_validity
 from tallyhouse.schema.source import ORDER_LINE
 from tallyhouse.schema.table import ID, MONEY, Field, Table
 from tallyhouse.storage.stored_table import StoredTable
+from tallyhouse.streaming.arrivals import by_id_range
 
 
 def line_journal(name: str, *group: Field) -> Table:
     """A journal that books line prices to groups: ``sign`` 1 adds one and -1 takes it back."""
     booking = Field("batch_no", "int"), Field("sign", "int"), Field("sale_price", MONEY)
-    return Table(name, (Field(ORDER_LINE.key, ID), *booking, *group))
+    fields = (Field(ORDER_LINE.key, ID), *booking, *group)
+    return Table(name, fields, partitions=(by_id_range(ORDER_LINE.key),))
 
 
 def new_bookings(versions: DataFrame, journal: DataFrame) -> DataFrame:

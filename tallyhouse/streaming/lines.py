@@ -1,6 +1,5 @@
 """Streams that store arriving order lines: as delivered, as sales facts, or matched to orders."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,13 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.arrivals import first_deliveries, link_to_orders, named_by
+from tallyhouse.streaming.arrivals import (
+    by_id_range,
+    first_deliveries,
+    link_to_orders,
+    named_by,
+    state_of,
+)
 from tallyhouse.streaming.orders import first_orders
 from tallyhouse.streaming.runs import replay, run_available
 
@@ -27,11 +32,7 @@ LANDED_LINES = Table(
     partitions=(Partition("batch_no", gather=False),),
 )
 
-# The sales fact with two more columns, which other readers of it do not see: the batches of
-# a line's first and last accepted version. They are null in rows that a batch load wrote.
-STREAMED_SALES = replace(
-    FACT_SALES, fields=(*FACT_SALES.fields, Field("first_batch", "int"), Field("last_batch", "int"))
-)
+STREAMED_SALES = FACT_SALES.with_bookkeeping
 _FROM_FIRST = [*[field.name for field in FACT_SALES.fields if field.set_once], "first_batch"]
 _FROM_LAST = [name for name in STREAMED_SALES.attributes if name not in _FROM_FIRST]
 
@@ -46,7 +47,10 @@ LINE_MATCHES = Table(
         Field("sales_order_date", "date"),
         Field("waited_batches", "int"),
     ),
-    partitions=(Partition("state", "IF(order_batch IS NULL, 'waiting', 'matched')", gather=False),),
+    partitions=(
+        Partition("state", "IF(order_batch IS NULL, 'waiting', 'matched')"),
+        by_id_range(ORDER_LINE.key),
+    ),
 )
 
 
@@ -78,7 +82,7 @@ def upsert_arriving_sales(
     def apply(arrived: DataFrame) -> None:
         orders = with_market(named_by(arrived, all_orders(source)), source)
         placed = lookup(arrived, orders, link_to_orders(arrived, source))
-        versions = reject_orphans(as_facts(placed, source), parents)
+        versions = reject_orphans(as_facts(placed, source, parents), parents)
         parked = fact.quarantine().selectExpr(FACT_SALES.key, "last_batch AS rejected_batch")
         staged = unmatched(_fold_accepted(versions), parked, *parked.columns)
         upsert(fact, staged, ids=arrived.select(FACT_SALES.key).distinct(), keep=keep)
@@ -101,9 +105,9 @@ def match_lines_to_orders(inbox: Inbox, warehouse: Warehouse) -> None:
         waiting_folders = matches.folders_by("state").get("waiting", [])
         waiting = matches.read(waiting_folders).select(ORDER_LINE.key, ORDER.key, "line_batch")
         new = first_deliveries(arrived, matches).select(ORDER_LINE.key, ORDER.key, "batch_no")
-        headers = orders.read().withColumnRenamed("batch_no", "order_batch")
-        wanted = named_by(arrived.select(ORDER.key).union(waiting.select(ORDER.key)), headers)
-        found = lookup(waiting.union(new), wanted, measure_link(arrived, headers))
+        wanted = arrived.select(ORDER.key).union(waiting.select(ORDER.key))
+        headers = state_of(wanted, orders).withColumnRenamed("batch_no", "order_batch")
+        found = lookup(waiting.union(new), headers, measure_link(arrived, headers))
         matches.append(found.withColumn("waited_batches", waited), replacing=waiting_folders)
 
     stream = inbox.stream(ORDER_LINE).unionByName(inbox.stream(ORDER), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from tallyhouse.schema.table import ID, Field, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.arrivals import first_deliveries
+from tallyhouse.streaming.arrivals import by_id_range, first_deliveries
 from tallyhouse.streaming.journals import follow
 from tallyhouse.streaming.runs import replay, run_available
 
@@ -19,7 +19,7 @@ _ARRIVAL = (Field("batch_no", "int"), Field("sales_order_date", "date"))
 
 def first_orders(name: str) -> Table:
     """A table of each order's first delivery: its batch and the date it carried then."""
-    return Table(name, (Field(ORDER.key, ID), *_ARRIVAL))
+    return Table(name, (Field(ORDER.key, ID), *_ARRIVAL), partitions=(by_id_range(ORDER.key),))
 
 
 ARRIVED_ORDERS = first_orders("arrived_orders")

@@ -16,8 +16,16 @@ def run_available(
     stream: DataFrame, output: StoredTable, apply: Callable[[DataFrame], None]
 ) -> None:
     """Apply the micro-batches that arrived since the output table's checkpoint, then stop."""
+
+    def apply_once_read(arrived: DataFrame, _number: int) -> None:
+        arrived.persist()
+        try:
+            apply(arrived)
+        finally:
+            arrived.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, _: apply(rows))
+        stream.writeStream.foreachBatch(apply_once_read)
         .option("checkpointLocation", f"{output.path}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -14,7 +14,7 @@ from tallyhouse.schema.table import ID, TOTAL, Field, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.arrivals import link_to_orders, named_by
+from tallyhouse.streaming.arrivals import link_to_orders, named_by, state_of
 from tallyhouse.streaming.journals import follow, line_journal, new_bookings
 from tallyhouse.streaming.runs import replay, run_available
 
@@ -46,14 +46,22 @@ def raise_kpi_alerts(
     """Apply the arriving lines, and alert once for each person and year that met its target.
 
     Totals are compared after whole batches only, since the rest of a batch may take back what
-    its first part added. While a batch is still being delivered, pass the last whole one as
-    ``complete_through``.
+    its first part added. A batch is whole once a later one has begun to arrive, or if the caller
+    closes it by ``complete_through``.
     """
     _book_arrivals(source, inbox, warehouse, _with_sales_year, PERSON_JOURNAL, PERSON_CHANGES)
+    newest = warehouse[PERSON_JOURNAL].snapshot().progress
+    _alert(source, warehouse, F.greatest(F.lit(newest) - 1, F.lit(complete_through)))
 
-    alerts, changes = warehouse[KPI_ALERTS], warehouse.read(PERSON_CHANGES)
-    if complete_through is not None:
-        changes = changes.where(F.col("batch_no") <= complete_through)
+
+def close_batches(source: Extracts, warehouse: Warehouse) -> None:
+    """Declare all that has been applied to be whole batches, and raise their remaining alerts."""
+    _alert(source, warehouse, F.lit(warehouse[PERSON_JOURNAL].snapshot().progress))
+
+
+def _alert(source: Extracts, warehouse: Warehouse, last_whole_batch: Column) -> None:
+    alerts = warehouse[KPI_ALERTS]
+    changes = warehouse.read(PERSON_CHANGES).where(F.col("batch_no") <= last_whole_batch)
     person_year = [field.name for field in _PERSON_YEAR]
     so_far = F.sum("total_sales").over(Window.partitionBy(*person_year).orderBy("batch_no"))
     alerts.append(
@@ -82,7 +90,9 @@ def stream_kpi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     An alert shows the total at that moment, and stays if corrections lower it later.
     """
     source = Extracts(spark, folder)
-    return replay(source, [ORDER_LINE], partial(raise_kpi_alerts, source)).read(KPI_ALERTS)
+    warehouse = replay(source, [ORDER_LINE], partial(raise_kpi_alerts, source))
+    close_batches(source, warehouse)
+    return warehouse.read(KPI_ALERTS)
 
 
 def _with_sales_year(orders: DataFrame) -> DataFrame:
@@ -97,16 +107,21 @@ def _book_arrivals(
     journal: Table,
     totals: Table,
 ) -> None:
-    """Book arriving lines under their order's group; one that is no sale counts for nothing."""
+    """Book arriving lines under their order's group; one that is no sale counts for nothing.
+
+    The journal's progress is the highest batch that has begun to arrive.
+    """
+    stored = warehouse[journal]
 
     def apply(arrived: DataFrame) -> None:
         orders = with_group(named_by(arrived, calendar_orders(source)))
         versions = lookup(arrived.distinct(), orders, link_to_orders(arrived, source)).withColumn(
             "sale_price", F.expr("IF(sales_order_date IS NULL, NULL, sale_price)")
         )
-        booked = named_by(arrived, warehouse.read(journal))
-        warehouse[journal].append(new_bookings(versions, booked))
-        follow(warehouse[totals], warehouse[journal], sales_changes, MEASURES)
+        before = F.lit(stored.snapshot().progress)
+        (newest,) = arrived.agg(F.greatest(F.max("batch_no"), before)).first()
+        stored.append(new_bookings(versions, state_of(arrived, stored)), progress=newest)
+        follow(warehouse[totals], stored, sales_changes, MEASURES)
 
     stream = inbox.stream(ORDER_LINE).select(ORDER_LINE.key, ORDER.key, "sale_price", "batch_no")
     run_available(stream, warehouse[totals], apply)

@@ -8,20 +8,27 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans.all_or_nothing import load_whole_batches
+from tallyhouse.plans.compaction import compact
+from tallyhouse.plans.date_dimension import add_days, later_days
 from tallyhouse.plans.lookups import load_lookups, refresh_lookups
 from tallyhouse.plans.modes import load, refresh_master
-from tallyhouse.plans.parking import retry_parked
+from tallyhouse.plans.parking import reload_rejected, retry_parked
 from tallyhouse.plans.recovery import DrillStop, stop_in_sales_write
+from tallyhouse.plans.refreshing import refresh_table
 from tallyhouse.plans.restatement import restate
+from tallyhouse.plans.resync import resync
+from tallyhouse.plans.sharing import publish
 from tallyhouse.plans.weekly import catch_up
 from tallyhouse.quality.integrity import constraint_violations, rejections
 from tallyhouse.reports.yearly import register_views
 from tallyhouse.schema.warehouse import (
     DIM_COUNTRY,
+    DIMENSIONS,
     FACT_KPI,
     FACT_PRODUCT_COST,
     FACT_SALES,
     FACT_SALES_REGION,
+    FACTS,
     STAGING_TABLES,
 )
 from tallyhouse.sources.extracts import Extracts
@@ -60,6 +67,10 @@ def reasons(warehouse: Warehouse) -> dict[int, str]:
     return dict(warehouse[FACT_SALES].quarantine().select(FACT_SALES.key, "reason").collect())
 
 
+def commits(warehouse: Warehouse) -> dict[str, int]:
+    return {table.name: warehouse[table].snapshot().number for table in DIMENSIONS + FACTS}
+
+
 def test_the_first_load_fills_every_table_and_both_views(spark, warehouse):
     assert rows_of(warehouse.read(FACT_SALES)) == TIDY_FACTS
     assert [warehouse.read(table).count() for table in STAGING_TABLES] == [2, 2, 3, 3, 3, 5, 3, 4]
@@ -239,3 +250,88 @@ def test_rows_written_past_the_checks_are_found(spark, warehouse):
         ("fact_sales_region", "unknown_country_id", 2),
     ]
     assert sum(rule.startswith("unknown_") for _, rule, _ in results) == 16
+
+
+@pytest.mark.parametrize("options", [{}, {"mode": "rebuild", "reload_sales": True}])
+def test_a_repeated_load_changes_neither_fact_nor_quarantine(warehouse, source_with, options):
+    lines = [(33, 3, 3, 0, 1, 1, None), (34, 3, 4, 0, 1, -1, "999999999999999")]
+    source = source_with(sales_order_line_item=[*lines, (31, 3, 1, 0, 1, 5, 110)])
+    load(source, warehouse, **options)
+    before = commits(warehouse)
+    load(source, Warehouse(warehouse.spark, warehouse.root, run="again"), **options)
+    assert commits(warehouse) == before
+    assert reasons(warehouse) == {33: "missing_sale_price", 34: "profit_overflow"}
+
+
+@pytest.mark.parametrize("from_warehouse", [True, False])
+def test_a_longer_calendar_releases_the_sales_that_waited(warehouse, source_with, from_warehouse):
+    source = source_with(
+        sales_order=[(5, "SO5", "2019-01-02", 1, 10)],
+        sales_order_line_item=[(51, 5, 1, 0, 1, 1, 20), (52, 5, 2, 9, 1, 1, 20)],
+    )
+    load(source, warehouse)
+    for _ in range(2):
+        add_days(warehouse, later_days(source))
+    if from_warehouse:
+        reload_rejected(source, warehouse)
+    else:
+        retry_parked(source, warehouse, warehouse.parents(FACT_SALES))
+    assert profits(warehouse)[51] == 17
+    assert rows_of(rejections(warehouse)) == [("fact_sales", "unknown_promotion", 1, 52)]
+
+
+def test_a_named_refresh_touches_no_other_table(warehouse, source_with):
+    source = source_with(country=[(3, "Peru")], product_cost=[(103, 1, 3, 5, 15)])
+    before = commits(warehouse)
+    with pytest.raises(ValueError, match="none of the tables"):
+        refresh_table(source, warehouse, "fact_sales")
+    for _ in range(2):
+        refresh_table(source, warehouse, "fact_product_cost")
+    assert commits(warehouse) == before | {"fact_product_cost": before["fact_product_cost"] + 1}
+    refresh_table(source, warehouse, "dim_country")
+    outcomes = refresh_table(source, warehouse, "fact_product_cost").groupBy("outcome").count()
+    assert rows_of(outcomes) == [("inserted", 1), ("unchanged", 3)]
+
+
+def test_a_resync_inserts_moves_and_deletes_and_then_has_nothing_to_do(warehouse, source_with):
+    source = source_with(
+        product=[(200, None)],
+        sales_kpi=[(1, 1, 10, 2015, 900)],
+        sales_order=[(4, "SO4", "2015-02-02", 2, 10)],
+        sales_order_line_item=[(22, 2, 2, 0, 1, 1, 20)],
+    )
+    assert rows_of(resync(source, warehouse, source.calendar_file())) == [
+        ("dim_product", 200, "deleted", None, None),
+        ("dim_promotion", 2, "deleted", None, None),
+        ("fact_kpi", 1, "changed", -100, None),
+        ("fact_product_cost", 102, "deleted", None, None),
+        ("fact_sales", 22, "inserted", 20, 17),
+        ("fact_sales", 32, "deleted", -25, Decimal("5.3702")),
+        ("fact_sales", 41, "changed", 0, 3),
+    ]
+    assert sorted(profits(warehouse).items()) == [(21, 170), (22, 17), (31, 85), (41, 38)]
+    assert warehouse.read(FACT_SALES).count() == 4 and reasons(warehouse) == {32: "no_cost"}
+    before = commits(warehouse)
+    assert resync(source, warehouse, source.calendar_file()).isEmpty()
+    assert commits(warehouse) == before
+
+
+def test_published_views_follow_loads_and_compaction(spark, warehouse, source_with):
+    publish(warehouse, "shared")
+    compact(warehouse)
+    assert all(warehouse.read(table).isEmpty() for table in STAGING_TABLES)
+    markets = warehouse.read(FACT_SALES).selectExpr("input_file_name() AS file", "country_id")
+    assert markets.distinct().groupBy("file").count().where("count > 1").isEmpty()
+    assert rows_of(spark.newSession().table("shared.fact_sales")) == TIDY_FACTS
+
+    edits = [(31, 3, 1, 0, 1, 5, 110), (33, 3, 3, 0, 1, None, 7)]
+    load(source_with(sales_order_line_item=edits), warehouse)
+    spark.sql("DROP DATABASE shared CASCADE")
+    reader = spark.newSession()
+    for statement in Path(warehouse.root, "shared.sql").read_text().splitlines():
+        reader.sql(statement)
+    assert rows_of(reader.table("shared.vw_total_yearly_sales")) == [
+        (2015, "Canada", "Government", 200),
+        (2016, "Canada", "Government", 135),
+        (2016, "Mexico", "Enterprise", 44),
+    ]

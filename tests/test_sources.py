@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.plans.date_dimension import calendar_days, extend_calendar, load_calendar
 from tallyhouse.plans.modes import load
@@ -13,11 +14,16 @@ from tallyhouse.session import scratch_folder
 from tallyhouse.sources.calendar_file import read_days, write_days
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.naming import Naming
+from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.storage.stored_table import LoadRefused
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.samples import TIDY, TIDY_FACTS, calendar_line, calendar_lines, write_extracts
 
+OWN_COLUMNS = {"sales_order_id": "SalesOrderID", "sales_order_date": "SalesOrderDate"}
+OWN_NAMES = Naming({ORDER.name: "odd_orders"}, OWN_COLUMNS)
+
 
 def altered(day: int, position: int, text: str) -> str:
     fields = calendar_line(date(2016, 1, day)).split(",")
@@ -79,6 +85,27 @@ def test_an_extension_loads_once_and_only_once(spark, tmp_path):
     assert rows_of(warehouse.read(DIM_DATE)) == rows_of(loaded.union(added))
 
 
+def test_a_second_extension_takes_the_place_of_the_first(spark, tmp_path):
+    output = tmp_path / "days.csv"
+    for year in (2019, 2018):
+        late = {"sales_order": [(5, "SO5", f"{year}-03-01", 1, 10)]}
+        extend_calendar(spark, write_extracts(tmp_path / str(year), late), str(output))
+    assert len(output.read_text("utf-8").splitlines()) == 1 + 365
+
+
+def test_files_are_read_by_their_own_names_and_checked_before_any_write(spark, tmp_path):
+    orders = Extracts(spark, write_extracts(tmp_path / "source", TIDY)).current(ORDER)
+    renamed = orders.select(ORDER.columns[::-1]).withColumnsRenamed(OWN_COLUMNS)
+    renamed.write.parquet(f"{tmp_path}/odd_orders.parquet")
+    dump, warehouse = TableFiles(spark, str(tmp_path), OWN_NAMES), Warehouse(spark)
+    assert rows_of(dump.current(ORDER)) == rows_of(orders)
+    with pytest.raises(AnalysisException, match="sales_order_id"):
+        TableFiles(spark, str(tmp_path), Naming(OWN_NAMES.tables)).require([ORDER])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load(dump, warehouse, "initialise", calendar_file="days.csv")
+    assert not warehouse.own_writes
+
+
 @pytest.fixture(scope="module")
 def url(spark, tmp_path_factory) -> str:
     """A Derby database inside this process; no server is started."""
@@ -88,7 +115,7 @@ def url(spark, tmp_path_factory) -> str:
     odd = [(5, "", date(2017, 1, 1), None, None), (900, " so 9 ", date(2017, 1, 2), 1, 1)]
     odd += [(7, None, date(2017, 1, 1), 1, 1), (8, "SO8", None, 1, 1)]
     tables = {table.name: extracts.current(table) for table in SOURCE_TABLES}
-    tables["odd_orders"] = spark.createDataFrame(odd, ORDER.ddl)
+    tables["odd_orders"] = spark.createDataFrame(odd, ORDER.ddl).withColumnsRenamed(OWN_COLUMNS)
     tables["doubled_orders"] = spark.createDataFrame(odd * 2, ORDER.ddl)
     for name, rows in tables.items():
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
@@ -97,7 +124,7 @@ def url(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("readers", [1, 3, 16])
 def test_any_number_of_readers_gets_the_same_orders(spark, url, readers):
-    database = Database(spark, url, table_names={ORDER.name: "odd_orders"}, readers=readers)
+    database = Database(spark, url, naming=OWN_NAMES, readers=readers)
     orders = database.orders_since(date(2017, 1, 1))
     assert orders.rdd.getNumPartitions() == readers
     assert [row[:2] for row in rows_of(orders)] == [(5, ""), (7, None), (900, " so 9 ")]
@@ -106,7 +133,7 @@ def test_any_number_of_readers_gets_the_same_orders(spark, url, readers):
 
 def test_repeated_ids_in_a_database_are_an_error(spark, url):
     with pytest.raises(ValueError, match="repeated"):
-        Database(spark, url, table_names={ORDER.name: "doubled_orders"}).current(ORDER)
+        Database(spark, url, naming=Naming({ORDER.name: "doubled_orders"})).current(ORDER)
 
 
 def test_a_warehouse_loads_from_a_database(spark, url, tmp_path):

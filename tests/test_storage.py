@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema.table import Field, Partition, Table
 from tallyhouse.schema.warehouse import WAREHOUSE_TABLES
-from tallyhouse.storage import loading
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.stored_table import LoadRefused, StoredTable
@@ -40,9 +39,10 @@ def stage(table: StoredTable, *rows: tuple) -> dict[int, str]:
     return dict(upsert(table, staged, ids=staged).select("id", "outcome").collect())
 
 
-@pytest.mark.parametrize("broadcast_ids", [100, 0])
-def test_an_upsert_sorts_rows_by_outcome(items, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(loading, "_MAX_BROADCAST_IDS", broadcast_ids)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_upsert_sorts_rows_by_outcome(spark, items, broadcast_limit):
+    items.spark = spark.newSession()
+    items.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     moved, spoilt, new = (2, 2016, "ignored", None), (4, None, "d", "y"), (5, 2017, "e", "y")
     outcomes = stage(items, moved, STORED[2], spoilt, new)
     assert outcomes == {2: "changed", 3: "unchanged", 4: "rejected", 5: "inserted"}
@@ -67,6 +67,30 @@ def test_only_folders_with_staged_ids_are_rewritten_and_only_after_a_change(item
     assert [year for year in before if after[year] != before[year]] == ["2016"]
 
 
+def test_one_changed_row_rewrites_one_file(spark, items):
+    rows = spark.range(40, numPartitions=4).selectExpr(
+        "id", "2015 + id % 2 AS year", "'a' AS origin", "'x' AS note"
+    )
+    items.overwrite(rows, gather=False)
+    before = set(items.read().inputFiles())
+    stage(items, (3, 2016, "a", "y"), (13, 2016, "a", "x"), (2, 2015, "a", "x"), (4, None, "a", ""))
+    (replaced,) = before - set(items.read().inputFiles())
+    assert len(before) == 8 and "year=2016" in replaced
+    items.free_space()
+    assert rows_of(items.read()) == [(i, 2015 + i % 2, "a", "xy"[i == 3]) for i in range(40)]
+    assert spark.read.parquet(*items.data_files()).count() == 40
+
+
+def test_only_what_this_run_wrote_is_ever_deleted(spark, items):
+    later = Warehouse(spark, str(Path(items.path).parent))[ITEMS]
+    earlier_files = set(later.data_files())
+    for _ in range(2):
+        later.overwrite(later.read())
+    later.free_space()
+    assert set(later.data_files()) > earlier_files
+    assert spark.read.parquet(*later.data_files()).count() == 2 * len(STORED)
+
+
 def test_a_strict_table_refuses_all_rows_for_one(items):
     items.strict = True
     with pytest.raises(LoadRefused):

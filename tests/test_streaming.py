@@ -5,7 +5,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.schema.source import ORDER, ORDER_LINE
+from tallyhouse.plans.parking import load_or_park
+from tallyhouse.plans.restatement import restate
+from tallyhouse.schema.source import ORDER, ORDER_LINE, PRODUCT_COST
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
@@ -13,6 +15,7 @@ from tallyhouse.statements import statement_of
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import lines, orders, totals
+from tallyhouse.streaming.arrivals import state_of
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.samples import TIDY, write_extracts, write_messy_extracts
 
@@ -64,6 +67,8 @@ def test_cuts_repeats_and_a_crash_do_not_matter(spark, tmp_path, monkeypatch, jo
             patch.setattr(Folder, "publish_text", crash_after_commit)
             run(inbox, warehouse)
         run(inbox, warehouse)
+    if job is totals.stream_kpi_alerts:
+        totals.close_batches(source, warehouse)
 
     assert_same(warehouse.read(output).toArrow(), run_sql(source.folder, statement_of(job)))
     rejected = warehouse[lines.STREAMED_SALES].quarantine()
@@ -95,10 +100,42 @@ def test_versions_may_arrive_newest_first(spark, tidy, tmp_path):
 def test_alerts_wait_for_whole_batches_and_then_stay(spark, tidy, tmp_path):
     inbox, warehouse = Inbox(spark, str(tmp_path / "inbox")), Warehouse(spark)
     deliver(inbox, line=7, order=2, price=1000, batch_no=1)
-    totals.raise_kpi_alerts(tidy, inbox, warehouse, complete_through=0)
+    totals.raise_kpi_alerts(tidy, inbox, warehouse)
     deliver(inbox, line=8, order=2, price=-1, batch_no=1)
     deliver(inbox, line=8, order=2, price=5, batch_no=2)
     totals.raise_kpi_alerts(tidy, inbox, warehouse)
     deliver(inbox, line=7, order=2, price=0, batch_no=3)
     totals.raise_kpi_alerts(tidy, inbox, warehouse)
     assert rows_of(warehouse.read(totals.KPI_ALERTS)) == [(1, 2015, 2, 1005, 1000)]
+
+
+def test_the_newest_batch_raises_alerts_once_it_is_closed(spark, tidy, tmp_path):
+    inbox, warehouse = Inbox(spark, str(tmp_path / "inbox")), Warehouse(spark)
+    deliver(inbox, line=7, order=2, price=1000, batch_no=1)
+    totals.raise_kpi_alerts(tidy, inbox, warehouse)
+    assert warehouse.read(totals.KPI_ALERTS).isEmpty()
+    totals.raise_kpi_alerts(tidy, inbox, warehouse, complete_through=1)
+    assert rows_of(warehouse.read(totals.KPI_ALERTS)) == [(1, 2015, 1, 1000, 1000)]
+
+
+def test_batch_rewrites_keep_old_files_from_undoing_new_ones(spark, tidy, tmp_path):
+    inbox, warehouse = Inbox(spark, str(tmp_path / "inbox")), Warehouse(spark)
+    for line in (7, 21):
+        deliver(inbox, line, order=2, price=50, batch_no=3)
+    lines.upsert_arriving_sales(tidy, inbox, warehouse)
+    restate(warehouse, tidy.current(PRODUCT_COST))
+    load_or_park(tidy, warehouse)
+    for line in (7, 21):
+        deliver(inbox, line, order=2, price=40, batch_no=1)
+    lines.upsert_arriving_sales(tidy, inbox, warehouse)
+    prices = dict(warehouse.read(FACT_SALES).select(FACT_SALES.key, "sale_price").collect())
+    assert (prices[7], prices[21]) == (50, 200)
+
+
+def test_a_small_batch_opens_only_the_state_of_its_own_ids(spark):
+    state = Warehouse(spark)[orders.ARRIVED_ORDERS]
+    ids = spark.range(0, 2_000_000, 1000).toDF(ORDER.key)
+    state.append(ids.selectExpr("*", "1 AS batch_no", "NULL AS sales_order_date"))
+    found = state_of(ids.where(f"{ORDER.key} IN (5000, 6000)"), state)
+    assert len(state.read().inputFiles()) >= 8 * len(found.inputFiles()) > 0
+    assert rows_of(found) == [(5000, 1, None), (6000, 1, None)]

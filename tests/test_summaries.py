@@ -30,6 +30,8 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     undated = {"sales_order": [(2, "SO2", None, 1, 10)]}
     export = export_sales_wide(spark, write_extracts(tmp_path / "second", TIDY, undated), output)
     assert rows_of(export.groupBy("calendar_year").count()) == [(2016, 3)]
+    plain = spark.read.parquet(f"{output}/sales_wide")
+    assert rows_of(plain.groupBy("calendar_year").count()) == [(2016, 3)]
 
 
 def test_every_dashboard_panel_adds_up_to_the_reports(spark, extracts_folder):
