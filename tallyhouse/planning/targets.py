@@ -12,8 +12,8 @@ from tallyhouse.sources.extracts import Extracts
 
 MONTHS = range(1, 13)
 
-# Up to this many country and product totals are fitted without a shuffle per step.
-_FEW_CELLS = 50_000
+# The fit is written out after so many passes, so that a lost executor costs no more than those.
+_PASSES_PER_PLAN = 5
 
 
 def phase_kpi_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +63,7 @@ def allocate_kpi_to_products(
         .agg(F.sum("sale_price").alias("base_sales"))
         .where("product_id IS NOT NULL AND base_sales > 0")
     )
-    cells = materialise(attach(base, country_targets, "country_id"))
-    return _fit(cells.coalesce(1) if cells.count() <= _FEW_CELLS else cells, passes)
+    return _fit(attach(base, country_targets, "country_id"), passes)
 
 
 def _fit(cells: DataFrame, passes: int) -> DataFrame:
@@ -74,7 +73,9 @@ def _fit(cells: DataFrame, passes: int) -> DataFrame:
     to_goal = value * F.col("goal") / F.sum(value).over(by_product)
     to_target = value * F.col("target") / F.sum(value).over(by_country)
     cells = cells.withColumns({"allocated_kpi": base, "goal": F.sum(base).over(by_product)})
-    for _ in range(passes):
+    for done in range(passes):
+        if done % _PASSES_PER_PLAN == 0:
+            cells = materialise(cells)
         cells = cells.withColumn("allocated_kpi", to_goal).withColumn("allocated_kpi", to_target)
     return cells.drop("goal", "target")
 

@@ -75,11 +75,16 @@ def frequent_product_sets(
     """The combinations of products that recur in enough orders to be worth a bundle.
 
     A set must lie in at least two orders and in the share ``min_support`` of all. Counts are
-    exact.
+    exact. A product that is too rare by itself can be in no such set, so it never enters a basket.
     """
-    baskets = _baskets(Extracts(spark, folder))
-    orders = baskets.count()
+    lines = Extracts(spark, folder).current(ORDER_LINE)
+    bought = lines.where("units_sold > 0 AND sales_order_id IS NOT NULL AND product_id IS NOT NULL")
+    bought = materialise(bought.select("sales_order_id", "product_id").distinct())
+    orders = bought.select("sales_order_id").distinct().count()
     min_orders = max(MIN_SHARED_ORDERS, math.ceil(min_support * orders))
+    common = bought.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    bought = attach(bought, common, "product_id")
+    baskets = materialise(baskets_of(bought, "sales_order_id", "product_id"))
     return frequent_sets(baskets, min_orders, max_size).select(
         F.expr("array_join(CAST(itemset AS array<string>), ',') AS product_ids"),
         F.size("itemset").alias("set_size"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.learning.sellers import cluster_sales_people, recommend_products
 from tallyhouse.operators.joins import attach, lookup, matching, measure_link, unmatched
 from tallyhouse.operators.versions import latest
 from tallyhouse.planning import targets
@@ -110,15 +111,17 @@ def test_the_start_date_reaches_the_scan(cluster, data_dir):
 
 def test_reading_one_market_skips_the_others(cluster, tmp_path):
     output = str(tmp_path / "output")
-    cluster_facts_by_market(cluster, write_extracts(tmp_path / "source", TIDY), output)
-    market = Warehouse(cluster, output).read(SALES_BY_MARKET).where("country_id=1 AND segment_id=1")
+    for _ in range(2):
+        cluster_facts_by_market(cluster, write_extracts(tmp_path / "source", TIDY), output)
+    stored = cluster.read.parquet(f"{output}/{SALES_BY_MARKET.name}")
+    market = stored.where("country_id = 1 AND segment_id = 1")
+    assert market.count() == 3
     assert re.search(r"PartitionFilters: \[[^]]*country_id[^]]*segment_id", executed_plan(market))
 
 
-def test_many_cells_are_fitted_across_tasks_with_the_same_result(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(targets, "_FEW_CELLS", 0)
+def test_cells_are_fitted_across_tasks_with_the_same_result(scattered, data_dir):
     job, folder = targets.allocate_kpi_to_products, f"{data_dir}/sf0.001"
-    assert_same(job(spark, folder).toArrow(), run_sql(folder, statement_of(job)))
+    assert_same(job(scattered, folder).toArrow(), run_sql(folder, statement_of(job)))
 
 
 def test_a_huge_order_of_one_off_products_is_not_paired_up(spark, tmp_path):
@@ -129,3 +132,18 @@ def test_a_huge_order_of_one_off_products_is_not_paired_up(spark, tmp_path):
     (pair,) = rows_of(product_pair_affinity(spark, folder))
     assert pair == pytest.approx((1, 2, 2, 2 / 3, 4 / 3))
     assert rows_of(frequent_product_sets(spark, folder)) == [("1,2", 2, 2, 0.5)]
+
+
+def test_many_rare_products_are_neither_paired_up_nor_given_to_everyone(spark, tmp_path):
+    # Made-up sales: two huge orders share 100,000 products, and 3,000 people each sell two others.
+    bought = [(order, product) for order in (0, 1) for product in range(100, 100_100)]
+    bought += [(order, order % 6 + step) for order in range(2, 3002) for step in (0, 10)]
+    batch = {
+        "sales_order": [(order, "SO", "2015-05-05", order, 1) for order in range(3002)],
+        "sales_order_line_item": [(i, o, 1, 0, p, 1, 5) for i, (o, p) in enumerate(bought)],
+    }
+    folder = write_extracts(tmp_path, batch)
+    sets = frequent_product_sets(spark, folder).select("product_ids", "order_count")
+    assert rows_of(sets) == [(f"{first},{first + 10}", 500) for first in range(6)]
+    assert cluster_sales_people(spark, folder, min_sales=1).count() == 3002
+    assert recommend_products(spark, folder).count() == 3002 * 5
