@@ -9,7 +9,7 @@ from tallyhouse.operators.constraints import reject
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.versions import earliest
 from tallyhouse.plans.enrichment import screen
-from tallyhouse.sales import COST_RULES, costed_sales, in_calendar, sales
+from tallyhouse.sales import COST_RULES, costed_sales, sales
 from tallyhouse.schema.source import ORDER, ORDER_LINE, PROMOTION
 from tallyhouse.schema.table import Field, Table
 from tallyhouse.schema.warehouse import STAGE_ORDER_LINE
@@ -109,10 +109,10 @@ def orders_dated_ahead(spark: SparkSession, folder: str, max_days: int = 14) ->
 
     Loading one moves the next load's start past the orders of the weeks to come, so have its
     date corrected first. A batch's ``usual_date`` is its new orders' median, found from a count
-    per day of the calendar.
+    per day. No date is too far ahead to be listed.
     """
     new = earliest(Extracts(spark, folder).versions(ORDER).drop("sales_order_number"), ORDER.key)
-    new = materialise(new.where(f"batch_no > {FULL_EXTRACT} AND {in_calendar()}"))
+    new = materialise(new.where(f"batch_no > {FULL_EXTRACT} AND sales_order_date IS NOT NULL"))
     middle = F.expr("date_from_unix_date(int(median(unix_date(sales_order_date)))) AS usual_date")
     return (
         attach(new, new.groupBy("batch_no").agg(middle), "batch_no")
