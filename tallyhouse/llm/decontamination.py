@@ -16,11 +16,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import lists, owners_of, ranges
+from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.corpus import ROW_KEY, text_hash, texts_of, with_row_results, without_rows
 from tallyhouse.llm.texts import Texts, Words, map_texts, window_hashes
 from tallyhouse.operators.joins import attach, lookup
@@ -34,11 +34,6 @@ _NORMALISED = bytes(
 
 _PROBE = "struct<shingle: long, position: long, first: long, context: array<string>>"
 
-# A Bloom filter has up to 32 MB. Each shingle sets four bits of one 64-bit cell.
-_MAX_CELLS = 1 << 22
-_CELLS_PER_SHINGLE = 4
-_BIT_SHIFTS = (40, 46, 52, 58)
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -94,7 +89,7 @@ def _search(
     shingles = materialise(_window_shingles(items, matching))
     prefixes = materialise(_prefixes(shingles, _frequencies(docs, shingles)))
 
-    probe = partial(_probes, _Screen.of(prefixes), matching.window_words)
+    probe = partial(_probes, _Screen(prefixes), matching.window_words)
     schema = f"n_words long, probes array<{_PROBE}>"
     scanned = materialise(map_texts(texts_of(docs, text_hash()), probe, schema))
 
@@ -154,7 +149,7 @@ def _window_shingles(items: DataFrame, matching: Matching) -> DataFrame:
 
 def _frequencies(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """How often the corpus has each of the shingles, if at all."""
-    screen = _Screen.of(shingles)
+    screen = _Screen(shingles)
 
     def passing(texts: Texts) -> dict:
         words = Words.of(texts, _NORMALISED)
@@ -195,35 +190,21 @@ def _shingles_in_place() -> Column:
     return F.expr(f"size(filter(sequence(1, length - width + 1), i -> {wanted} = {found}))")
 
 
-@dataclass(frozen=True)
 class _Screen:
     """A Bloom filter of shingles, and the widths that they have."""
 
-    cells: Broadcast
-    widths: list[int]
-
-    @classmethod
-    def of(cls, shingles: DataFrame) -> "_Screen":
-        count, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
-        size = min(1 << (count * _CELLS_PER_SHINGLE).bit_length(), _MAX_CELLS)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in _BIT_SHIFTS)
-        by_cell = shingles.groupBy(F.expr(f"shingle & {size - 1} AS cell"))
-        filled = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        cells = np.zeros(size, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(shingles.sparkSession.sparkContext.broadcast(cells), widths)
+    def __init__(self, shingles: DataFrame):
+        self._filter = BloomFilter(shingles.select("shingle"))
+        self._widths = shingles.agg(F.collect_set("width")).first()[0]
 
     def apply(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The shingles that pass, and their first words in ascending order."""
-        cells, hashes = self.cells.value, words.digests()[0][words.ids]
-        passed = [np.empty((2, 0), np.int64)]
-        for width in self.widths:
+        hashes, passed = words.digests()[0][words.ids], [np.empty((2, 0), np.int64)]
+        for width in self._widths:
             starts = words.windows(width)[0]
-            found = np.stack([window_hashes(hashes, starts, width).view(np.int64), starts])
-            for shift in _BIT_SHIFTS:
-                bit = cells[found[0] & (len(cells) - 1)] >> (found[0] >> shift & 63) & 1
-                found = found.compress(bit == 1, axis=1)
-            passed.append(found)
+            shingles = window_hashes(hashes, starts, width).view(np.int64)
+            chosen = self._filter.passing(shingles)
+            passed.append(np.stack([shingles[chosen], starts[chosen]]))
         shingles, starts = np.hstack(passed)
         order = np.argsort(starts, kind="stable")
         return shingles[order], starts[order]

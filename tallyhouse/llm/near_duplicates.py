@@ -29,6 +29,7 @@ from tallyhouse.llm.arrays import (
     ranges,
     slices_by_weight,
 )
+from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.corpus import ROW_KEY, text_hash, texts_of
 from tallyhouse.llm.minhash import BAND_VALUES, Similarity, surviving
 from tallyhouse.llm.texts import Texts, map_texts, small_batches
@@ -75,8 +76,8 @@ def drop_near_duplicates(
     staying = staying.selectExpr(*ROW_KEY, "leader IS NULL AS wordless").distinct()
     rows = docs.select(F.struct("*").alias("row"), _row_key(F.col("doc_id"), text_hash()))
     kept = rows.join(staying.select(_row_key(*map(F.col, ROW_KEY)), "wordless"), "key")
-    numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    return numbered.where("copy = 1 OR wordless").select("row.*")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("copy", copy).where("copy = 1 OR wordless").select("row.*")
 
 
 def _row_key(doc_id: Column, text: Column) -> Column:
@@ -110,7 +111,7 @@ def _sketches(similarity: Similarity, texts: Texts) -> dict:
     """For each text a 128-bit ``digest`` of its shingle set, the set's size and its signature."""
     shingles, sizes = similarity.shingle_sets(texts)
     signatures, edges = similarity.signatures(shingles, sizes), offsets_of(sizes)
-    halves = [np.append(np.uint64(0), np.cumsum(mix(half)))[edges] for half in (shingles, ~shingles)]
+    halves = [np.append(np.uint64(0), mix(half).cumsum())[edges] for half in (shingles, ~shingles)]
     return {
         "digest": binaries(np.diff(halves).T.ravel(), np.full(len(texts), 2)),
         "size": sizes,
@@ -236,18 +237,16 @@ def _forest(nodes: np.ndarray, own: np.ndarray, partners: np.ndarray) -> dict:
 
 
 def _verified(
-    candidates: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, chunk_nodes: int
+    candidates: DataFrame,
+    nodes: DataFrame,
+    docs: DataFrame,
+    similarity: Similarity,
+    chunk_nodes: int,
 ) -> DataFrame:
     """Nodes with the number of ``linked_rows`` found in a tile, and a spanning forest."""
     involved = nodes.drop("signature", "digest").join(candidates, "node", "semi")
     involved = materialise(_with_roots(involved, candidates))
     clusters = attach(involved, involved.groupBy("root").agg(_chunks(chunk_nodes)), "root")
-    texts = (
-        docs.select(_row_key(F.col("doc_id"), text_hash()), "text")
-        .join(involved, "key")
-        .dropDuplicates(["key"])
-        .select("node", "copies", "text")
-    )
     others = f"explode(array_distinct(transform(partners, p -> {_chunk_of('p')}))) AS other"
     there = f"filter(partners, p -> {_chunk_of('p')} = other)"
     return (
@@ -255,7 +254,7 @@ def _verified(
         .selectExpr("*", others)
         .groupBy("node", "root", *_tile())
         .agg(F.expr(f"flatten(collect_list({there})) AS partners"))
-        .join(texts, "node")
+        .join(_texts(involved, docs), "node")
         .groupBy("root", "low", "high")
         .applyInArrow(
             lambda tile: _verify_tile(similarity, tile), "node long, nearest long, linked_rows long"
@@ -263,6 +262,19 @@ def _verified(
     )
 
 
+def _texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each of some nodes. Few other texts enter the shuffle."""
+    wanted = BloomFilter(nodes.select(F.xxhash64("key.doc_id")))
+    return (
+        texts_of(docs)
+        .where(wanted.may_hold(F.xxhash64("doc_id")))
+        .select(_row_key(F.col("doc_id"), text_hash()), "text")
+        .join(nodes, "key")
+        .dropDuplicates(["key"])
+        .select("node", "copies", "text")
+    )
+
+
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, listed = tile["node"].to_numpy(), tile["partners"].combine_chunks()
