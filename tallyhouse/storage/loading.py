@@ -1,6 +1,7 @@
 """The two ways in which rows enter a dimension or fact: a checked upsert and a checked insert."""
 
 from collections.abc import Mapping
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ def upsert(
     ids: DataFrame | None = None,
     keep: Mapping[str, str] | None = None,
     clear_quarantine: bool = False,
-    report_kept: bool = False,
+    unreported: Literal["kept", "unchanged"] = "kept",
 ) -> DataFrame:
     """Insert new ids, update known ones and quarantine rows that break a constraint.
 
     Rows are checked as they would be stored, so a staged value that an update ignores cannot
     reject it. Rows that already have a ``reason`` stay rejected. ``keep`` is as for
-    ``merge_rows``. Returns each staged row's ``outcome``, and with ``report_kept`` also the ids
-    of the stored rows that were compared but not replaced.
+    ``merge_rows``. Returns the rows by ``outcome``, but for those with the ``unreported`` one,
+    which are not written at all. By default that leaves exactly the staged rows.
 
     ``ids``, any cheap frame that holds the staged ids, narrows the stored side before the merge:
     to the files that hold those ids, and there to their rows.
@@ -40,8 +41,8 @@ def upsert(
     def check(rows: DataFrame) -> DataFrame:
         return reject_orphans(reject(rows, value_rules(table)), parents)
 
-    outcomes = target.merge(merge_rows(staged, stored, table, check, keep), clear_quarantine)
-    return outcomes if report_kept else outcomes.where("outcome <> 'kept'")
+    merged = merge_rows(staged, stored, table, check, keep)
+    return target.merge(merged.where(F.col("outcome") != unreported), clear_quarantine)
 
 
 def insert(target: StoredTable, checked: DataFrame, *unique: str) -> DataFrame:
