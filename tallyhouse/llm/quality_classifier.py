@@ -2,7 +2,7 @@
 
 Random Fourier features (Rahimi and Recht, 2007) turn the Gaussian kernel into a few hundred plain
 features. Each partition sums up its share of the normal equations, so the fit uses every labelled
-document in one pass, and what reaches the Spark driver has a fixed size. Labels that the fit has
+document in one pass, and all that is collected is one small matrix. Labels that the fit has
 not seen then map its scores to probabilities by isotonic regression.
 """
 
