@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -30,7 +30,7 @@ from tallyhouse.llm.arrays import (
     slices_by_weight,
 )
 from tallyhouse.llm.bloom import BloomFilter
-from tallyhouse.llm.corpus import ROW_KEY, text_hash, texts_of
+from tallyhouse.llm.corpus import ROW_KEY, text_hash, texts_of, without_rows
 from tallyhouse.llm.minhash import BAND_VALUES, Similarity, surviving
 from tallyhouse.llm.texts import Texts, map_texts, small_batches
 from tallyhouse.operators.components import connected_components
@@ -70,14 +70,19 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_nodes: int = CHUNK_NODES
 ) -> DataFrame:
-    """One row, unchanged, of each of the ``near_duplicate_classes``: that with the least id."""
-    leads = "leader.doc_id <=> doc_id AND leader.text_hash = text_hash"
-    staying = _classified(docs, similarity, chunk_nodes).where(f"leader IS NULL OR {leads}")
-    staying = staying.selectExpr(*ROW_KEY, "leader IS NULL AS wordless").distinct()
-    rows = docs.select(F.struct("*").alias("row"), _row_key(F.col("doc_id"), text_hash()))
-    kept = rows.join(staying.select(_row_key(*map(F.col, ROW_KEY)), "wordless"), "key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return kept.withColumn("copy", copy).where("copy = 1 OR wordless").select("row.*")
+    """One row, unchanged, of each of the ``near_duplicate_classes``: that with the least id.
+
+    A leading row that is repeated, id and all, first leaves with the others. It then comes back
+    once, through an aggregation that collapses its repeats within each task.
+    """
+    leads = F.expr("leader.doc_id <=> doc_id AND leader.text_hash = text_hash AS leads")
+    not_alone = _classified(docs, similarity, chunk_nodes).where("class_size > 1")
+    counted = not_alone.groupBy(*ROW_KEY, leads).count()
+    leaving = materialise(counted.where("count > 1 OR NOT leads"))
+    returning = materialise(leaving.where("leads").select(*ROW_KEY))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_hash())
+    once = attach(rows, returning, *ROW_KEY, null_safe=True).dropDuplicates(list(ROW_KEY))
+    return without_rows(docs, leaving).union(once.select("row.*"))
 
 
 def _row_key(doc_id: Column, text: Column) -> Column:

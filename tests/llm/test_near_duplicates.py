@@ -59,6 +59,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert in_any_order(kept) == in_any_order(documents(spark, staying))
 
 
+def test_a_row_that_fills_the_table_collapses_before_it_is_shuffled(spark):
+    docs = spark.range(30_000, numPartitions=4).selectExpr(
+        "IF(id < 2, id, 7) AS doc_id", "IF(id < 2, string(id), 'over and over') AS text"
+    )
+    kept = drop_near_duplicates(docs)
+    assert in_any_order(kept) == [(0, "0"), (1, "1"), (7, "over and over")]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first(row" in plan and "Window" not in plan
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
