@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import binaries, owners_of, ranges
 from tallyhouse.llm.corpus import texts_of
@@ -52,13 +53,13 @@ def pack_pieces(
     columns travel with their piece, and any earlier placement is replaced. Groups have about
     ``group_pieces`` pieces, also if many rows are equal; which group a piece joins depends on
     ``seed`` and on its place in the input. Pieces of equal length are placed in random order.
-    An empty table gives no rows.
+    A null length takes no room, and an empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     lot = F.xxhash64(F.monotonically_increasing_id(), F.lit(seed))
     drawn = materialise(pieces.select(F.struct("*").alias("piece"), lot.alias("lot")))
     groups = max(1, -(-drawn.count() // group_pieces))
-    schema = f"piece {pieces.schema.simpleString()}, sequence_id long, offset long"
+    schema = StructType([drawn.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return (
         drawn.withColumn("group", F.pmod("lot", F.lit(groups)))
         .groupBy("group")
@@ -137,7 +138,7 @@ def _cut(
 
 def _pack_group(group: pa.Table, groups: int, capacity: int) -> pa.Table:
     """First-fit decreasing. The groups take turns in numbering their sequences."""
-    lengths = group["piece"].combine_chunks().field("length").to_numpy()
+    lengths = group["piece"].combine_chunks().field("length").fill_null(0).to_numpy()
     order = np.lexsort((group["lot"].to_numpy(), -lengths))
     tournament = BinTournament(len(order), capacity)
     bins, offsets = np.empty((2, len(order)), np.int64)

@@ -80,6 +80,14 @@ def test_equal_pieces_spread_over_groups_and_keep_their_other_columns(spark):
     assert len(sizes) == 6 and max(sizes.values()) < 150
 
 
+def test_pieces_may_have_a_null_length_and_columns_of_any_name(spark):
+    rows = [(3, "a", None), (None, "b", 1), (1, None, 2)]
+    pieces = spark.createDataFrame(rows, "length long, `source file` string, `a.b` int")
+    packed = pack_pieces(pieces, capacity=4)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert set(packed.collect()) == {(*rows[0], 0, 0), (*rows[1], 0, 4), (*rows[2], 0, 3)}
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     pieces = cut_pieces(documents(spark, []), tokenizer_file(WORD_TOKENIZER), end_id=2)
     assert pack_pieces(pieces).collect() == []
