@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.schema.table import MONEY, TOTAL
 
 
+def exact_profit(price: str, units: str, unit_cost: str) -> Column:
+    """A line's total price less what its units cost, however large; null if unknown."""
+    return F.expr(f"{price} - {units} * {unit_cost}")
+
+
 def line_profit(price: str, units: str, unit_cost: str) -> Column:
-    """A line's total price less what its units cost; null if unknown or too large to store."""
-    return F.expr(f"try_cast({price} - {units} * {unit_cost} AS {MONEY})")
+    """The profit as a table holds it; null if unknown or too large to store."""
+    return exact_profit(price, units, unit_cost).try_cast(MONEY)
 
 
 def total(amount: str) -> Column:

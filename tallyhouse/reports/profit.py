@@ -1,4 +1,4 @@
-"""Where money is made and lost."""
+"""Where money is made and lost. A profit counts in full, also if the sales fact cannot hold it."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def profit_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """
     levels = ["calendar_year", *MARKET]
     segments = (
-        sales_with_profit(Extracts(spark, folder))
+        sales_with_profit(Extracts(spark, folder), storable=False)
         .groupBy(*levels)
         .agg(
             F.count("*").alias("lines"),
@@ -57,9 +57,9 @@ def top_products_by_profit(spark: SparkSession, folder: str, top: int = 5) -> Da
     group = ["calendar_year", "country_id"]
     best_first = Window.partitionBy(*group).orderBy(F.desc("total_profit"), "product_id")
     best = (
-        sales_with_profit(source)
+        sales_with_profit(source, storable=False)
         .groupBy(*group, "product_id")
-        .agg(F.sum("sale_price").alias("total_sales"), F.sum("profit").alias("total_profit"))
+        .agg(F.sum("sale_price").alias("total_sales"), total("profit").alias("total_profit"))
         .withColumn("profit_rank", F.row_number().over(best_first))
         .where(F.col("profit_rank") <= top)
     )
@@ -77,13 +77,13 @@ def loss_making_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders = with_market(calendar_orders(source), source)
     lines = on_orders(source.current(ORDER_LINE), orders, source)
     return (
-        with_cost(lines, source.current(PRODUCT_COST))
+        with_cost(lines, source.current(PRODUCT_COST), storable=False)
         .groupBy("sales_order_id", "sales_order_date", "sales_person_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count("profit").alias("known_lines"),
             F.sum("sale_price").alias("total_sales"),
-            F.sum("profit").alias("total_profit"),
+            total("profit").alias("total_profit"),
             F.min(F.struct("profit", ORDER_LINE.key))[ORDER_LINE.key].alias("worst_line_id"),
         )
         .where("known_lines = line_count AND total_profit < 0")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.money import line_profit, total
+from tallyhouse.functions.money import exact_profit, line_profit, total
 from tallyhouse.operators.joins import attach, lookup
 from tallyhouse.schema.source import KPI, ORDER, ORDER_LINE, PRODUCT_COST, REGION, SALES_REGION
 from tallyhouse.schema.table import Table
@@ -66,11 +66,14 @@ def unit_costs(costs: DataFrame) -> DataFrame:
     return costs.groupBy("product_id", "country_id").agg(F.count("*").alias("cost_rows"), *only)
 
 
-def with_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add each line's cost and profit. Several cost rows never multiply a line."""
+def with_cost(lines: DataFrame, costs: DataFrame, storable: bool = True) -> DataFrame:
+    """Add each line's cost and profit. Several cost rows never multiply a line.
+
+    A ``storable`` profit is null where it is too large for the sales fact.
+    """
     costed = lookup(lines, unit_costs(costs), "product_id", "country_id")
-    profit = line_profit("sale_price", "units_sold", "manufacturing_price")
-    return costed.withColumn("profit", profit)
+    profit = line_profit if storable else exact_profit
+    return costed.withColumn("profit", profit("sale_price", "units_sold", "manufacturing_price"))
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -143,14 +146,14 @@ def order_sales(source: Extracts) -> DataFrame:
     return sums.join(calendar_orders(source), ORDER.key)
 
 
-def costed_sales(source: Extracts) -> DataFrame:
+def costed_sales(source: Extracts, storable: bool = True) -> DataFrame:
     """Sales with their market and, where known, their cost and profit."""
-    return with_cost(market_sales(source), source.current(PRODUCT_COST))
+    return with_cost(market_sales(source), source.current(PRODUCT_COST), storable)
 
 
-def sales_with_profit(source: Extracts) -> DataFrame:
+def sales_with_profit(source: Extracts, storable: bool = True) -> DataFrame:
     """The sales whose profit is known."""
-    return costed_sales(source).where("profit IS NOT NULL")
+    return costed_sales(source, storable).where("profit IS NOT NULL")
 
 
 def targets(source: Extracts) -> DataFrame:

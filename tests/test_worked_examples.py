@@ -281,3 +281,21 @@ def rounded(rows: list[tuple]) -> list[list]:
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_a_job_gives_the_rows_worked_out_by_hand(results, name):
     assert rounded(results[name]) == rounded(EXAMPLES[name].rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "where"),
+    [
+        ("profit_rollup", "grain = 'year' AND calendar_year = 2010"),
+        ("top_products_by_profit", "product_id = 3"),
+        ("loss_making_orders", "worst_line_id = 51"),
+    ],
+)
+def test_a_loss_too_large_for_the_fact_is_reported_in_full(spark, tmp_path, name, where):
+    batch = {
+        "product_cost": [(110, 3, 1, 10**14, 1)],
+        ORDERS: [(5, "", "2010-01-01", 1, 10)],
+        LINES: [(51, 5, 1, 0, 3, 30_000, "0.0001")],
+    }
+    report = all_jobs()[name](spark, write_extracts(tmp_path, TIDY, batch)).where(where)
+    assert rows_of(report.select("total_profit")) == [(Decimal("0.0001") - 3 * 10**18,)]
