@@ -1,7 +1,7 @@
 """Joins from many rows to their parent, safe when one key holds a large share of the rows.
 
 Between two tables that both grow, join on a measured ``Link``. It broadcasts the parent only if
-its files are small, and otherwise salts the heaviest keys.
+its files are small and its rows few, and otherwise salts the heaviest keys.
 
 On plain keys, Spark broadcasts a parent that it finds small, and otherwise adaptive execution
 splits a hot key's partition. It only does so if the join has its two shuffles to itself: a join
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Allowance for rows taking more room in memory than in compressed files.
 _EXPANSION = 4
+# In memory a row takes a word for each column and one for its null flags, apart from any text.
+_WORD_BYTES = 8
 
 # Keys are counted in a share of the rows. Those seen often enough are salted, the most frequent
 # first; any key after the hundredth holds under 1% of the rows.
@@ -57,7 +59,7 @@ def measure_link(rows: DataFrame, parent: DataFrame) -> Link:
     as the parent's has no more rows than its files.
     """
     row_id, key = rows.columns[0], parent.columns[0]
-    if _has_small_files(parent):
+    if _is_small(parent):
         return Link(key, row_id, broadcast=True)
     counts = rows.select(key).sample(_PROBED_SHARE, seed=0).fillna(0).groupBy(key).count()
     frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS)
@@ -94,9 +96,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _has_small_files(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size * _EXPANSION <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _is_small(table: DataFrame) -> bool:
+    """Whether the session's broadcast limit admits it. Small files may hold very many rows."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _EXPANSION > limit:
+        return False
+    return table.count() * (len(table.columns) + 1) * _WORD_BYTES <= limit
 
 
 def _join(

@@ -25,7 +25,9 @@ def with_rank(rows: DataFrame, group: list[str], value: str, name: str) -> DataF
     rank = F.col("before_band") + F.sum("count").over(in_band) - F.col("count") + 1
     placed = attach(counts, starts, *group, "band", null_safe=True)
     ranks = placed.select(*group, value, rank.alias(name))
-    return lookup(rows, ranks, *group, value, null_safe=True)
+    ranked = lookup(rows.where(F.isnotnull(value)), ranks, *group, value, null_safe=True)
+    # Rows without a value may be most of a group, and would all meet in one task of the join.
+    return ranked.unionByName(rows.where(F.isnull(value)), allowMissingColumns=True)
 
 
 def percentiles(rows: DataFrame, group: list[str], value: str, percents: list[int]) -> DataFrame:

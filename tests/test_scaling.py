@@ -78,6 +78,13 @@ def test_only_small_parents_are_broadcast(spark):
     assert not measure_link(hot_rows(spark), spark.range(10**7).toDF("key")).broadcast
 
 
+def test_a_parent_with_small_files_but_many_rows_is_not_broadcast(spark, tmp_path):
+    writer = spark.range(5 * 10**6).toDF("key").write.option("parquet.writer.version", "v2")
+    writer.parquet(f"{tmp_path}/parent")
+    assert sum(file.stat().st_size for file in tmp_path.glob("parent/*.parquet")) < 10**6
+    assert not measure_link(hot_rows(spark), spark.read.parquet(f"{tmp_path}/parent")).broadcast
+
+
 @pytest.mark.parametrize(
     "name",
     [
