@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import conform
+from tallyhouse.operators.id_ranges import around
 from tallyhouse.schema.table import Table
+from tallyhouse.session import run_together
 from tallyhouse.storage.files import Folder
 
 _log = logging.getLogger(__name__)
@@ -121,11 +123,19 @@ class StoredTable:
         return _grouped(self.snapshot().folders, level)
 
     def files_holding(self, ids: DataFrame) -> list[str]:
-        """The files in which any of the ids is stored, found from the id column alone."""
+        """The files in which any of the ids is stored.
+
+        Only the id column is read, and only in the row groups whose range comes near the ids.
+        """
         if not (folders := self.snapshot().folders):
             return []
         key = self.table.key
-        return _files_of(self.read_with_files(folders).join(ids.select(key), key, "left_semi"))
+        near = self.read_with_files(folders).where(around(ids, key))
+        return _files_of(near.join(ids.select(key), key, "left_semi"))
+
+    def bytes_in(self, folder: str) -> int:
+        """The size of the files in one of the table's folders."""
+        return sum(self._files.sizes(f"{folder}/*.parquet").values())
 
     def data_files(self) -> dict[str, int]:
         """The bytes of every file of rows by its path, in use or not, but for the quarantine's."""
@@ -192,17 +202,24 @@ class StoredTable:
         write = self._write_checked(rows.withColumns(values))
         outcomes = _grouped(self._folders_of(write), "outcome")
 
-        folders = list(base.folders)
-        if changed := outcomes.get("changed"):
-            news = self._scan(changed, "stored_file")
-            folders = self._leaving_out(base, _files_of(news), news) + changed
-        folders += outcomes.get("inserted", [])
         earlier = [] if clear_quarantine else list(base.quarantine)
-        added = self._new_rejects(outcomes.get("rejected", []), earlier, self.rejects_per_run)
+        folders, added = run_together(
+            self.spark,
+            lambda: self._with_changes(base, outcomes.get("changed", [])),
+            lambda: self._new_rejects(outcomes.get("rejected", []), earlier, self.rejects_per_run),
+        )
+        folders += outcomes.get("inserted", [])
         if (folders, earlier + added) != (base.folders, base.quarantine) or not base.number:
             self._publish(base, folders=folders, quarantine=earlier + added)
         return self._read([f"write={write}"] if outcomes else [], "outcome", "reason")
 
+    def _with_changes(self, base: Snapshot, changed: list[str]) -> list[str]:
+        """What makes up the table once the rows in some folders have replaced their old ones."""
+        if not changed:
+            return list(base.folders)
+        news = self._scan(changed, "stored_file")
+        return self._leaving_out(base, _files_of(news), news) + changed
+
     def _leaving_out(self, base: Snapshot, files: Sequence[str], ids: DataFrame) -> list[str]:
         """What makes up the table once some files have been written again without some ids."""
         if not files:

@@ -1,8 +1,8 @@
 """Relate a micro-batch to large stored tables, touching only the rows that it names."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.operators.id_ranges import around
 from tallyhouse.operators.joins import Link, measure_link
 from tallyhouse.operators.versions import earliest
 from tallyhouse.schema.source import ORDER
@@ -13,6 +13,7 @@ from tallyhouse.storage.stored_table import StoredTable
 _RANGE = "id_range"
 _RANGE_BITS = 18
 _RANGE_FOLDERS = 256
+_FOLDERS_PER_MERGE = 8
 
 
 def by_id_range(key: str) -> Partition:
@@ -27,12 +28,10 @@ def by_id_range(key: str) -> Partition:
 def named_by(arrived: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose id, their first column, occurs in the micro-batch.
 
-    The lowest and highest of those ids reach the scan, where Parquet skips what lies outside.
+    A few ranges around those ids reach the scan, where Parquet skips what lies outside.
     """
     key = rows.columns[0]
-    low, high = arrived.agg(F.min(key), F.max(key)).first()
-    within = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return within.join(arrived.select(key).distinct(), key, "left_semi")
+    return rows.where(around(arrived, key)).join(arrived.select(key).distinct(), key, "left_semi")
 
 
 def state_of(arrived: DataFrame, state: StoredTable) -> DataFrame:
@@ -48,6 +47,25 @@ def state_of(arrived: DataFrame, state: StoredTable) -> DataFrame:
     return rows.join(arrived.select(key).distinct(), key, "left_semi")
 
 
+def merge_small_folders(state: StoredTable) -> None:
+    """Merge the folders that micro-batches have added to an id range, once there are enough.
+
+    A folder that outweighs all smaller ones together is left alone. So a row is copied only when
+    its folder about doubles, and the folders of a range grow with the logarithm of its size.
+    """
+    merged = []
+    for folders in state.folders_by(_RANGE).values():
+        if len(folders) < _FOLDERS_PER_MERGE:
+            continue
+        sizes = {folder: state.bytes_in(folder) for folder in folders}
+        while sizes and 2 * max(sizes.values()) > sum(sizes.values()):
+            del sizes[max(sizes, key=sizes.get)]
+        if len(sizes) >= _FOLDERS_PER_MERGE:
+            merged += sizes
+    if merged:
+        state.append(state.read(merged), replacing=merged, progress=state.snapshot().progress)
+
+
 def first_deliveries(arrived: DataFrame, seen: StoredTable) -> DataFrame:
     """The first version of each arriving id that the table does not hold yet."""
     key = seen.table.key

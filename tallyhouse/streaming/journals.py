@@ -1,6 +1,7 @@
 """Append-only records of what a stream has seen, and totals that follow them."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,10 +46,13 @@ def follow(
     """Add to the totals the changes of the journal rows appended since they were last updated.
 
     The totals' commit records the journal commit they include, so no row is counted twice or
-    skipped, wherever a run stops.
+    skipped, wherever a run stops. A commit that replaces folders has only merged them, and is
+    passed over.
     """
-    now, then = journal.snapshot(), journal.snapshot(totals.snapshot().progress or 0)
-    added = sorted(set(now.folders) - set(then.folders))
+    then, now, added = totals.snapshot().progress or 0, journal.snapshot().number, []
+    for before, after in pairwise(set(journal.snapshot(n).folders) for n in range(then, now + 1)):
+        if before <= after:
+            added += sorted(after - before)
     if added:
         updated = add_up(totals.read(), changes(journal.read(added)), measures)
-        totals.overwrite(updated, progress=now.number)
+        totals.overwrite(updated, progress=now)

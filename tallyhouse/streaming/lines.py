@@ -20,6 +20,7 @@ from tallyhouse.streaming.arrivals import (
     by_id_range,
     first_deliveries,
     link_to_orders,
+    merge_small_folders,
     named_by,
     state_of,
 )
@@ -109,6 +110,8 @@ def match_lines_to_orders(inbox: Inbox, warehouse: Warehouse) -> None:
         headers = state_of(wanted, orders).withColumnRenamed("batch_no", "order_batch")
         found = lookup(waiting.union(new), headers, measure_link(arrived, headers))
         matches.append(found.withColumn("waited_batches", waited), replacing=waiting_folders)
+        merge_small_folders(orders)
+        merge_small_folders(matches)
 
     stream = inbox.stream(ORDER_LINE).unionByName(inbox.stream(ORDER), allowMissingColumns=True)
     run_available(stream, matches, apply)

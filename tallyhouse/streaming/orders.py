@@ -10,7 +10,7 @@ from tallyhouse.schema.table import ID, Field, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.arrivals import by_id_range, first_deliveries
+from tallyhouse.streaming.arrivals import by_id_range, first_deliveries, merge_small_folders
 from tallyhouse.streaming.journals import follow
 from tallyhouse.streaming.runs import replay, run_available
 
@@ -47,6 +47,7 @@ def count_late_orders(inbox: Inbox, warehouse: Warehouse) -> None:
         orders.append(first_deliveries(arrived, orders))
         follow(daily, orders, as_counts, ["orders"])
         weekly.overwrite(_weekly_lateness(daily.read()))
+        merge_small_folders(orders)
 
     run_available(inbox.stream(ORDER).select(*ARRIVED_ORDERS.columns), weekly, apply)
 

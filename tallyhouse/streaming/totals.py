@@ -14,7 +14,7 @@ from tallyhouse.schema.table import ID, TOTAL, Field, Table
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.arrivals import link_to_orders, named_by, state_of
+from tallyhouse.streaming.arrivals import link_to_orders, merge_small_folders, named_by, state_of
 from tallyhouse.streaming.journals import follow, line_journal, new_bookings
 from tallyhouse.streaming.runs import replay, run_available
 
@@ -122,6 +122,7 @@ def _book_arrivals(
         (newest,) = arrived.agg(F.greatest(F.max("batch_no"), before)).first()
         stored.append(new_bookings(versions, state_of(arrived, stored)), progress=newest)
         follow(warehouse[totals], stored, sales_changes, MEASURES)
+        merge_small_folders(stored)
 
     stream = inbox.stream(ORDER_LINE).select(ORDER_LINE.key, ORDER.key, "sale_price", "batch_no")
     run_available(stream, warehouse[totals], apply)

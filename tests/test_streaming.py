@@ -15,7 +15,8 @@ from tallyhouse.statements import statement_of
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import lines, orders, totals
-from tallyhouse.streaming.arrivals import state_of
+from tallyhouse.streaming.arrivals import merge_small_folders, state_of
+from tallyhouse.streaming.journals import follow
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.samples import TIDY, write_extracts, write_messy_extracts
 
@@ -139,3 +140,28 @@ def test_a_small_batch_opens_only_the_state_of_its_own_ids(spark):
     found = state_of(ids.where(f"{ORDER.key} IN (5000, 6000)"), state)
     assert len(state.read().inputFiles()) >= 8 * len(found.inputFiles()) > 0
     assert rows_of(found) == [(5000, 1, None), (6000, 1, None)]
+
+
+def test_small_folders_are_merged_without_the_large_one_and_no_row_counts_twice(spark):
+    warehouse = Warehouse(spark)
+    state, daily = warehouse[orders.ARRIVED_ORDERS], warehouse[orders.DAILY_ARRIVALS]
+
+    def arrive(first: int, after: int) -> None:
+        ids = spark.range(first, after, numPartitions=1).toDF(ORDER.key)
+        state.append(ids.selectExpr("*", "1 AS batch_no", "NULL AS sales_order_date"), progress=7)
+        merge_small_folders(state)
+
+    def counted() -> int:
+        follow(daily, state, lambda rows: rows.selectExpr("*", "1 AS orders"), ["orders"])
+        return daily.read().first().orders
+
+    arrive(10, 50_000)
+    (large,) = state.snapshot().folders
+    for order in range(3):
+        arrive(order, order + 1)
+    assert counted() == 49_993
+    for order in range(3, 9):
+        arrive(order, order + 1)
+    assert len(state.snapshot().folders) == 3 and large in state.snapshot().folders
+    assert {state.snapshot(n + 1).progress for n in range(state.snapshot().number)} == {7}
+    assert counted() == counted() == state.read().distinct().count() == 49_999
