@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load generates several hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # A table has a folder for each year and outcome, too few to be worth a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
