@@ -1,7 +1,8 @@
 """Joins from many rows to their parent, safe when one key holds a large share of the rows.
 
 Between two tables that both grow, join on a measured ``Link``. It broadcasts the parent only if
-its files are small and its rows few, and otherwise salts the heaviest keys.
+its measured size allows, and otherwise salts the heaviest keys. If it found none, the join reuses
+any partitioning by the key that either side already has.
 
 On plain keys, Spark broadcasts a parent that it finds small, and otherwise adaptive execution
 splits a hot key's partition. It only does so if the join has its two shuffles to itself: a join
@@ -97,11 +98,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Whether the session's broadcast limit admits it. Small files may hold very many rows."""
+    """Whether the session's broadcast limit admits it. Small files may hold much, compressed."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _EXPANSION > limit:
         return False
-    return table.count() * (len(table.columns) + 1) * _WORD_BYTES <= limit
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    words = F.lit((len(table.columns) + 1) * _WORD_BYTES).cast("long")
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), words)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _join(
@@ -114,7 +118,7 @@ def _join(
             return _equi_join(rows, parent, [key], how, null_safe)
         case [Link() as link]:
             return _salted_join(rows, parent, link, how)
-    return _equi_join(rows, parent, keys, how, null_safe)
+    return _equi_join(rows, parent, keys, how, null_safe, splittable=True)
 
 
 def _salted_join(rows: DataFrame, parent: DataFrame, link: Link, how: str) -> DataFrame:
@@ -138,12 +142,17 @@ def _salted_join(rows: DataFrame, parent: DataFrame, link: Link, how: str) -> Da
 
 
 def _equi_join(
-    rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+    rows: DataFrame,
+    parent: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool,
+    splittable: bool = False,
 ) -> DataFrame:
     twins = {key: f"_parent_{key}" for key in keys}
     conditions = []
     for key, twin in twins.items():
-        own, other = f"greatest({key}, {key})", f"greatest({twin}, {twin})"
+        own, other = (f"greatest({name}, {name})" if splittable else name for name in (key, twin))
         if null_safe:
             conditions.append(f"{own} <=> {other}")
         else:

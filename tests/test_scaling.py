@@ -73,6 +73,15 @@ def test_a_link_spreads_a_hot_key_without_adaptive_execution(cluster, join, hot_
     assert (sum(counts), sum(sums)) == unsalted
 
 
+def test_a_link_without_hot_keys_shuffles_each_side_once(cluster):
+    rows = cluster.range(9000).selectExpr("id", "id % 1000 AS key")
+    versions = cluster.range(2000).selectExpr("id % 1000 AS key", "id AS value", "id AS batch_no")
+    joined = lookup(rows, latest(versions, "key"), measure_link(rows, versions))
+    totals = joined.groupBy("key").sum("value")
+    assert executed_plan(totals).count("Exchange hashpartitioning") == 2
+    assert dict(totals.collect()) == {key: 9 * (key + 1000) for key in range(1000)}
+
+
 def test_only_small_parents_are_broadcast(spark):
     assert measure_link(hot_rows(spark), spark.range(1000).toDF("key")).broadcast
     assert not measure_link(hot_rows(spark), spark.range(10**7).toDF("key")).broadcast
@@ -85,6 +94,14 @@ def test_a_parent_with_small_files_but_many_rows_is_not_broadcast(spark, tmp_pat
     assert not measure_link(hot_rows(spark), spark.read.parquet(f"{tmp_path}/parent")).broadcast
 
 
+@pytest.mark.parametrize(("length", "is_small"), [(10, True), (20_000, False)])
+def test_a_parents_text_counts_at_its_uncompressed_size(spark, tmp_path, length, is_small):
+    note = f"IF(id = 0, NULL, repeat('x', {length})) AS note"
+    spark.range(1000).selectExpr("id AS key", note).write.parquet(f"{tmp_path}/parent")
+    link = measure_link(hot_rows(spark), spark.read.parquet(f"{tmp_path}/parent"))
+    assert link.broadcast == is_small
+
+
 @pytest.mark.parametrize(
     "name",
     [
