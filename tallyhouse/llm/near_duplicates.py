@@ -268,14 +268,14 @@ def _verified(
 
 
 def _texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text for each of some nodes. Few other texts enter the shuffle."""
+    """One text for each of some nodes. Few other texts, and few repeats, enter the shuffle."""
     wanted = BloomFilter(nodes.select(F.xxhash64("key.doc_id")))
     return (
         texts_of(docs)
         .where(wanted.may_hold(F.xxhash64("doc_id")))
         .select(_row_key(F.col("doc_id"), text_hash()), "text")
-        .join(nodes, "key")
         .dropDuplicates(["key"])
+        .join(nodes, "key")
         .select("node", "copies", "text")
     )
 
