@@ -3,7 +3,8 @@
 Documents are dealt once into blocks of a few megabytes. A block sums up its own keys and sends
 each distinct one to the shard that owns it, all keys for a shard in one compressed parcel. A
 shard sees every block's entry for its keys and answers each in place, so replies carry no keys.
-However frequent a key is, it reaches its shard once per block.
+However frequent a key is, it reaches its shard once per block. A row that is repeated very often,
+id and all, is folded into a few rows that count their ``copies`` and go to different blocks.
 
 Blocks and shards grow in number with the corpus, not in size. Every step is a pure function of a
 block's sorted rows, so Spark can compute any of them again after losing an executor.
@@ -16,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import is_first, runs_of
 from tallyhouse.llm.corpus import parts_for, texts_of
 from tallyhouse.llm.texts import ROW_BYTES, Texts
 from tallyhouse.operators.joins import matching, union_all
+from tallyhouse.session import materialise
 
 BLOCK_BYTES = 4 << 20
 MAIL = "block int, shard int, parcel binary"
@@ -31,6 +33,8 @@ _BLOCKS_PER_SHARD = 3
 # A task works through several blocks or shards, one at a time, so that shuffles have fewer parts.
 _BLOCKS_PER_TASK, _SHARDS_PER_TASK = 6, 3
 _LAST_RANK = np.iinfo(np.int64).max
+# The rows of so many ids are folded, the heaviest first; any other holds under 0.1% of the bytes.
+_HOT_IDS = 1000
 
 
 class Block:
@@ -41,6 +45,7 @@ class Block:
         self.rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
         self.texts = Texts.of(self.rows["text"])
         self.ranks = self.rows["doc_id"].fill_null(_LAST_RANK).to_numpy()
+        self.copies = self.rows["copies"].to_numpy()
         self._mail = mail
 
     def received(self, inbox: int, dtype: np.dtype) -> np.ndarray:
@@ -61,13 +66,13 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, block_bytes: int):
         docs, spark = texts_of(docs), docs.sparkSession
-        self.size = docs.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
+        self.size, hot_ids = _weighed(docs, block_bytes)
         count = parts_for(spark, self.size, block_bytes)
         self.shards = parts_for(spark, count, _BLOCKS_PER_SHARD)
         self._tasks = parts_for(spark, count, _BLOCKS_PER_TASK)
         self._shard_tasks = parts_for(spark, self.shards, _SHARDS_PER_TASK)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        self._rows = docs.withColumn("block", block)
+        block = F.pmod(F.xxhash64("doc_id", "text", "fold"), F.lit(count)).cast("int")
+        self._rows = _folded(docs, hot_ids, block_bytes).withColumn("block", block).drop("fold")
 
     def map(self, step: Callable[[Block], dict], schema: str, *mail: DataFrame) -> DataFrame:
         """The columns that ``step`` makes of each block and its parcels in the ``mail`` frames."""
@@ -78,6 +83,12 @@ class Blocks:
         paired = blocks.cogroup(inboxes.repartition(self._tasks, "block").groupBy("block"))
         return paired.applyInArrow(lambda rows, sent: pa.table(step(Block(rows, sent))), schema)
 
+    def map_rows(self, step: Callable[[Block], dict], schema: str, *mail: DataFrame) -> DataFrame:
+        """Like ``map``, for a step that has one result per row. Every copy of a row gets it."""
+        schema = f"{schema}, copies long"
+        results = self.map(lambda block: step(block) | {"copies": block.copies}, schema, *mail)
+        return results.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
+
     def tell(self, chosen: DataFrame) -> DataFrame:
         """Mail that lists for each block those of its ids that are a ``doc_id`` of ``chosen``."""
         ids = self._rows.select("doc_id", F.col("block").alias("block"))
@@ -179,6 +190,36 @@ def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, list[
     return joined.ravel().view(dtype), [len(table) for table in tables]
 
 
+def _rank() -> Column:
+    return F.coalesce("doc_id", F.lit(_LAST_RANK)).alias("rank")
+
+
+def _row_bytes() -> Column:
+    return (F.octet_length("text").cast("long") + ROW_BYTES).alias("bytes")
+
+
+def _weighed(docs: DataFrame, block_bytes: int) -> tuple[int, list[int]]:
+    """The bytes of all rows, and the ranks of the heaviest ids whose repeats overfill a block."""
+    sums = F.sum("bytes").alias("bytes"), F.count("*").alias("rows")
+    is_total = (F.grouping_id() == 1).alias("is_total")
+    ids = docs.select(_rank(), _row_bytes()).rollup("rank").agg(*sums, is_total)
+    heavy = ids.where(f"is_total OR (rows > 1 AND bytes > {block_bytes})")
+    heaviest = heavy.orderBy(F.desc("is_total"), F.desc("bytes"), "rank").take(1 + _HOT_IDS)
+    return heaviest[0].bytes if heaviest else 0, [row.rank for row in heaviest[1:]]
+
+
+def _folded(docs: DataFrame, hot_ids: list[int], block_bytes: int) -> DataFrame:
+    """Rows with their ``copies``. Those of a hot id are counted in folds of a block's bytes."""
+    single = docs.selectExpr("*", "bigint(NULL) AS fold", "1L AS copies")
+    if not hot_ids:
+        return single
+    is_hot = _rank().isin(hot_ids)
+    fold = F.floor(F.monotonically_increasing_id() / F.ceil(block_bytes / _row_bytes()))
+    # Row numbers may differ when a task runs again, so they are stored before they are used.
+    numbered = materialise(docs.where(is_hot).withColumn("fold", fold))
+    return single.where(~is_hot).union(numbered.groupBy("doc_id", "text", "fold").count())
+
+
 def _byte_tables(parcels: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
     for parcel in parcels.to_pylist():

@@ -61,7 +61,7 @@ def cross_entropy_difference(
     marks = blocks.tell(target_ids)
     words = blocks.ask(model.word_counts, _COUNTS, model.in_vocabulary, marks)
     grams = blocks.ask(model.gram_counts, _COUNTS, _totals, marks, words)
-    return blocks.map(model.scores, _RESULT, marks, words, grams)
+    return blocks.map_rows(model.scores, _RESULT, marks, words, grams)
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,14 @@ class _Model:
     def word_counts(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(block.texts)
         keys = Keys.whole(words.digests()[0], self.shards)
-        return _counted(keys, keys.index[words.ids], _in_target(block).repeat(words.counts))
+        return _counted(block, keys, keys.index[words.ids], owners_of(words.counts))
 
     def in_vocabulary(self, counts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         return _totals(counts, blocks)["target"] >= self.min_count
 
     def gram_counts(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         keys, n_tokens = self._grams(block)
-        in_target = np.tile(_in_target(block).repeat(n_tokens), self.order + 1)
-        return _counted(keys, keys.index, in_target)
+        return _counted(block, keys, keys.index, np.tile(owners_of(n_tokens), self.order + 1))
 
     def scores(self, block: Block) -> dict:
         keys, n_tokens = self._grams(block)
@@ -146,9 +145,13 @@ def _in_target(block: Block) -> np.ndarray:
     return has_id & np.isin(block.ranks, block.told(0))
 
 
-def _counted(keys: Keys, index: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    corpus = np.bincount(index)
-    target = np.bincount(index[in_target], minlength=len(corpus))
+def _counted(
+    block: Block, keys: Keys, index: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The block's counts of its keys, given the key and the row of each occurrence."""
+    copies = block.copies.astype(float)
+    corpus = np.bincount(index, copies[rows])
+    target = np.bincount(index, (copies * _in_target(block))[rows])
     return keys.shard, records_of(_COUNTS, keys.fingerprint, target, corpus)
 
 

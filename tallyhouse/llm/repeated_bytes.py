@@ -89,7 +89,7 @@ def remove_repeated_bytes(
         .sortWithinPartitions(F.xxhash64("passage"), "passage", "rank")
         .mapInArrow(partial(_search_shard, length=min_bytes, memory=memory_tuples), MAIL)
     )
-    return blocks.map(_without_repeats, _RESULT, repeats)
+    return blocks.map_rows(_without_repeats, _RESULT, repeats)
 
 
 def _sliding(values: np.ndarray, span: int, width: int, combine: Callable) -> np.ndarray:

@@ -84,7 +84,7 @@ def remove_repeated_windows(
     verdicts = blocks.ask(
         lambda block: windows_of(block).candidates(), _CANDIDATE, _has_earlier, estimates
     )
-    return blocks.map(lambda block: windows_of(block).cleaned(), _RESULT, estimates, verdicts)
+    return blocks.map_rows(lambda block: windows_of(block).cleaned(), _RESULT, estimates, verdicts)
 
 
 class _Windows:

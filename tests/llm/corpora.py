@@ -14,7 +14,7 @@ _SYLLABLES = "ka lo mi ren tus ve an or is el dra pon qui zu bä ño".split()
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "block score key row digest text_hash n_words spans base kept features group piece lot start"
-    " length ids node size copy sequence_id offset term count unwanted_doc_id"
+    " length ids node size copy sequence_id offset term count unwanted_doc_id copies fold rank"
 ).split()
 
 ODD_ROWS: list[Row] = [

@@ -49,6 +49,14 @@ def test_losses_equal_brute_force(spark, order):
     assert all(row.in_target == (row.doc_id in target_ids) for row in scored)
 
 
+def test_often_repeated_rows_count_each_time(spark):
+    rows = [(i, prose(i, 40)) for i in range(10)] + [(2, prose(2, 30)), (None, prose(3, 20))] * 45
+    target = spark.createDataFrame([(1,), (2,)], IDS)
+    scored = cross_entropy_difference(documents(spark, rows), target, block_bytes=2000).collect()
+    found = sorted((row.n_tokens, row.target_loss, row.background_loss) for row in scored)
+    assert found == [pytest.approx(row) for row in sorted(losses_by_hand(rows, {1, 2}, 2, 500))]
+
+
 def test_unseen_prose_scores_lower_than_junk(spark):
     rows = [(i, prose(i, 150) if i % 4 else junk(i, 150)) for i in range(300)]
     rows.append((301, prose(301, 70_000)))

@@ -7,6 +7,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from tallyhouse.llm.blocks import Blocks
 from tallyhouse.llm.repeated_bytes import remove_repeated_bytes
 from tallyhouse.llm.repeated_windows import CountMin, remove_repeated_windows
 from tests.llm.corpora import (
@@ -72,6 +73,32 @@ def test_removed_words_equal_brute_force_however_crowded_the_sketch(spark, width
     assert in_any_order(result) == in_any_order(without_repeated_words(rows, width))
 
 
+@pytest.mark.parametrize(
+    ("remove", "by_hand", "width"),
+    [
+        (remove_repeated_bytes, without_repeated_bytes, 50),
+        (remove_repeated_windows, without_repeated_words, 13),
+    ],
+)
+def test_every_copy_of_an_often_repeated_row_gets_its_result(spark, remove, by_hand, width):
+    rows = overlapping_rows(seed=3) + [(-5, prose(1, 30)), (None, prose(1, 40)), (7, None)] * 150
+    result = remove(documents(spark, rows), width, block_bytes=8000)
+    assert in_any_order(result) == in_any_order(by_hand(rows, width))
+
+
+@pytest.mark.parametrize("hot_id", ["0", "NULL"])
+def test_a_row_that_makes_up_a_third_of_the_table_overfills_no_block(spark, hot_id):
+    docs = spark.range(30_000, numPartitions=4).selectExpr(
+        f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "repeat('x', 36) AS text"
+    )
+    sizes = Blocks(docs, block_bytes=50_000).map(
+        lambda block: {"held": [len(block.rows)], "copies": [block.copies.sum()]},
+        "held long, copies long",
+    )
+    held, copies = zip(*sizes.collect(), strict=True)
+    assert max(held) <= 500 and max(copies) < 3000 and sum(copies) == 30_000
+
+
 def test_very_long_texts_are_read_to_their_end(spark):
     ending = prose(3, 40)
     rows = [(1, f"{prose(1, 60_000)} {ending}"), (2, f"{prose(2, 60_000)} {ending}")]
