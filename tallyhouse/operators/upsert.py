@@ -35,25 +35,39 @@ def merge_rows(
     ``keep`` names the columns that hold on to their stored value, each with an SQL condition
     that may read the struct ``stored``. By default the table's set-once columns always do.
     Columns of ``stored`` that the table does not declare stay with their id.
+
+    One of those may be ``last_batch``, the batch that delivered the stored values. If staged rows
+    have it too, one from an earlier batch changes nothing, and any other passes its batch on.
     """
     if keep is None:
         keep = {field.name: "true" for field in table.fields if field.set_once}
     values = f"struct({', '.join(table.attributes)})"
     offered = reject(staged, {}).withColumn("is_staged", F.lit(True))
     carried = [name for name in stored.columns if name not in table.columns]
+    is_numbered = "last_batch" in carried and "last_batch" in staged.columns
+    if is_numbered:
+        offered = offered.withColumnRenamed("last_batch", "staged_batch")
+        is_outdated = "last_batch > staged_batch"
+        keep = {name: f"{is_outdated} OR {keep.get(name, 'false')}" for name in table.attributes}
     known = stored.selectExpr(f"{table.key} AS stored_id", f"{values} AS stored", *carried)
     paired = offered.join(known, F.expr(f"{table.key} = stored_id AND reason IS NULL"), "full")
+    if is_numbered:
+        paired = paired.withColumn("last_batch", F.greatest("last_batch", "staged_batch"))
 
     updated, settled = [f"coalesce({table.key}, stored_id) AS {table.key}"], [table.key]
     for name in table.attributes:
         stays = f"is_staged IS NULL OR (stored IS NOT NULL AND ({keep.get(name, 'false')}))"
         updated.append(f"IF({stays}, stored.{name}, {name}) AS {name}")
         settled.append(f"IF(outcome = 'kept', stored.{name}, {name}) AS {name}")
-    return (
+    merged = (
         check(paired.selectExpr(*updated, *carried, "is_staged", "stored", "reason"))
         .withColumn("outcome", F.explode(F.expr(_OUTCOMES.format(values=values))))
         .selectExpr(*settled, *carried, "outcome", "IF(outcome = 'kept', NULL, reason) AS reason")
     )
+    if not is_numbered:
+        return merged
+    # A reject that is sent again in a later batch is still the same reject.
+    return merged.withColumn("last_batch", F.expr("IF(outcome = 'rejected', NULL, last_batch)"))
 
 
 def add_up(totals: DataFrame, changes: DataFrame, measures: list[str]) -> DataFrame:

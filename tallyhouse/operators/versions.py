@@ -20,6 +20,11 @@ def latest(versions: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(key).agg(*_pick(versions, key, "max_by"))
 
 
+def numbered(versions: DataFrame) -> DataFrame:
+    """Note each version's batch in the attribute ``last_batch``, which ``latest`` then keeps."""
+    return versions.withColumn("last_batch", F.col("batch_no"))
+
+
 def earliest(versions: DataFrame, key: str) -> DataFrame:
     """Each id's first version, with its ``batch_no``."""
     first_batch = F.min("batch_no").alias("batch_no")

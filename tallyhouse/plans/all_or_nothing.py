@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.operators.versions import numbered
 from tallyhouse.plans.enrichment import screen
 from tallyhouse.sales import FIRST_DAY
 from tallyhouse.schema.source import ORDER_LINE
@@ -43,7 +44,7 @@ def load_whole_batches(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     for batch_no in extracts.batches(ORDER_LINE):
         if batch_no in sound:
             batch = accepted.where(F.col("batch_no") == batch_no)
-            upsert(fact, batch, ids=batch)
+            upsert(fact, numbered(batch), ids=batch)
             totals = _totals(fact.read())
         lines, bad = counts.get(batch_no, (0, 0))
         report.append((batch_no, lines, bad, not bad, *totals))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import Parents
 from tallyhouse.operators.joins import matching
-from tallyhouse.operators.versions import latest
+from tallyhouse.operators.versions import latest, numbered
 from tallyhouse.plans.date_dimension import add_days, later_days
 from tallyhouse.plans.enrichment import as_facts, with_order
 from tallyhouse.plans.loads import initialised
@@ -19,7 +19,8 @@ from tallyhouse.storage.warehouse import Warehouse
 
 def load_or_park(source: Extracts, warehouse: Warehouse) -> DataFrame:
     """Load the ready lines and park the others, but for those from before the calendar."""
-    facts = as_facts(with_order(source.current(ORDER_LINE), source), source)
+    lines = latest(numbered(source.versions(ORDER_LINE)), ORDER_LINE.key)
+    facts = as_facts(with_order(lines, source), source)
     return upsert(warehouse[FACT_SALES], facts.where("reason IS DISTINCT FROM 'before_start'"))
 
 
@@ -33,7 +34,7 @@ def retry_parked(
     """
     fact = warehouse[FACT_SALES]
     parked = fact.quarantine().select(FACT_SALES.key)
-    versions = matching(source.versions(ORDER_LINE), parked, ORDER_LINE.key)
+    versions = matching(numbered(source.versions(ORDER_LINE)), parked, ORDER_LINE.key)
     facts = as_facts(with_order(latest(versions, ORDER_LINE.key), source), source, parents)
     return upsert(fact, facts, parents, ids=parked, clear_quarantine=True)
 

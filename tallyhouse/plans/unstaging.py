@@ -64,7 +64,7 @@ def unstage_sales(warehouse: Warehouse, clear_quarantine: bool = False) -> DataF
     Day and person are checked once per order, which spares the lines a shuffle by person.
     Country, segment, product and cost need no check, as they come from rows that passed one.
     """
-    headers, lines = warehouse.read(STAGE_ORDER), warehouse.read(STAGE_ORDER_LINE)
+    headers, lines = warehouse.read(STAGE_ORDER), warehouse.read(STAGE_ORDER_LINE.with_bookkeeping)
     parents = warehouse.parents(FACT_SALES, "date_order_id", "sales_person_id")
     to_person = measure_link(headers, parents["sales_person_id"])
     orders = reject_orphans(dated(_with_loaded_market(headers, warehouse)), parents, to_person)

@@ -3,10 +3,14 @@
 from tallyhouse.schema import source
 from tallyhouse.schema.table import BYTE_MAX, ID, MONEY, Field, Partition, Table, foreign_key
 
+# The batch that delivered an order line's values; null if its source has no batches.
+_LAST_BATCH = Field("last_batch", "int")
 
-def _staging(name: str, origin: Table) -> Table:
+
+def _staging(name: str, origin: Table, *bookkeeping: Field) -> Table:
     """A table with the source's columns and no constraints."""
-    return Table(name, tuple(Field(field.name, field.type) for field in origin.fields))
+    fields = tuple(Field(field.name, field.type) for field in origin.fields)
+    return Table(name, fields, bookkeeping=bookkeeping)
 
 
 def _calendar_number(name: str) -> Field:
@@ -24,7 +28,7 @@ STAGE_PRODUCT_COST = _staging("stage_product_cost", source.PRODUCT_COST)
 STAGE_PROMOTION = _staging("stage_promotion", source.PROMOTION)
 STAGE_KPI = _staging("stage_kpi", source.KPI)
 STAGE_ORDER = _staging("stage_sales_order", source.ORDER)
-STAGE_ORDER_LINE = _staging("stage_sales_order_line_item", source.ORDER_LINE)
+STAGE_ORDER_LINE = _staging("stage_sales_order_line_item", source.ORDER_LINE, _LAST_BATCH)
 
 DIM_DATE = Table(
     "dim_date",
@@ -119,8 +123,8 @@ FACT_SALES = Table(
     ),
     partitions=(Partition("order_year", "year(sales_order_date)"),),
     sort_by=("country_id", "segment_id"),
-    # The batches of the first and last version of a line that a stream has accepted, if any.
-    bookkeeping=(Field("first_batch", "int"), Field("last_batch", "int")),
+    # Only a stream, to which versions may come in any order, notes the batch of a line's first.
+    bookkeeping=(Field("first_batch", "int"), _LAST_BATCH),
 )
 
 # The amount by which a fact is summed up.

@@ -22,4 +22,4 @@ class Source(Protocol):
         """The orders dated on or after a day."""
 
     def lines_of(self, orders: DataFrame) -> DataFrame:
-        """The lines that belong to the given orders."""
+        """The lines of the given orders, with their ``last_batch`` if the source has batches."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Link, matching, measure_link, union_all
-from tallyhouse.operators.versions import Selection, latest, latest_among
+from tallyhouse.operators.versions import Selection, latest, latest_among, numbered
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import Table
 from tallyhouse.session import scratch_folder
@@ -55,9 +55,10 @@ class Extracts:
         return self.current(ORDER, lambda rows: rows.where(F.col("sales_order_date") >= start_date))
 
     def lines_of(self, orders: DataFrame) -> DataFrame:
-        """The lines whose newest row belongs to one of some stored orders."""
-        link = measure_link(self.versions(ORDER_LINE), orders).for_copies()
-        return self.current(ORDER_LINE, lambda rows: matching(rows, orders, link))
+        """The lines whose newest row belongs to one of some stored orders, with ``last_batch``."""
+        lines = numbered(self.versions(ORDER_LINE))
+        link = measure_link(lines, orders).for_copies()
+        return latest_among(lines, ORDER_LINE.key, lambda rows: matching(rows, orders, link))
 
     def calendar_lines(self) -> DataFrame:
         """The calendar file's text, as ``line_no`` and ``line_text``."""

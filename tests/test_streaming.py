@@ -5,8 +5,11 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.all_or_nothing import load_whole_batches
+from tallyhouse.plans.modes import load
 from tallyhouse.plans.parking import load_or_park
 from tallyhouse.plans.restatement import restate
+from tallyhouse.plans.resync import resync
 from tallyhouse.schema.source import ORDER, ORDER_LINE, PRODUCT_COST
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import Extracts
@@ -130,7 +133,29 @@ def test_batch_rewrites_keep_old_files_from_undoing_new_ones(spark, tidy, tmp_pa
         deliver(inbox, line, order=2, price=40, batch_no=1)
     lines.upsert_arriving_sales(tidy, inbox, warehouse)
     prices = dict(warehouse.read(FACT_SALES).select(FACT_SALES.key, "sale_price").collect())
-    assert (prices[7], prices[21]) == (50, 200)
+    assert (prices[7], prices[21]) == (50, 50)
+
+
+def first_load(source: Extracts, warehouse: Warehouse) -> None:
+    load(source, warehouse, "initialise", calendar_file=source.calendar_file())
+
+
+def repair(source: Extracts, warehouse: Warehouse) -> None:
+    load_or_park(source.as_of(1), warehouse)
+    resync(source, warehouse, source.calendar_file())
+
+
+@pytest.mark.parametrize("batch_load", [first_load, load_or_park, load_whole_batches, repair])
+def test_a_stream_changes_batch_loaded_lines_only_by_newer_versions(spark, tmp_path, batch_load):
+    edits = {"sales_order_line_item": [(21, 2, 1, 1, 1, 10, 300)]}
+    source = Extracts(spark, write_extracts(tmp_path / "source", TIDY, {}, edits))
+    inbox, warehouse = Inbox(spark, str(tmp_path / "inbox")), Warehouse(spark)
+    batch_load(source, warehouse)
+    deliver(inbox, line=21, order=2, price=40, batch_no=2)
+    deliver(inbox, line=31, order=3, price=40, batch_no=2)
+    lines.upsert_arriving_sales(source, inbox, warehouse)
+    prices = dict(warehouse.read(FACT_SALES).select(FACT_SALES.key, "sale_price").collect())
+    assert (prices[21], prices[31]) == (300, 40)
 
 
 def test_a_small_batch_opens_only_the_state_of_its_own_ids(spark):
