@@ -10,6 +10,9 @@
 Pairs never become rows. A large bucket, or a large cluster of candidates, is cut into chunks, and
 each two chunks make a *tile* of bounded size for one task. Nothing is capped, so the work within
 a group of near copies grows with its number of links, but is spread over the cluster.
+
+Joins between these steps are ``shuffled``. Spark sizes a frame by its files and overlooks that a
+node has a row for every band and a list of partners, so it would broadcast far more than it allows.
 """
 
 from collections.abc import Iterator
@@ -34,7 +37,7 @@ from tallyhouse.llm.corpus import ROW_KEY, text_hash, texts_of, without_rows
 from tallyhouse.llm.minhash import BAND_VALUES, Similarity, surviving
 from tallyhouse.llm.texts import Texts, map_texts, small_batches
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import attach, lookup
+from tallyhouse.operators.joins import attach, lookup, shuffled
 from tallyhouse.session import materialise
 
 CHUNK_NODES = 768
@@ -101,15 +104,15 @@ def _classified(docs: DataFrame, similarity: Similarity, chunk_nodes: int) -> Da
     links = materialise(_verified(candidates, nodes, docs, similarity, chunk_nodes))
 
     degrees = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
-    members = _with_roots(nodes.drop("signature"), links).join(degrees, "node", "left")
+    members = _with_roots(nodes.drop("signature"), links).join(shuffled(degrees), "node", "left")
     members = materialise(members)
     classes = members.groupBy("root").agg(
         F.min("key").alias("leader"), F.sum("copies").alias("class_size")
     )
-    results = attach(members, classes, "root").selectExpr(
+    results = attach(members, shuffled(classes), "root").selectExpr(
         "digest", "leader", "class_size", "copies - 1 + coalesce(linked_rows, 0) AS n_links"
     )
-    return lookup(rows.select(*ROW_KEY, "digest"), results, "digest")
+    return lookup(rows.select(*ROW_KEY, "digest"), shuffled(results), "digest")
 
 
 def _sketches(similarity: Similarity, texts: Texts) -> dict:
@@ -142,7 +145,7 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 def _with_roots(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     """Add the least node of each node's component, given edges from ``node`` to ``nearest``."""
-    roots = connected_components(forest.select("node", "nearest"))
+    roots = shuffled(connected_components(forest.select("node", "nearest")))
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
@@ -171,8 +174,8 @@ def _candidates(nodes: DataFrame, similarity: Similarity, chunk_nodes: int) -> D
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), _chunks(chunk_nodes))
     member = F.expr(f"struct({_chunk_of('node')} > other AS is_high, node, size, signature)")
     tiles = (
-        attach(entries.drop("size"), buckets.where("nodes > 1").drop("nodes"), "bucket")
-        .join(nodes.select("node", "size", "signature"), "node")
+        attach(entries.drop("size"), shuffled(buckets.where("nodes > 1").drop("nodes")), "bucket")
+        .join(shuffled(nodes.select("node", "size", "signature")), "node")
         .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
         .groupBy("bucket", *_tile())
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
@@ -249,17 +252,18 @@ def _verified(
     chunk_nodes: int,
 ) -> DataFrame:
     """Nodes with the number of ``linked_rows`` found in a tile, and a spanning forest."""
-    involved = nodes.drop("signature", "digest").join(candidates, "node", "semi")
+    involved = nodes.drop("signature", "digest").join(shuffled(candidates), "node", "semi")
     involved = materialise(_with_roots(involved, candidates))
-    clusters = attach(involved, involved.groupBy("root").agg(_chunks(chunk_nodes)), "root")
+    cuts = involved.groupBy("root").agg(_chunks(chunk_nodes))
+    clusters = attach(involved, shuffled(cuts), "root")
     others = f"explode(array_distinct(transform(partners, p -> {_chunk_of('p')}))) AS other"
     there = f"filter(partners, p -> {_chunk_of('p')} = other)"
     return (
-        candidates.join(clusters.select("node", "root", "chunks"), "node")
+        candidates.join(shuffled(clusters.select("node", "root", "chunks")), "node")
         .selectExpr("*", others)
         .groupBy("node", "root", *_tile())
         .agg(F.expr(f"flatten(collect_list({there})) AS partners"))
-        .join(_texts(involved, docs), "node")
+        .join(shuffled(_texts(involved, docs)), "node")
         .groupBy("root", "low", "high")
         .applyInArrow(
             lambda tile: _verify_tile(similarity, tile), "node long, nearest long, linked_rows long"
@@ -275,7 +279,7 @@ def _texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         .where(wanted.may_hold(F.xxhash64("doc_id")))
         .select(_row_key(F.col("doc_id"), text_hash()), "text")
         .dropDuplicates(["key"])
-        .join(nodes, "key")
+        .join(shuffled(nodes), "key")
         .select("node", "copies", "text")
     )
 
