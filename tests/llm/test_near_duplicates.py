@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
+from tests.moving import moved_by_writes
 
 
 def classes_by_hand(rows, similarity):
@@ -69,6 +70,13 @@ def test_a_row_that_fills_the_table_collapses_before_it_is_shuffled(spark):
     assert "partial_first(row" in plan and "Window" not in plan
 
 
+def test_the_bands_of_all_texts_are_not_broadcast(spark, tmp_path):
+    docs = documents(spark, [(i, prose(i, 30)) for i in range(200)] + overlapping_rows(seed=5))
+    with moved_by_writes() as moved:
+        near_duplicate_classes(docs).write.parquet(f"{tmp_path}/classes")
+    assert max(moved.broadcast, default=0) <= docs.count()
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
