@@ -21,7 +21,7 @@ _WATCHED = ("sales_order_date", "product_id", "promotion_id", "units_sold", "sal
 def reconcile(fact: DataFrame, source: Extracts) -> DataFrame:
     """Control totals of fact and source per year, with the missing, extra and differing lines."""
     orders = all_orders(source).where(F.col("sales_order_date") >= FIRST_DAY)
-    delivered = on_orders(source.current(ORDER_LINE), orders, source)
+    delivered = on_orders(source.snapshot(ORDER_LINE), orders, source)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         year = F.year("sales_order_date").alias("calendar_year")
