@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import difference, total
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.versions import then_and_now
+from tallyhouse.operators.sieves import worth_sieving
+from tallyhouse.operators.versions import rivalled, then_and_now
 from tallyhouse.plans.loads import load_incremental
 from tallyhouse.sales import FIRST_DAY, MARKET, all_orders, calendar_orders, on_orders, with_market
 from tallyhouse.schema.source import ORDER, ORDER_LINE
@@ -99,14 +100,30 @@ def stale_market_audit(
 
 
 def _lines_then_and_now(source: Extracts, batch_no: int, market: bool = False) -> DataFrame:
-    """Each line with its calendar order now and, prefixed ``old_``, after the given batch."""
+    """Each line with its calendar order now and, prefixed ``old_``, after the given batch.
+
+    A line that came only once has one order for both, so it is shuffled once, to meet that order.
+    """
 
     def orders(state: Extracts) -> DataFrame:
         return with_market(calendar_orders(state), state) if market else calendar_orders(state)
 
     old_orders = orders(source.as_of(batch_no))
     old_orders = old_orders.toDF(*[f"old_{name}" for name in old_orders.columns])
-    lines = then_and_now(source.versions(ORDER_LINE), ORDER_LINE.key, batch_no)
-    link = source.link(ORDER_LINE, ORDER)
-    lines = lookup(lines, old_orders, replace(link, key=f"old_{ORDER.key}"))
-    return lookup(lines, orders(source), link)
+    new_orders, old_key = orders(source), f"old_{ORDER.key}"
+    versions, link = source.versions(ORDER_LINE), source.link(ORDER_LINE, ORDER)
+
+    def with_both_orders(rows: DataFrame) -> DataFrame:
+        lines = then_and_now(rows, ORDER_LINE.key, batch_no)
+        return lookup(lookup(lines, old_orders, replace(link, key=old_key)), new_orders, link)
+
+    if not worth_sieving(ORDER_LINE.key, versions):
+        return with_both_orders(versions)
+    sieve = rivalled(versions, ORDER_LINE.key)
+    both = new_orders.join(old_orders.withColumnRenamed(old_key, ORDER.key), ORDER.key, "full")
+    origins = {name: name for name in old_orders.columns}
+    origins |= {f"old_{name}": name for name in ORDER_LINE.attributes}
+    then = {old: F.when(F.col("batch_no") <= batch_no, F.col(now)) for old, now in origins.items()}
+    sole = lookup(sieve.passed(versions, ORDER_LINE.key), both, link).withColumns(then)
+    others = with_both_orders(sieve.caught(versions, ORDER_LINE.key))
+    return others.unionByName(sole.drop("batch_no"))

@@ -14,6 +14,7 @@ from tests.sieving import LINES, sieving, write_many_lines
 # Orders, bitmaps and salted copies count too, and add less than one to the shuffles of the lines.
 SHUFFLES = {
     "upsert_sales": 4,
+    "missed_sales_audit": 1,
 }
 
 
