@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import normal_name
 from tallyhouse.operators.constraints import value_rules
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.sieves import bit_of, word_of
 from tallyhouse.plans.loads import initialised
 from tallyhouse.schema.table import Field, Table
 from tallyhouse.schema.warehouse import DIMENSIONS, FACTS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.warehouse import Warehouse
 
-_VALUE_COUNTS = "table_name string, column_name string, value string, count bigint"
+_VALUE_COUNTS = "table_name string, column_name string, value string, count bigint, bits bigint"
+_WHOLE_NUMBERS = ("smallint", "int", "bigint")
 
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
@@ -45,21 +47,25 @@ def rejections(warehouse: Warehouse) -> DataFrame:
 
 
 def column_profile(warehouse: Warehouse, tables: list[Table]) -> DataFrame:
-    """For each column of some stored tables the rows, the filled ones and the distinct values."""
+    """For each column of some stored tables the rows, the filled ones and the distinct values.
+
+    Whole numbers are counted in bitmaps, so up to 64 neighbouring ids are shuffled as one row.
+    """
     profiles = []
     for table in tables:
-        texts = warehouse.read(table).selectExpr(*[f"string({c}) AS {c}" for c in table.columns])
-        values = texts.unpivot([], table.columns, "column_name", "value")
-        profiles.append(values.selectExpr(f"'{table.name}' AS table_name", "*"))
-    counted = union_all(profiles).groupBy("table_name", "column_name", "value").count()
-    declared = [(table.name, name, None, 0) for table in tables for name in table.columns]
+        entries = warehouse.read(table).selectExpr(*map(_profile_entry, table.fields))
+        values = entries.unpivot([], table.columns, "column_name", "e")
+        profiles.append(values.selectExpr(f"'{table.name}' AS table_name", "column_name", "e.*"))
+    by_value = union_all(profiles).groupBy("table_name", "column_name", "value")
+    counted = by_value.agg(F.count("*").alias("count"), F.bit_or("bits").alias("bits"))
+    declared = [(table.name, name, None, 0, 0) for table in tables for name in table.columns]
     return (
         counted.union(warehouse.spark.createDataFrame(declared, _VALUE_COUNTS))
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(IF(value IS NULL, 0, count)) AS filled_rows"),
-            F.expr("count(value) AS distinct_values"),
+            F.expr("sum(IF(value IS NULL, 0, bit_count(bits))) AS distinct_values"),
         )
     )
 
@@ -74,6 +80,12 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rejections(initialised(Extracts(spark, folder)))
 
 
+def _profile_entry(field: Field) -> str:
+    name = field.name
+    value, bits = (word_of(name), bit_of(name)) if field.type in _WHOLE_NUMBERS else (name, "1L")
+    return f"struct(string({value}) AS value, {bits} AS bits) AS {name}"
+
+
 def _bad_values(rows: DataFrame, table: Table) -> DataFrame:
     rules = value_rules(table)
     counts = rows.selectExpr(*[f"count_if({broken}) AS {name}" for name, broken in rules.items()])

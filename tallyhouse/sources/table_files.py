@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import conform
-from tallyhouse.operators.joins import matching, measure_link
+from tallyhouse.operators.joins import measure_link
+from tallyhouse.operators.sieves import having_parent
 from tallyhouse.schema.source import ORDER, ORDER_LINE
 from tallyhouse.schema.table import Table
 from tallyhouse.sources.naming import Naming
@@ -40,4 +41,4 @@ class TableFiles:
     def lines_of(self, orders: DataFrame) -> DataFrame:
         """The lines that belong to some stored orders."""
         lines = self.current(ORDER_LINE)
-        return matching(lines, orders, measure_link(lines, orders))
+        return having_parent(lines, orders, measure_link(lines, orders))(lines)

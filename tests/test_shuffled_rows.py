@@ -23,3 +23,15 @@ def test_a_job_shuffles_the_lines_no_more_often_than_it_must(spark, tmp_path, na
     with moved_by_writes() as moved:
         moved.run(all_jobs()[name](sieving(spark), write_many_lines(tmp_path)))
     assert sum(moved.shuffled) // LINES <= SHUFFLES[name]
+
+
+def test_a_profile_counts_whole_numbers_without_shuffling_each(spark):
+    table = Table("numbers", (Field("id", "bigint"), Field("part", "int"), Field("note", "string")))
+    values = "id", "IF(id < 0, id DIV 2, NULL) AS part", "string(id % 2) AS note"
+    warehouse = Warehouse(spark)
+    warehouse.store(table, spark.range(-5000, 5000).selectExpr(*values))
+    with moved_by_writes() as moved:
+        moved.run(profile := column_profile(warehouse, [table]).drop("table_name"))
+    counts = [("id", 10_000, 10_000, 10_000), ("note", 10_000, 10_000, 3)]
+    assert rows_of(profile) == [*counts, ("part", 10_000, 5000, 2501)]
+    assert sum(moved.shuffled) < 1000
