@@ -9,6 +9,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sieves import Sieve, worth_sieving
 from tallyhouse.plans.loads import initialised
 from tallyhouse.plans.modes import load
 from tallyhouse.schema.table import Table
@@ -28,10 +29,19 @@ def stop_in_sales_write(table: Table) -> None:
 
 
 def daily_control_totals(fact: DataFrame) -> DataFrame:
-    """Rows, distinct lines, sales and profit per day: lost or doubled lines show here."""
-    return fact.groupBy("sales_order_date").agg(
+    """Rows, distinct lines, sales and profit per day: lost or doubled lines show here.
+
+    Only lines whose id may be stored twice are shuffled to be told apart.
+    """
+    key = FACT_SALES.key
+    lines = fact.withColumn("sole_id", F.lit(None))
+    if worth_sieving(key, fact):
+        repeated = Sieve.of_repeated(fact, key)
+        sole = repeated.passed(fact, key).withColumnRenamed(key, "sole_id")
+        lines = repeated.caught(fact, key).unionByName(sole, allowMissingColumns=True)
+    return lines.groupBy("sales_order_date").agg(
         F.count("*").alias("line_count"),
-        F.count_distinct(FACT_SALES.key).alias("distinct_lines"),
+        (F.count_distinct(key) + F.count("sole_id")).alias("distinct_lines"),
         F.sum("sale_price").alias("total_sales"),
         F.sum("profit").alias("total_profit"),
     )

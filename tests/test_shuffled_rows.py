@@ -36,3 +36,12 @@ def test_a_profile_counts_whole_numbers_without_shuffling_each(spark):
     counts = [("id", 10_000, 10_000, 10_000), ("note", 10_000, 10_000, 3)]
     assert rows_of(profile) == [*counts, ("part", 10_000, 5000, 2501)]
     assert sum(moved.shuffled) < 1000
+
+
+def test_control_totals_find_a_doubled_line_without_shuffling_the_others(spark):
+    values = "id % 2 AS sales_order_date", "2 AS sale_price", "1 AS profit"
+    fact = sieving(spark).range(9001).selectExpr("id % 9000 AS sales_order_line_item_id", *values)
+    with moved_by_writes() as moved:
+        moved.run(totals := daily_control_totals(fact))
+    assert rows_of(totals) == [(0, 4501, 4500, 9002, 4501), (1, 4500, 4500, 9000, 4500)]
+    assert sum(moved.shuffled) < 1500
