@@ -1,12 +1,15 @@
 """Streams that store arriving order lines: as delivered, as sales facts, or matched to orders."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Parents, reject_orphans
-from tallyhouse.operators.joins import lookup, measure_link, unmatched
+from tallyhouse.operators.joins import lookup, measure_link, shuffled, unmatched
+from tallyhouse.operators.sieves import worth_sieving
+from tallyhouse.operators.versions import rivalled
 from tallyhouse.plans.enrichment import as_facts
 from tallyhouse.sales import all_orders, with_market
 from tallyhouse.schema.source import ORDER, ORDER_LINE
@@ -80,12 +83,14 @@ def upsert_arriving_sales(
     keep = dict.fromkeys(_FROM_FIRST, "coalesce(stored.first_batch <= first_batch, true)")
     keep |= dict.fromkeys(_FROM_LAST, "stored.last_batch >= last_batch")
 
+    def enrich(lines: DataFrame) -> DataFrame:
+        orders = with_market(named_by(lines, all_orders(source)), source)
+        placed = lookup(lines, orders, link_to_orders(lines, source).for_writing(lines))
+        return reject_orphans(as_facts(placed, source, parents), parents)
+
     def apply(arrived: DataFrame) -> None:
-        orders = with_market(named_by(arrived, all_orders(source)), source)
-        placed = lookup(arrived, orders, link_to_orders(arrived, source))
-        versions = reject_orphans(as_facts(placed, source, parents), parents)
         parked = fact.quarantine().selectExpr(FACT_SALES.key, "last_batch AS rejected_batch")
-        staged = unmatched(_fold_accepted(versions), parked, *parked.columns)
+        staged = unmatched(_fold_accepted(arrived, enrich), shuffled(parked), *parked.columns)
         upsert(fact, staged, ids=arrived.select(FACT_SALES.key).distinct(), keep=keep)
 
     run_available(inbox.stream(ORDER_LINE), fact, apply)
@@ -137,17 +142,25 @@ def stream_match_lines_to_orders(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(LINE_MATCHES)
 
 
-def _fold_accepted(versions: DataFrame) -> DataFrame:
-    """One row for all accepted versions of a line, and one for each rejected version."""
+def _fold_accepted(arrived: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One enriched row for all accepted versions of a line, and one for each rejected version.
+
+    In a large delivery, lines that came only once are not shuffled to be folded.
+    """
+    key, group = FACT_SALES.key, (FACT_SALES.key, "rejected_batch", "reason")
     picks = [F.expr(f"min_by({name}, batch_no) AS {name}") for name in _FROM_FIRST]
     picks += [F.expr(f"max_by({name}, batch_no) AS {name}") for name in _FROM_LAST]
-    return (
-        versions.selectExpr(
+
+    def versions(lines: DataFrame) -> DataFrame:
+        return enrich(lines).selectExpr(
             "*",
             "batch_no AS first_batch",
             "batch_no AS last_batch",
             "IF(reason IS NULL, NULL, batch_no) AS rejected_batch",
         )
-        .groupBy(FACT_SALES.key, "rejected_batch", "reason")
-        .agg(*picks)
-    )
+
+    if not worth_sieving(key, arrived):
+        return versions(arrived).groupBy(*group).agg(*picks)
+    sieve = rivalled(arrived, key)
+    folded = versions(sieve.caught(arrived, key)).groupBy(*group).agg(*picks)
+    return folded.union(versions(sieve.passed(arrived, key)).select(*folded.columns))

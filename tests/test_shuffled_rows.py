@@ -15,6 +15,7 @@ from tests.sieving import LINES, sieving, write_many_lines
 SHUFFLES = {
     "upsert_sales": 4,
     "missed_sales_audit": 1,
+    "stream_sales_upsert": 1,
     "restate_profit": 2,
 }
 
