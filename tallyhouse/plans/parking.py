@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import Parents
 from tallyhouse.operators.joins import matching
+from tallyhouse.operators.sieves import with_exceptions, with_ids
 from tallyhouse.operators.versions import latest, numbered
 from tallyhouse.plans.date_dimension import add_days, later_days
 from tallyhouse.plans.enrichment import as_facts, with_order
@@ -45,9 +46,9 @@ def reload_rejected(source: Source, warehouse: Warehouse) -> DataFrame:
     Returns their outcomes. Those that still fail stay in the quarantine once, with their reason.
     """
     parked = warehouse[FACT_SALES].quarantine().select(FACT_SALES.key)
-    lines = source.current(ORDER_LINE).join(parked, ORDER_LINE.key, "left_semi")
+    lines = with_ids(source.current(ORDER_LINE), parked, ORDER_LINE.key)
     wanted = warehouse.store(STAGE_ORDER_LINE, lines).select(ORDER.key).distinct()
-    warehouse.store(STAGE_ORDER, source.current(ORDER).join(wanted, ORDER.key, "left_semi"))
+    warehouse.store(STAGE_ORDER, with_ids(source.current(ORDER), wanted, ORDER.key))
     return unstage_sales(warehouse, clear_quarantine=True)
 
 
@@ -62,7 +63,7 @@ def load_past_calendar_end(spark: SparkSession, folder: str) -> DataFrame:
     inserted = reload_rejected(extracts, warehouse).where("outcome = 'inserted'")
     released = inserted.selectExpr(FACT_SALES.key, "true AS released")
     fact = warehouse.read(FACT_SALES)
-    return fact.join(released, FACT_SALES.key, "left").fillna({"released": False})
+    return with_exceptions(fact, released, FACT_SALES.key).fillna({"released": False})
 
 
 def retry_parked_sales(spark: SparkSession, folder: str) -> DataFrame:
