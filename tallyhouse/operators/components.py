@@ -8,7 +8,7 @@ step is a minimum per node and a lookup, so a hub's neighbours are never gathere
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, shuffled
 from tallyhouse.session import materialise
 
 
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    """Never broadcast: it has a row per node, and small files of edges hold millions of those."""
+    return shuffled(edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -77,6 +77,15 @@ def test_the_bands_of_all_texts_are_not_broadcast(spark, tmp_path):
     assert max(moved.broadcast, default=0) <= docs.count()
 
 
+def test_linked_texts_are_grouped_without_broadcasting_their_links(spark, tmp_path):
+    docs = documents(spark, [(i, f"{prose(i // 2, 200)} word{i}") for i in range(20)])
+    with moved_by_writes() as moved:
+        near_duplicate_classes(docs).write.parquet(f"{tmp_path}/classes")
+    classes = spark.read.parquet(f"{tmp_path}/classes").select("doc_id", "class_id")
+    assert dict(classes.collect()) == {i: i - i % 2 for i in range(20)}
+    assert moved.broadcast == []
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
