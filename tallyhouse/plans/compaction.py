@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import estimated_bytes, union_all
+from tallyhouse.operators.sieves import is_large
 from tallyhouse.plans.loads import initialised
 from tallyhouse.plans.weekly import catch_up
 from tallyhouse.schema.table import TOTAL, Table
 from tallyhouse.schema.warehouse import AMOUNTS, STAGING_TABLES, WAREHOUSE_TABLES
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
+from tallyhouse.storage.stored_table import StoredTable
 from tallyhouse.storage.warehouse import Warehouse
 
-# A fact is cut into ranges of markets: at least so many, each with about so many rows at most.
-_LEAST_RANGES = 8
-_RANGE_ROWS = 50_000_000
+# A small fact is cut into so many ranges of markets, each with files of its own.
+_RANGES = 8
+
+# A large one is merged into files of about so many rows, each with about so many row groups.
+_FILE_ROWS = 1_000_000
+_GROUPS_PER_FILE = 16
 
 _REPORT = (
     f"table_name string, row_count bigint, rows_in_files bigint, total_amount {TOTAL},"
@@ -25,7 +31,7 @@ _REPORT = (
 def compact(warehouse: Warehouse) -> None:
     """Empty the staging tables and rewrite the sales and KPI facts in ranges of markets.
 
-    A filter on country and segment then skips the other ranges' files by their statistics. A large
+    A filter on country and segment then skips the other ranges by their statistics. A large
     market spans several ranges. No dimension, fact or quarantine loses a row. What this run has
     written and no table uses any more is deleted; leftovers of earlier runs are only listed, by
     ``unused_folders``.
@@ -36,10 +42,7 @@ def compact(warehouse: Warehouse) -> None:
         if table in STAGING_TABLES:
             stored.create()
         elif table.sort_by:
-            rows = stored.read()
-            ranges = max(_LEAST_RANGES, rows.count() // _RANGE_ROWS)
-            by_market = rows.repartitionByRange(ranges, *table.sort_by, table.key)
-            stored.overwrite(by_market, gather=False)
+            _lay_out(stored)
         stored.free_space()
 
     run_for_each(warehouse.spark, tidy, WAREHOUSE_TABLES)
@@ -64,3 +67,23 @@ def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         return table.name, rows, in_files, amount, before[table], sum(files.values())
 
     return spark.createDataFrame(run_for_each(spark, measure, WAREHOUSE_TABLES), _REPORT)
+
+
+def _lay_out(stored: StoredTable) -> None:
+    """Rewrite a fact in ranges of markets.
+
+    A large fact is not shuffled. Each task merges some files of one partition and sorts them by
+    market, so that every row group of its new file is a range.
+    """
+    table, rows = stored.table, stored.read()
+    if not is_large(rows):
+        stored.overwrite(rows.repartitionByRange(_RANGES, *table.sort_by, table.key), gather=False)
+        return
+    partitions = stored.folders_by(table.partitions[0].name) if table.partitions else {}
+    parts = [stored.read(folders) for folders in partitions.values()] or [rows]
+    count, sizes = rows.count(), [estimated_bytes(part) for part in parts]
+    # Spark would run a union of single partitions as one task.
+    files = [max(2, -(-count * size // (sum(sizes) * _FILE_ROWS))) for size in sizes]
+    merged = union_all(part.coalesce(tasks) for part, tasks in zip(parts, files, strict=True))
+    group_rows = count // (sum(files) * _GROUPS_PER_FILE) + 1
+    stored.overwrite(merged, gather=False, **{"parquet.block.row.count.limit": group_rows})

@@ -1,6 +1,14 @@
 """What loads and upkeep shuffle and write once tables count as large."""
 
+import pyarrow.parquet as pq
+
 from tallyhouse.operators.joins import side_by_side
+from tallyhouse.plans.compaction import compact
+from tallyhouse.schema.warehouse import FACT_SALES
+from tallyhouse.storage.warehouse import Warehouse
+from tests.comparing import rows_of
+from tests.moving import moved_by_writes
+from tests.sieving import LINES, sieving
 
 
 def test_the_tasks_of_a_full_join_grow_with_its_rows(spark):
@@ -10,3 +18,25 @@ def test_the_tasks_of_a_full_join_grow_with_its_rows(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2 and joined.rdd.getNumPartitions() == tasks
     assert sorted(row.id for row in joined.collect()) == list(range(9))
+
+
+def test_a_large_fact_is_laid_out_by_market_without_a_shuffle(spark):
+    values = dict.fromkeys(FACT_SALES.columns, "id") | {
+        "sales_order_date": "make_date(2015 + id % 2, 1, 1)",
+        "country_id": "id % 7",
+        "segment_id": "id % 5",
+    }
+    warehouse = Warehouse(sieving(spark))
+    ids = warehouse.spark.range(LINES, numPartitions=6)
+    rows = ids.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
+    before = rows_of(warehouse.store(FACT_SALES, rows))
+    with moved_by_writes() as moved:
+        compact(warehouse)
+    assert sum(moved.shuffled) == 0 and rows_of(warehouse.read(FACT_SALES)) == before
+
+    files = [pq.read_metadata(f.removeprefix("file:")) for f in warehouse[FACT_SALES].data_files()]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    for column in map(FACT_SALES.columns.index, FACT_SALES.sort_by):
+        spans = [(group, group.column(column).statistics) for group in groups]
+        groups = [group for group, span in spans if span.min <= 3 <= span.max]
+    assert len(files) == 4 and 0 < sum(group.num_rows for group in groups) < LINES / 4
