@@ -4,11 +4,14 @@ import pyarrow.parquet as pq
 
 from tallyhouse.operators.joins import side_by_side
 from tallyhouse.plans.compaction import compact
+from tallyhouse.plans.loads import initialised
+from tallyhouse.plans.modes import load
 from tallyhouse.schema.warehouse import FACT_SALES
+from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.moving import moved_by_writes
-from tests.sieving import LINES, sieving
+from tests.sieving import LINES, sieving, write_many_lines
 
 
 def test_the_tasks_of_a_full_join_grow_with_its_rows(spark):
@@ -40,3 +43,13 @@ def test_a_large_fact_is_laid_out_by_market_without_a_shuffle(spark):
         spans = [(group, group.column(column).statistics) for group in groups]
         groups = [group for group, span in spans if span.min <= 3 <= span.max]
     assert len(files) == 4 and 0 < sum(group.num_rows for group in groups) < LINES / 4
+
+
+def test_a_reload_shuffles_its_lines_twice_and_the_stored_rows_once(spark, tmp_path):
+    extracts = Extracts(sieving(spark), write_many_lines(tmp_path))
+    warehouse = initialised(extracts.as_of(FULL_EXTRACT))
+    with moved_by_writes() as moved:
+        outcomes = load(extracts, warehouse, reload_sales=True).outcomes
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    assert counts == {"changed": 1, "unchanged": LINES - 1}
+    assert sum(moved.shuffled) // LINES <= 3
