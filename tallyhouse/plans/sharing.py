@@ -4,6 +4,7 @@ A table's view reads the newest commit file whenever it is queried and keeps the
 listed there. So it follows every load, shows no rejected or superseded row, and copies nothing.
 """
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ def publish(warehouse: Warehouse, database: str) -> None:
     """Create a database with a view for each dimension, fact and yearly report.
 
     Sessions that share the catalog see it at once. Any other Spark session gets the same by
-    running the statements in ``<database>.sql`` in the warehouse's folder.
+    running the statements in ``<database>.sql`` in the warehouse's folder. An outdated script is
+    kept in ``_replaced``, since its views may not skip the superseded rows that a load has hidden.
     """
     spark, tables = warehouse.spark, DIMENSIONS + FACTS
     create = f"CREATE OR REPLACE VIEW {database}.{{}} AS {{}}".format
@@ -39,8 +41,11 @@ def publish(warehouse: Warehouse, database: str) -> None:
     for statements in (home, plain, reports):
         run_for_each(spark, spark.sql, statements)
     folder, script = Folder(spark, warehouse.root), f"{database}.sql"
+    text = "".join(f"{line};\n" for line in home + plain + reports)
+    if folder.holds(script) and folder.read_text(script) != text:
+        folder.move(script, f"_replaced/{script}-{time.time_ns()}")
     if not folder.holds(script):
-        folder.publish_text(script, "".join(f"{line};\n" for line in home + plain + reports))
+        folder.publish_text(script, text)
 
 
 def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:

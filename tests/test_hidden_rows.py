@@ -1,11 +1,13 @@
 """Updates to a large packed table hide the rows that they replace instead of rewriting files."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.plans.loads import initialised
 from tallyhouse.plans.modes import latest_order_date, load
+from tallyhouse.plans.sharing import publish
 from tallyhouse.schema.table import Field, Table
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
@@ -13,7 +15,7 @@ from tallyhouse.storage.loading import upsert
 from tallyhouse.storage.stored_table import StoredTable
 from tallyhouse.storage.warehouse import Warehouse
 from tests.samples import TIDY, write_extracts
-from tests.sieving import sieving
+from tests.sieving import LINES, sieving, write_many_lines
 
 NOTES = Table("notes", (Field("id", "bigint"), Field("note", "string", required=True)), packed=True)
 STORED = dict.fromkeys(range(-50_000, 50_000, 1000), "first")
@@ -65,3 +67,19 @@ def test_a_year_whose_sales_have_all_moved_is_not_the_latest(spark, tmp_path):
     load(extracts, warehouse, reload_sales=True)
     assert warehouse[FACT_SALES].snapshot().hidden and warehouse.read(FACT_SALES).count() == 20
     assert latest_order_date(warehouse) == date(2015, 4, 1)
+
+
+def test_publishing_again_gives_views_that_skip_what_a_rebuild_hides(spark, tmp_path):
+    extracts = Extracts(sieving(spark), write_many_lines(tmp_path))
+    warehouse = initialised(extracts.as_of(FULL_EXTRACT), str(tmp_path / "warehouse"))
+    script = Path(warehouse.root, "renewed.sql")
+    script.write_text("-- An outdated script, made up for this test.\n")
+    publish(warehouse, "renewed")
+    assert warehouse[FACT_SALES].reading_query() in script.read_text()
+    assert len(list(Path(warehouse.root, "_replaced").glob("renewed.sql-*"))) == 1
+
+    before = warehouse[FACT_SALES].snapshot().folders
+    load(extracts, warehouse, "rebuild")
+    assert set(before) < set(warehouse[FACT_SALES].snapshot().folders)
+    totals = spark.newSession().sql("SELECT count(*), sum(sale_price) FROM renewed.fact_sales")
+    assert totals.first() == (LINES, 50 * LINES + 10)
