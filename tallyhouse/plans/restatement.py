@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import line_profit
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sales import sales_with_profit
-from tallyhouse.schema.source import PRODUCT_COST
+from tallyhouse.schema.source import ORDER, ORDER_LINE, PRODUCT_COST
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.warehouse import Warehouse
@@ -33,5 +33,7 @@ def restate(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
 def restate_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Store the full extract's sales, restate them at today's costs and list the changes."""
     extracts, warehouse = Extracts(spark, folder), Warehouse(spark)
-    warehouse[FACT_SALES].overwrite(sales_with_profit(extracts.as_of(FULL_EXTRACT)))
+    first = extracts.as_of(FULL_EXTRACT)
+    link = first.link(ORDER_LINE, ORDER).for_writing(first.versions(ORDER_LINE))
+    warehouse[FACT_SALES].overwrite(sales_with_profit(first, link=link))
     return restate(warehouse, extracts.current(PRODUCT_COST))

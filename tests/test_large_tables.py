@@ -6,6 +6,7 @@ from tallyhouse.operators.joins import side_by_side
 from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.loads import initialised
 from tallyhouse.plans.modes import load
+from tallyhouse.plans.restatement import restate_profit
 from tallyhouse.schema.warehouse import FACT_SALES
 from tallyhouse.sources.extracts import FULL_EXTRACT, Extracts
 from tallyhouse.storage.warehouse import Warehouse
@@ -53,3 +54,9 @@ def test_a_reload_shuffles_its_lines_twice_and_the_stored_rows_once(spark, tmp_p
     counts = dict(outcomes.groupBy("outcome").count().collect())
     assert counts == {"changed": 1, "unchanged": LINES - 1}
     assert sum(moved.shuffled) // LINES <= 3
+
+
+def test_storing_and_restating_sales_shuffles_the_lines_once(spark, tmp_path):
+    with moved_by_writes() as moved:
+        moved.run(restate_profit(sieving(spark), write_many_lines(tmp_path)))
+    assert sum(moved.shuffled) // LINES <= 1
