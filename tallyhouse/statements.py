@@ -27,8 +27,9 @@ def with_terms(query: str) -> str:
     terms = [_term("loaded_days")]
     for state, delivered in _STATES.items():
         terms += [
-            f"{state}_{table.name} AS (SELECT DISTINCT ON ({table.key}) * EXCLUDE (batch_no)"
-            f" FROM {table.name} WHERE {delivered} ORDER BY batch_no DESC)"
+            f"{state}_{table.name} AS (SELECT * EXCLUDE (batch_no)"
+            f" FROM {table.name} WHERE {delivered}"
+            f" QUALIFY row_number() OVER (PARTITION BY {table.key} ORDER BY batch_no DESC) = 1)"
             for table in SOURCE_TABLES
         ]
     for name in ("sales", "first_load"):
